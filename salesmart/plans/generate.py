@@ -1,0 +1,63 @@
+"""Generating sales that look like the business plan, for load tests, demos and chance baselines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesmart.functions.dates import plan_weight
+from salesmart.functions.draws import DEFAULT_SEED, Draws
+from salesmart.functions.pricing import line_cost, line_revenue
+from salesmart.operators.sampling import QUANTITY_RANGE, Urn, weighted_sample, with_tiered_discount
+from salesmart.schema import CUSTOMERS, PRODUCTS, SALES, SELLERS
+from salesmart.session import side_by_side
+from salesmart.sources.delivery import Delivery
+from salesmart.sources.tables import Star, read_star
+
+_DRAWN_COLUMNS = {
+    CUSTOMERS: ["customer_segment"],
+    PRODUCTS: ["list_price", "unit_cost"],
+    SELLERS: [],
+}
+
+
+def synthetic_sales(star: Star, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``size`` reproducible sales over the star's dimensions, with ids from 1.
+
+    Days follow the seasonal plan, while customers, products, sellers and quantities are uniform.
+    Discounts lie in the band of the customer's segment, and amounts follow from the catalog.
+    """
+    urns = side_by_side(
+        star.dates.sparkSession,
+        lambda spec: Urn(star[spec].select(spec.key, *_DRAWN_COLUMNS[spec]), spec.key),
+        _DRAWN_COLUMNS,
+    )
+    days = star.dates.select("date_id", "cal_month")
+    sales = weighted_sample(days, "date_id", plan_weight("cal_month"), size, seed)
+    sales = sales.withColumnRenamed("draw_no", "sale_id")
+    draws = Draws("sale_id", seed)
+    for spec, urn in zip(_DRAWN_COLUMNS, urns):
+        sales = urn.draw(sales, draws, spec.name)
+    priced = (
+        with_tiered_discount(sales, draws)
+        .withColumnsRenamed({"drawn_discount": "discount", "list_price": "unit_price"})
+        .withColumn("quantity", draws.integer("quantity", *QUANTITY_RANGE))
+        .withColumns({"revenue": line_revenue("unit_price"), "cost": line_cost("unit_cost")})
+        .withColumn("profit", F.col("revenue") - F.col("cost"))
+    )
+    # An amount too large for the fact table is left null, like one whose price is unknown.
+    return priced.select(*(F.col(field.name).try_cast(field.dtype) for field in SALES.fields))
+
+
+def generate_delivery(
+    star: Star, delivery: Delivery, size: int, seed: int = DEFAULT_SEED, spanish: bool = False
+) -> None:
+    """Write a delivery of the star's dimensions and ``size`` synthetic sales."""
+    sales = synthetic_sales(star, size, seed)
+    delivery.write_all(Star(lambda spec: sales if spec == SALES else star[spec]), spanish)
+
+
+def query_synthetic_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic twin of the fact table: as many sales, drawn from the plan and the catalog."""
+    star = read_star(spark, data_dir)
+    return synthetic_sales(star, star.sales.count())
