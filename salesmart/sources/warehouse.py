@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,9 +112,9 @@ class Warehouse:
     def _create_database(self) -> None:
         location = _sql_text(self.location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
-        details = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.name}`").collect())
-        if Location(self.spark, details["Location"]).uri != self.location:
-            raise WarehouseError(f"The database {self.name} already lies at {details['Location']}")
+        actual = self.spark.catalog.getDatabase(self.name).locationUri
+        if self.location not in (actual, unquote(actual)):
+            raise WarehouseError(f"The database {self.name} already lies at {actual}")
 
     def _create_table(self, spec: TableSpec) -> None:
         table = self.table(spec)

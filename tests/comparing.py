@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from salesmart.definitions import sql_definition
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with every table of the folder as a view."""
@@ -44,3 +48,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = connection.sql(sql)
     assert result.columns == list(expected.columns), f"{result.columns} != {expected.columns}"
     assert_same_rows(rows_of(result), expected.fetchall())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        result.explain("formatted")
+    return output.getvalue()
+
+
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """Rows from DuckDB, where ``dated_sales`` and ``sales_wide`` are views too."""
+    connection = duckdb_over(data_dir)
+    for view in ("dated_sales", "sales_wide"):
+        connection.sql(f"CREATE VIEW {view} AS {sql_definition(view)}")
+    return connection.sql(sql).fetchall()
