@@ -1,129 +1,154 @@
 """Products that are bought together.
 
 A basket is the distinct products that one customer bought from one seller on one day. Most are
-tiny, but the walk-in customer's can hold much of the catalog, and listing every pair in such a
-basket is out of the question. Two things keep the result exact without doing so:
-
-* Prefix filtering. Two products that share three baskets share one that is not among the two
-  largest of either. So each product sits out its two largest oversized baskets while candidates
-  are found, and those baskets are only probed for the candidates afterwards.
-* Tiling. What remains of an oversized basket is cut into short runs that meet in separate tasks.
+tiny and their pairs are simply counted. The walk-in customer's can hold much of the catalog, so
+oversized baskets get two further steps, which leave the result exact:
+
+* The 63 largest, the giants, aren't counted by pairs. Each product carries one bit per giant that
+  holds it, and two products' bits say how many giants they share. Giants only have to bring up the
+  pairs that no other basket does. Such a pair shares at least three of them, so every product can
+  sit out its two largest.
+* The others are cut into runs by a hash of the product. All runs of two given hash blocks meet in
+  one task and their pairs are counted there, so those pairs are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import all_present
 from salesmart.functions.measures import total
 from salesmart.operators.joins import lookup
+from salesmart.sizing import shuffle_partitions
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import read_star
 
 _BASKET = ["customer_id", "seller_id", "date_id"]
-_PAIR = ["product_a", "product_b"]
+_GIANTS = 63
+_PAIRS_PER_TASK = 1_000_000
+_PRODUCTS_PER_LANE = 2048
 
 
-def product_affinity(sales: DataFrame, min_baskets: int = 3, run_length: int = 64) -> DataFrame:
+def product_affinity(sales: DataFrame, min_baskets: int = 3, ordinary_size: int = 64) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with their lift.
 
-    A basket of more than ``run_length`` products counts as oversized, which affects only speed.
+    Lift says how many times more often the two are bought together than by chance. A basket of
+    more than ``ordinary_size`` products counts as oversized, which affects only speed.
     """
-    items = materialize(
-        sales.where(all_present(*_BASKET, "product_id") & (F.col("quantity") > 0))
-        .select(*_BASKET, "product_id")
-        .distinct()
-    )
-    basket = F.struct(*_BASKET).alias("basket")
+    bought = sales.where(all_present(*_BASKET, "product_id")).where("quantity > 0")
+    items = materialize(bought.select(*_BASKET, "product_id").distinct())
     # Ordinary baskets are only counted here, under a null key; oversized ones are listed.
     census = materialize(
         items.groupBy(*_BASKET)
         .agg(F.count("*").alias("size"))
-        .groupBy(F.when(F.col("size") > run_length, basket).alias("basket"))
+        .groupBy(F.when(F.col("size") > ordinary_size, F.struct(*_BASKET)).alias("basket"))
         .agg(F.max("size").alias("size"), F.count("*").alias("baskets"))
     )
     basket_count, oversized_count = census.agg(total("baskets"), F.count("basket")).first()
     if oversized_count:
         oversized = census.where(all_present("basket")).drop("baskets")
-        sized = lookup(items.select(basket, "product_id"), oversized, "basket", spread_by="product_id")
-        pairs = _count_with_oversized(sized, min_baskets, run_length)
+        pairs = _count_with_oversized(items, oversized, min_baskets)
     else:
-        pairs = _count_pairs(_whole_baskets(items))
+        pairs = _count_within_baskets(items.withColumnRenamed("product_id", "item"))
 
-    pairs = materialize(pairs.where(F.col("pair_baskets") >= min_baskets))
+    pairs = pairs.toDF("product_a", "product_b", "pair_baskets")
+    frequent = materialize(pairs.where(F.col("pair_baskets") >= min_baskets))
     holding = materialize(items.groupBy("product_id").count())
-    pairs = _with_both_products(pairs, holding, "baskets")
+    result = frequent
+    for side, other in ("ab", "ba"):
+        key, partner = f"product_{side}", f"product_{other}"
+        counts = holding.toDF(key, f"baskets_{side}")
+        result = lookup(result, counts, key, spread_by=partner, profile=frequent)
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.withColumn("lift", F.col("pair_baskets") * float(basket_count) / by_chance)
+    return result.withColumn("lift", F.col("pair_baskets") * float(basket_count) / by_chance)
 
 
-def _whole_baskets(items: DataFrame) -> DataFrame:
-    """One tile for each basket of at most ``run_length`` products."""
-    baskets = items.groupBy(*_BASKET).agg(F.collect_list("product_id").alias("left"))
-    return baskets.where(F.size("left") > 1).select("left", F.col("left").alias("right"))
+def _count_within_baskets(ordinary: DataFrame) -> DataFrame:
+    """How many baskets hold each two items ``a`` and ``b``. No basket may be oversized."""
+    baskets = ordinary.groupBy(*_BASKET).agg(F.collect_list("item").alias("left"))
+    return _pairs(baskets.selectExpr("left", "left AS right"), "a < b").groupBy("a", "b").count()
 
 
-def _tiled_baskets(items: DataFrame, run_length: int) -> DataFrame:
-    """One tile for every two runs of an oversized basket, each under a join key of its own."""
-    runs = (
-        items.withColumn("runs", F.ceil(F.col("size") / run_length))
-        .groupBy("basket", "runs", F.pmod(F.xxhash64("product_id"), "runs").alias("run"))
-        .agg(F.collect_list("product_id").alias("products"))
-        .select("basket", "run", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)), "products")
-    )
-    left, right = runs.toDF("basket", "i", "j", "left"), runs.toDF("basket", "j", "i", "right")
-    return left.join(right, ["basket", "i", "j"]).select("left", "right")
+def _pairs(tiles: DataFrame, in_order: str) -> DataFrame:
+    """Combine each item of ``left`` with each of ``right``, as ``a`` and ``b``."""
+    each_left = tiles.withColumn("a", F.explode("left")).drop("left")
+    return each_left.withColumn("b", F.explode("right")).drop("right").where(in_order)
+
+
+def _count_with_oversized(items: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFrame:
+    """The exact number of shared baskets for every pair that can reach ``min_baskets``."""
+    entries = _entries(items, oversized, min_baskets)
+    large = materialize(entries.where(all_present("size")))
+    sizes = large.groupBy(*_BASKET).count()
+    (pair_count,) = sizes.agg(total(F.pow("count", 2) / 2)).first()
+    tasks = max(shuffle_partitions(items.sparkSession), int(pair_count / _PAIRS_PER_TASK))
+    blocks = math.isqrt(8 * tasks)
 
+    def block(item: str) -> Column:
+        return F.pmod(F.hash(f"{item}.product_id"), F.lit(blocks))
 
-def _count_pairs(tiles: DataFrame) -> DataFrame:
+    ordinary_tiles = _count_within_baskets(entries.where("size IS NULL")).select(
+        block("a").alias("left_block"),
+        block("b").alias("right_block"),
+        F.array("a").alias("left"),
+        F.array("b").alias("right"),
+        F.col("count").alias("weight"),
+    )
+    tiles = ordinary_tiles.unionByName(_oversized_tiles(large, block("item")))
+    shared_giants = F.expr("bit_count(a.giants & b.giants)")
     return (
-        tiles.select(F.explode("left").alias("product_a"), "right")
-        .select("product_a", F.explode("right").alias("product_b"))
-        .where("product_a < product_b")
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("pair_baskets"))
+        _pairs(tiles.repartition(tasks, "left_block", "right_block"), "a.product_id < b.product_id")
+        .withColumns({"product_a": F.col("a.product_id"), "product_b": F.col("b.product_id")})
+        .groupBy("left_block", "right_block", "product_a", "product_b")
+        .agg(F.sum("weight") + F.max(shared_giants))
+        .drop("left_block", "right_block")
     )
 
 
-def _count_with_oversized(items: DataFrame, min_baskets: int, run_length: int) -> DataFrame:
-    """Exact counts of all pairs that can reach ``min_baskets``. Oversized baskets have a ``size``."""
-    largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "basket")
-    oversized = materialize(items.where(all_present("size")))
-    sat_out = materialize(
-        oversized.withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") < min_baskets)
-        .select("basket", "product_id")
-    )
-    ordinary = _whole_baskets(items.where(F.col("size").isNull()).select("basket.*", "product_id"))
-    remaining = oversized.join(sat_out, ["basket", "product_id"], "left_anti")
-    candidates = materialize(_count_pairs(ordinary.union(_tiled_baskets(remaining, run_length))))
-
-    skipped = sat_out.groupBy("product_id").agg(F.collect_list("basket"))
-    either = F.array_distinct(F.flatten(F.array_compact(F.array("skipped_a", "skipped_b"))))
-    probes = (
-        _with_both_products(candidates, skipped, "skipped")
-        .where(F.col("pair_baskets") + F.size(either) >= min_baskets)
-        .select(*_PAIR, "skipped_a", F.explode(either).alias("basket"))
+def _entries(items: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFrame:
+    """The basket items that take part in pairing, each a ``product_id`` with its ``giants`` bits.
+
+    Items of oversized baskets have a ``size``, and those of giants a ``weight`` of 0.
+    """
+    largest_first = [F.desc("size"), "basket"]
+    place = F.row_number().over(Window.orderBy(*largest_first))
+    giants = oversized.orderBy(*largest_first).limit(_GIANTS).withColumn("place", place)
+    bits = giants.selectExpr("basket", "shiftleft(1L, place - 1) AS bit")
+    baskets = materialize(oversized.join(bits, "basket", "left"))
+    items = items.withColumn("basket", F.struct(*_BASKET))
+    items = materialize(lookup(items, baskets, "basket", spread_by="product_id").drop("basket"))
+    products = materialize(
+        items.groupBy("product_id")
+        .agg(F.zeroifnull(F.bit_or("bit")).alias("giants"), F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
     )
-    # The product that sat a basket out is in it, so only its partner has to be looked for.
-    a_sat_out = F.array_contains("skipped_a", F.col("basket"))
-    partner = F.when(a_sat_out, F.col("product_b")).otherwise(F.col("product_a"))
-    found = probes.withColumn("product_id", partner).join(oversized, ["basket", "product_id"], "left_semi")
+    larger_giants = F.expr("bit_count(giants & (bit - 1))")
     return (
-        candidates.union(found.select(*_PAIR, F.lit(1)))
-        .groupBy(*_PAIR)
-        .agg(F.sum("pair_baskets").alias("pair_baskets"))
+        lookup(items, products, "product_id", "inner", spread_by="date_id")
+        .where(F.col("bit").isNull() | (larger_giants >= min_baskets - 1))
+        .selectExpr(
+            *_BASKET, "size", "bigint(bit IS NULL) AS weight", "struct(product_id, giants) AS item"
+        )
     )
 
 
-def _with_both_products(pairs: DataFrame, per_product: DataFrame, name: str) -> DataFrame:
-    """Add a product's value as ``<name>_a`` and ``<name>_b`` to stored pairs."""
-    joined = pairs
-    for side, other in ("ab", "ba"):
-        values = per_product.toDF(f"product_{side}", f"{name}_{side}")
-        joined = lookup(joined, values, f"product_{side}", spread_by=f"product_{other}", profile=pairs)
-    return joined
+def _oversized_tiles(entries: DataFrame, block: Column) -> DataFrame:
+    """One row for every two runs of a basket. A very large basket is joined in several lanes."""
+    runs = (
+        entries.withColumns({"block": block, "lanes": F.ceil(F.col("size") / _PRODUCTS_PER_LANE)})
+        .groupBy(*_BASKET, "weight", "lanes", "block")
+        .agg(F.collect_list("item").alias("run"))
+        .selectExpr(
+            *_BASKET, "weight", "block % lanes", "explode(sequence(0, lanes - 1))", "block", "run"
+        )
+    )
+    left = runs.toDF(*_BASKET, "weight", "left_lane", "right_lane", "left_block", "left")
+    right = runs.toDF(*_BASKET, "weight", "right_lane", "left_lane", "right_block", "right")
+    tiles = left.join(right.hint("merge"), [*_BASKET, "weight", "left_lane", "right_lane"])
+    return tiles.select("left_block", "right_block", "left", "right", "weight")
 
 
 def query_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.frames import union_all
 from salesmart.functions.labels import all_present
 from salesmart.functions.measures import measures, money_total, total
 from salesmart.functions.pricing import LINE_AMOUNT, line_revenue
 from salesmart.operators.joins import lookup
-from salesmart.operators.wide import wide_attributes
-from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, SALES, SELLERS
+from salesmart.operators.wide import totals_by
+from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, SALES, SELLERS, TableSpec
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
 
@@ -28,13 +29,18 @@ BREAKDOWNS = {
 
 
 def check_amounts(sales: DataFrame) -> DataFrame:
-    """One row per sale and pricing formula that its booked revenue or profit contradicts."""
+    """One row per sale and pricing formula that its booked revenue or profit contradicts.
+
+    A single cent counts. A formula that lacks one of its values is skipped.
+    """
     expected = {
         "revenue": line_revenue("unit_price"),
         "profit": (F.col("revenue") - F.col("cost")).cast(LINE_AMOUNT),
     }
     rules = (
-        F.struct(F.lit(name).alias("rule_name"), F.col(name).alias("booked"), value.alias("expected"))
+        F.struct(
+            F.lit(name).alias("rule_name"), F.col(name).alias("booked"), value.alias("expected")
+        )
         for name, value in expected.items()
     )
     return sales.select("sale_id", F.inline(F.array(*rules))).where("booked <> expected")
@@ -58,19 +64,12 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
 
 def report_reconciliation(star: Star) -> DataFrame:
     """For each of the report's breakdowns, the sales and revenue that it covers and omits."""
-    sales, breakdowns = star.sales, []
-    for dimension, needs in BREAKDOWNS.items():
-        covered = (all_present(*values).alias(f"in_{name}") for name, values in needs.items())
-        members = wide_attributes(star, dimension).select(dimension.key, *covered)
-        sales = lookup(sales, members, dimension.key, profile=star.sales)
-        breakdowns.extend(needs)
-    patterns = sales.groupBy(*(f"in_{name}" for name in breakdowns)).agg(
-        *measures("transactions", "total_revenue")
-    )
+    return union_all(_coverage(star, dimension) for dimension in BREAKDOWNS)
+
 
-    def line(name: str) -> Column:
-        covered = F.col(f"in_{name}").eqNullSafe(True)
-        rows, revenue = F.col("transactions"), F.col("total_revenue")
+def _coverage(star: Star, dimension: TableSpec) -> DataFrame:
+    def line(name: str, needs: list[str]) -> Column:
+        covered, rows, revenue = all_present(*needs), F.col("transactions"), F.col("total_revenue")
         return F.struct(
             F.lit(name).alias("breakdown"),
             total(F.when(covered, rows)).alias("covered_rows"),
@@ -79,7 +78,9 @@ def report_reconciliation(star: Star) -> DataFrame:
             money_total(F.when(~covered, revenue)).alias("omitted_revenue"),
         )
 
-    return patterns.agg(F.array(*map(line, breakdowns)).alias("lines")).select(F.inline("lines"))
+    lines = F.array(*(line(name, needs) for name, needs in BREAKDOWNS[dimension].items()))
+    members = totals_by(star, dimension, "transactions", "total_revenue")
+    return members.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
 def query_check_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

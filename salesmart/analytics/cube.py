@@ -40,7 +40,9 @@ def sales_cube(star: Star) -> DataFrame:
     return _cubed(cells, _SALE_AXES, _CUSTOMER_AXES, _FIGURES).select(*CUBE_AXES, *_FIGURES)
 
 
-def _cubed(totals: DataFrame, fixed: list[str], axes: list[str], figures: tuple[str, ...]) -> DataFrame:
+def _cubed(
+    totals: DataFrame, fixed: list[str], axes: list[str], figures: tuple[str, ...]
+) -> DataFrame:
     """Add up the figures for each subset of two axes. A missing label counts only towards all."""
     first, second = axes
     subsets = [[*fixed, first, second], [*fixed, first], [*fixed, second], fixed]

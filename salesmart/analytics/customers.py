@@ -6,17 +6,16 @@ or month before any window, so even the walk-in customer has no more rows than t
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_index, month_start, year_month
 from salesmart.functions.labels import all_present
 from salesmart.functions.measures import measures, money_total, ratio
+from salesmart.operators.members import MEMBER_KEY, all_members, members_involved
 from salesmart.operators.ordering import Ordering
 from salesmart.operators.wide import dated_sales
-from salesmart.schema import MEMBER_DIMENSIONS, MONEY_TOTAL, TableSpec
+from salesmart.schema import MONEY_TOTAL
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
 
@@ -67,7 +66,7 @@ def customer_rfm(star: Star) -> DataFrame:
 
 
 def _quantile_cuts(rows: DataFrame, values: list[Column]) -> list[list]:
-    """For each value, the lowest ones that at least 1, 2, 3 and 4 fifths of the rows don't exceed."""
+    """For each value, the lowest that at least 1, 2, 3 and 4 fifths of the rows don't exceed."""
     count = rows.count()
     ranks = [-(-level * count // _SCORE_LEVELS) for level in range(1, _SCORE_LEVELS)]
     stacked = F.posexplode(F.array(*(value.cast(MONEY_TOTAL) for value in values)))
@@ -90,7 +89,10 @@ def cohort_retention(star: Star) -> DataFrame:
         .agg(*measures("total_revenue"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month")
-        .agg(F.count("*").alias("active_customers"), money_total("total_revenue").alias("total_revenue"))
+        .agg(
+            F.count("*").alias("active_customers"),
+            money_total("total_revenue").alias("total_revenue"),
+        )
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort")))
     )
     return months.select(
@@ -129,21 +131,15 @@ def repurchase_gaps(star: Star) -> DataFrame:
 
 def idle_members(star: Star, days: int = 180) -> DataFrame:
     """The customers, products and sellers with no sale in the ``days`` before the latest sale."""
-
-    def member(spec: TableSpec) -> list[Column]:
-        return [F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("member_id")]
-
-    key = ["table_name", "member_id"]
-    involved = F.inline(F.array(*(F.struct(*member(spec)) for spec in MEMBER_DIMENSIONS)))
     last_sales = materialize(
         dated_sales(star)
-        .select("cal_date", involved)
-        .groupBy(*key)
+        .select("cal_date", members_involved())
+        .groupBy(*MEMBER_KEY)
         .agg(F.max("cal_date").alias("last_sale_date"))
     )
-    members = reduce(DataFrame.union, (star[spec].select(*member(spec)) for spec in MEMBER_DIMENSIONS))
     return (
-        members.join(last_sales, key, "left")
+        all_members(star)
+        .join(last_sales, MEMBER_KEY, "left")
         .withColumn("idle_days", _days_since_last_sale(last_sales))
         .where(F.col("last_sale_date").isNull() | (F.col("idle_days") >= days))
     )

@@ -7,8 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.labels import all_present
-from salesmart.functions.measures import had_discount, hundredths, measures, ratio, total
+from salesmart.functions.labels import all_present, fully_labelled
+from salesmart.functions.measures import add_up, had_discount, hundredths, measures, ratio, total
 from salesmart.functions.pricing import DISCOUNT_BANDS, discount_band
 from salesmart.operators.joins import lookup
 from salesmart.operators.wide import having
@@ -26,17 +26,15 @@ def discount_band_margins(star: Star) -> DataFrame:
     band = F.when(~had_discount(), "none")
     for name, deepest in DEPTH_BANDS.items():
         band = band.when(F.col("discount") <= deepest, name)
-    return (
-        having(star.sales, star, PRODUCTS, "category")
-        .groupBy("category", band.otherwise("over_20").alias("band"))
-        .agg(
-            *measures("transactions"),
-            F.count_if(F.col("profit") < 0).alias("loss_sales"),
-            *measures("total_revenue", "total_profit", "margin_sum", "margin_count"),
-        )
-        .withColumn("avg_margin_pct", ratio("margin_sum", "margin_count"))
-        .drop("margin_sum", "margin_count")
+    margin = ("margin_sum", "margin_count")
+    figures = ("transactions", "loss_sales", "total_revenue", "total_profit", *margin)
+    per_product = (
+        star.sales.groupBy("product_id", band.otherwise("over_20").alias("band"))
+        .agg(*measures(*figures))
+        .join(fully_labelled(star.products, "product_id", "category"), "product_id")
     )
+    lines = add_up(per_product, ["category", "band"], *figures)
+    return lines.withColumn("avg_margin_pct", ratio(*margin)).drop(*margin)
 
 
 def discount_policy_audit(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -64,7 +62,8 @@ def discount_response(star: Star) -> DataFrame:
     The line comes from exact whole-number sums, so a constant discount or quantity is recognised
     as such and doesn't turn rounding noise into a slope.
     """
-    sales = star.sales.where((F.col("quantity") > 0) & F.col("discount").between(0, DEEPEST_ALLOWED))
+    is_allowed = F.col("discount").between(0, DEEPEST_ALLOWED)
+    sales = star.sales.where(is_allowed & (F.col("quantity") > 0))
     sales = having(having(sales, star, PRODUCTS, "category"), star, CUSTOMERS, "customer_segment")
     by = ["category", "customer_segment"]
     points = sales.groupBy(*by, "discount", "quantity").count()

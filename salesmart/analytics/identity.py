@@ -24,7 +24,8 @@ def contact_links(customers: DataFrame, max_holders: int) -> DataFrame:
     email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     phone = F.regexp_replace("phone", "[^0-9]", "")
     tagged = F.array(
-        F.concat(F.lit("email:"), null_if_empty(email)), F.concat(F.lit("phone:"), null_if_empty(phone))
+        F.concat(F.lit("email:"), null_if_empty(email)),
+        F.concat(F.lit("phone:"), null_if_empty(phone)),
     )
     contacts = customers.select("customer_id", F.explode(tagged).alias("contact"))
     contacts = contacts.where(all_present("contact"))
@@ -44,7 +45,7 @@ def duplicate_customers(customers: DataFrame, sales: DataFrame, max_holders: int
     members = materialize(
         customers.join(roots, "customer_id", "left")
         .join(revenue, "customer_id", "left")
-        .select("customer_id", F.coalesce("root", "customer_id").alias("master_id"), "total_revenue")
+        .selectExpr("customer_id", "coalesce(root, customer_id) AS master_id", "total_revenue")
     )
     groups = members.groupBy("master_id").agg(
         F.count("*").alias("group_size"), money_total("total_revenue").alias("group_revenue")

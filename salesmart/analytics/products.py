@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import all_of, all_present, fully_labelled
-from salesmart.functions.measures import add_up, measures, money_total, prorated, ratio, subtotals, total
-from salesmart.operators.kpis import totals_by
+from salesmart.functions.measures import (
+    add_up,
+    measures,
+    money_total,
+    prorated,
+    ratio,
+    subtotals,
+    total,
+)
 from salesmart.operators.ordering import Ordering
-from salesmart.operators.wide import dated_sales, having
+from salesmart.operators.wide import dated_sales, having, totals_by
 from salesmart.schema import DATES, MONEY_TOTAL, PRODUCTS
 from salesmart.sources.tables import Star, read_star
 
@@ -45,7 +52,8 @@ def top_products_per_category(star: Star, n: int = 5) -> DataFrame:
     Spark cuts each task's share of a category to ``n`` rows before the ranking shuffle.
     """
     figures = ("total_revenue", "units")
-    ranking = Window.partitionBy("cal_year", "category").orderBy(F.desc("total_revenue"), "product_id")
+    rivals = Window.partitionBy("cal_year", "category")
+    ranking = rivals.orderBy(F.desc("total_revenue"), "product_id")
     return (
         having(star.sales, star, DATES, "cal_year")
         .groupBy("product_id", "cal_year")
@@ -91,13 +99,16 @@ def price_volume_bridge(star: Star) -> DataFrame:
     sold = (
         dated_sales(star)
         .where(all_present("product_id", "revenue") & (F.col("quantity") > 0))
-        .groupBy("product_id", F.year("cal_date").alias("year"), F.quarter("cal_date").alias("sale_quarter"))
+        .withColumns({"year": F.year("cal_date"), "sale_quarter": F.quarter("cal_date")})
+        .groupBy("product_id", "year", "sale_quarter")
         .agg(*measures("total_revenue", "units"))
     )
 
     def side(figure: str, years_back: int) -> Column:
         return F.max(F.when(F.col("sale_year") == F.col("year") + years_back, F.col(figure)))
 
+    # Each quarter's sales count as "now" in their own year and as "before" in the next.
+    more_units = F.col("units_now") - F.col("units_before")
     products = (
         sold.withColumn("sale_year", F.explode(F.array("year", F.col("year") + 1)))
         .groupBy("product_id", *quarter)
@@ -107,7 +118,7 @@ def price_volume_bridge(star: Star) -> DataFrame:
             side("units", 1).alias("units_before"),
             side("units", 0).alias("units_now"),
         )
-        .withColumn("volume", prorated("before", F.col("units_now") - F.col("units_before"), "units_before"))
+        .withColumn("volume", prorated("before", more_units, "units_before"))
     )
     before, now = F.col("before"), F.col("now")
     return (

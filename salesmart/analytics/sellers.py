@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import all_present
@@ -13,11 +13,9 @@ from salesmart.schema import CUSTOMERS, DATES, SELLERS
 from salesmart.sources.scratch import Generations, materialize
 from salesmart.sources.tables import Star, read_star
 
-_ITERATIONS_PER_CHECKPOINT = 5
-
 
 def seller_scorecard(star: Star) -> DataFrame:
-    """Each seller's yearly results, reach and sales to other regions, ranked within their region."""
+    """Each seller's yearly results, reach and sales to other regions, ranked in their region."""
     figures = ("total_revenue", "total_profit", "transactions")
     seller_year = ["cal_year", "seller_id", "seller_region"]
     sales = having(having(star.sales, star, DATES, "cal_year"), star, SELLERS, "seller_region")
@@ -41,42 +39,37 @@ def seller_discount_effects(sales: DataFrame, iterations: int = 10) -> DataFrame
     """Each seller's mean discount, raw and adjusted for the customers they happen to serve.
 
     The discount is modelled as a customer's effect plus a seller's level, and the two are fitted
-    in turn. Iterations run on one row per customer and seller instead of on the sales.
+    in turn. Each iteration is one pass over accounts, of which there is one per customer and
+    seller, so even the walk-in customer has no more rows than there are sellers.
     """
-    figures = ("transactions", "discount_sum")
     accounts = materialize(
         sales.where(all_present("seller_id", "customer_id", "discount"))
         .groupBy("seller_id", "customer_id")
-        .agg(*measures(*figures))
+        .agg(*measures("transactions", "discount_sum"))
         .withColumn("discount_sum", F.col("discount_sum").cast("double"))
     )
     mean_discount = ratio(F.sum("discount_sum"), F.sum("transactions"))
-    overall, seller_count, customer_count = accounts.agg(
-        mean_discount, F.count_distinct("seller_id"), F.count_distinct("customer_id")
-    ).first()
-
-    def mean_left_after(explained: str) -> Column:
-        left = F.col("discount_sum") - F.col("transactions") * F.col(explained)
-        return ratio(F.sum(left), F.sum("transactions"))
+    overall, seller_count = accounts.agg(mean_discount, F.count_distinct("seller_id")).first()
 
-    customer_fit = mean_left_after("adjusted_discount").alias("customer_effect")
+    customer = Window.partitionBy("customer_id")
+    beyond_sellers = F.sum(F.expr("discount_sum - transactions * adjusted_discount"))
+    customer_effect = beyond_sellers.over(customer) / F.sum("transactions").over(customer)
+    beyond_customers = F.sum(F.expr("discount_sum - transactions * customer_effect"))
     seller_fit = (
         F.sum("transactions").alias("transactions"),
         mean_discount.alias("raw_discount"),
-        mean_left_after("customer_effect").alias("adjusted_discount"),
+        (beyond_customers / F.sum("transactions")).alias("adjusted_discount"),
     )
-    sellers = accounts.select("seller_id").distinct().withColumn("adjusted_discount", F.lit(overall or 0.0))
+    sellers = accounts.groupBy("seller_id").agg(F.lit(overall or 0.0).alias("adjusted_discount"))
     generations = Generations()
-    with (
-        repeated_lookup(accounts, "seller_id", "customer_id", seller_count) as with_sellers,
-        repeated_lookup(accounts, "customer_id", "seller_id", customer_count) as with_customers,
-    ):
-        for remaining in reversed(range(iterations)):
-            levels = sellers.select("seller_id", "adjusted_discount")
-            customers = with_sellers(levels).groupBy("customer_id").agg(customer_fit)
-            sellers = with_customers(customers).groupBy("seller_id").agg(*seller_fit)
-            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                sellers = generations.advance(sellers)
+    with repeated_lookup(accounts, "seller_id", "customer_id", seller_count) as accounts_with:
+        for _ in range(iterations):
+            sellers = generations.advance(
+                accounts_with(sellers.select("seller_id", "adjusted_discount"))
+                .withColumn("customer_effect", customer_effect)
+                .groupBy("seller_id")
+                .agg(*seller_fit)
+            )
     return sellers
 
 

@@ -10,6 +10,7 @@ from salesmart.functions.labels import all_present
 from salesmart.functions.measures import measures
 from salesmart.operators.wide import dated_sales, having
 from salesmart.schema import CUSTOMERS, DATES, MEMBER_DIMENSIONS, PRODUCTS
+from salesmart.sizing import for_sketching
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import Star, read_star
 from salesmart.sources.versioned import VersionedTable
@@ -27,7 +28,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def monthly_reach_summaries(star: Star) -> DataFrame:
     """Per month, the transactions and sketches of the customers and products involved."""
     return (
-        dated_sales(star)
+        for_sketching(dated_sales(star))
         .groupBy(month_start("cal_date").alias("month"))
         .agg(
             *measures("transactions"),
@@ -38,7 +39,7 @@ def monthly_reach_summaries(star: Star) -> DataFrame:
 
 
 def reach_rollup(summaries: DataFrame) -> DataFrame:
-    """Estimated distinct customers and products per month, year and overall, from summaries alone."""
+    """Estimated customers and products per month, year and overall, from the summaries alone."""
     periods = F.array(year_month("month"), F.date_format("month", "yyyy"), F.lit("all"))
     return (
         summaries.withColumn("period_label", F.explode(periods))
@@ -52,13 +53,15 @@ def reach_rollup(summaries: DataFrame) -> DataFrame:
 
 
 def active_customers(star: Star, days: int = 90) -> DataFrame:
-    """Per region and day with a sale, the sales and estimated customers of the trailing ``days``."""
+    """Per region and day with a sale, the sales and estimated customers of the last ``days``."""
+    sketch = F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("customers")
     daily = (
-        having(dated_sales(star), star, CUSTOMERS, "customer_region")
+        for_sketching(having(dated_sales(star), star, CUSTOMERS, "customer_region"))
         .groupBy("customer_region", "cal_date")
-        .agg(*measures("transactions"), F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("customers"))
+        .agg(*measures("transactions"), sketch)
     )
-    trailing = Window.partitionBy("customer_region").orderBy(F.unix_date("cal_date")).rangeBetween(1 - days, 0)
+    in_order = Window.partitionBy("customer_region").orderBy(F.unix_date("cal_date"))
+    trailing = in_order.rangeBetween(1 - days, 0)
     customers = F.hll_sketch_estimate(F.hll_union_agg("customers").over(trailing))
     return daily.select(
         "customer_region",
@@ -71,12 +74,11 @@ def active_customers(star: Star, days: int = 90) -> DataFrame:
 def ticket_quantiles(star: Star) -> DataFrame:
     """The estimated median, 90th and 99th percentile of a sale's revenue, per year and category."""
     sales = star.sales.where(all_present("revenue"))
+    sales = having(having(sales, star, DATES, "cal_year"), star, PRODUCTS, "category")
     quantiles = F.percentile_approx("revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        having(having(sales, star, DATES, "cal_year"), star, PRODUCTS, "category")
-        .groupBy("cal_year", "category")
-        .agg(*measures("transactions"), *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)))
-    )
+    named = (quantiles[place].alias(name) for place, name in enumerate(_QUANTILES))
+    groups = for_sketching(sales).groupBy("cal_year", "category")
+    return groups.agg(*measures("transactions"), *named)
 
 
 def frequent_members(sales: DataFrame, share: float = 0.01) -> DataFrame:
@@ -88,16 +90,24 @@ def frequent_members(sales: DataFrame, share: float = 0.01) -> DataFrame:
     cut = 0.9 * share
     # No more ids than this can reach the cut. Null is counted as one more.
     contenders = int(1 / cut) + 2
+    tracked = max(_TRACKED_IDS, 50 * contenders)
 
     def summary(key: str) -> Column:
-        top = F.expr(f"approx_top_k({key}, {contenders}, {max(_TRACKED_IDS, 50 * contenders)})")
-        return F.struct(F.lit(key).alias("column_name"), F.count(key).alias("counted_sales"), top.alias("top"))
+        return F.struct(
+            F.lit(key).alias("column_name"),
+            F.count(key).alias("counted_sales"),
+            F.expr(f"approx_top_k({key}, {contenders}, {tracked})").alias("top"),
+        )
 
-    summaries = sales.agg(F.array(*(summary(spec.key) for spec in MEMBER_DIMENSIONS)).alias("summaries"))
+    summaries = F.array(*(summary(spec.key) for spec in MEMBER_DIMENSIONS))
+    estimates = F.inline("top").alias("member_id", "approx_transactions")
     return (
-        summaries.select(F.inline("summaries"))
-        .select("column_name", F.inline("top").alias("member_id", "approx_transactions"), "counted_sales")
-        .where(all_present("member_id") & (F.col("approx_transactions") >= cut * F.col("counted_sales")))
+        for_sketching(sales)
+        .agg(summaries.alias("summaries"))
+        .select(F.inline("summaries"))
+        .select("column_name", estimates, "counted_sales")
+        .where(all_present("member_id"))
+        .where(F.col("approx_transactions") >= cut * F.col("counted_sales"))
     )
 
 

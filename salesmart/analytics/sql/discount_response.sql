@@ -1,5 +1,6 @@
 SELECT category, customer_segment, count(*) AS transactions,
-       CASE WHEN min(discount) < max(discount) THEN regr_intercept(quantity, discount) END AS intercept,
+       CASE WHEN min(discount) < max(discount)
+            THEN regr_intercept(quantity, discount) END AS intercept,
        CASE WHEN min(discount) < max(discount) THEN regr_slope(quantity, discount) END AS slope,
        CASE WHEN min(discount) < max(discount) AND min(quantity) < max(quantity)
             THEN regr_r2(quantity, discount) END AS r_squared

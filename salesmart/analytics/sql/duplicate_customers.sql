@@ -6,9 +6,11 @@ WITH RECURSIVE contacts AS (
     UNION ALL
     SELECT customer_id, 'phone', regexp_replace(phone, '[^0-9]', '', 'g') FROM dim_customer
 ), usable AS (
-    SELECT * FROM contacts WHERE contact <> '' QUALIFY count(*) OVER (PARTITION BY kind, contact) <= 10
+    SELECT * FROM contacts WHERE contact <> ''
+    QUALIFY count(*) OVER (PARTITION BY kind, contact) <= 10
 ), links AS (
-    SELECT a.customer_id AS origin, b.customer_id AS other FROM usable a JOIN usable b USING (kind, contact)
+    SELECT a.customer_id AS origin, b.customer_id AS other
+    FROM usable a JOIN usable b USING (kind, contact)
 ), reach(customer_id, other) AS (
     SELECT customer_id, customer_id FROM dim_customer
     UNION

@@ -4,12 +4,14 @@ WITH sold AS (
     GROUP BY ALL
 ), series AS (
     SELECT first_day, coalesce(revenue, 0) AS total_revenue
-    FROM (SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH)) AS first_day
+    FROM (SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH))
+                     AS first_day
           FROM sold) s
     LEFT JOIN sold USING (first_day)
 )
 SELECT strftime(s.first_day, '%Y-%m') AS year_month, s.total_revenue,
-       sum(s.total_revenue) OVER (PARTITION BY year(s.first_day) ORDER BY s.first_day) AS ytd_revenue,
+       sum(s.total_revenue) OVER (PARTITION BY year(s.first_day) ORDER BY s.first_day)
+           AS ytd_revenue,
        (s.total_revenue - m.total_revenue) / m.total_revenue AS mom_growth,
        (s.total_revenue - y.total_revenue) / y.total_revenue AS yoy_growth
 FROM series s

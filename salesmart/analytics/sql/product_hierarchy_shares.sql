@@ -5,7 +5,8 @@ WITH nodes AS (
     FROM {sales_wide}
     GROUP BY ROLLUP (category, subcategory, brand)
 ), labelled AS (
-    SELECT *, [category, subcategory, brand][:depth] AS path FROM nodes WHERE list_count(path) = depth
+    SELECT *, [category, subcategory, brand][:depth] AS path
+    FROM nodes WHERE list_count(path) = depth
 )
 SELECT n.* EXCLUDE (path), n.total_revenue / nullif(p.total_revenue, 0) AS share_of_parent
 FROM labelled n JOIN labelled p ON n.depth > 0 AND p.path = n.path[:n.depth - 1]

@@ -2,60 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import MONTH_WEIGHTS
 from salesmart.functions.labels import all_present
 from salesmart.functions.measures import booked_total
 from salesmart.operators.wide import dated_sales
-from salesmart.sizing import partitions_for
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
 
 # Days in each month of a planning year, from January.
 MONTH_DAYS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 
+_MONTHS = range(1, len(MONTH_DAYS) + 1)
+
 
 def seasonal_target_fit(star: Star, iterations: int = 10) -> DataFrame:
     """Reshape past revenue so that months follow the plan while each product keeps its total.
 
-    This is iterative proportional fitting. A product's factor follows from the twelve month
-    factors, so those are the only state, and each iteration is one aggregate over a cached table.
+    Returns ``base_revenue`` and ``target_revenue`` for each product and month of the year in which
+    it earned something. This is iterative proportional fitting. A product's factor follows from
+    the twelve month factors, so those are the only state, and each iteration is one aggregate over
+    a table with a single row per product.
     """
-    base = materialize(
+    cells = (
         dated_sales(star)
         .where(all_present("product_id") & (F.col("revenue") > 0))
         .groupBy("product_id", F.month("cal_date").alias("month_no"))
         .agg(booked_total("revenue").alias("base_revenue"))
     )
-    product = Window.partitionBy("product_id")
-    revenue = F.col("base_revenue").cast("double")
-    scaled = revenue * F.element_at("factors", F.col("month_no"))
-    target = scaled * F.sum(revenue).over(product) / F.sum(scaled).over(product)
-
-    def fitted(rows: DataFrame, factors: list[float]) -> DataFrame:
-        return rows.withColumn("factors", F.lit(factors)).select(*rows.columns, target.alias("target_revenue"))
-
-    factors = [1.0] * len(MONTH_DAYS)
-    by_product = base.repartition(partitions_for(base), "product_id").sortWithinPartitions("product_id")
-    by_product.persist()
-    try:
-        for _ in range(iterations):
-            months = fitted(by_product, factors).groupBy("month_no").sum("target_revenue")
-            factors = _towards_plan(factors, dict(months.collect()))
-    finally:
-        by_product.unpersist()
-    return fitted(base, factors)
-
-
-def _towards_plan(factors: list[float], month_totals: dict[int, float]) -> list[float]:
+    in_month = "sum(if(month_no = {0}, double(base_revenue), 0)) AS base_{0}"
+    products = materialize(
+        cells.groupBy("product_id").agg(
+            F.collect_list(F.struct("month_no", "base_revenue")).alias("cells"),
+            *(F.expr(in_month.format(month)) for month in _MONTHS),
+        )
+    )
+
+    factors = dict.fromkeys(_MONTHS, 1.0)
+    month_totals = [F.expr(f"sum({_scaled(month)} * product_factor)") for month in _MONTHS]
+    for _ in range(iterations):
+        reached = _with_factors(products, factors).agg(*month_totals).first()
+        factors = _towards_plan(factors, dict(zip(_MONTHS, reached)))
+    target = "base_revenue * element_at(factors, month_no) * product_factor AS target_revenue"
+    return (
+        _with_factors(products, factors)
+        .select("product_id", "factors", "product_factor", F.inline("cells"))
+        .selectExpr("product_id", "month_no", "base_revenue", target)
+    )
+
+
+def _scaled(month: int) -> str:
+    return f"base_{month} * element_at(factors, {month})"
+
+
+def _with_factors(products: DataFrame, factors: Mapping[int, float]) -> DataFrame:
+    """Add the month factors, and the factor that brings each product back to its own total."""
+    base = " + ".join(f"base_{month}" for month in _MONTHS)
+    scaled = " + ".join(map(_scaled, _MONTHS))
+    products = products.withColumn("factors", F.lit(list(factors.values())))
+    return products.withColumn("product_factor", F.expr(f"({base}) / ({scaled})"))
+
+
+def _towards_plan(factors: Mapping[int, float], reached: Mapping[int, float]) -> dict[int, float]:
     """Rescale the factors so that the months with revenue split its total as planned."""
-    weights = {month: MONTH_DAYS[month - 1] * MONTH_WEIGHTS[month - 1] for month in month_totals}
-    rescaled = list(factors)
+    earning = {month: revenue for month, revenue in reached.items() if revenue}
+    weights = {month: MONTH_DAYS[month - 1] * MONTH_WEIGHTS[month - 1] for month in earning}
+    rescaled = dict(factors)
     for month, weight in weights.items():
-        planned = sum(month_totals.values()) * weight / sum(weights.values())
-        rescaled[month - 1] *= planned / month_totals[month]
+        planned = sum(earning.values()) * weight / sum(weights.values())
+        rescaled[month] *= planned / earning[month]
     return rescaled
 
 

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_start, plan_weight, year_month
 from salesmart.functions.labels import all_present, fully_labelled
 from salesmart.functions.measures import add_up, hundredths, measures, money_total, ratio, total
-from salesmart.operators.kpis import totals_by
-from salesmart.operators.wide import daily_totals, having, join_dimensions, wide_attributes
-from salesmart.schema import CUSTOMERS, DATES, PRODUCTS
+from salesmart.operators.wide import (
+    daily_totals,
+    having,
+    join_dimensions,
+    totals_by,
+    wide_attributes,
+)
+from salesmart.schema import CUSTOMERS, DATES, MONEY_TOTAL, PRODUCTS
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
 
@@ -34,7 +39,8 @@ def monthly_growth(star: Star) -> DataFrame:
     days = totals_by(star, DATES, "total_revenue").where(all_present("cal_date"))
     sold = add_up(days, [month_start("cal_date").alias("sold_in")], "total_revenue")
     # Each month with sales also stands in for the empty months that follow it.
-    last_covered = F.coalesce(F.date_sub(F.lead("sold_in").over(Window.orderBy("sold_in")), 1), "sold_in")
+    next_sold_in = F.lead("sold_in").over(Window.orderBy("sold_in"))
+    last_covered = F.coalesce(F.date_sub(next_sold_in, 1), "sold_in")
     months = sold.withColumn("last_covered", last_covered).withColumn(
         "month", F.explode(F.sequence("sold_in", "last_covered", F.expr("INTERVAL 1 MONTH")))
     )
@@ -48,7 +54,7 @@ def monthly_growth(star: Star) -> DataFrame:
     return months.select(
         year_month("month").alias("year_month"),
         revenue.alias("total_revenue"),
-        year_to_date.cast("decimal(20,2)").alias("ytd_revenue"),
+        year_to_date.cast(MONEY_TOTAL).alias("ytd_revenue"),
         growth(1).alias("mom_growth"),
         growth(12).alias("yoy_growth"),
     ).orderBy("year_month")
@@ -64,13 +70,12 @@ def daily_revenue_trend(star: Star) -> DataFrame:
         .withColumn("days", F.sequence(*_span(sold)))
         .select("category", F.explode("days").alias("cal_date"))
     )
-    series = add_up(
-        sold.unionByName(every_day, allowMissingColumns=True), ["category", "cal_date"], "total_revenue"
-    )
+    padded = sold.unionByName(every_day, allowMissingColumns=True)
+    series = add_up(padded, ["category", "cal_date"], "total_revenue")
 
     def since(first_row: int) -> Column:
         frame = Window.partitionBy("category").orderBy("cal_date").rowsBetween(first_row, 0)
-        return F.sum("total_revenue").over(frame).cast("decimal(20,2)")
+        return F.sum("total_revenue").over(frame).cast(MONEY_TOTAL)
 
     return series.select(
         "category",
@@ -111,10 +116,10 @@ def seasonality_vs_plan(star: Star) -> DataFrame:
     whole = Window.partitionBy()
     sold = star.sales.groupBy("date_id").agg(*measures("transactions"))
     day_with_sales = F.when(F.col("transactions").isNotNull(), F.col("cal_date"))
-    in_span = F.col("cal_date").between(F.min(day_with_sales).over(whole), F.max(day_with_sales).over(whole))
+    first_day, last_day = F.min(day_with_sales).over(whole), F.max(day_with_sales).over(whole)
     months = (
         star.dates.join(sold, "date_id", "left")
-        .withColumn("in_span", in_span)
+        .withColumn("in_span", F.col("cal_date").between(first_day, last_day))
         .where("in_span")
         .groupBy(F.month("cal_date").alias("month_no"))
         .agg(F.count("*").alias("calendar_days"), total("transactions").alias("transactions"))

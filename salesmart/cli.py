@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
 import os
+import time
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from salesmart.functions.draws import DEFAULT_SEED
 from salesmart.plans import refresh
-from salesmart.plans.consolidate import consolidate
+from salesmart.plans.consolidate import consolidate, consolidated_files
 from salesmart.plans.end_to_end import raw_to_report
 from salesmart.plans.generate import generate_delivery
-from salesmart.plans.load import load_strict, load_with_quarantine
+from salesmart.plans.load import DeliveryRejected, load_strict, load_with_quarantine
 from salesmart.plans.mirror import mirror_star
 from salesmart.plans.report import kpi_briefing, publish_report
 from salesmart.registry import named_queries
 from salesmart.schema import CUSTOMER_FEED, SALE_FEED
 from salesmart.session import build_session
+from salesmart.sources.csv_files import MissingColumnsError
 from salesmart.sources.delivery import Delivery
 from salesmart.sources.jdbc import Database
 from salesmart.sources.tables import StarSource, TableFolder
-from salesmart.sources.warehouse import Warehouse
+from salesmart.sources.versioned import VersionedTable
+from salesmart.sources.warehouse import Warehouse, WarehouseError
 from salesmart.streaming.hourly_revenue import HourlyRevenue
 from salesmart.streaming.job import read_sale_stream
 from salesmart.streaming.leaderboard import WeeklyLeaderboard
@@ -36,8 +39,6 @@ from salesmart.streaming.wide_append import WideAppend
 
 log = logging.getLogger(__name__)
 
-Arguments = argparse.Namespace
-
 # Database credentials come from the environment, which keeps them out of process listings.
 _CREDENTIAL_VARIABLES = {"user": "SALESMART_DB_USER", "password": "SALESMART_DB_PASSWORD"}
 
@@ -53,87 +54,98 @@ _STREAMS_ON_FEED = {
     "quick-voids": QuickVoids,
 }
 _SHOWN_ROWS = 100
+_TABLES_HELP = "a warehouse's folder, or a folder of <table>.parquet"
 
 
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse.create(spark, args.name, args.warehouse)
+class UsageError(ValueError):
+    """The options given don't suffice for the job."""
 
 
-def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
-    return Delivery(spark, args.delivery, multiline=not args.single_line)
+# Failures whose message says it all, so that a stack trace would only hide it.
+_SELF_EXPLANATORY = (
+    DeliveryRejected,
+    FileNotFoundError,
+    MissingColumnsError,
+    UsageError,
+    WarehouseError,
+)
 
 
-def _database(spark: SparkSession, args: Arguments) -> Database:
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse.create(spark, args.name, args.warehouse)
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
     credentials = {
         name: os.environ[variable]
         for name, variable in _CREDENTIAL_VARIABLES.items()
         if variable in os.environ
     }
-    return Database(spark, args.jdbc, credentials, spanish=args.spanish_database)
+    return Database(spark, args.jdbc, credentials, args.connections, spanish=args.spanish_database)
 
 
-def _source(spark: SparkSession, args: Arguments) -> StarSource:
-    if args.warehouse:
-        return Warehouse(spark, args.name, args.warehouse)
+def _source(spark: SparkSession, args: Namespace) -> StarSource:
     if args.tables:
         return TableFolder(spark, args.tables)
     if args.jdbc:
         return _database(spark, args)
-    raise ValueError("This job needs --warehouse, --tables or --jdbc")
+    raise UsageError("This job needs --warehouse, --tables or --jdbc")
 
 
-def run_create(spark: SparkSession, args: Arguments) -> None:
+def run_create(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse and its five tables where absent."""
     _warehouse(spark, args).describe().orderBy("table_name", "position").show(_SHOWN_ROWS)
 
 
-def run_generate(spark: SparkSession, args: Arguments) -> None:
+def run_generate(spark: SparkSession, args: Namespace) -> None:
     """Write a delivery with synthetic sales over existing dimensions."""
     star = _source(spark, args).extract()
     generate_delivery(star, Delivery(spark, args.output), args.sales, args.seed, args.spanish)
 
 
-def run_load(spark: SparkSession, args: Arguments) -> None:
+def run_load(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse's tables with a delivery."""
-    warehouse = _warehouse(spark, args)
+    warehouse, delivery = _warehouse(spark, args), Delivery(spark, args.delivery)
     if args.quarantine or args.resume:
-        load_with_quarantine(_delivery(spark, args), warehouse, resume=args.resume)
+        load_with_quarantine(delivery, warehouse, resume=args.resume)
     else:
-        load_strict(_delivery(spark, args), warehouse)
+        load_strict(delivery, warehouse)
     warehouse.row_counts().show()
 
 
-def run_consolidate(spark: SparkSession, args: Arguments) -> None:
-    """Join the star into the wide CSV and warn about its quality."""
+def run_consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Join the star into the wide CSV, warn about its quality and print where the parts are."""
     consolidate(_source(spark, args), args.output, args.spanish)
+    print(consolidated_files(spark, args.output))
 
 
-def run_briefing(spark: SparkSession, args: Arguments) -> None:
+def run_briefing(spark: SparkSession, args: Namespace) -> None:
     """Print the headline figures, years, rankings and breakdowns."""
     for section, table in kpi_briefing(spark, args.consolidated, args.top).items():
         print(section)
-        table.show(_SHOWN_ROWS, truncate=False)
+        table.show(max(args.top, _SHOWN_ROWS), truncate=False)
 
 
-def run_report(spark: SparkSession, args: Arguments) -> None:
-    """Publish the nine tables of the executive report."""
+def run_report(spark: SparkSession, args: Namespace) -> None:
+    """Publish the nine tables of the executive report and print where they are."""
     report = publish_report(spark, args.consolidated, args.output, args.top, args.spanish)
     print(report.location.path)
 
 
-def run_all(spark: SparkSession, args: Arguments) -> None:
-    """Create, load, consolidate and report in one go."""
-    print(raw_to_report(_delivery(spark, args), args.name, args.output, args.spanish).location.path)
+def run_all(spark: SparkSession, args: Namespace) -> None:
+    """Create, load with a quarantine, consolidate and report in one go."""
+    report = raw_to_report(Delivery(spark, args.delivery), args.name, args.output, args.spanish)
+    print(report.location.path)
 
 
-def run_mirror(spark: SparkSession, args: Arguments) -> None:
-    """Copy the star from --warehouse or --tables into the database at --jdbc."""
-    if not args.jdbc or not (args.warehouse or args.tables):
-        raise ValueError("This job needs --jdbc and either --warehouse or --tables")
-    mirror_star(_source(spark, args).extract(), _database(spark, args))
+def run_mirror(spark: SparkSession, args: Namespace) -> None:
+    """Copy the star from a folder into the database at --jdbc."""
+    if not (args.jdbc and args.tables):
+        raise UsageError("This job needs --jdbc and either --warehouse or --tables")
+    mirror_star(TableFolder(spark, args.tables).extract(), _database(spark, args))
 
 
-def run_apply_changes(spark: SparkSession, args: Arguments) -> None:
+def run_apply_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge the customer and sale feeds into the warehouse."""
     warehouse = _warehouse(spark, args)
     if args.customer_feed:
@@ -149,18 +161,20 @@ def run_apply_changes(spark: SparkSession, args: Arguments) -> None:
     warehouse.row_counts().show()
 
 
-def run_stream(spark: SparkSession, args: Arguments) -> None:
+def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of sale events, continuously or until caught up."""
-    if args.job in _STREAMS_ON_STAR:
-        job = _STREAMS_ON_STAR[args.job](spark, args.output, _source(spark, args))
-    else:
+    if args.job in _STREAMS_ON_FEED:
         job = _STREAMS_ON_FEED[args.job](spark, args.output)
+    elif args.tables:
+        job = _STREAMS_ON_STAR[args.job](spark, args.output, TableFolder(spark, args.tables))
+    else:
+        raise UsageError(f"{args.job} needs --warehouse or --tables")
     feed = read_sale_stream(spark, args.inbox, args.files_per_batch)
     job.start(feed, args.interval).awaitTermination()
 
 
-def run_query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on a folder of tables, and show or save its result."""
+def run_query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query, and show or save its result."""
     result = named_queries()[args.query](spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
@@ -168,84 +182,105 @@ def run_query(spark: SparkSession, args: Arguments) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def run_obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders and files that a table's latest version no longer uses."""
+    for path in VersionedTable(spark, args.table).obsolete_paths():
+        print(path)
+
+
 def _list_queries() -> None:
     for name, query in sorted(named_queries().items()):
-        print(f"{name:30}{inspect.getdoc(query)}")
-
-
-def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = ("name", "warehouse", "source", "delivery", "output", "headers", "consolidated")
-    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
-    name, warehouse, source, delivery, output, headers, consolidated = groups.values()
-    name.add_argument("--name", default="sales", help="the warehouse's name in the catalog")
-    warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    source.add_argument("--warehouse", help="a warehouse's folder")
-    source.add_argument("--tables", help="a folder of <table>.parquet")
-    source.add_argument("--jdbc", metavar="URL", help="a database with the star's tables")
-    source.add_argument(
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _name_option(command: ArgumentParser) -> None:
+    command.add_argument("--name", default="sales", help="the warehouse's name in the catalog")
+
+
+def _warehouse_options(command: ArgumentParser) -> None:
+    _name_option(command)
+    command.add_argument("--warehouse", required=True, help="the warehouse's folder")
+
+
+def _tables_option(command: ArgumentParser) -> None:
+    command.add_argument("--tables", "--warehouse", help=_TABLES_HELP)
+
+
+def _source_options(command: ArgumentParser) -> None:
+    _tables_option(command)
+    command.add_argument("--jdbc", metavar="URL", help="a database with the star's tables")
+    command.add_argument("--connections", type=int, default=8, help="connections for each table")
+    command.add_argument(
         "--spanish-database", action="store_true", help="the database uses the Spanish names"
     )
-    delivery.add_argument("--delivery", required=True, help="the folder with the five CSV files")
-    delivery.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no field holds a line break, so large files can be split among tasks",
-    )
-    output.add_argument("--output", required=True, help="the folder to write to")
-    headers.add_argument("--spanish", action="store_true", help="write Spanish headers")
-    consolidated.add_argument("--consolidated", required=True, help="the output of consolidate")
-    return groups
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="salesmart", description="Sales analytics on Spark.")
+def _delivery_option(command: ArgumentParser) -> None:
+    command.add_argument("--delivery", required=True, help="the folder with the five CSV files")
+
+
+def _consolidated_option(command: ArgumentParser) -> None:
+    command.add_argument("--consolidated", required=True, help="the output of consolidate")
+
+
+def _csv_output_options(command: ArgumentParser) -> None:
+    command.add_argument("--output", required=True, help="the folder to write to")
+    command.add_argument("--spanish", action="store_true", help="write Spanish headers")
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="salesmart", description="Sales analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
-    shared = _shared_options()
 
-    def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
-        parents = [shared[option] for option in options]
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared_options: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        for add_options in shared_options:
+            add_options(added)
         return added
 
-    command("create", run_create, "name", "warehouse")
+    command("create", run_create, _warehouse_options)
 
-    generate = command("generate", run_generate, "name", "source", "output", "headers")
+    generate = command("generate", run_generate, _source_options, _csv_output_options)
     generate.add_argument("--sales", type=int, default=50_000, help="how many sales to draw")
-    generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    generate.add_argument("--seed", type=int, default=DEFAULT_SEED, help="the seed of the draws")
 
-    load = command("load", run_load, "name", "warehouse", "delivery")
+    load = command("load", run_load, _warehouse_options, _delivery_option)
     load.add_argument("--quarantine", action="store_true", help="set bad rows aside and go on")
     load.add_argument("--resume", action="store_true", help="finish a stopped --quarantine load")
 
-    command("consolidate", run_consolidate, "name", "source", "output", "headers")
+    command("consolidate", run_consolidate, _source_options, _csv_output_options)
 
-    briefing = command("briefing", run_briefing, "consolidated")
+    briefing = command("briefing", run_briefing, _consolidated_option)
     briefing.add_argument("--top", type=int, default=5, help="the length of the rankings")
 
-    report = command("report", run_report, "consolidated", "output", "headers")
+    report = command("report", run_report, _consolidated_option, _csv_output_options)
     report.add_argument("--top", type=int, default=10, help="the length of the rankings")
 
-    command("all", run_all, "name", "delivery", "output", "headers")
-    command("mirror", run_mirror, "name", "source")
+    command("all", run_all, _name_option, _delivery_option, _csv_output_options)
+    command("mirror", run_mirror, _source_options)
 
-    changes = command("apply-changes", run_apply_changes, "name", "warehouse")
+    changes = command("apply-changes", run_apply_changes, _warehouse_options)
     changes.add_argument("--sale-feed", help="Parquet files of sale events")
     changes.add_argument("--customer-feed", help="Parquet files of customer events")
     changes.add_argument("--wide", help="a monthly wide table to keep current as well")
 
-    stream = command("stream", run_stream, "name", "source", "output")
+    stream = command("stream", run_stream, _tables_option)
     stream.add_argument("job", choices=[*_STREAMS_ON_STAR, *_STREAMS_ON_FEED])
     stream.add_argument("--inbox", required=True, help="the folder in which event files appear")
+    stream.add_argument("--output", required=True, help="the folder for checkpoint and tables")
     stream.add_argument("--interval", help="keep running, with a batch every, say, '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="the most files in one batch")
 
     query = command("query", run_query)
     query.add_argument("query", choices=sorted(named_queries()), metavar="NAME")
-    query.add_argument("--tables", required=True, help="a folder of <table>.parquet")
+    query.add_argument("--tables", "--warehouse", required=True, help=_TABLES_HELP)
     query.add_argument("--output", help="a new folder for the result as Parquet")
+
+    obsolete = command("obsolete", run_obsolete)
+    obsolete.add_argument("table", help="a table's folder, such as <warehouse>/fact_sales")
     return parser
 
 
@@ -256,9 +291,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
+    started = time.monotonic()
     try:
         args.run(build_session(args.master), args)
+    except _SELF_EXPLANATORY as error:
+        log.error("%s failed: %s", args.command, error)
+        return 1
     except Exception:
         log.exception("%s failed", args.command)
         return 1
+    log.info("%s finished in %.0f s", args.command, time.monotonic() - started)
     return 0

@@ -1,9 +1,10 @@
-"""Reading the text fields of a raw delivery as typed values."""
+"""Reading the text fields of a raw delivery as typed values.
 
-from __future__ import annotations
+The rules are Spark SQL text over columns named like the fields, so that a whole table's worth of
+them reaches Spark in a few calls.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
 from salesmart.schema import TEXT, Field
 
@@ -18,23 +19,24 @@ _SPELLINGS = {
 }
 
 
-def is_filled(raw: Column) -> Column:
-    """Whether the field holds anything at all. Spaces alone count as content."""
-    return raw.isNotNull() & (raw != "")
-
-
-def parse_field(raw: Column, field: Field) -> Column:
+def value_sql(field: Field) -> str:
     """The field's value, or null if it is empty or malformed.
 
     Text stays verbatim and must keep its length limit. Other types ignore outer spaces, and
     decimals are rounded to their scale with halves away from zero.
     """
+    raw = field.name
     if field.dtype == TEXT:
-        return F.when(F.length(raw).between(1, field.limit), raw)
-    spelling = _SPELLINGS[field.dtype.typeName()]
-    return F.when(raw.rlike(rf"\A *{spelling} *\z"), raw.try_cast(field.dtype))
+        return f"if({raw} <> '' AND length({raw}) <= {field.limit}, {raw}, NULL)"
+    well_formed = rf"{raw} RLIKE r'\A *{_SPELLINGS[field.dtype.typeName()]} *\z'"
+    return f"if({well_formed}, try_cast({raw} AS {field.dtype.simpleString()}), NULL)"
+
+
+def filled_sql(raw: str) -> str:
+    """Whether a raw field holds anything at all. Spaces alone count as content."""
+    return f"coalesce({raw} <> '', false)"
 
 
-def is_malformed(raw: Column, value: Column) -> Column:
-    """Whether a filled field failed to give a value."""
-    return is_filled(raw) & value.isNull()
+def malformed_sql(raw: str, value: str) -> str:
+    """Whether a filled raw field failed to give a value."""
+    return f"({filled_sql(raw)} AND {value} IS NULL)"

@@ -26,21 +26,18 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def null_if_empty(text: str | Column) -> Column:
-    return F.nullif(as_column(text), F.lit(""))
+    return F.nullif(text, F.lit(""))
 
 
 def select_labels(table: DataFrame, *names: str) -> DataFrame:
     """Select columns, turning empty text into null."""
-    schema = table.schema
-    return table.select(
-        *(
-            null_if_empty(name).alias(name) if schema[name].dataType == TEXT else name
-            for name in names
-        )
+    texts = {field.name for field in table.schema if field.dataType == TEXT}
+    return table.selectExpr(
+        *(f"nullif(`{name}`, '') AS `{name}`" if name in texts else f"`{name}`" for name in names)
     )
 
 

@@ -2,11 +2,12 @@
 
 Booked amounts are added as whole cents in 64-bit integers, which is as exact as adding decimals
 and several times faster. A single total may reach 92 quadrillion before Spark reports overflow.
+Every sum skips nulls, includes negative values and is 0 over no values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,27 +16,73 @@ from salesmart.functions.labels import as_column
 from salesmart.schema import MONEY_TOTAL, PERCENT
 
 
-def hundredths(amount: str | Column) -> Column:
-    """A two-place decimal of up to 15 digits as a whole number of hundredths."""
-    return _whole_hundredths(amount).cast("bigint")
+def _hundredths_sql(amount: str) -> str:
+    return f"bigint(rint(double({amount}) * 100))"
+
+
+def _amount_sql(hundredths: str) -> str:
+    return f"cast(cast({hundredths} AS decimal(19,0)) * 0.01 AS {MONEY_TOTAL.simpleString()})"
+
+
+def _total_sql(value: str) -> str:
+    return f"coalesce(sum({value}), 0)"
+
+
+def _booked_total_sql(amount: str) -> str:
+    return _amount_sql(_total_sql(_hundredths_sql(amount)))
+
+
+# A sale's margin in hundredths of a percent, rounded half-even. Both operands are whole numbers of
+# at most 1e14, so the floating-point quotient lands on a half exactly when the true one does.
+_MARGIN_SQL = (
+    f"bigint(rint(try_divide({_hundredths_sql('profit')} * 10000, {_hundredths_sql('revenue')})))"
+)
+
+# Means are carried as a sum and a count, so that every measure can be added up again.
+_MEASURES = {
+    "total_revenue": _booked_total_sql("revenue"),
+    "total_profit": _booked_total_sql("profit"),
+    "total_cost": _booked_total_sql("cost"),
+    "units": _total_sql("quantity"),
+    "transactions": "count(*)",
+    "loss_sales": "count_if(profit < 0)",
+    "revenue_count": "count(revenue)",
+    "margin_sum": _amount_sql(_total_sql(_MARGIN_SQL)),
+    "margin_count": "count_if(profit IS NOT NULL AND revenue <> 0)",
+    "discount_sum": _booked_total_sql("discount"),
+    "discount_count": "count(discount)",
+}
+
 
+def measures(*names: str) -> list[Column]:
+    """The named measures as aggregates over sales."""
+    return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
 
-def _whole_hundredths(amount: str | Column) -> Column:
-    return F.rint(as_column(amount).cast("double") * 100)
 
+def subtotals(totals: DataFrame, *names: str) -> list[Column]:
+    """Aggregates that add up already aggregated columns, keeping their names and types."""
+    types = dict(totals.dtypes)
+    return [F.expr(f"cast({_total_sql(name)} AS {types[name]}) AS {name}") for name in names]
 
-def from_hundredths(whole: Column) -> Column:
-    return (whole.cast("decimal(19,0)") * F.expr("0.01")).cast(MONEY_TOTAL)
+
+def add_up(totals: DataFrame, by: Sequence[str | Column], *names: str) -> DataFrame:
+    """Roll already aggregated columns up to a coarser grouping."""
+    return totals.groupBy(*by).agg(*subtotals(totals, *names))
+
+
+def hundredths(amount: str) -> Column:
+    """A two-place decimal of up to 15 digits as a whole number of hundredths."""
+    return F.expr(_hundredths_sql(amount))
 
 
 def total(value: str | Column) -> Column:
-    """A sum that skips nulls and is 0 over no values."""
+    """A sum that is 0 over no values."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def booked_total(amount: str | Column) -> Column:
-    """The total of amounts booked on single sales."""
-    return from_hundredths(total(hundredths(amount)))
+def booked_total(amount: str) -> Column:
+    """The total of amounts booked on single sales, given as a column name or SQL expression."""
+    return F.expr(_booked_total_sql(amount))
 
 
 def money_total(subtotal: str | Column) -> Column:
@@ -43,29 +90,19 @@ def money_total(subtotal: str | Column) -> Column:
     return total(subtotal).cast(MONEY_TOTAL)
 
 
-def margin_hundredths() -> Column:
-    """A sale's margin in hundredths of a percent, rounded half-even; null without revenue.
-
-    Both operands are whole numbers of at most 1e14, so the floating-point quotient lands on a
-    half exactly when the true quotient does, and ``rint`` gives the exactly rounded result.
-    """
-    quotient = F.try_divide(_whole_hundredths("profit") * 10_000, _whole_hundredths("revenue"))
-    return F.rint(quotient).cast("bigint")
-
-
 def margin_pct() -> Column:
-    """Profit as a percentage of revenue, to two places."""
-    return from_hundredths(margin_hundredths()).cast(PERCENT)
+    """A sale's profit as a percentage of its revenue, to two places; null without revenue."""
+    return F.expr(_amount_sql(_MARGIN_SQL)).cast(PERCENT)
 
 
 def had_discount() -> Column:
     """Whether the sale was discounted. A missing discount counts as none."""
-    return F.coalesce(F.col("discount") > 0, F.lit(False))
+    return F.expr("coalesce(discount > 0, false)")
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """An unrounded quotient that is null when the denominator is 0."""
-    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+    return F.try_divide(as_column(numerator).cast("double"), denominator)
 
 
 def rounded_mean(value_sum: str, value_count: str) -> Column:
@@ -85,35 +122,3 @@ def prorated(amount: str, part: Column, whole: str) -> Column:
     excess = 2 * remainder - F.col(whole)
     rounds_up = (excess > 0) | ((excess == 0) & (floor % 2 != 0))
     return ((floor + rounds_up.cast("int")) * F.expr("0.01")).cast("decimal(30,2)")
-
-
-# Means are carried as a sum and a count, so that every measure can be added up again.
-_MEASURES: dict[str, Callable[[], Column]] = {
-    "total_revenue": lambda: booked_total("revenue"),
-    "total_profit": lambda: booked_total("profit"),
-    "total_cost": lambda: booked_total("cost"),
-    "units": lambda: total("quantity"),
-    "transactions": lambda: F.count("*"),
-    "revenue_count": lambda: F.count("revenue"),
-    "margin_sum": lambda: from_hundredths(total(margin_hundredths())),
-    "margin_count": lambda: F.count(margin_hundredths()),
-    "discount_sum": lambda: booked_total("discount"),
-    "discount_count": lambda: F.count("discount"),
-}
-ALL_MEASURES = tuple(_MEASURES)
-
-
-def measures(*names: str) -> list[Column]:
-    """The named measures as aggregates over sales."""
-    return [_MEASURES[name]().alias(name) for name in names]
-
-
-def subtotals(totals: DataFrame, *names: str) -> list[Column]:
-    """Aggregates that add up already aggregated columns, keeping their names and types."""
-    schema = totals.schema
-    return [total(name).cast(schema[name].dataType).alias(name) for name in names]
-
-
-def add_up(totals: DataFrame, by: list[str | Column], *names: str) -> DataFrame:
-    """Roll already aggregated columns up to a coarser grouping."""
-    return totals.groupBy(*by).agg(*subtotals(totals, *names))

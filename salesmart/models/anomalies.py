@@ -8,11 +8,10 @@ sum of its surprises: 0 for a wholly typical sale.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import select_labels
-from salesmart.functions.measures import ratio
 from salesmart.operators.joins import lookup
 from salesmart.schema import CUSTOMERS, PRODUCTS, SELLERS
 from salesmart.sources.scratch import materialize
@@ -24,56 +23,61 @@ _CONTEXT_COLUMNS = {
     SELLERS: ["seller_region"],
 }
 
+_DOUBLINGS_OF_QUANTITY = "signum(quantity) * floor(log2(abs(double(quantity)) + 1))"
+_QUARTER_DOUBLINGS_OF_PRICE = "rint(4 * log2(try_divide(double(unit_price), list_price)))"
+_STEPS_OF_FIVE_PERCENT = "ceil(rint(double(discount) * 100) / 5)"
 
-def _aspects() -> dict[str, tuple[list[str], Column]]:
-    """Each aspect's context and its binned value. A missing value is a bin like any other."""
-    quantity = F.col("quantity").cast("double")
-    doublings_of_quantity = F.signum(quantity) * F.floor(F.log2(F.abs(quantity) + 1))
-    quarter_doublings_of_price = F.round(4 * F.log2(ratio("unit_price", "list_price")))
-    steps_of_five_percent = F.ceil(F.col("discount") * 20)
-    return {
-        "quantity": (["customer_segment"], doublings_of_quantity),
-        "price": (["category"], quarter_doublings_of_price),
-        "discount": (["customer_segment"], steps_of_five_percent),
-        "seller": (["seller_id", "customer_segment"], steps_of_five_percent),
-        "region": (["seller_region"], F.xxhash64("customer_region")),
-    }
+# Each aspect's context columns and its binned value. A missing value is a bin like any other.
+ASPECTS = {
+    "quantity": ("customer_segment", _DOUBLINGS_OF_QUANTITY),
+    "price": ("category", _QUARTER_DOUBLINGS_OF_PRICE),
+    "discount": ("customer_segment", _STEPS_OF_FIVE_PERCENT),
+    "seller": ("seller_id, customer_segment", _STEPS_OF_FIVE_PERCENT),
+    "region": ("seller_region", "xxhash64(customer_region)"),
+}
 
 
 def sale_anomaly_scores(star: Star) -> DataFrame:
     """Each sale's ``anomaly_score``, its ``main_reason`` and the surprise of every aspect."""
-    sales = star.sales
-    for spec, columns in _CONTEXT_COLUMNS.items():
-        sales = lookup(sales, select_labels(star[spec], spec.key, *columns), spec.key, profile=star.sales)
-    aspects = _aspects()
-    cells = {
-        name: F.struct(F.xxhash64(F.lit(name), *context).alias("context"), value.cast("bigint").alias("bin"))
-        for name, (context, value) in aspects.items()
-    }
-    described = materialize(sales.select("sale_id", *(cell.alias(name) for name, cell in cells.items())))
-
-    counts = described.select(F.inline(F.array(*aspects))).groupBy("context", "bin").count()
-    commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
-    surprises = materialize(
-        counts.join(commonest, "context").select(
-            F.struct("context", "bin").alias("cell"), F.log(ratio("commonest", "count")).alias("surprise")
-        )
-    )
+    described = materialize(_describe(star))
+    surprises = materialize(_learn_surprises(described))
 
-    scored, columns = described, {name: f"{name}_surprise" for name in aspects}
+    scored, columns = described, {name: f"{name}_surprise" for name in ASPECTS}
     for name, column in columns.items():
-        scored = lookup(scored, surprises.toDF(name, column), name, profile=described)
-    worst = F.greatest(
-        *(F.struct(F.col(column).alias("surprise"), F.lit(name).alias("aspect")) for name, column in columns.items())
-    )
+        cell = f"{name}_cell"
+        scored = lookup(scored, surprises.toDF(cell, column), cell, profile=described)
+    worst = F.greatest(*columns.values())
+    reasons = (F.when(F.col(column) == worst, name) for name, column in columns.items())
     return scored.select(
         "sale_id",
         sum(map(F.col, columns.values())).alias("anomaly_score"),
-        F.when(worst["surprise"] > 0, worst["aspect"]).alias("main_reason"),
+        F.when(worst > 0, F.coalesce(*reasons)).alias("main_reason"),
         *columns.values(),
     )
 
 
+def _describe(star: Star) -> DataFrame:
+    """Per sale and aspect, a hash of its context and one of its cell: the context with the bin."""
+    sales = star.sales
+    for spec, columns in _CONTEXT_COLUMNS.items():
+        members = select_labels(star[spec], spec.key, *columns)
+        sales = lookup(sales, members, spec.key, profile=star.sales)
+    hashes = []
+    for name, (context, value) in ASPECTS.items():
+        hashes.append(f"xxhash64('{name}', {context}) AS {name}_context")
+        hashes.append(f"xxhash64({name}_context, bigint({value})) AS {name}_cell")
+    return sales.selectExpr("sale_id", *hashes)
+
+
+def _learn_surprises(described: DataFrame) -> DataFrame:
+    """The ``surprise`` of every ``cell`` that occurs."""
+    cells = (F.expr(f"struct({name}_context AS context, {name}_cell AS cell)") for name in ASPECTS)
+    counts = described.select(F.inline(F.array(*cells))).groupBy("context", "cell").count()
+    counts = materialize(counts)
+    commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
+    return counts.join(commonest, "context").selectExpr("cell", "ln(commonest / count) AS surprise")
+
+
 def query_sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every sale's quantity, price, discount, customer and seller are together."""
     return sale_anomaly_scores(read_star(spark, data_dir))

@@ -28,10 +28,13 @@ def customer_clusters(star: Star, clusters: int = 5, seed: int = DEFAULT_SEED) -
     if count == 0:
         return activity.withColumn("cluster_no", F.lit(0))
     coordinates = (
-        (value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, scales)
+        (value - mean) / spread if spread else F.lit(0.0)
+        for value, (mean, spread) in zip(logs, scales)
     )
     points = activity.withColumn("features", array_to_vector(F.array(*coordinates)))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_no")
+    k_means = KMeans(
+        k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_no"
+    )
     return k_means.fit(points).transform(points).drop("features")
 
 

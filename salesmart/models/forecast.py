@@ -56,7 +56,8 @@ def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
         history.groupBy("category")
         .agg(level.alias("level"))
         .withColumn("cal_date", F.explode(ahead))
-        .select("category", "cal_date", (F.col("level") * _shape(typical)).alias("forecast_revenue"))
+        .withColumn("forecast_revenue", F.col("level") * _shape(typical))
+        .drop("level")
     )
 
 
@@ -65,12 +66,13 @@ def _shape(typical: list[float]) -> Column:
 
 
 def backtest(daily: DataFrame, days: int = 28) -> DataFrame:
-    """Forecast the last ``days`` days of the history from the earlier ones, beside what happened."""
+    """Forecast the history's last ``days`` days from the earlier ones, beside what happened."""
     last_day = daily.agg(F.max("cal_date")).first()[0] or date.today()
     return (
         forecast(daily, last_day - timedelta(days=days - 1), days)
         .join(daily, ["category", "cal_date"], "left")
-        .select("category", "cal_date", F.zeroifnull("total_revenue").alias("actual_revenue"), "forecast_revenue")
+        .withColumn("actual_revenue", F.zeroifnull("total_revenue"))
+        .select("category", "cal_date", "actual_revenue", "forecast_revenue")
     )
 
 

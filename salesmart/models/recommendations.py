@@ -40,13 +40,13 @@ def taste_groups(owned: DataFrame, groups: int, refinements: int) -> DataFrame:
     """The ``taste`` of each customer who bought a product of any group."""
     best_first = [F.desc("count"), "product_id"]
     founders = owned.groupBy("product_id").count().orderBy(*best_first).limit(groups)
+    taste = F.row_number().over(Window.orderBy(*best_first)).alias("taste")
     generations = Generations()
-    tastes = generations.advance(
-        founders.select("product_id", F.row_number().over(Window.orderBy(*best_first)).alias("taste"))
-    )
+    tastes = generations.advance(founders.select("product_id", taste))
     known, joining = "product_id", "customer_id"
     for _ in range(2 * refinements + 1):
-        votes = lookup(owned, tastes, known, "inner", spread_by=joining).groupBy(joining, "taste").count()
+        purchases = lookup(owned, tastes, known, "inner", spread_by=joining)
+        votes = purchases.groupBy(joining, "taste").count()
         tastes = generations.advance(_strongest_taste(votes, joining))
         known, joining = joining, known
     return tastes
@@ -57,31 +57,30 @@ def _strongest_taste(votes: DataFrame, member: str) -> DataFrame:
     share = F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy())
     one_row_per_taste = votes.groupBy("taste").agg(share.alias("share"))
     expected = F.col("share") * F.sum("count").over(Window.partitionBy(member))
-    strongest_first = Window.partitionBy(member).orderBy(F.desc("excess"), "taste")
     return (
         votes.join(F.broadcast(one_row_per_taste), "taste")
         .withColumn("excess", F.col("count") - expected)
-        .withColumn("rank", F.row_number().over(strongest_first))
-        .where("rank = 1")
-        .select(member, "taste")
+        .groupBy(member)
+        .agg(F.max(F.struct("excess", "taste"))["taste"].alias("taste"))
     )
 
 
 def recommend(owned: DataFrame, n: int = 10, groups: int = 64, refinements: int = 2) -> DataFrame:
     """For each customer in the stored table ``owned``, the ``n`` best products they don't own."""
     tastes = taste_groups(owned, groups, refinements)
-    charts = F.explode(F.array_compact(F.array("taste", F.lit(_EVERYONE)))).alias("chart")
-    charted = lookup(owned, tastes, "customer_id", spread_by="product_id").select(*owned.columns, charts)
+    with_taste = materialize(lookup(owned, tastes, "customer_id", spread_by="product_id"))
+    charts = F.explode(F.array("taste", F.lit(_EVERYONE))).alias("chart")
+    charted = with_taste.select(*owned.columns, charts).where(all_present("chart"))
 
     # All charts lie end to end in numbered slots, best seller first and everyone's chart last.
-    entries = charted.groupBy("chart", "product_id").agg((-F.count("*")).alias("negated_buyers"))
-    entries = entries.withColumn("negated_chart", -F.col("chart"))
-    slots = materialize(numbered(entries, ["negated_chart", "negated_buyers", "product_id"], "slot"))
+    entries = charted.groupBy("chart", "product_id").count()
+    slots = numbered(entries, [F.desc("chart"), F.desc("count"), "product_id"], "slot")
 
     offers = lookup(_first_free_slots(charted, slots, n), slots, "slot", spread_by="customer_id")
     best_first = Window.partitionBy("customer_id").orderBy(F.min("slot"))
     return (
-        offers.groupBy("customer_id", "product_id")
+        offers.repartition("customer_id")
+        .groupBy("customer_id", "product_id")
         .agg(F.row_number().over(best_first).alias("position"))
         .where(F.col("position") <= n)
         .select("customer_id", "position", "product_id")
@@ -93,7 +92,8 @@ def _first_free_slots(charted: DataFrame, slots: DataFrame, n: int) -> DataFrame
 
     For a customer who owns m products, these lie among the chart's first m + n slots.
     """
-    one_row_per_chart = slots.groupBy("chart").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    ends = F.min("slot").alias("first"), F.max("slot").alias("last")
+    one_row_per_chart = slots.groupBy("chart").agg(*ends)
     within_reach = (
         charted.groupBy("customer_id", "chart")
         .count()
@@ -120,5 +120,5 @@ def _first_free_slots(charted: DataFrame, slots: DataFrame, n: int) -> DataFrame
 
 
 def query_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each customer, learned without the last 90 days so they can be tested."""
+    """Ten new products per customer, learned without the last 90 days so they can be tested."""
     return recommend(purchases_before(read_star(spark, data_dir), held_out_days=90))

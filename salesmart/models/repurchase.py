@@ -65,7 +65,7 @@ def repurchase_chances(purchase_days: DataFrame, cutoff: date, horizon: int = 90
 
 
 def backtest(star: Star, horizon: int = 90) -> DataFrame:
-    """Predict the last ``horizon`` days of the sales from the earlier ones, beside what happened."""
+    """Predict the last ``horizon`` days of sales from the earlier ones, beside what happened."""
     purchase_days = materialize(customer_sales(star).select("customer_id", "cal_date").distinct())
     last_day = purchase_days.agg(F.max("cal_date")).first()[0] or date.today()
     return repurchase_chances(purchase_days, last_day - timedelta(days=horizon), horizon)

@@ -36,12 +36,14 @@ def segment_imputation(
     segment is, and one with many on their own evidence.
     """
     counts = F.array(*_histogram("percent", _DISCOUNT_EDGES), *_histogram("units", _QUANTITY_EDGES))
+    values = {"percent": hundredths("discount"), "units": F.abs(F.col("quantity").cast("bigint"))}
     histograms = (
-        sales.withColumns({"percent": hundredths("discount"), "units": F.abs(F.col("quantity").cast("bigint"))})
+        sales.withColumns(values)
         .groupBy("customer_id")
         .agg(counts.cast("array<double>").alias("counts"))
     )
-    is_training = all_present("stated_segment", "registered_on") & (F.col("registered_on") < registered_before)
+    is_early = F.col("registered_on") < registered_before
+    is_training = all_present("stated_segment", "registered_on") & is_early
     buyers = materialize(
         customers.withColumn("stated_segment", null_if_empty("customer_segment"))
         .select("customer_id", "stated_segment", is_training.alias("is_training"))
@@ -52,7 +54,9 @@ def segment_imputation(
     labels = StringIndexer(inputCol="stated_segment", outputCol="label").fit(training)
     if labels.labels:
         model = NaiveBayes().fit(labels.transform(training))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_segment", labels=labels.labels)
+        naming = IndexToString(
+            inputCol="prediction", outputCol="predicted_segment", labels=labels.labels
+        )
         predicted = naming.transform(model.transform(others))
     else:
         predicted = others.withColumn("predicted_segment", F.lit(None).cast("string"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import DAY_NAMES, MONTH_NAMES, date_key, nth_of, plan_weight
-from salesmart.functions.measures import from_hundredths, ratio
+from salesmart.functions.measures import ratio
 from salesmart.sources.tables import read_star
 
 _SATURDAY = 5
@@ -53,7 +53,7 @@ def seasonal_weights(dates: DataFrame) -> DataFrame:
     weight = plan_weight("cal_month")
     return dates.select(
         "date_id",
-        from_hundredths(weight).cast("decimal(3,2)").alias("month_weight"),
+        (weight / 100).cast("decimal(3,2)").alias("month_weight"),
         ratio(weight, dates.select(F.sum(weight)).scalar()).alias("day_share"),
     )
 

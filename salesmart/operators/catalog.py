@@ -23,7 +23,10 @@ MODEL_CODE = r"[A-Za-z]{2}-[0-9]{3}"
 
 
 def price_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Price every sale at the catalog's price and cost, and compare with the booked revenue."""
+    """Price every sale at the catalog's price and cost, and compare with the booked revenue.
+
+    This shows what past sales would earn today. An amount is null if anything that it needs is.
+    """
     prices = products.select("product_id", "list_price", "unit_cost")
     priced = lookup(sales, prices, "product_id").withColumns(
         {"new_revenue": line_revenue("list_price"), "new_cost": line_cost("unit_cost")}
@@ -59,7 +62,9 @@ def product_label(products: DataFrame) -> DataFrame:
     """Each product's standard label: brand, subcategory and the model code in its name."""
     code = F.regexp_substr("product_name", F.lit(MODEL_CODE))
     label = F.concat_ws(" ", null_if_empty("brand"), null_if_empty("subcategory"), code)
-    return products.select("product_id", code.alias("model_code"), null_if_empty(label).alias("label"))
+    return products.select(
+        "product_id", code.alias("model_code"), null_if_empty(label).alias("label")
+    )
 
 
 def query_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:

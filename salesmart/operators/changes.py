@@ -6,14 +6,13 @@ the one with the greatest ``changed_at``, then the greatest ``event_id``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import select_labels
 from salesmart.operators.conform import first_sound_rows
-from salesmart.schema import CUSTOMERS, MEMBER_DIMENSIONS, NEW, SALES, VOID, TableSpec
+from salesmart.operators.members import MEMBER_KEY, all_members, members_involved
+from salesmart.schema import CUSTOMERS, NEW, VOID, TableSpec
 from salesmart.sources.tables import Star, read_raw_tables, read_star
 
 PLACEHOLDER_NAME = "unknown"
@@ -39,15 +38,11 @@ def last_events(feed: DataFrame, key: str) -> DataFrame:
     return feed.groupBy(key).agg(F.max_by(event, event_order()).alias("last")).select(key, "last.*")
 
 
-def surviving_sales(changes: DataFrame) -> DataFrame:
-    """The fact rows that the sales' last events leave behind."""
-    return changes.where(~is_void()).select(*SALES.columns)
-
-
-def merge(stored: DataFrame, changes: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
-    """Drop the stored rows whose key has a change, and add the replacements."""
-    untouched = stored.join(changes.select(key), key, "left_anti").select(*stored.columns)
-    return untouched.unionByName(replacements)
+def newer_than(events: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    """The events that come after every applied event of their key."""
+    earlier = applied.select(F.col(key).alias("applied_key"), event_order().alias("applied_order"))
+    is_outdated = (F.col(key) == F.col("applied_key")) & (event_order() <= F.col("applied_order"))
+    return events.join(earlier, is_outdated, "left_anti")
 
 
 def compare_snapshots(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
@@ -89,21 +84,15 @@ def snapshot_diff(stored: DataFrame, snapshot: DataFrame, spec: TableSpec) -> Da
 
 def unknown_members(sale_feed: DataFrame, star: Star) -> DataFrame:
     """The customers, products and sellers that sale events name before their dimension does."""
-
-    def member(spec: TableSpec) -> list[Column]:
-        return [F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("member_id")]
-
-    keys = [spec.key for spec in MEMBER_DIMENSIONS]
+    keys = ["customer_id", "product_id", "seller_id"]
     events = sale_feed.where(~is_void()).select("event_id", "changed_at", *keys).distinct()
-    mentions = F.inline(F.array(*(F.struct(*member(spec)) for spec in MEMBER_DIMENSIONS)))
-    named = (
-        events.select("changed_at", mentions)
+    return (
+        events.select("changed_at", members_involved())
         .where(F.col("member_id").isNotNull())
-        .groupBy("table_name", "member_id")
+        .groupBy(*MEMBER_KEY)
         .agg(F.count("*").alias("event_count"), F.min("changed_at").alias("first_seen_at"))
+        .join(all_members(star), MEMBER_KEY, "left_anti")
     )
-    known = reduce(DataFrame.union, (star[spec].select(*member(spec)) for spec in MEMBER_DIMENSIONS))
-    return named.join(known, ["table_name", "member_id"], "left_anti")
 
 
 def placeholder_rows(unknown: DataFrame, spec: TableSpec) -> DataFrame:

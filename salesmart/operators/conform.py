@@ -1,12 +1,15 @@
-"""Turning the text records of a delivery into typed warehouse rows."""
+"""Turning the text records of a delivery into typed warehouse rows.
+
+A record is sound when none of its fields is malformed and no required one is missing. Values are
+never corrected or derived from other fields: that is for the audits to point out.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.fields import is_malformed, parse_field
-from salesmart.functions.labels import any_of
+from salesmart.functions.fields import malformed_sql, value_sql
 from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, ROW_NO, SALES, SELLERS, TableSpec
 from salesmart.sources.delivery import BROKEN_RECORD, Delivery
 from salesmart.sources.scratch import scratch_folder
@@ -25,13 +28,18 @@ def parse_records(raw: DataFrame, spec: TableSpec) -> DataFrame:
     Adds ``original``, the fields as delivered, and ``fault``, which is null for a sound row and
     otherwise ``malformed`` or ``missing_required``. Other columns pass through.
     """
-    values = {field.name: parse_field(F.col(field.name), field) for field in spec.fields}
-    typed = raw.withColumn(ORIGINAL, F.struct(*spec.columns)).withColumns(values)
-    malformed = any_of(is_malformed(F.col(f"{ORIGINAL}.{name}"), F.col(name)) for name in values)
+    typed = raw.selectExpr(
+        *(f"`{name}`" for name in raw.columns if name not in spec.columns),
+        *(f"{value_sql(field)} AS {field.name}" for field in spec.fields),
+        f"struct({', '.join(spec.columns)}) AS {ORIGINAL}",
+    )
+    malformed = [malformed_sql(f"{ORIGINAL}.{name}", name) for name in spec.columns]
     if BROKEN_RECORD in raw.columns:
-        malformed |= F.col(BROKEN_RECORD).isNotNull()
-    missing = any_of(F.col(field.name).isNull() for field in spec.fields if field.required)
-    return typed.withColumn(FAULT, F.when(malformed, MALFORMED).when(missing, MISSING_REQUIRED))
+        malformed.append(f"{BROKEN_RECORD} IS NOT NULL")
+    missing = [f"{field.name} IS NULL" for field in spec.fields if field.required]
+    is_malformed, is_incomplete = (F.expr(" OR ".join(tests)) for tests in (malformed, missing))
+    fault = F.when(is_malformed, MALFORMED).when(is_incomplete, MISSING_REQUIRED)
+    return typed.withColumn(FAULT, fault)
 
 
 def is_sound() -> Column:
@@ -45,15 +53,21 @@ def conform(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 def first_sound_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The table that a delivery describes: for each id, its first sound record."""
-    first = F.min_by(F.struct(*spec.attributes), ROW_NO).alias("first")
-    sound = conform(raw, spec).where("is_sound")
-    return sound.groupBy(spec.key).agg(first).select(spec.key, "first.*")
+    # Filtering for sound rows beforehand would make Spark parse every field a second time.
+    first = F.min_by(F.struct(*spec.attributes), F.when(is_sound(), F.col(ROW_NO)))
+    return (
+        parse_records(raw, spec)
+        .groupBy(spec.key)
+        .agg(first.alias("first"))
+        .where(F.col("first").isNotNull())
+        .select(spec.key, "first.*")
+    )
 
 
 def _redelivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """An archived raw table, restored to a CSV file and read as any delivery is."""
     delivery = Delivery(spark, scratch_folder(spark, "delivery").path)
-    delivery.write(spec, read_raw_tables(spark, data_dir)[spec])
+    delivery.write(spec, read_raw_tables(spark, data_dir, extra_fields=True)[spec])
     return delivery.read(spec)
 
 

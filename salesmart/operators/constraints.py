@@ -1,123 +1,81 @@
-"""The warehouse's constraints as audits of a raw delivery, since files enforce none of them."""
+"""The warehouse's constraints as audits of a raw delivery, since files enforce none of them.
+
+Each finding names its ``first_row_no``, so that the sender can look the record up.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.fields import is_filled, is_malformed, parse_field
+from salesmart.frames import union_all
+from salesmart.functions.fields import filled_sql, malformed_sql, value_sql
 from salesmart.functions.labels import any_of
 from salesmart.operators.joins import lookup
-from salesmart.schema import DIMENSIONS, ROW_NO, SALES, TABLES, Field, TableSpec
+from salesmart.schema import DIMENSIONS, ROW_NO, TableSpec
 from salesmart.sizing import fits_broadcast
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_raw_tables
 
 
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _parsed(spec: TableSpec, name: str) -> Column:
-    return parse_field(F.col(name), spec.field(name))
-
-
-def _occurrences() -> list[Column]:
-    return [F.count("*").alias("row_count"), F.min(ROW_NO).alias("first_row_no")]
-
-
 def check_primary_keys(raw: Star) -> DataFrame:
-    """The ids that occur twice in their table, and each table's rows without a readable id."""
-    ids = _union(
-        rows.select(
-            F.lit(spec.raw_name).alias("source_table"), _parsed(spec, spec.key).alias("id"), ROW_NO
-        )
+    """The ids that occur twice in their table, and each table's rows without a readable id.
+
+    Ids compare as numbers, so ``12`` and ``0012`` collide.
+    """
+    ids = union_all(
+        rows.selectExpr(f"'{spec.raw_name}' AS source_table", f"{_id_sql(spec)} AS id", ROW_NO)
         for spec, rows in raw.items()
     )
     key_value = F.coalesce(F.col("id").cast("string"), F.lit("missing"))
     return (
         ids.groupBy("source_table", "id")
         .agg(*_occurrences())
-        .where((F.col("row_count") > 1) | F.col("id").isNull())
+        .where("row_count > 1 OR id IS NULL")
         .select("source_table", key_value.alias("key_value"), "row_count", "first_row_no")
     )
 
 
 def check_foreign_keys(raw: Star) -> DataFrame:
     """The ids that delivered sales refer to and the delivered dimensions lack."""
-
-    def labelled_id(spec: TableSpec, key: str) -> list[Column]:
-        return [F.lit(key).alias("column_name"), _parsed(spec, key).alias("missing_id")]
-
-    references = F.array(*(F.struct(*labelled_id(SALES, spec.key)) for spec in DIMENSIONS))
+    ids = {
+        spec: (f"'{spec.key}' AS column_name", f"{_id_sql(spec)} AS missing_id")
+        for spec in DIMENSIONS
+    }
+    references = ", ".join(f"struct({name}, {value})" for name, value in ids.values())
     used = (
-        raw.sales.select(ROW_NO, F.inline(references))
-        .where(F.col("missing_id").isNotNull())
+        raw.sales.selectExpr(ROW_NO, f"inline(array({references}))")
+        .where("missing_id IS NOT NULL")
         .groupBy("column_name", "missing_id")
         .agg(*_occurrences())
     )
-    delivered = _union(raw[spec].select(*labelled_id(spec, spec.key)) for spec in DIMENSIONS)
+    delivered = union_all(raw[spec].selectExpr(*columns) for spec, columns in ids.items())
     return used.join(delivered.distinct(), ["column_name", "missing_id"], "left_anti")
 
 
-def _column_audit(
-    rows: DataFrame,
-    spec: TableSpec,
-    fields: Iterable[Field],
-    applies: Callable[[Column], Column],
-    fails: Callable[[Column, Field], Column],
-) -> DataFrame:
-    """Per field, the rows that a rule applies to and those that fail it, in one scan."""
-    failures = {field.name: fails(F.col(field.name), field) for field in fields}
-    failed_row = {name: f"{name}_failed_row" for name in failures}
-    marked = rows.withColumns(
-        {failed_row[name]: F.when(failure, F.col(ROW_NO)) for name, failure in failures.items()}
-    )
-    results = (
-        F.struct(
-            F.lit(spec.raw_name).alias("source_table"),
-            F.lit(name).alias("column_name"),
-            F.count_if(applies(F.col(name))).alias("checked"),
-            F.count(failed_row[name]).alias("failed"),
-            F.min(failed_row[name]).alias("first_row_no"),
-        )
-        for name in failures
-    )
-    audit = marked.agg(F.array(*results).alias("results")).select(F.inline("results"))
-    return audit.withColumn("passed", F.col("failed") == 0)
-
-
 def check_not_null(raw: Star) -> DataFrame:
     """How often each required column other than a key is null or empty."""
-    audits = (
-        _column_audit(
-            raw[spec],
-            spec,
-            (field for field in spec.fields[1:] if field.required),
-            applies=lambda text: F.lit(True),
-            fails=lambda text, field: ~is_filled(text),
-        )
-        for spec in DIMENSIONS
-    )
-    return _union(audits).withColumnsRenamed({"checked": "rows_checked", "failed": "null_rows"})
+    audits = []
+    for spec in DIMENSIONS:
+        required = (field.name for field in spec.fields[1:] if field.required)
+        rules = {name: ("true", f"NOT {filled_sql(name)}") for name in required}
+        audits.append(_column_audit(raw[spec], spec, rules))
+    return union_all(audits).withColumnsRenamed({"checked": "rows_checked", "failed": "null_rows"})
 
 
 def check_domains(raw: Star) -> DataFrame:
     """How many filled values of each warehouse column don't fit its type or length."""
-    audits = (
-        _column_audit(
-            rows,
-            spec,
-            spec.fields,
-            applies=is_filled,
-            fails=lambda text, field: is_malformed(text, parse_field(text, field)),
-        )
-        for spec, rows in raw.items()
-    )
-    return _union(audits).withColumnsRenamed({"checked": "filled_rows", "failed": "malformed_rows"})
+    audits = []
+    for spec, rows in raw.items():
+        rules = {
+            field.name: (filled_sql(field.name), malformed_sql(field.name, value_sql(field)))
+            for field in spec.fields
+        }
+        audits.append(_column_audit(rows, spec, rules))
+    names = {"checked": "filled_rows", "failed": "malformed_rows"}
+    return union_all(audits).withColumnsRenamed(names)
 
 
 def flag_unknown_references(
@@ -125,13 +83,13 @@ def flag_unknown_references(
 ) -> DataFrame:
     """Add whether each stored, numbered sale has a non-null id that its dimension lacks.
 
-    For a dimension too large to broadcast, the unknown ids are worked out first. They are few
-    in a usual delivery, so the sales themselves need no shuffle.
+    No dimension may hold an id twice. For one too large to broadcast, the unknown ids are worked
+    out first. They are few in a usual delivery, so the sales themselves need no shuffle.
     """
     flagged, unknown = sales, []
     for spec, members in dimensions.items():
         key, mark = spec.key, f"_{spec.key}_listed"
-        listed = members.select(key).distinct()
+        listed = members.select(key)
         if fits_broadcast(listed):
             unknown.append(F.col(key).isNotNull() & F.col(mark).isNull())
         else:
@@ -142,6 +100,31 @@ def flag_unknown_references(
     return flagged.select(*sales.columns, any_of(unknown).alias(name))
 
 
+def _id_sql(spec: TableSpec) -> str:
+    return value_sql(spec.field(spec.key))
+
+
+def _occurrences() -> list[Column]:
+    return [F.count("*").alias("row_count"), F.min(ROW_NO).alias("first_row_no")]
+
+
+def _column_audit(
+    rows: DataFrame, spec: TableSpec, rules: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Count in one scan, per column, the rows that its rule applies to and those that fail it."""
+    marked = rows.selectExpr(
+        "*", *(f"if({fails}, {ROW_NO}, NULL) AS {name}_fails" for name, (_, fails) in rules.items())
+    )
+    results = ", ".join(
+        f"""struct('{spec.raw_name}' AS source_table, '{name}' AS column_name,
+                   count_if({applies}) AS checked, count({name}_fails) AS failed,
+                   min({name}_fails) AS first_row_no)"""
+        for name, (applies, _) in rules.items()
+    )
+    audit = marked.selectExpr(f"array({results}) AS results").select(F.inline("results"))
+    return audit.withColumn("passed", F.col("failed") == 0)
+
+
 def query_check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated and missing primary keys of the raw delivery."""
     return check_primary_keys(read_raw_tables(spark, data_dir))

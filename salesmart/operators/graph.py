@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import total
@@ -19,15 +21,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     generations = Generations()
     links = generations.advance(links.select("high", "low").distinct())
-    quiet_steps = 0
-    while True:
-        for step in (_large_star, _small_star):
-            rewired = step(links).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-            stored = generations.advance(rewired)
-            links = stored.drop("moved")
-            quiet_steps = quiet_steps + 1 if stored.where("moved").isEmpty() else 0
-            if quiet_steps == 2:
-                return links.toDF("member", "root")
+    steps, quiet_steps = itertools.cycle([_large_star, _small_star]), 0
+    while quiet_steps < 2:
+        rewired = next(steps)(links).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        stored, moved = _advance(generations, rewired, F.count_if("moved"))
+        links, quiet_steps = stored.drop("moved"), 0 if moved else quiet_steps + 1
+    return links.toDF("member", "root")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -37,20 +36,15 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each id's higher neighbours over to its lowest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, lowest, "low", spread_by="high").select(
-        "high",
-        F.coalesce("lowest", "low").alias("low"),
-        F.col("lowest").isNotNull().alias("moved"),
+    return lookup(links, lowest, "low", spread_by="high").selectExpr(
+        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each id's other lower neighbours over to its lowest one."""
-    moved = F.col("low") != F.col("lowest")
-    return lookup(links, _lowest_neighbours(links), "high", spread_by="low").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        moved.alias("moved"),
+    return lookup(links, _lowest_neighbours(links), "high", spread_by="low").selectExpr(
+        "if(low = lowest, high, low) AS high", "lowest AS low", "low <> lowest AS moved"
     )
 
 
@@ -61,24 +55,29 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     and should be stored tables. A node without outgoing links spreads its score over all nodes.
     """
     node_count = nodes.count()
+    scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
+    if node_count == 0:
+        return scores
     outgoing = materialize(links.groupBy("source").agg(F.sum("weight").alias("outgoing")))
-    shares = materialize(
-        lookup(links, outgoing, "source", spread_by="target").select(
-            "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        )
+    shares = lookup(links, outgoing, "source", spread_by="target").select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-
-    def score(inflow: DataFrame):
-        # Scores add up to 1, so whatever didn't arrive along links was spread evenly.
-        evenly = inflow.select(F.try_divide(1 - total("received"), F.lit(node_count))).scalar()
-        return F.coalesce("received", F.lit(0.0)) + evenly
+    # An idle link to itself keeps a node that nothing leads to in every iteration's result.
+    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
 
     generations = Generations()
-    inflow = nodes.select("node", F.lit(0.0).alias("received"))
+    received = F.sum(F.col("share") * F.col("score")).alias("received")
     with repeated_lookup(shares, "source", "target", node_count) as shares_with:
         for _ in range(iterations):
-            flows = shares_with(inflow.withColumnRenamed("node", "source")).select(
-                F.col("target").alias("node"), (F.col("share") * score(inflow)).alias("flow")
-            )
-            inflow = generations.advance(flows.groupBy("node").agg(F.sum("flow").alias("received")))
-    return nodes.join(inflow, "node", "left").select("node", score(inflow).alias("score"))
+            inflow = shares_with(scores.toDF("source", "score")).groupBy("target").agg(received)
+            inflow, along_links = _advance(generations, inflow, total("received"))
+            # Scores add up to 1, so whatever didn't arrive along links was spread evenly.
+            scores = inflow.select("target", F.col("received") + (1 - along_links) / node_count)
+    return scores.toDF("node", "score")
+
+
+def _advance(generations: Generations, rows: DataFrame, figure: Column) -> tuple[DataFrame, float]:
+    """Store the next state, and take an aggregate of it during the same pass."""
+    observation = Observation()
+    state = generations.advance(rows.observe(observation, figure.alias("figure")))
+    return state, observation.get["figure"]

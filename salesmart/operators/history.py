@@ -28,8 +28,8 @@ def customer_states(customers: DataFrame, feed: DataFrame, attributes: Sequence[
     initial = customers.select(
         "customer_id", F.lit(None).cast(INSTANT).alias("changed_at"), state.alias("state")
     )
-    changed = feed.groupBy("customer_id", "changed_at").agg(F.max_by(state, "event_id").alias("state"))
-    return initial.unionByName(changed)
+    last_state = F.max_by(state, "event_id").alias("state")
+    return initial.unionByName(feed.groupBy("customer_id", "changed_at").agg(last_state))
 
 
 def customer_history(
@@ -47,8 +47,8 @@ def customer_history(
         .where(~F.col("state").eqNullSafe(F.col("previous")))
         .drop("previous")
     )
-    versions = timeline.with_next(timeline.with_position(openings, "version_no"), "changed_at", "valid_to")
-    return versions.select(
+    versions = timeline.with_next(openings, "changed_at", "valid_to")
+    return timeline.with_position(versions, "version_no").select(
         "customer_id",
         F.col("version_no").cast("int"),
         "state.*",

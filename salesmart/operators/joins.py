@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when one id, such as the walk-in customer, has most of the rows."""
+"""Many-to-one joins that hold up when one id, such as the walk-in customer, has most rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.sizing import broadcast_limit, fits_broadcast, partitions_for, shuffle_partitions
+from salesmart import sizing
 
 _SALT = "_salt"
 _MAX_HOT_KEYS = 1000
@@ -27,9 +27,10 @@ class Salting:
     def measure(cls, rows: DataFrame, key: str) -> Salting:
         """Find the keys with over a thousandth of the rows, in one pass that shuffles no row."""
         frequent = F.expr(f"approx_top_k(xxhash64({key}), {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})")
-        count, top = rows.agg(F.count("*"), frequent).first()
-        hot_hashes = [item for item, seen in top if seen > max(1, count / _MAX_HOT_KEYS)]
-        return cls(F.xxhash64(key).isin(hot_hashes), shuffle_partitions(rows.sparkSession))
+        count, top = sizing.for_sketching(rows).agg(F.count("*"), frequent).first()
+        hot = ", ".join(f"{item}L" for item, seen in top if seen > max(1, count / _MAX_HOT_KEYS))
+        is_hot = F.expr(f"xxhash64({key}) IN ({hot})" if hot else "false")
+        return cls(is_hot, sizing.shuffle_partitions(rows.sparkSession))
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Salt from the row's own content, so that a recomputed task sends it to the same place."""
@@ -37,6 +38,7 @@ class Salting:
         return rows.withColumn(_SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, members: DataFrame) -> DataFrame:
+        """One copy of a frequent key's member for each salt, and one of every other member."""
         last_salt = F.when(self.is_hot, self.ways - 1).otherwise(0)
         return members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
@@ -55,12 +57,24 @@ def lookup(
     of frequent ids are spread over many tasks by their ``spread_by`` value. ``profile`` is a
     cheaper table in which to count the ids, such as the sales before any other join.
     """
-    if fits_broadcast(members):
+    if sizing.fits_broadcast(members):
         joined = rows.join(F.broadcast(members), key, how)
     else:
         salting = Salting.measure(rows if profile is None else profile, key)
-        joined = salting.scatter(rows, spread_by).join(salting.replicate(members), [key, _SALT], how)
-    return joined.select(*rows.columns, *(name for name in members.columns if name != key))
+        salted = salting.replicate(members)
+        if sizing.fits_hash_tables(members):
+            # Spares the rows the sort that a merge join needs.
+            salted = salted.hint("shuffle_hash")
+        joined = salting.scatter(rows, spread_by).join(salted, [key, _SALT], how)
+    names = dict.fromkeys([*rows.columns, *members.columns])
+    return joined.selectExpr(*(f"`{name}`" for name in names))
+
+
+def wanted_by(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Cut a large dimension down to the members that a small batch names, ahead of a lookup."""
+    if sizing.fits_broadcast(members) or not sizing.fits_broadcast(stored):
+        return members
+    return members.join(F.broadcast(stored.select(key)), key, "left_semi")
 
 
 @contextmanager
@@ -71,26 +85,20 @@ def repeated_lookup(
 
     Yields a function that left-joins one number per ``key`` onto the pairs. The pairs are shuffled
     only here. While ``key_count`` values fit a broadcast, they are laid out by ``other_key``, so
-    that aggregating by it needs no shuffle and no group can exceed ``key_count`` rows. Beyond
-    that they are salted and laid out by ``key``, and only the values travel.
+    that grouping by it needs no shuffle and no group can exceed ``key_count`` rows. Beyond that
+    they are salted and laid out by ``key``, and only the values travel.
     """
-    partitions = partitions_for(pairs)
-    if key_count * _ID_AND_NUMBER_BYTES <= broadcast_limit(pairs.sparkSession):
-        cached = pairs.repartition(partitions, other_key).persist()
-
-        def join(values: DataFrame) -> DataFrame:
-            return cached.join(F.broadcast(values), key, "left")
-
+    if key_count * _ID_AND_NUMBER_BYTES <= sizing.broadcast_limit(pairs.sparkSession):
+        layout, join_keys, prepare = [other_key], [key], F.broadcast
+        laid_out = pairs
     else:
         salting = Salting.measure(pairs, key)
-        scattered = salting.scatter(pairs, other_key).repartition(partitions, key, _SALT)
-        cached = scattered.sortWithinPartitions(key, _SALT).persist()
-
-        def join(values: DataFrame) -> DataFrame:
-            return cached.join(salting.replicate(values), [key, _SALT], "left").drop(_SALT)
-
+        layout, join_keys, prepare = [key, _SALT], [key, _SALT], salting.replicate
+        laid_out = salting.scatter(pairs, other_key)
+    laid_out = laid_out.repartition(sizing.partitions_for(pairs), *layout)
+    cached = laid_out.sortWithinPartitions(*layout).persist()
     try:
         cached.count()
-        yield join
+        yield lambda values: cached.join(prepare(values), join_keys, "left").drop(_SALT)
     finally:
         cached.unpersist()

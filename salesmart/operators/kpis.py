@@ -1,8 +1,8 @@
 """The headline figures, trends, rankings and breakdowns of the executive report.
 
-Each table is derived from totals per customer, product, seller or period. Sales are therefore
-added up before they meet a dimension, which leaves no frequent id to skew a join. A sale whose
-grouping value is null, empty or unknown is left out of that table only.
+Each table is derived from totals per customer, product, seller or period, which come either from
+the star or from one scan of the wide table. A sale whose grouping value is null, empty or unknown
+is left out of that table only, so a breakdown can fall short of the headline total.
 """
 
 from __future__ import annotations
@@ -13,16 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import all_present
-from salesmart.functions.measures import (
-    ALL_MEASURES,
-    add_up,
-    measures,
-    ratio,
-    rounded_mean,
-    subtotals,
-)
-from salesmart.operators.wide import wide_attributes
-from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, SELLERS, TableSpec
+from salesmart.functions.measures import add_up, measures, ratio, rounded_mean, subtotals
+from salesmart.operators.wide import totals_by
+from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, SELLERS
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
 
@@ -46,6 +39,8 @@ _SEGMENT_MEASURES = (*_REGION_MEASURES, "discount_sum", "discount_count")
 _PRODUCT_MEASURES = ("total_revenue", "total_profit", "units")
 _SELLER_MEASURES = ("total_revenue", "total_profit", "transactions")
 _CUSTOMER_MEASURES = ("total_revenue", "transactions")
+_HEADLINE_MEASURES = (*PERIOD_MEASURES, "total_cost", "revenue_count", "margin_sum", "margin_count")
+_ALL_MEASURES = (*_HEADLINE_MEASURES, "discount_sum", "discount_count")
 
 _GRAINS = {
     "customers": ["customer_id", "customer_name", "customer_region", "customer_segment"],
@@ -55,12 +50,6 @@ _GRAINS = {
 }
 
 
-def totals_by(star: Star, dimension: TableSpec, *names: str) -> DataFrame:
-    """The named measures for each of a dimension's ids in the sales, with its attributes."""
-    totals = star.sales.groupBy(dimension.key).agg(*measures(*names))
-    return totals.join(wide_attributes(star, dimension), dimension.key, "left")
-
-
 @dataclass(frozen=True)
 class Totals:
     """All measures at the four grains from which the whole report follows."""
@@ -76,10 +65,10 @@ class Totals:
         columns = [name for grain in _GRAINS.values() for name in grain]
         flags = [(F.grouping(grain[0]) == 0).alias(f"is_{name}") for name, grain in _GRAINS.items()]
         grouped = wide.groupingSets(list(_GRAINS.values()), *columns)
-        stored = materialize(grouped.agg(*flags, *measures(*ALL_MEASURES)))
+        stored = materialize(grouped.agg(*flags, *measures(*_ALL_MEASURES)))
         return cls(
             **{
-                name: stored.where(f"is_{name}").select(*grain, *ALL_MEASURES)
+                name: stored.where(f"is_{name}").select(*grain, *_ALL_MEASURES)
                 for name, grain in _GRAINS.items()
             }
         )
@@ -88,7 +77,7 @@ class Totals:
         """The same row as ``kpi_overview``, without another pass over the sales."""
         customers = self.customers.select(F.count_distinct("customer_id")).scalar()
         products = F.count_distinct("product_id").alias("products_sold")
-        figures = self.products.agg(*subtotals(self.products, *ALL_MEASURES), products)
+        figures = self.products.agg(*subtotals(self.products, *_HEADLINE_MEASURES), products)
         return _headline_figures(figures.withColumn("unique_customers", customers))
 
 
@@ -96,7 +85,7 @@ def kpi_overview(sales: DataFrame) -> DataFrame:
     """The nine headline figures as one row. The margin is the plain mean of the sales' margins."""
     return _headline_figures(
         sales.agg(
-            *measures(*ALL_MEASURES),
+            *measures(*_HEADLINE_MEASURES),
             F.count_distinct("customer_id").alias("unique_customers"),
             F.count_distinct("product_id").alias("products_sold"),
         )
@@ -128,15 +117,22 @@ def _breakdown(totals: DataFrame, by: list[str], names: tuple[str, ...]) -> Data
     return add_up(totals.where(all_present(*by)), by, *names)
 
 
-def _ranked(lines: DataFrame, limit: int | None = None) -> DataFrame:
-    """Number report lines by revenue, ties by their first column. A limit is applied first."""
-    order: list[Column | str] = [F.desc("total_revenue"), lines.columns[0]]
-    if limit is not None:
-        lines = lines.orderBy(*order).limit(limit)
-    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+def _by_revenue(lines: DataFrame) -> list[Column]:
+    return [F.desc("total_revenue"), F.asc(lines.columns[0])]
+
+
+def _ranked(lines: DataFrame) -> DataFrame:
+    """Number the finished lines of a report table by revenue, ties by their first column."""
+    position = F.row_number().over(Window.orderBy(*_by_revenue(lines))).alias("position")
     return lines.select(position, "*").orderBy("position")
 
 
+def _leaders(totals: DataFrame, labels: list[str], names: tuple[str, ...], n: int) -> DataFrame:
+    """The first ``n`` members. Each task keeps only its own best ``n`` for the final sort."""
+    lines = totals.where(all_present(*labels)).select(*labels, *names)
+    return _ranked(lines.orderBy(*_by_revenue(lines)).limit(n))
+
+
 def sales_by_month(period_totals: DataFrame) -> DataFrame:
     """Revenue, profit, units and transactions for each month with a sale."""
     return _breakdown(period_totals, ["year_month"], PERIOD_MEASURES).orderBy("year_month")
@@ -168,20 +164,20 @@ def sales_by_segment(customer_totals: DataFrame) -> DataFrame:
 
 def top_products(product_totals: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` named and categorised products with the most revenue."""
-    by = ["product_id", "product_name", "category"]
-    return _ranked(_breakdown(product_totals, by, _PRODUCT_MEASURES), n)
+    labels = ["product_id", "product_name", "category"]
+    return _leaders(product_totals, labels, _PRODUCT_MEASURES, n)
 
 
 def top_sellers(seller_totals: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` sellers with a name and a region who brought in the most revenue."""
-    by = ["seller_id", "seller_name", "seller_region"]
-    return _ranked(_breakdown(seller_totals, by, _SELLER_MEASURES), n)
+    labels = ["seller_id", "seller_name", "seller_region"]
+    return _leaders(seller_totals, labels, _SELLER_MEASURES, n)
 
 
 def top_customers(customer_totals: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with a name and a segment who spent the most."""
-    by = ["customer_id", "customer_name", "customer_segment"]
-    return _ranked(_breakdown(customer_totals, by, _CUSTOMER_MEASURES), n)
+    labels = ["customer_id", "customer_name", "customer_segment"]
+    return _leaders(customer_totals, labels, _CUSTOMER_MEASURES, n)
 
 
 def query_kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:

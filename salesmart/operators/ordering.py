@@ -1,8 +1,9 @@
-"""Running totals and neighbouring rows over sequences too long for one task.
+"""Row numbers, running totals and neighbouring rows over sequences too long for one task.
 
 A window sends each group, or without groups the whole table, through a single task. Here the
-sorted rows are cut into slices of similar size, wherever the groups begin and end. Windows run
-within each slice, and one summary row per slice carries the result across the cuts.
+sorted rows are cut into slices of similar size, wherever the groups begin and end. Each slice is
+worked on by itself, and one summary row per slice carries the result across the cuts. There are as
+many slices as tasks, which bounds everything that is broadcast or sorted in one place.
 """
 
 from __future__ import annotations
@@ -21,6 +22,29 @@ SLICE = "_slice"
 _CARRIED = "_carried"
 
 
+def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Store the rows with their place, from 1, in an order without ties. Takes one shuffle."""
+    stamped = rows.orderBy(*order).withColumns(
+        {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    )
+    return materialize(close_gaps(materialize(stamped), name, SLICE))
+
+
+def close_gaps(stored: DataFrame, number: str, run: str) -> DataFrame:
+    """Make numbers that are consecutive within each ``run`` count from 1 across all runs.
+
+    A run is a piece of input that one task has read. Runs follow each other in ascending order.
+    """
+    rows_so_far = F.sum(F.count("*")).over(Window.orderBy(run))
+    shift = (rows_so_far - F.max(number)).alias(_CARRIED)
+    one_row_per_run = materialize(stored.groupBy(run).agg(shift))
+    return (
+        stored.join(F.broadcast(one_row_per_run), run)
+        .withColumn(number, F.col(number) + F.col(_CARRIED))
+        .drop(run, _CARRIED)
+    )
+
+
 @dataclass(frozen=True)
 class Ordering:
     """An ascending order without ties, optionally restarting in each group of non-null keys."""
@@ -31,7 +55,7 @@ class Ordering:
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice number that the other methods need. Filtering the result is harmless.
 
-        Spark picks the cuts from a sample, so they are fixed by storing the rows.
+        Spark may pick other cuts each time, so they are fixed by storing the rows.
         """
         ranged = rows.repartitionByRange(*self.group, *self.order)
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
@@ -39,20 +63,22 @@ class Ordering:
     def with_running_totals(self, sliced: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the value's sum over the group up to and including each row."""
         keys = [SLICE, *self.group]
-        earlier_slices = _before(Window.partitionBy(*self.group).orderBy(SLICE))
-        sums = (F.sum(F.sum(value)).over(earlier_slices).alias(name) for name, value in values.items())
+        earlier = _before(Window.partitionBy(*self.group).orderBy(SLICE))
+        sums = (F.sum(F.sum(value)).over(earlier).alias(name) for name, value in values.items())
         # Only a group that is cut carries anything, so there is at most one such row per slice.
         carried = (
             sliced.groupBy(*keys)
-            .agg(F.when(F.count("*").over(earlier_slices) > 0, F.struct(*sums)).alias(_CARRIED))
+            .agg(F.when(F.count("*").over(earlier) > 0, F.struct(*sums)).alias(_CARRIED))
             .where(F.col(_CARRIED).isNotNull())
         )
         so_far = Window.partitionBy(*keys).orderBy(*self.order)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        within_slice = {name: F.sum(value).over(so_far) for name, value in values.items()}
+        overall = {name: F.col(name) + F.zeroifnull(f"{_CARRIED}.{name}") for name in values}
         return (
-            sliced.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+            sliced.withColumns(within_slice)
             .join(F.broadcast(carried), keys, "left")
-            .withColumns({name: F.col(name) + F.zeroifnull(f"{_CARRIED}.{name}") for name in values})
+            .withColumns(overall)
             .select(*sliced.columns, *values)
         )
 
@@ -90,11 +116,5 @@ class Ordering:
         return joined.select(*sliced.columns, F.when(same_group, neighbour["_value"]).alias(name))
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in an order without ties."""
-    ordering = Ordering(order)
-    return ordering.with_position(ordering.sliced(rows), name).drop(SLICE)
-
-
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from salesmart.functions.measures import hundredths, total
 from salesmart.functions.pricing import MARKUP_RANGE, discount_band
 from salesmart.operators.joins import lookup
 from salesmart.operators.ordering import Ordering, numbered
-from salesmart.schema import FRACTION, MEMBER_DIMENSIONS, MONEY
+from salesmart.schema import FRACTION, MEMBER_DIMENSIONS, MONEY, TableSpec
 from salesmart.session import side_by_side
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
@@ -27,7 +27,7 @@ COST_RANGE = (10, 800)
 DATE_RANGE = (date(2020, 1, 1), date(2023, 1, 1))
 
 _PLACE = "_place"
-_BLOCK_BITS = 12
+_BLOCK_BITS = 10
 
 
 def weighted_sample(
@@ -39,16 +39,15 @@ def weighted_sample(
     is empty if no weight is above 0.
 
     The weights are laid end to end in key order and each draw picks a point on that line. The line
-    is first measured in blocks of 4,096 neighbouring keys, so only the rows of blocks that were
+    is first measured in blocks of 1,024 neighbouring keys, so only the rows of blocks that were
     hit are ever sorted.
     """
     weighted = rows.withColumns(
         {"_weight": weight.cast("bigint"), "_block": F.shiftright(key, _BLOCK_BITS)}
-    ).where(F.col("_weight") > 0)
+    ).where("_weight > 0")
+    block_sizes = F.sum("_weight").alias("_weight"), F.count("*").alias("rows")
     by_block = Ordering(["_block"])
-    blocks = by_block.sliced(
-        weighted.groupBy("_block").agg(F.sum("_weight").alias("_weight"), F.count("*").alias("rows"))
-    )
+    blocks = by_block.sliced(weighted.groupBy("_block").agg(*block_sizes))
     length, row_count = blocks.agg(total("_weight"), total("rows")).first()
     draws = (
         rows.sparkSession.range(1, size + 1 if length else 1)
@@ -58,10 +57,10 @@ def weighted_sample(
     bin_width = max(1, length // max(1, min(size, row_count)))
 
     block_spans = by_block.with_running_totals(blocks, _end=F.col("_weight"))
-    block_start = (F.col("_end") - F.col("_weight")).alias("_block_start")
-    hit_blocks = _spans_hit(block_spans, draws, bin_width).select("_block", block_start).distinct()
-    row_end = F.col("_block_start") + F.sum("_weight").over(Window.partitionBy("_block").orderBy(key))
-    row_spans = weighted.join(materialize(hit_blocks), "_block").withColumn("_end", row_end)
+    hits = _spans_hit(block_spans, draws, bin_width)
+    hit_blocks = materialize(hits.selectExpr("_block", "_end - _weight AS _start").distinct())
+    row_end = F.col("_start") + F.sum("_weight").over(Window.partitionBy("_block").orderBy(key))
+    row_spans = weighted.join(hit_blocks, "_block").withColumn("_end", row_end)
     return _spans_hit(row_spans, draws, bin_width).select("draw_no", *rows.columns)
 
 
@@ -79,28 +78,25 @@ class Urn:
     """The rows of a table, numbered without gaps so that they can be drawn with equal chance."""
 
     def __init__(self, members: DataFrame, *unique_by: str):
-        self.members = materialize(numbered(members, unique_by, _PLACE))
+        self.members = numbered(members, unique_by, _PLACE)
         self.size = self.members.count()
 
     def draw(self, rows: DataFrame, draws: Draws, purpose: str) -> DataFrame:
         """Add the columns of one drawn member to each row, or nulls if there are no members."""
-        return self.take(rows, draws.below(purpose, self.size) + 1, draws.key)
-
-    def take(self, rows: DataFrame, place: Column, key: str) -> DataFrame:
-        """Add the columns of the member at a place counted from 1. ``key`` identifies the rows."""
-        return lookup(rows.withColumn(_PLACE, place), self.members, _PLACE, spread_by=key).drop(_PLACE)
+        # Uniform draws have no frequent value, so a plain join is balanced at any size.
+        placed = rows.withColumn(_PLACE, draws.below(purpose, self.size) + 1)
+        return placed.join(self.members, _PLACE, "left").drop(_PLACE)
 
 
 def assign_dimensions(star: Star, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give every sale a uniformly drawn customer, product and seller, whatever its own are."""
-    names = {spec: f"drawn_{spec.key}" for spec in MEMBER_DIMENSIONS}
-    urns = side_by_side(
-        star.sales.sparkSession,
-        lambda spec: Urn(star[spec].select(F.col(spec.key).alias(names[spec])), names[spec]),
-        MEMBER_DIMENSIONS,
-    )
+
+    def urn_of_ids(spec: TableSpec) -> Urn:
+        name = f"drawn_{spec.key}"
+        return Urn(star[spec].select(spec.key).toDF(name), name)
+
     assigned = star.sales.select("sale_id")
-    for spec, urn in zip(MEMBER_DIMENSIONS, urns):
+    for spec, urn in side_by_side(assigned.sparkSession, urn_of_ids, MEMBER_DIMENSIONS).items():
         assigned = urn.draw(assigned, Draws("sale_id", seed), spec.name)
     return assigned
 
@@ -131,7 +127,9 @@ def dependent_choice(rows: DataFrame, choices: DataFrame, draws: Draws) -> DataF
     )
     with_family = Urn(families.drop(parent), "_first_child").draw(rows, draws, parent)
     place = F.col("_first_child") + draws.below(child, F.col("_children"))
-    return pairs.take(with_family, place, draws.key).select(*rows.columns, parent, child)
+    placed = with_family.withColumn(_PLACE, place)
+    drawn = lookup(placed, pairs.members, _PLACE, spread_by=draws.key)
+    return drawn.select(*rows.columns, parent, child)
 
 
 def stand_ins(sales: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

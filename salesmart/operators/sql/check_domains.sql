@@ -1,6 +1,7 @@
 WITH fields(source_table, column_name, row_no, delivered, parsed) AS (
     SELECT 'raw_customers', name, row_no, r.value, t.value
-    FROM (FROM raw_customers UNPIVOT INCLUDE NULLS (value FOR name IN (* EXCLUDE (row_no, notes)))) r
+    FROM (FROM raw_customers
+          UNPIVOT INCLUDE NULLS (value FOR name IN (* EXCLUDE (row_no, notes)))) r
     LEFT JOIN (UNPIVOT (SELECT row_no, COLUMNS(* EXCLUDE (row_no))::VARCHAR FROM {parsed_customers})
                ON * EXCLUDE (row_no)) t USING (row_no, name)
     UNION ALL

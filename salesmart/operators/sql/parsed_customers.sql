@@ -6,8 +6,10 @@ WITH typed AS (
         CASE WHEN length(email) BETWEEN 1 AND 100 THEN email END AS email,
         CASE WHEN length(phone) BETWEEN 1 AND 20 THEN phone END AS phone,
         CASE WHEN length(city) BETWEEN 1 AND 50 THEN city END AS city,
-        CASE WHEN length(customer_region) BETWEEN 1 AND 50 THEN customer_region END AS customer_region,
-        CASE WHEN length(customer_segment) BETWEEN 1 AND 30 THEN customer_segment END AS customer_segment,
+        CASE WHEN length(customer_region) BETWEEN 1 AND 50
+            THEN customer_region END AS customer_region,
+        CASE WHEN length(customer_segment) BETWEEN 1 AND 30
+            THEN customer_segment END AS customer_segment,
         CASE WHEN regexp_full_match(registered_on, ' *[0-9]{4}-[0-9]{2}-[0-9]{2} *')
             AND registered_on NOT LIKE '%0000-%'
             THEN try_cast(trim(registered_on) AS DATE) END AS registered_on

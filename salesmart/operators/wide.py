@@ -1,7 +1,7 @@
 """Joining sales to their dimensions, up to the 31-column wide table.
 
-Every join keeps all sales: a null or unknown id gives null attributes. Empty text in a dimension
-becomes null too, as it would after a trip through CSV.
+Unless a function says otherwise, all sales are kept: a null or unknown id gives null attributes.
+Empty text in a dimension becomes null too, as it would after a trip through CSV.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.functions.dates import year_month
 from salesmart.functions.labels import fully_labelled, select_labels
 from salesmart.functions.measures import had_discount, margin_pct, measures
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, wanted_by
 from salesmart.schema import (
     CUSTOMERS,
     DATES,
@@ -46,19 +46,21 @@ def join_dimensions(
     """Add the attributes of the chosen dimensions. Spark runs every join asked for, used or not."""
     joined = sales
     for dimension in dimensions:
-        attributes = wide_attributes(star, dimension)
+        attributes = wanted_by(sales, wide_attributes(star, dimension), dimension.key)
         joined = lookup(joined, attributes, dimension.key, spread_by=spread_by, profile=sales)
     return joined
 
 
+def with_derived_columns(sales: DataFrame) -> DataFrame:
+    """Add the wide table's columns that follow from the sale alone."""
+    return sales.withColumns({"margin_pct": margin_pct(), "had_discount": had_discount()})
+
+
 def widen(sales: DataFrame, star: Star, spread_by: str = "sale_id") -> DataFrame:
     """The wide table for these sales. Columns that they have beyond the fact's come first."""
     extra = [name for name in sales.columns if name not in WIDE_COLUMNS]
-    return (
-        join_dimensions(sales, star, spread_by=spread_by)
-        .withColumns({"margin_pct": margin_pct(), "had_discount": had_discount()})
-        .select(*extra, *WIDE_COLUMNS)
-    )
+    joined = join_dimensions(sales, star, spread_by=spread_by)
+    return with_derived_columns(joined).select(*extra, *WIDE_COLUMNS)
 
 
 def having(sales: DataFrame, star: Star, dimension: TableSpec, *attributes: str) -> DataFrame:
@@ -72,8 +74,17 @@ def dated_sales(star: Star) -> DataFrame:
     return having(star.sales, star, DATES, "cal_date")
 
 
+def totals_by(star: Star, dimension: TableSpec, *names: str) -> DataFrame:
+    """The named measures for each of a dimension's ids in the sales, with its attributes.
+
+    Sales are added up before they meet the dimension, so no frequent id is left to skew the join.
+    """
+    totals = star.sales.groupBy(dimension.key).agg(*measures(*names))
+    return totals.join(wide_attributes(star, dimension), dimension.key, "left")
+
+
 def daily_totals(sales: DataFrame, star: Star, by: list[str], *names: str) -> DataFrame:
-    """The named measures per ``cal_date`` and ``by``, for the sales whose day the calendar knows."""
+    """The named measures per ``cal_date`` and ``by``, for sales whose day the calendar knows."""
     return having(sales, star, DATES, "cal_date").groupBy(*by, "cal_date").agg(*measures(*names))
 
 

@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import plan_weight
 from salesmart.functions.draws import DEFAULT_SEED, Draws
 from salesmart.functions.pricing import line_cost, line_revenue
-from salesmart.operators.sampling import QUANTITY_RANGE, Urn, weighted_sample, with_tiered_discount
-from salesmart.schema import CUSTOMERS, PRODUCTS, SALES, SELLERS
+from salesmart.operators.sampling import QUANTITY_RANGE, Urn, with_tiered_discount
+from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, SALES, SELLERS
 from salesmart.session import side_by_side
 from salesmart.sources.delivery import Delivery
 from salesmart.sources.tables import Star, read_star
 
-_DRAWN_COLUMNS = {
-    CUSTOMERS: ["customer_segment"],
-    PRODUCTS: ["list_price", "unit_cost"],
-    SELLERS: [],
-}
+_SALES_PER_TASK = 5_000_000
 
 
 def synthetic_sales(star: Star, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -27,16 +23,21 @@ def synthetic_sales(star: Star, size: int, seed: int = DEFAULT_SEED) -> DataFram
     Days follow the seasonal plan, while customers, products, sellers and quantities are uniform.
     Discounts lie in the band of the customer's segment, and amounts follow from the catalog.
     """
-    urns = side_by_side(
-        star.dates.sparkSession,
-        lambda spec: Urn(star[spec].select(spec.key, *_DRAWN_COLUMNS[spec]), spec.key),
-        _DRAWN_COLUMNS,
-    )
-    days = star.dates.select("date_id", "cal_month")
-    sales = weighted_sample(days, "date_id", plan_weight("cal_month"), size, seed)
-    sales = sales.withColumnRenamed("draw_no", "sale_id")
+    spark = star.dates.sparkSession
+    # A day enters its urn once for each hundredth of its planning weight.
+    tickets = F.explode(F.sequence(F.lit(1), plan_weight("cal_month"))).alias("ticket")
+    members = {
+        CUSTOMERS: star.customers.select("customer_id", "customer_segment"),
+        PRODUCTS: star.products.select("product_id", "list_price", "unit_cost"),
+        SELLERS: star.sellers.select("seller_id"),
+        DATES: star.dates.select("date_id", tickets),
+    }
+    urns = side_by_side(spark, lambda spec: Urn(members[spec], *members[spec].columns), members)
+
+    tasks = max(spark.sparkContext.defaultParallelism, size // _SALES_PER_TASK)
+    sales = spark.range(1, size + 1, numPartitions=tasks).toDF("sale_id")
     draws = Draws("sale_id", seed)
-    for spec, urn in zip(_DRAWN_COLUMNS, urns):
+    for spec, urn in urns.items():
         sales = urn.draw(sales, draws, spec.name)
     priced = (
         with_tiered_discount(sales, draws)
@@ -53,8 +54,7 @@ def generate_delivery(
     star: Star, delivery: Delivery, size: int, seed: int = DEFAULT_SEED, spanish: bool = False
 ) -> None:
     """Write a delivery of the star's dimensions and ``size`` synthetic sales."""
-    sales = synthetic_sales(star, size, seed)
-    delivery.write_all(Star(lambda spec: sales if spec == SALES else star[spec]), spanish)
+    delivery.write_all(star.with_sales(synthetic_sales(star, size, seed)), spanish)
 
 
 def query_synthetic_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,21 +9,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.frames import small_table, union_all
 from salesmart.functions.measures import booked_total, total
 from salesmart.operators.conform import FAULT, ORIGINAL, conform, is_sound, parse_records
 from salesmart.operators.constraints import flag_unknown_references
 from salesmart.operators.joins import lookup
+from salesmart.operators.ordering import close_gaps
 from salesmart.schema import DIMENSIONS, ROW_NO, SALES, TABLES, TableSpec
 from salesmart.session import side_by_side
-from salesmart.sources.delivery import BROKEN_RECORD, Delivery, number_records
+from salesmart.sources.delivery import BROKEN_RECORD, SPLIT, Delivery, temporary_delivery
 from salesmart.sources.scratch import materialize, scratch_folder
-from salesmart.sources.tables import Star, read_raw_tables, read_star, small_table
+from salesmart.sources.tables import read_raw_tables, read_star
 from salesmart.sources.versioned import Draft
 from salesmart.sources.warehouse import Transform, Warehouse
 
@@ -77,16 +78,16 @@ def load_strict(delivery: Delivery, warehouse: Warehouse) -> list[TableLoad]:
 
     report: list[TableLoad] = []
     try:
-        drafted = dict(zip(TABLES, side_by_side(warehouse.spark, write_draft, TABLES)))
+        drafted = side_by_side(warehouse.spark, write_draft, TABLES)
         audits = side_by_side(warehouse.spark, lambda spec: _audit(spec, drafted), TABLES)
-        for spec, (rows_read, bad_rows) in zip(TABLES, audits):
+        for spec, (rows_read, bad_rows) in audits.items():
             if report and report[-1].status != LOADED:
                 status = SKIPPED
             elif bad_rows:
                 status = REJECTED
             else:
                 status = LOADED
-                warehouse.publish(spec, drafts.pop(spec))
+                warehouse.table(spec).publish(drafts.pop(spec))
             report.append(TableLoad(len(report) + 1, spec.name, rows_read, bad_rows, status))
             log.info("%s %s: %d rows, %d bad", spec.name, status, rows_read, bad_rows)
     finally:
@@ -101,8 +102,8 @@ def _audit(spec: TableSpec, drafted: Mapping[TableSpec, DataFrame]) -> tuple[int
     """How many rows a conformed table has, and how many of them are bad."""
     rows, is_bad = drafted[spec], ~F.col("is_sound")
     if spec == SALES:
-        dimensions = {dimension: drafted[dimension] for dimension in DIMENSIONS}
-        rows = flag_unknown_references(rows, dimensions, UNKNOWN_REFERENCE)
+        ids = {other: drafted[other].select(other.key).distinct() for other in DIMENSIONS}
+        rows = flag_unknown_references(rows, ids, UNKNOWN_REFERENCE)
         is_bad |= F.col(UNKNOWN_REFERENCE)
     per_id = rows.groupBy(spec.key).agg(F.count("*").alias("rows"), F.count_if(is_bad).alias("bad"))
     bad_or_repeated = F.when(F.col("rows") > 1, F.col("rows")).otherwise(F.col("bad"))
@@ -124,59 +125,72 @@ def load_with_quarantine(
     Each table records the delivery it came from. With ``resume``, tables that already hold this
     delivery are left alone, which finishes an interrupted load. Returns the tables replaced.
     """
-    spark = warehouse.spark
-    fingerprint = delivery.fingerprint()
+    spark, fingerprint = warehouse.spark, delivery.fingerprint()
     pending = [
         spec
         for spec in TABLES
         if not resume or warehouse.table(spec).note(_DELIVERY_NOTE) != fingerprint
     ]
-    screened = dict(zip(pending, side_by_side(spark, lambda spec: _screen(delivery, spec), pending)))
-
-    def write_drafts(spec: TableSpec) -> list[Draft]:
-        rows = screened[spec]
-        good = rows.where(is_sound()).select(*spec.columns)
-        if transforms and spec in transforms:
-            good = good.transform(transforms[spec])
-        bad = rows.where(~is_sound()).select(
-            ROW_NO, F.col(FAULT).alias("reason"), f"{ORIGINAL}.*", BROKEN_RECORD
-        )
-        writes = ((warehouse.table(spec), good), (warehouse.quarantine(spec), bad))
-        return side_by_side(spark, lambda write: write[0].draft(write[1]), writes)
-
-    def load(specs: list[TableSpec]) -> None:
-        for spec, (good, bad) in zip(specs, side_by_side(spark, write_drafts, specs)):
-            warehouse.quarantine(spec).publish(bad)
-            warehouse.publish(spec, good, notes={_DELIVERY_NOTE: fingerprint})
-            log.info("%s loaded", spec.name)
-
-    load([spec for spec in pending if spec != SALES])
-    if SALES in pending:
-        screened[SALES] = _screen_references(screened[SALES], warehouse.extract())
-        load([SALES])
+    with scratch_folder(spark, "staging") as staging:
+
+        def stage(spec: TableSpec) -> DataFrame:
+            stored = materialize(parse_records(delivery.read(spec), spec), within=staging)
+            return close_gaps(stored, ROW_NO, SPLIT) if SPLIT in stored.columns else stored
+
+        def sort_out(spec: TableSpec) -> tuple[Draft, Draft]:
+            return _sort_out(records[spec], spec, warehouse, (transforms or {}).get(spec))
+
+        records = side_by_side(spark, stage, pending)
+        for tables in (DIMENSIONS, [SALES]):
+            drafts = side_by_side(spark, sort_out, (spec for spec in tables if spec in pending))
+            for spec, (good, bad) in drafts.items():
+                warehouse.quarantine(spec).publish(bad)
+                warehouse.table(spec).publish(good, notes={_DELIVERY_NOTE: fingerprint})
+                log.info("%s loaded", spec.name)
     return [spec.name for spec in pending]
 
 
-def _screen(delivery: Delivery, spec: TableSpec) -> DataFrame:
-    """The parsed records of one file, with every fault that the file alone reveals."""
-    records = number_records(materialize(parse_records(delivery.read(spec), spec)))
+def _sort_out(
+    records: DataFrame, spec: TableSpec, warehouse: Warehouse, transform: Transform | None
+) -> tuple[Draft, Draft]:
+    """Draft a table and its quarantine. The good rows are the rest, so none is lost or doubled."""
+    quarantine = warehouse.quarantine(spec)
+    bad = quarantine.draft(_bad_records(records, spec, warehouse))
+    set_aside = quarantine.read_draft(bad).select(ROW_NO, F.col(spec.key).alias("delivered_id"))
+    good = (
+        records.where(is_sound())
+        .withColumn("delivered_id", F.col(ORIGINAL)[spec.key])
+        .join(set_aside, [ROW_NO, "delivered_id"], "left_anti")
+        .select(*spec.columns)
+    )
+    try:
+        return warehouse.table(spec).draft(transform(good) if transform else good), bad
+    except Exception:
+        bad.discard()
+        raise
+
+
+def _bad_records(records: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:
+    """The records that cannot be loaded, with their reason and their fields as delivered."""
     # Listing only the repeated ids usually gives a table small enough to spare the rows a shuffle.
     repeated_ids = materialize(
         records.where(is_sound())
         .groupBy(spec.key)
-        .agg(F.min(ROW_NO).alias("_first_row"), F.count("*").alias("rows"))
+        .agg(F.min(ROW_NO).alias("first_row_no"), F.count("*").alias("rows"))
         .where("rows > 1")
         .drop("rows")
     )
-    repeated = F.when(F.col(ROW_NO) > F.col("_first_row"), DUPLICATE_KEY)
-    marked = lookup(records, repeated_ids, spec.key, spread_by=ROW_NO)
-    return marked.withColumn(FAULT, F.coalesce(FAULT, repeated))
-
-
-def _screen_references(sales: DataFrame, loaded: Star) -> DataFrame:
-    dimensions = {spec: loaded[spec] for spec in DIMENSIONS}
-    flagged = flag_unknown_references(sales, dimensions, "_is_orphan")
-    return flagged.withColumn(FAULT, F.coalesce(FAULT, F.when(F.col("_is_orphan"), UNKNOWN_REFERENCE)))
+    faults = [F.col(FAULT), F.when(F.col(ROW_NO) > F.col("first_row_no"), DUPLICATE_KEY)]
+    marked = records
+    if spec == SALES:
+        dimensions = {dimension: warehouse.read(dimension) for dimension in DIMENSIONS}
+        marked = flag_unknown_references(records, dimensions, UNKNOWN_REFERENCE)
+        faults.append(F.when(F.col(UNKNOWN_REFERENCE), UNKNOWN_REFERENCE))
+    return (
+        lookup(marked, repeated_ids, spec.key, spread_by=ROW_NO, profile=records)
+        .select(ROW_NO, F.coalesce(*faults).alias("reason"), f"{ORIGINAL}.*", BROKEN_RECORD)
+        .where("reason IS NOT NULL")
+    )
 
 
 def quarantined_rows(warehouse: Warehouse) -> DataFrame:
@@ -186,48 +200,47 @@ def quarantined_rows(warehouse: Warehouse) -> DataFrame:
         source_table = F.lit(spec.raw_name).alias("source_table")
         return warehouse.quarantine(spec).read().select(source_table, ROW_NO, "reason")
 
-    return reduce(DataFrame.union, map(listed, TABLES))
-
+    return union_all(map(listed, TABLES))
 
-def temporary_delivery(spark: SparkSession, tables: Star) -> Delivery:
-    """Five tables written out unchanged as a delivery that lasts as long as the application."""
-    delivery = Delivery(spark, scratch_folder(spark, "delivery").path)
-    delivery.write_all(tables)
-    return delivery
 
-
-def strict_load_report(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
-    """Run the strict load and report on every table, with its stored ``row_count``, even if rejected."""
+def _attempt_strict_load(delivery: Delivery, warehouse: Warehouse) -> Sequence[TableLoad]:
     try:
-        report = load_strict(delivery, warehouse)
+        return load_strict(delivery, warehouse)
     except DeliveryRejected as rejection:
         log.warning("%s", rejection)
-        report = rejection.report
+        return rejection.report
+
+
+def _with_row_counts(report: Sequence[TableLoad], warehouse: Warehouse) -> DataFrame:
     schema = "position int, table_name string, rows_read bigint, bad_rows bigint, status string"
     return small_table(warehouse.spark, report, schema).join(warehouse.row_counts(), "table_name")
 
 
 def query_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star as a delivery and load it twice into a new warehouse, as a check of both."""
-    delivery = temporary_delivery(spark, read_star(spark, data_dir))
     warehouse = Warehouse.temporary(spark)
-    for _ in range(2):
-        report = strict_load_report(delivery, warehouse)
+    with temporary_delivery(spark, read_star(spark, data_dir)) as delivery:
+        for _ in range(2):
+            report = _attempt_strict_load(delivery, warehouse)
     revenue = warehouse.read(SALES).select(booked_total("revenue")).scalar()
     total_revenue = F.when(F.col("table_name") == SALES.name, revenue).alias("total_revenue")
-    return report.select("position", "table_name", "status", "row_count", total_revenue)
+    tables = _with_row_counts(report, warehouse)
+    return tables.select("position", "table_name", "status", "row_count", total_revenue)
 
 
 def query_star_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the strict load does with the raw delivery, tried on a copy of the warehouse."""
     warehouse = Warehouse.temporary(spark)
     warehouse.store(read_star(spark, data_dir))
-    report = strict_load_report(temporary_delivery(spark, read_raw_tables(spark, data_dir)), warehouse)
-    return report.select(*TableLoad._fields, F.col("row_count").alias("rows_after"))
+    with temporary_delivery(spark, read_raw_tables(spark, data_dir, extra_fields=True)) as delivery:
+        report = _attempt_strict_load(delivery, warehouse)
+    tables = _with_row_counts(report, warehouse)
+    return tables.select(*TableLoad._fields, F.col("row_count").alias("rows_after"))
 
 
 def query_star_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading the raw delivery into a new warehouse sets aside, and why."""
     warehouse = Warehouse.temporary(spark)
-    load_with_quarantine(temporary_delivery(spark, read_raw_tables(spark, data_dir)), warehouse)
+    with temporary_delivery(spark, read_raw_tables(spark, data_dir, extra_fields=True)) as delivery:
+        load_with_quarantine(delivery, warehouse)
     return quarantined_rows(warehouse)

@@ -11,10 +11,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.joins import lookup
-from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, SELLERS, TABLES
-from salesmart.session import side_by_side
+from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, SELLERS
+from salesmart.session import is_single_process
 from salesmart.sources.jdbc import Database
-from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
 
 log = logging.getLogger(__name__)
@@ -23,6 +22,8 @@ log = logging.getLogger(__name__)
 TRIAL_DATABASE_SETTING = "spark.salesmart.trialDatabaseUrl"
 
 _DATABASE_DROPPED = "08006"
+# More writers than this only wait for each other in Derby.
+_TRIAL_CONNECTIONS = 4
 _NAMING_COLUMNS = {
     CUSTOMERS: ["customer_name"],
     PRODUCTS: ["product_name"],
@@ -40,12 +41,6 @@ def mirror_star(star: Star, database: Database) -> dict[str, int]:
     return counts
 
 
-def snapshot(database: Database) -> Star:
-    """Extract all five tables once, so that later steps put no more load on the database."""
-    copies = side_by_side(database.spark, lambda spec: materialize(database.read(spec)), TABLES)
-    return Star(dict(zip(TABLES, copies)).__getitem__)
-
-
 def named_sales(star: Star) -> DataFrame:
     """Every sale with the names of its members and its day, verbatim."""
     sales = star.sales
@@ -59,14 +54,13 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
     """A database to try the mirror on.
 
     Unless the session names one, this is an in-memory Derby database inside the Spark JVM. It opens
-    no port, so only local mode can use it.
+    no port, so executors in other processes cannot use it.
     """
     configured = spark.conf.get(TRIAL_DATABASE_SETTING, None)
     if configured:
         yield Database(spark, configured)
         return
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not is_single_process(spark.sparkContext.master):
         raise RuntimeError(f"Set {TRIAL_DATABASE_SETTING} to a database that executors can reach")
     system = spark._jvm.java.lang.System
     if system.getProperty("derby.stream.error.file") is None:
@@ -76,7 +70,7 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
     connect = spark._jvm.java.sql.DriverManager.getConnection
     connect(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, connections=_TRIAL_CONNECTIONS)
     finally:
         try:
             connect(f"{url};drop=true")
@@ -92,4 +86,4 @@ def query_jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     with trial_database(spark) as database:
         for _ in range(2):
             mirror_star(star, database)
-        return named_sales(snapshot(database))
+        return named_sales(database.extract())

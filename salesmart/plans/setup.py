@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.frames import union_all
 from salesmart.schema import CUSTOMERS, SALES, TableSpec
 from salesmart.sources.tables import Star, read_star
 from salesmart.sources.warehouse import Warehouse
@@ -24,7 +23,7 @@ def control_totals(star: Star) -> DataFrame:
             F.max(spec.key).alias("highest_id"),
         )
 
-    return reduce(DataFrame.union, (totals(spec, rows) for spec, rows in star.items()))
+    return union_all(totals(spec, rows) for spec, rows in star.items())
 
 
 def query_warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:

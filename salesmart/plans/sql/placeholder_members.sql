@@ -1,7 +1,8 @@
 WITH live AS (
     SELECT DISTINCT * FROM sale_feed WHERE event_kind <> 'void'
 ), mentions(table_name, member_id, changed_at) AS (
-    SELECT 'dim_customer', customer_id, changed_at FROM live ANTI JOIN dim_customer USING (customer_id)
+    SELECT 'dim_customer', customer_id, changed_at
+    FROM live ANTI JOIN dim_customer USING (customer_id)
     UNION ALL
     SELECT 'dim_product', product_id, changed_at FROM live ANTI JOIN dim_product USING (product_id)
     UNION ALL

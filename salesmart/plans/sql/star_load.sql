@@ -32,8 +32,10 @@ WITH audit(position, table_name, given_rows, revenue, bad_rows) AS (
     UNION ALL
     SELECT 5, 'fact_sales', count(*), coalesce(sum(revenue), 0),
            count(*) FILTER ((date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM dim_date))
-               OR (customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_customer))
-               OR (product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_product))
+               OR (customer_id IS NOT NULL
+                   AND customer_id NOT IN (SELECT customer_id FROM dim_customer))
+               OR (product_id IS NOT NULL
+                   AND product_id NOT IN (SELECT product_id FROM dim_product))
                OR (seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM dim_seller)))
     FROM fact_sales
 )

@@ -1,5 +1,6 @@
 WITH audit(position, table_name, rows_read, bad_rows, rows_before) AS (
-    SELECT 1, 'dim_customer', count(*), count(*) FILTER (is_bad), (SELECT count(*) FROM dim_customer)
+    SELECT 1, 'dim_customer', count(*), count(*) FILTER (is_bad),
+           (SELECT count(*) FROM dim_customer)
     FROM (SELECT NOT is_sound OR count(*) OVER (PARTITION BY customer_id) > 1 AS is_bad
           FROM {conform_customers} r)
     UNION ALL

@@ -63,6 +63,12 @@ class TableSpec:
     def struct(self) -> T.StructType:
         return struct_of(self.fields)
 
+    @property
+    def raw_struct(self) -> T.StructType:
+        """The table as it is delivered: each record's place in its file, then fields of text."""
+        texts = (T.StructField(name, TEXT) for name in self.columns)
+        return T.StructType([T.StructField(ROW_NO, ID), *texts])
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

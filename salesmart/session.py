@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -10,32 +10,57 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
+Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-# Applied only where the deployment has not chosen a value of its own.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+# On one machine most of the time goes into planning and compiling rather than into rows.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_PARTITIONS_PER_CLUSTER_CORE = 10
+_FEWEST_CLUSTER_PARTITIONS = 1000
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or start a session with the recommended settings and no web UI."""
+    """Get or start a session without a web UI.
+
+    The recommended settings apply only where neither ``settings`` nor the deployment has a value.
+    """
     builder = SparkSession.builder.appName("salesmart").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
+        if is_single_process(master):
+            builder = builder.config(map=_SINGLE_MACHINE_SETTINGS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     chosen = spark.sparkContext.getConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if not chosen.contains(name):
+    for name, value in _recommended_settings(spark).items():
+        if not chosen.contains(name) and name not in (settings or {}):
             spark.conf.set(name, value)
     return spark
 
 
+def _recommended_settings(spark: SparkSession) -> dict[str, str]:
+    partitions = spark.sparkContext.defaultParallelism
+    if not is_single_process(spark.sparkContext.master):
+        # Adaptive execution merges partitions that are too small but never adds any, so start high.
+        partitions = max(_PARTITIONS_PER_CLUSTER_CORE * partitions, _FEWEST_CLUSTER_PARTITIONS)
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "32m",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
+def is_single_process(master: str) -> bool:
+    """Whether this master runs all tasks inside the application's own JVM."""
+    return master == "local" or master.startswith("local[")
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -54,11 +79,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Run one independent Spark job per item at once, so small tables don't idle the cluster.
 
-    Results keep the order of the items. All jobs end before the first failure is raised.
+    Returns each item's result, in the order of the items. All jobs end before a failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Sizes of stored, compressed rows.
 _TASK_BYTES = 64 << 20
 _SMALLEST_TASK_BYTES = 256 << 10
+_ROW_GROUP_BYTES = 16 << 20
+_HASH_TABLE_BYTES = 16 << 20
+
+_SKETCHING_TASKS = 1000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,30 +23,55 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+def split_size(spark: SparkSession) -> int:
+    """The session's ``spark.sql.files.maxPartitionBytes``: how much of a file one task reads."""
+    return spark._jconf.filesMaxPartitionBytes()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small enough to be sent to every executor."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def fits_hash_tables(rows: DataFrame) -> bool:
+    """Whether each task of a shuffle can hold its share of the rows in memory."""
+    return estimated_bytes(rows) <= _HASH_TABLE_BYTES * shuffle_partitions(rows.sparkSession)
+
+
 def partitions_for(stored: DataFrame) -> int:
     """How many tasks should share stored rows: all cores if that is worthwhile, more if needed."""
     size = estimated_bytes(stored)
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, size // _SMALLEST_TASK_BYTES), size // _TASK_BYTES)
+    return max(1, min(_cores(stored), size // _SMALLEST_TASK_BYTES), size // _TASK_BYTES)
 
 
-def use_all_cores(stored: DataFrame) -> DataFrame:
+def use_all_cores(stored: DataFrame, ranges_of: str | None = None) -> DataFrame:
     """Spread a table that is stored in too few row groups, ahead of costly work on each row.
 
-    Tables large enough to keep every core busy by themselves are not shuffled.
+    ``ranges_of`` names a column whose neighbouring values should stay together. Tables large
+    enough to keep every core busy by themselves are not shuffled.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(stored)
-    if size < 2 * _SMALLEST_TASK_BYTES or size >= cores * _TASK_BYTES:
+    cores = _cores(stored)
+    if not 2 * _SMALLEST_TASK_BYTES <= estimated_bytes(stored) < cores * _ROW_GROUP_BYTES:
         return stored
     if len(stored.inputFiles()) >= cores:
         return stored
+    if ranges_of:
+        return stored.repartitionByRange(partitions_for(stored), ranges_of)
     return stored.repartition(partitions_for(stored))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let fewer, longer tasks read the rows, without a shuffle.
+
+    Each task yields a sketch, and a group's sketches are merged in one place. This makes their
+    number depend on the size of the cluster instead of on that of the table.
+    """
+    return rows.coalesce(max(_SKETCHING_TASKS, _cores(rows)))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

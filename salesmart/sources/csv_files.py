@@ -5,6 +5,7 @@ Text survives a round trip exactly, except that empty text reads back as null.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,9 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from salesmart.schema import TEXT, Field
+from salesmart.sizing import split_size
+from salesmart.sources.files import Location, file_listing
+
+log = logging.getLogger(__name__)
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
+# A file whose fields may hold line breaks is read by one task, so written parts are kept small.
+_RECORDS_PER_PART = 500_000
+_MAX_SPLITS_PER_TASK = 4
+
+# A line that closes every quoted field that it opens.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 class MissingColumnsError(ValueError):
     """A file or table lacks columns that the job needs."""
@@ -22,42 +35,56 @@ class MissingColumnsError(ValueError):
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV parts, each with the header."""
-    rows.write.options(**_DIALECT).csv(
-        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_PART)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
-def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
-    """A reader that fails on a part whose header differs, instead of mixing up its columns.
 
-    With ``multiline``, quoted fields may hold line breaks, and each file is read by one task.
-    Turn it off for very large single files without such fields, so that Spark can split them.
-    """
+def csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader for a file or folder of parts. It fails on a part whose header differs."""
+    multiline = not _should_split(spark, path)
     return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task and can safely be cut at any line break."""
+    limit = _MAX_SPLITS_PER_TASK * split_size(spark)
+    if Location(spark, path).size() <= limit:
+        return False
+    if file_listing(spark, path).where(F.col("length") > limit).isEmpty():
+        return False
+    line = F.col("value")
+    if spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty():
+        return True
+    log.warning("%s has line breaks within fields; send smaller parts for a faster read", path)
+    return False
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    return csv_reader(spark).csv(path).columns
+    return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
 
 
-def match_columns(available: Sequence[str], fields: Sequence[Field], origin: str) -> dict[str, Field]:
-    """Find each field under its own name or its Spanish header."""
-    matches = {field.name if field.name in available else field.header: field for field in fields}
-    missing = [field.name for name, field in matches.items() if name not in available]
+def match_columns(header: Sequence[str], fields: Sequence[Field], origin: str) -> dict[str, Field]:
+    """Find each field in a header, under its own name or its Spanish one."""
+    matches = {field.name if field.name in header else field.header: field for field in fields}
+    missing = [field.name for name, field in matches.items() if name not in header]
     if missing:
         raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
     return matches
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read files that have exactly these columns. A value that won't fit its type fails."""
+    return csv_reader(spark, path).csv(path, schema=schema, mode="FAILFAST")
+
+
 def read_typed_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """Read the fields by header name into their declared types. A value that won't fit fails."""
+    """Pick the fields by header name and read them into their declared types."""
     header = read_header(spark, path)
     matches = match_columns(header, fields, path)
     schema = StructType(
         [StructField(name, matches[name].dtype if name in matches else TEXT) for name in header]
     )
-    rows = csv_reader(spark).schema(schema).csv(path, mode="FAILFAST")
-    return rows.select(*(F.col(name).alias(field.name) for name, field in matches.items()))
+    return read_csv(spark, path, schema).select(*matches).toDF(*(field.name for field in fields))
 
 
 def spanish_headers(fields: Sequence[Field]) -> Mapping[str, str]:

@@ -1,14 +1,15 @@
-"""A delivery: one folder with a CSV file, or a folder of CSV parts, for each of the five tables."""
+"""A delivery: a folder with a CSV file, or a folder of CSV parts, for each of the five tables."""
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from salesmart.schema import ID, ROW_NO, TABLES, TEXT, TableSpec
+from salesmart.schema import ROW_NO, TABLES, TEXT, TableSpec
 from salesmart.session import side_by_side
 from salesmart.sizing import use_all_cores
 from salesmart.sources.csv_files import (
@@ -18,13 +19,15 @@ from salesmart.sources.csv_files import (
     spanish_headers,
     write_csv,
 )
-from salesmart.sources.files import Location
+from salesmart.sources.files import Location, file_listing
+from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import Star
 
 # The text of a record that has more or fewer fields than the header; null for all others.
 BROKEN_RECORD = "broken_record"
 
-_SPLIT = "_split"
+# The file and offset of the piece from which a record with a provisional number was read.
+SPLIT = "_split"
 
 
 class Delivery:
@@ -34,41 +37,44 @@ class Delivery:
     customers may arrive as ``dim_customer.csv``, ``raw_customers.csv`` or ``clientes.csv``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.multiline = multiline
 
-    def locate(self, spec: TableSpec) -> Location:
+    def locate(self, spec: TableSpec) -> str:
+        """The path of the table's file, of which there must be exactly one."""
         names = [f"{stem}.csv" for stem in (spec.name, spec.raw_name, spec.spanish_file)]
-        found = [name for name in self.folder.names("*.csv") if name in names]
+        found = [name for name in names if (self.folder / name).exists()]
         if not found:
             raise FileNotFoundError(f"{self.folder.path} holds none of {', '.join(names)}")
         if len(found) > 1:
             raise ValueError(f"{self.folder.path} holds {spec.name} twice: {', '.join(found)}")
-        return self.folder / found[0]
+        return (self.folder / found[0]).path
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's fields as unparsed text, picked by header name, beside ``row_no``.
 
-        Extra columns are dropped and a missing one is an error. Where the file has no ``row_no``
-        of its own, rows get provisional numbers, which ``number_records`` makes consecutive.
+        Extra columns are dropped and a missing one is an error. A file may number its records
+        in a unique ``row_no`` of its own. Otherwise they get provisional numbers, which are
+        consecutive within each ``SPLIT``.
         """
-        path = self.locate(spec).path
+        path = self.locate(spec)
         header = read_header(self.spark, path)
         matches = match_columns(header, spec.fields, path)
         schema = StructType([StructField(name, TEXT) for name in (*header, BROKEN_RECORD)])
         records = (
-            csv_reader(self.spark, self.multiline)
+            csv_reader(self.spark, path)
             .options(columnNameOfCorruptRecord=BROKEN_RECORD, columnPruning=False)
             .csv(path, schema=schema)
         )
-        fields = [F.col(name).alias(field.name) for name, field in matches.items()]
+        fields = [*(f"{name} AS {field.name}" for name, field in matches.items()), BROKEN_RECORD]
         if ROW_NO in header:
-            return records.select(F.col(ROW_NO).cast(ID), *fields, BROKEN_RECORD)
-        split = F.struct("_metadata.file_name", "_metadata.file_block_start")
-        provisional = F.monotonically_increasing_id().alias(ROW_NO)
-        return records.select(provisional, *fields, BROKEN_RECORD, split.alias(_SPLIT))
+            return records.selectExpr(f"bigint({ROW_NO}) AS {ROW_NO}", *fields)
+        return records.selectExpr(
+            f"monotonically_increasing_id() AS {ROW_NO}",
+            *fields,
+            f"struct(_metadata.file_name, _metadata.file_block_start) AS {SPLIT}",
+        )
 
     def write(self, spec: TableSpec, rows: DataFrame, spanish: bool = False) -> None:
         """Add one table's file, optionally with the Spanish file name and headers."""
@@ -80,22 +86,16 @@ class Delivery:
     def write_all(self, tables: Star, spanish: bool = False) -> None:
         side_by_side(self.spark, lambda spec: self.write(spec, tables[spec], spanish), TABLES)
 
-    def fingerprint(self) -> str:
-        """A value that changes whenever any file of the delivery does."""
-        stamps = [self.folder.uri, *(self.locate(spec).file_stamps() for spec in TABLES)]
-        return hashlib.sha256(repr(stamps).encode()).hexdigest()
-
+    def fingerprint(self) -> int:
+        """A number that changes whenever a file of the delivery is added, removed or rewritten."""
+        files = file_listing(self.spark, *map(self.locate, TABLES))
+        return files.agg(F.zeroifnull(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
 
-def number_records(stored: DataFrame) -> DataFrame:
-    """Turn provisional row numbers into each record's place in its table's files, from 1.
 
-    The rows must have been stored since they were read, because they are scanned twice. Only one
-    summary row per input split is sorted; parts count in the order of their names.
-    """
-    if _SPLIT not in stored.columns:
-        return stored
-    splits = stored.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max(ROW_NO).alias("last"))
-    records_so_far = F.sum("size").over(Window.orderBy(_SPLIT))
-    shifts = splits.select(_SPLIT, (records_so_far - F.col("last")).alias("_shift"))
-    numbered = stored.join(shifts, _SPLIT).withColumn(ROW_NO, F.col(ROW_NO) + F.col("_shift"))
-    return numbered.drop(_SPLIT, "_shift")
+@contextmanager
+def temporary_delivery(spark: SparkSession, tables: Star) -> Iterator[Delivery]:
+    """Five tables written out unchanged as a delivery, for the length of a block."""
+    with scratch_folder(spark, "delivery") as folder:
+        delivery = Delivery(spark, folder.path)
+        delivery.write_all(tables)
+        yield delivery

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -13,8 +14,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -27,29 +26,28 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"Cannot create the folder {self.path}")
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        matches = self._matches(pattern)
+        return [matches[place].getPath().getName() for place in range(len(matches))]
+
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        return len(self._matches(pattern))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus((self / pattern)._path) or []
-
-    def file_stamps(self) -> list[tuple[str, int, int]]:
-        """Name, size and modification time of this file, or of each file in this folder."""
-        return sorted(
-            (status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._path)
-        )
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -72,17 +70,37 @@ class Location:
         """Give this file or folder a name that is not in use."""
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._fs.rename(self._path, target._path):
+        if not target._fs.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self.path} to {target.path}")
 
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _matches(self, pattern: str):
+        return self._fs.globStatus((self / pattern)._path) or []
+
 
 class OwnFolder(Location):
-    """A folder that this run creates under a unique name: the only kind that can be removed."""
+    """A folder that this run creates under a unique name: the only kind that can be removed.
+
+    Used in a ``with`` statement, it is removed at the end of the block.
+    """
 
     def __init__(self, parent: Location, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}_{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
@@ -90,3 +108,13 @@ class OwnFolder(Location):
         """Create the folder and have it removed when the Spark application ends."""
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows here as Parquet, and return them as they read back."""
+        rows.write.parquet(self.path)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+
+def file_listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files at these paths."""
+    return spark.read.format("binaryFile").load(list(paths)).drop("content")

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,23 +42,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(Location(spark, _application_folders[application].path), purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, within: OwnFolder | None = None) -> DataFrame:
     """Compute the rows once and continue from a written table.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
-    true size of the rows, on which every decision to broadcast them rests.
+    true size of the rows, on which every decision to broadcast them rests. The table lasts as
+    long as the scratch folder ``within``, or else as the application.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
-
-
-@contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for rows that ``spark`` needs only within a block."""
-    folder = scratch_folder(spark, "table")
-    try:
-        yield _write_and_read(rows, folder)
-    finally:
-        folder.remove()
+    folder = OwnFolder(within, "table") if within else scratch_folder(rows.sparkSession, "table")
+    return folder.store(rows)
 
 
 class Generations:
@@ -72,13 +62,8 @@ class Generations:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state. The state before it can no longer be read."""
         folder = scratch_folder(rows.sparkSession, "generation")
-        state = _write_and_read(rows, folder)
+        state = folder.store(rows)
         if self._newest:
             self._newest.remove()
         self._newest = folder
         return state
-
-
-def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping
 from functools import cache
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesmart.schema import (
@@ -22,6 +20,8 @@ from salesmart.schema import (
     TABLES,
     TableSpec,
 )
+from salesmart.sources.files import Location
+from salesmart.sources.versioned import VersionedTable
 
 
 class Star:
@@ -30,6 +30,10 @@ class Star:
     def __init__(self, open_table: Callable[[TableSpec], DataFrame]):
         self._open_table = cache(open_table)
 
+    @classmethod
+    def of(cls, tables: Mapping[TableSpec, DataFrame]) -> Star:
+        return cls(tables.__getitem__)
+
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         return self._open_table(spec)
 
@@ -57,6 +61,10 @@ class Star:
         """All five tables, in load order."""
         return [(spec, self[spec]) for spec in TABLES]
 
+    def with_sales(self, sales: DataFrame) -> Star:
+        """The same dimensions around other sales, such as those of one period."""
+        return Star(lambda spec: sales if spec == SALES else self[spec])
+
 
 class StarSource(Protocol):
     """Anything that holds a star: a warehouse, a database or a folder of tables."""
@@ -65,28 +73,34 @@ class StarSource(Protocol):
 
 
 class TableFolder:
-    """A folder that holds each table as the Parquet file or dataset ``<name>.parquet``."""
+    """A folder that holds each table as the Parquet file or dataset ``<name>.parquet``.
+
+    A warehouse's folder serves too, so every analysis runs directly on what a load has stored.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
+        self.folder = Location(spark, data_dir)
 
     def extract(self) -> Star:
         return Star(lambda spec: self.read(spec.name, spec.struct))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(f"{self.data_dir}/{name}.parquet")
+        plain = self.folder / f"{name}.parquet"
+        if plain.exists():
+            return self.spark.read.load(plain.path, "parquet", schema)
+        rows = VersionedTable(self.spark, (self.folder / name).path).read()
+        return rows.select(*schema.names) if schema else rows
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     return TableFolder(spark, data_dir).extract()
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> Star:
-    """An archived delivery: ``row_no`` and every delivered field as text, extra ones included."""
+def read_raw_tables(spark: SparkSession, data_dir: str, extra_fields: bool = False) -> Star:
+    """An archived delivery: ``row_no`` and the warehouse's fields as text, or all its fields."""
     folder = TableFolder(spark, data_dir)
-    return Star(lambda spec: folder.read(spec.raw_name))
+    return Star(lambda spec: folder.read(spec.raw_name, None if extra_fields else spec.raw_struct))
 
 
 def read_sale_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +109,3 @@ def read_sale_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).read("customer_feed", CUSTOMER_FEED)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few status or metadata rows, built without starting Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -5,45 +5,56 @@ meet half of it. Here new rows always go to a new folder, and a small numbered m
 which folders make up the table::
 
     <location>/_versions/0000000007.json
-    <location>/data-<unique>/...
+    <location>/data_<unique>/...
 
-Earlier versions are never deleted, so running readers are safe. A table has one writer at a time.
+Earlier versions are never deleted, so running readers are safe. A table should have one writer at
+a time: of two that overlap, the slower one fails with ``FileExistsError`` and changes nothing.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.sources.csv_files import csv_reader, write_csv
+from salesmart.frames import small_table
+from salesmart.sources.csv_files import read_csv, write_csv
 from salesmart.sources.files import Location, OwnFolder
-from salesmart.sources.tables import small_table
 
+# Folders relative to the table's location, each with the names of files that no longer count.
+Folders = dict[str, list[str]]
+
+# The note that lists the folders, beside the data, of the change events that a table has taken.
+EVENTS_NOTE = "events"
+
+_DATA = "data"
+_APPENDED = "data_appended"
+_MAX_APPENDED_FOLDERS = 200
 _PARTITION = "part"
-_WHOLE_TABLE = ""
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders by partition, and whatever its writer noted."""
+    """One state of a table, with whatever its writers noted about it."""
 
     number: int
     schema: StructType
-    folders: dict[str, list[str]]
+    folders: Folders
     notes: dict
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible to readers."""
+    """Rows that are written but not yet visible, and the version that they are to become."""
 
     location: OwnFolder
+    number: int
     schema: StructType
-    folders: dict[str, list[str]]
+    folders: Folders
 
     def discard(self) -> None:
         self.location.remove()
@@ -61,20 +72,24 @@ class VersionedTable:
         self.location = Location(spark, location)
         self.partition_by = partition_by
         self._manifests = self.location / "_versions"
+        self._last_seen: Version | None = None
 
     def current(self) -> Version | None:
         """The latest version, or None if the table doesn't exist."""
-        name = self._manifests.last_name("*.json")
-        if name is None:
-            return None
-        manifest = json.loads((self._manifests / name).read_text())
-        return Version(**{**manifest, "schema": StructType.fromJson(manifest["schema"])})
+        seen = self._last_seen
+        if seen is None or self._manifest(seen.number + 1).exists():
+            name = self._manifests.last_name("*.json")
+            if name:
+                manifest = json.loads((self._manifests / name).read_text())
+                manifest["schema"] = StructType.fromJson(manifest["schema"])
+                self._last_seen = Version(**manifest)
+        return self._last_seen
 
     def exists(self) -> bool:
         return self.current() is not None
 
     def note(self, name: str):
-        """What the writer of the latest version noted under this name, if anything."""
+        """What was noted under this name since the table was last replaced whole, if anything."""
         version = self.current()
         return version.notes.get(name) if version else None
 
@@ -84,65 +99,129 @@ class VersionedTable:
             self._record(Version(1, schema, {}, {}))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the latest version, or of some of its partitions, unaffected by later writes."""
+        """The latest rows, or those of some partitions. Later writes don't affect the result."""
         version = self._existing()
-        return self._scan(self._paths(version.folders, partitions), version.schema)
+        folders = {
+            folder: retired
+            for folder, retired in version.folders.items()
+            if partitions is None or _partition(folder) in partitions
+        }
+        return self._read(folders, version.schema)
 
     def data_paths(self) -> list[str]:
         """The folders that hold the latest version."""
-        return self._paths(self._existing().folders)
+        return [f"{self.location.path}/{folder}" for folder in self._existing().folders]
 
     def obsolete_paths(self) -> list[str]:
-        """Folders of which the latest version uses nothing, for a retention policy to act on."""
-        in_use = {
-            folder.split("/")[0]
-            for folders in self._existing().folders.values()
-            for folder in folders
-        }
-        unused = (name for name in self.location.names("data-*") if name not in in_use)
-        return [f"{self.location.path}/{name}" for name in unused]
+        """The folders and files that the latest version doesn't use, for a retention policy.
+
+        A running writer's draft is among them, so act on the list only while none is running.
+        """
+        folders = self._existing().folders
+        written = self.location.names(f"{{{_DATA},{EVENTS_NOTE}}}_*")
+        in_use = {folder.partition("/")[0] for folder in folders}
+        unused = list(set(written).difference(in_use, self.note(EVENTS_NOTE) or []))
+        for name in in_use - folders.keys():
+            parts = (f"{name}/{part}" for part in (self.location / name).names(f"{_PARTITION}=*"))
+            unused += (part for part in parts if part not in folders)
+        unused += (f"{folder}/{file}" for folder, retired in folders.items() for file in retired)
+        return [f"{self.location.path}/{name}" for name in sorted(unused)]
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(self._existing().folders)
+        return {_partition(folder) for folder in self._existing().folders}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which these rows fall."""
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
-    def draft(self, rows: DataFrame, compact: bool = False) -> Draft:
-        """Write rows out of sight. ``compact`` spends a shuffle on few, evenly sized files."""
-        target = OwnFolder(self.location, "data")
+    def draft(self, rows: DataFrame, kind: str = _DATA) -> Draft:
+        """Write rows out of the readers' sight."""
+        before = self.current()
+        target = OwnFolder(self.location, kind)
         try:
-            folders = self._write(rows, target, compact)
+            folders = {folder: [] for folder in self._write(rows, target)}
         except Exception:
             target.remove()
             raise
-        return Draft(target, rows.schema.toNullable(), folders)
+        return Draft(target, before.number + 1 if before else 1, rows.schema.toNullable(), folders)
 
     def read_draft(self, draft: Draft) -> DataFrame:
-        return self._scan(self._paths(draft.folders), draft.schema)
+        return self._read(draft.folders, draft.schema)
 
-    def publish(
-        self, draft: Draft, replacing: Iterable[str] | None = None, notes: Mapping | None = None
-    ) -> None:
-        """Make a draft visible in place of the given partitions, or of the whole table."""
-        before = self.current()
-        folders: dict[str, list[str]] = {}
-        if before and replacing is not None:
-            replaced = set(replacing)
-            folders = {name: kept for name, kept in before.folders.items() if name not in replaced}
-        for name, added in draft.folders.items():
-            folders[name] = folders.get(name, []) + added
-        number = before.number + 1 if before else 1
-        self._record(Version(number, draft.schema, folders, dict(notes or {})))
+    def publish(self, draft: Draft, notes: Mapping | None = None) -> None:
+        """Make a draft visible in place of the whole table."""
+        self._record(Version(draft.number, draft.schema, draft.folders, dict(notes or {})))
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows. ``rows`` may be derived from the table itself."""
-        self.publish(self.draft(rows), notes=notes)
+        self.publish(self.draft(rows), notes)
+
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, notes: Mapping | None = None
+    ) -> None:
+        """Drop the given partitions and add ``rows``, in one step."""
+        before = self._existing()
+        kept = {name: [] for name in before.folders if _partition(name) not in partitions}
+        self._amend(before, kept, self.draft(rows), notes)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Drop the rows whose key is in ``keys``, a stored one-column table, and add ``rows``.
+
+        Only the files that hold one of the keys are rewritten. Changes mostly concern recent rows,
+        so that is usually a small part of the table. The table must not be partitioned.
+        """
+        before, (key,) = self._existing(), keys.columns
+        touched = self._files_holding(before, keys)
+        if touched:
+            holding = self._read(dict.fromkeys(touched, ()), before.schema)
+            unchanged = holding.where(in_files_sql(touched)).join(keys, key, "left_anti")
+            rows = unchanged.unionByName(rows, allowMissingColumns=True)
+        kept = dict(before.folders)
+        for folder, files in touched.items():
+            kept[folder] = kept[folder] + files
+            if len(kept[folder]) == (self.location / folder).count("*.parquet"):
+                del kept[folder]
+        self._amend(before, kept, self.draft(rows), notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        self.publish(self.draft(rows), replacing=(), notes=notes)
+        """Add rows. Once appends have left many small folders, these are rewritten as one."""
+        before = self._existing()
+        kept, kind = before.folders, _APPENDED
+        small = {name: retired for name, retired in kept.items() if name.startswith(_APPENDED)}
+        if len(small) >= _MAX_APPENDED_FOLDERS:
+            rows = self._read(small, before.schema).unionByName(rows)
+            kept, kind = {name: kept[name] for name in kept if name not in small}, _DATA
+        self._amend(before, kept, self.draft(self._evenly_sized(rows), kind), notes)
+
+    def _evenly_sized(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by is None:
+            return rows.hint("rebalance")
+        labelled = rows.withColumn(_PARTITION, self.partition_by)
+        return labelled.hint("rebalance", _PARTITION).drop(_PARTITION)
+
+    def _amend(self, before: Version, kept: Folders, draft: Draft, notes: Mapping | None) -> None:
+        """Publish a draft beside kept folders, in which any column that it adds reads as null."""
+        added = [field for field in draft.schema if field.name not in before.schema.names]
+        schema = StructType([*before.schema, *added])
+        notes = before.notes | dict(notes or {})
+        self._record(Version(before.number + 1, schema, kept | draft.folders, notes))
+
+    def _files_holding(self, version: Version, keys: DataFrame) -> Folders:
+        (key,) = keys.columns
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        files: Folders = {}
+        if version.folders and lowest is not None:
+            # The range lets Parquet skip the row groups that hold only other keys.
+            in_range = self._read(version.folders, version.schema).where(
+                F.col(key).between(lowest, highest)
+            )
+            file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+            matches = in_range.select(key, file).join(keys, key, "left_semi")
+            for row in matches.select("file").distinct().collect():
+                folder, name = row.file.split("/")
+                files.setdefault(folder, []).append(name)
+        return files
 
     def _existing(self) -> Version:
         version = self.current()
@@ -150,48 +229,55 @@ class VersionedTable:
             raise FileNotFoundError(f"There is no table at {self.location.path}")
         return version
 
+    def _manifest(self, number: int) -> Location:
+        return self._manifests / f"{number:010d}.json"
+
     def _record(self, version: Version) -> None:
         manifest = {**vars(version), "schema": version.schema.jsonValue()}
-        (self._manifests / f"{version.number:010d}.json").publish_text(json.dumps(manifest))
-
-    def _paths(
-        self, folders: dict[str, list[str]], partitions: Collection[str] | None = None
-    ) -> list[str]:
-        return [
-            f"{self.location.path}/{folder}"
-            for name in sorted(folders)
-            if partitions is None or name in partitions
-            for folder in folders[name]
-        ]
+        self._manifest(version.number).publish_text(json.dumps(manifest))
+        self._last_seen = version
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
+    def _read(self, folders: Mapping[str, Collection[str]], schema: StructType) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], schema)
+        rows = self._scan([f"{self.location.path}/{folder}" for folder in folders], schema)
+        return rows.where(f"NOT {in_files_sql(folders)}") if any(folders.values()) else rows
+
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, target: OwnFolder, compact: bool) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, target: OwnFolder) -> list[str]:
         if self.partition_by is None:
-            (rows.hint("rebalance") if compact else rows).write.parquet(target.path)
-            return {_WHOLE_TABLE: [target.name]}
-        rows = rows.withColumn(_PARTITION, self.partition_by)
-        if compact:
-            rows = rows.hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(target.path)
-        return {
-            name.partition("=")[2]: [f"{target.name}/{name}"]
-            for name in target.names(f"{_PARTITION}=*")
-        }
+            rows.write.parquet(target.path)
+            return [target.name]
+        labelled = rows.withColumn(_PARTITION, self.partition_by)
+        labelled.write.partitionBy(_PARTITION).parquet(target.path)
+        return [f"{target.name}/{name}" for name in target.names(f"{_PARTITION}=*")]
 
 
 class VersionedCsv(VersionedTable):
-    """An unpartitioned table that changes in single steps and is stored as CSV parts."""
+    """A table that is stored as one folder of CSV parts and only ever replaced whole."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        return csv_reader(self.spark).csv(paths, schema=schema, mode="FAILFAST")
+        (path,) = paths
+        return read_csv(self.spark, path, schema)
+
+    def _write(self, rows: DataFrame, target: OwnFolder) -> list[str]:
+        write_csv(rows, target.path)
+        return [target.name]
+
+
+def in_files_sql(files: Mapping[str, Collection[str]]) -> str:
+    """A condition for the rows of the listed files, by which Spark skips whole files.
+
+    Spark gives the files of each write a unique name, so the folders need no comparing.
+    """
+    names = ", ".join(f"'{name}'" for listed in files.values() for name in listed)
+    return f"(_metadata.file_name IN ({names}))" if names else "false"
+
 
-    def _write(self, rows: DataFrame, target: OwnFolder, compact: bool) -> dict[str, list[str]]:
-        write_csv(rows.hint("rebalance") if compact else rows, target.path)
-        return {_WHOLE_TABLE: [target.name]}
+def _partition(folder: str) -> str:
+    return folder.partition("=")[2]

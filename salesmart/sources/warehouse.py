@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import re
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from salesmart.frames import small_table, union_all
 from salesmart.schema import TABLES, TableSpec
 from salesmart.session import side_by_side
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import scratch_folder
-from salesmart.sources.tables import Star, small_table
-from salesmart.sources.versioned import Draft, VersionedTable
+from salesmart.sources.tables import Star
+from salesmart.sources.versioned import Draft, Version, VersionedTable, in_files_sql
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -44,101 +44,118 @@ class Warehouse:
         self.spark = spark
         self.name = name
         self.location = Location(spark, location).uri
+        self._tables = {spec: StarTable(self, spec) for spec in TABLES}
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> Warehouse:
-        """Open the warehouse, creating it and any absent table. Existing tables stay as they are."""
+        """Open the warehouse, creating it and any absent table. Existing tables stay untouched."""
         warehouse = cls(spark, name, location)
         warehouse._create_database()
-        side_by_side(spark, warehouse._create_table, TABLES)
+        side_by_side(spark, lambda spec: warehouse.table(spec).set_up(), TABLES)
         return warehouse
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts as long as the application, for dry runs."""
         folder = scratch_folder(spark, "warehouse")
-        return cls.create(spark, folder.name.replace("-", "_"), folder.path)
+        return cls.create(spark, folder.name, folder.path)
 
-    def table(self, spec: TableSpec) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.location}/{spec.name}")
+    def table(self, spec: TableSpec) -> StarTable:
+        return self._tables[spec]
 
     def quarantine(self, spec: TableSpec) -> VersionedTable:
         """The rows that the latest lenient load of this table set aside."""
         return VersionedTable(self.spark, f"{self.location}/quarantine/{spec.raw_name}")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        return self.table(spec).read().selectExpr(*spec.columns)
 
     def extract(self) -> Star:
         """All five tables as they are now. Later loads don't affect the result."""
-        return Star({spec: self.read(spec) for spec in TABLES}.__getitem__)
+        return Star.of({spec: self.read(spec) for spec in TABLES})
 
     def replace(self, spec: TableSpec, rows: DataFrame, transform: Transform | None = None) -> None:
         """Replace a table's rows, whole or not at all, after an optional transform."""
         rows = rows.transform(transform) if transform else rows
-        typed = rows.select(*(F.col(field.name).cast(field.dtype) for field in spec.fields))
-        self.publish(spec, self.table(spec).draft(typed))
+        casts = (f"cast({field.name} AS {field.dtype.simpleString()})" for field in spec.fields)
+        self.table(spec).replace(rows.selectExpr(*casts).toDF(*spec.columns))
 
     def store(self, star: Star, specs: Iterable[TableSpec] = TABLES) -> None:
         """Copy tables of a star in as they are, without auditing them."""
         side_by_side(self.spark, lambda spec: self.replace(spec, star[spec]), specs)
 
-    def publish(self, spec: TableSpec, draft: Draft, notes: Mapping | None = None) -> None:
-        """Switch readers to a draft. Columns that it has beyond the table's own stay hidden."""
-        drafted = {field.name: field.dataType for field in draft.schema}
-        unfit = [field.name for field in spec.fields if drafted.get(field.name) != field.dtype]
-        if unfit:
-            raise WarehouseError(f"{spec.name} would lose or change the columns {', '.join(unfit)}")
-        self.table(spec).publish(Draft(draft.location, spec.struct, draft.folders), notes=notes)
-        self._point_catalog(spec, draft.location.path)
-
     def row_counts(self) -> DataFrame:
         """One row per table: ``table_name`` and ``row_count``."""
-        counts = (
-            rows.select(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))
+        return union_all(
+            rows.selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
             for spec, rows in self.extract().items()
         )
-        return reduce(DataFrame.union, counts)
 
     def describe(self) -> DataFrame:
         """One row per column, with its recorded type and constraints and its table's row count."""
-        recorded = (self.table(spec).location / _DEFINITION_FILE for spec in TABLES)
-        columns = [
-            tuple(column.values()) for file in recorded for column in json.loads(file.read_text())
-        ]
+        columns = (column.values() for spec in TABLES for column in self.table(spec).definition())
         definitions = small_table(self.spark, columns, _DEFINITION_SCHEMA)
         return definitions.join(self.row_counts(), "table_name")
 
     def _create_database(self) -> None:
-        location = _sql_text(self.location)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
+        escaped = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{escaped}'")
         actual = self.spark.catalog.getDatabase(self.name).locationUri
         if self.location not in (actual, unquote(actual)):
             raise WarehouseError(f"The database {self.name} already lies at {actual}")
 
-    def _create_table(self, spec: TableSpec) -> None:
-        table = self.table(spec)
-        if not table.exists():
-            if self.spark.catalog.tableExists(self._identifier(spec)):
-                raise WarehouseError(f"{self.name}.{spec.name} exists but is no warehouse table")
-            definition = table.location / _DEFINITION_FILE
-            if not definition.exists():
-                definition.publish_text(json.dumps(_definition(spec), indent=1))
-            (table.location / "empty").make_folder()
-            table.create(spec.struct)
-        empty = _sql_text(f"{table.location.path}/empty")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._identifier(spec)} ({spec.struct.toDDL()}) "
-            f"USING parquet LOCATION {empty}"
-        )
-        for path in table.data_paths():
-            self._point_catalog(spec, path)
-
-    def _point_catalog(self, spec: TableSpec, path: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._identifier(spec)} SET LOCATION {_sql_text(path)}")
 
-    def _identifier(self, spec: TableSpec) -> str:
-        return f"`{self.name}`.{spec.name}"
+class StarTable(VersionedTable):
+    """One of the warehouse's tables. It keeps its columns, and a catalog view follows its rows."""
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        super().__init__(warehouse.spark, f"{warehouse.location}/{spec.name}")
+        self.spec = spec
+        self.view = f"`{warehouse.name}`.{spec.name}"
+
+    def set_up(self) -> None:
+        """Create the table with its recorded definition if it is absent, and its view."""
+        version = self.current()
+        if version:
+            self._point_view(version)
+            return
+        if self.spark.catalog.tableExists(self.view):
+            raise WarehouseError(f"{self.view} exists but is no warehouse table")
+        definition = self.location / _DEFINITION_FILE
+        if not definition.exists():
+            definition.publish_text(json.dumps(_definition(self.spec), indent=1))
+        self.create(self.spec.struct)
+
+    def definition(self) -> list[dict]:
+        """The columns, keys, limits and references that were recorded at creation."""
+        return json.loads((self.location / _DEFINITION_FILE).read_text())
+
+    def publish(self, draft: Draft, notes: Mapping | None = None) -> None:
+        """Switch readers to a draft. Columns that it has beyond the table's own stay hidden."""
+        drafted = {field.name: field.dataType for field in draft.schema}
+        unfit = [field.name for field in self.spec.fields if drafted.get(field.name) != field.dtype]
+        if unfit:
+            raise WarehouseError(f"{self.view} would lose or change the columns {', '.join(unfit)}")
+        super().publish(dataclasses.replace(draft, schema=self.spec.struct), notes)
+
+    def _record(self, version: Version) -> None:
+        super()._record(version)
+        self._point_view(version)
+
+    def _point_view(self, version: Version) -> None:
+        if version.folders:
+            files = f"{self.location.path}/{{{','.join(version.folders)}}}".replace("`", "``")
+            columns = ", ".join(self.spec.columns)
+            rows = f"{columns} FROM parquet.`{files}` WHERE NOT {in_files_sql(version.folders)}"
+        else:
+            nulls = (
+                f"cast(NULL AS {field.dtype.simpleString()}) AS {field.name}"
+                for field in self.spec.fields
+            )
+            rows = f"{', '.join(nulls)} WHERE false"
+        # CREATE OR REPLACE would drop the view for a moment.
+        verb = "ALTER" if self.spark.catalog.tableExists(self.view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.view} AS SELECT {rows}")
 
 
 def _definition(spec: TableSpec) -> list[dict]:
@@ -155,8 +172,3 @@ def _definition(spec: TableSpec) -> list[dict]:
         }
         for position, field in enumerate(spec.fields, start=1)
     ]
-
-
-def _sql_text(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

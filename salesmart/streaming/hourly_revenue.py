@@ -9,7 +9,7 @@ from salesmart.functions.labels import fully_labelled
 from salesmart.functions.measures import measures
 from salesmart.operators.changes import new_sales
 from salesmart.sources.tables import StarSource, TableFolder
-from salesmart.streaming.job import SaleFeedJob, by_week
+from salesmart.streaming.job import SaleFeedJob
 from salesmart.streaming.replay import replay_stored_feed
 
 _SCHEMA = (
@@ -24,7 +24,7 @@ class HourlyRevenue(SaleFeedJob):
     def __init__(self, spark: SparkSession, output_dir: str, warehouse: StarSource):
         super().__init__(spark, output_dir)
         self.warehouse = warehouse
-        self.hours = self._table("hourly_revenue", _SCHEMA, by_week("hour_start"))
+        self.hours = self._table("hourly_revenue", _SCHEMA)
 
     def select_events(self, feed: DataFrame) -> DataFrame:
         return new_sales(feed, "changed_at", "seller_id", "revenue", "quantity")

@@ -1,8 +1,8 @@
 """What all jobs on the sale feed share: its source, their checkpoint and exactly-once tables.
 
 Events may arrive any time late and still count, so the jobs set no watermark. Spark's state store
-holds only the ids of the events seen, on disk in RocksDB. Everything else is kept in tables
-partitioned by time, of which a batch reads and rewrites just the partitions that it touches.
+holds only the ids of the events seen, on disk in RocksDB. Everything else is kept in tables. Those
+that grow with the sales are partitioned by time, and a batch rewrites just the weeks it touches.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from salesmart.functions.dates import week_start
 from salesmart.functions.measures import add_up
 from salesmart.schema import SALE_FEED
 from salesmart.session import overridden
-from salesmart.sources.scratch import materialized
+from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.versioned import VersionedTable
 
 _STATE_SETTINGS = {
@@ -30,7 +30,9 @@ _STATE_SETTINGS = {
 _BATCH_NOTE = "batch_id"
 
 
-def read_sale_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+def read_sale_stream(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The sale feed as a stream of the Parquet files that appear in or below a folder."""
     reader = spark.readStream.schema(SALE_FEED).option("recursiveFileLookup", True)
     if files_per_batch:
@@ -50,6 +52,7 @@ class StreamTable(VersionedTable):
     """
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch was committed before a stop."""
         latest = self.note(_BATCH_NOTE)
         if latest is not None and latest > batch_id:
             raise RuntimeError(f"{self.location.path} is ahead of the stream's checkpoint")
@@ -58,18 +61,31 @@ class StreamTable(VersionedTable):
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.rewrite_batch(rows, (), batch_id)
 
-    def rewrite_batch(self, rows: DataFrame, partitions: Collection[str] | None, batch_id: int) -> None:
-        """Put the rows in place of the given partitions, or of the whole table."""
-        if not self.has_batch(batch_id):
-            self.publish(self.draft(rows, compact=True), partitions, {_BATCH_NOTE: batch_id})
-
-    def add_batch(self, increments: DataFrame, keys: list[str], batch_id: int) -> set[str] | None:
-        """Add to the stored totals with the same keys. Returns the partitions concerned."""
-        touched = None if self.partition_by is None else self.partitions_of(increments)
-        both = self.read(touched).unionByName(increments)
+    def rewrite_batch(
+        self, rows: DataFrame, partitions: Collection[str] | None, batch_id: int
+    ) -> None:
+        """Put the rows in place of the given partitions, or with None of the whole table."""
+        if self.has_batch(batch_id):
+            return
+        notes = {_BATCH_NOTE: batch_id}
+        if partitions is None:
+            self.replace(rows, notes)
+        elif partitions:
+            self.replace_partitions(partitions, rows, notes)
+        else:
+            self.append(rows, notes)
+
+    def add_batch(
+        self,
+        increments: DataFrame,
+        keys: list[str],
+        batch_id: int,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Add to the stored totals with the same keys, which all lie in ``partitions`` if given."""
+        both = self.read(partitions).unionByName(increments)
         figures = (name for name in both.columns if name not in keys)
-        self.rewrite_batch(add_up(both, keys, *figures), touched, batch_id)
-        return touched
+        self.rewrite_batch(add_up(both, keys, *figures), partitions, batch_id)
 
 
 class SaleFeedJob(ABC):
@@ -109,16 +125,19 @@ class SaleFeedJob(ABC):
             .trigger(**trigger)
         )
         partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-        with overridden(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        with overridden(self.spark, settings):
             return writer.start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs the stateful operators once and in full, even for a repeated
         # batch, and hands the rest to the batch planner with its size checks and skew handling.
-        with materialized(self.spark, batch) as events:
-            self.absorb(events, batch_id)
+        with scratch_folder(self.spark, "batch") as folder:
+            self.absorb(folder.store(batch), batch_id)
 
-    def _table(self, name: str, schema: StructType | str, partition_by: Column | None = None) -> StreamTable:
+    def _table(
+        self, name: str, schema: StructType | str, partition_by: Column | None = None
+    ) -> StreamTable:
         table = StreamTable(self.spark, f"{self.output_dir}/{name}", partition_by)
         table.create(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         return table

@@ -12,35 +12,36 @@ from salesmart.operators.changes import new_sales
 from salesmart.streaming.job import SaleFeedJob, by_week
 from salesmart.streaming.replay import replay_stored_feed
 
+_FIGURES = ("total_revenue", "units")
 _PRODUCT_TOTALS = "product_id bigint, total_revenue decimal(20,2), units bigint"
+_TOTALS_SCHEMA = f"week_start date, {_PRODUCT_TOTALS}"
+_LEADERS_SCHEMA = f"week_start date, position int, {_PRODUCT_TOTALS}"
 
 
 class WeeklyLeaderboard(SaleFeedJob):
-    """Keeps the totals of all products, since any may rise later, and re-ranks the weeks touched."""
+    """Keeps every product's totals, since any may rise later, and re-ranks the weeks touched."""
 
     def __init__(self, spark: SparkSession, output_dir: str, n: int = 10):
         super().__init__(spark, output_dir)
         self.n = n
-        weekly = by_week("week_start")
-        self.totals = self._table("weekly_totals", f"week_start date, {_PRODUCT_TOTALS}", weekly)
-        self.leaders = self._table("leaderboard", f"week_start date, position int, {_PRODUCT_TOTALS}", weekly)
+        self.totals = self._table("weekly_totals", _TOTALS_SCHEMA, by_week("week_start"))
+        self.leaders = self._table("leaderboard", _LEADERS_SCHEMA)
 
     def select_events(self, feed: DataFrame) -> DataFrame:
         named = feed.where(all_present("product_id"))
-        return new_sales(named, "changed_at", "product_id", "revenue", "quantity")
+        weekly = named.withColumn("week_start", week_start("changed_at"))
+        return new_sales(weekly, "week_start", "product_id", "revenue", "quantity")
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
-        keys, figures = ["week_start", "product_id"], ("total_revenue", "units")
-        increments = events.withColumn("week_start", week_start("changed_at")).groupBy(*keys).agg(*measures(*figures))
-        weeks = self.totals.add_batch(increments, keys, batch_id)
+        keys, weeks = ["week_start", "product_id"], self.totals.partitions_of(events)
+        increments = events.groupBy(*keys).agg(*measures(*_FIGURES))
+        self.totals.add_batch(increments, keys, batch_id, weeks)
         # Spark cuts each task's share of a week to n rows before the ranking shuffle.
         ranking = Window.partitionBy("week_start").orderBy(F.desc("total_revenue"), "product_id")
-        leaders = (
-            self.totals.read(weeks)
-            .select("week_start", F.row_number().over(ranking).alias("position"), "product_id", *figures)
-            .where(F.col("position") <= self.n)
-        )
-        self.leaders.rewrite_batch(leaders, weeks, batch_id)
+        ranked = self.totals.read(weeks).withColumn("position", F.row_number().over(ranking))
+        other_weeks = self.leaders.read().where(~by_week("week_start").isin(sorted(weeks)))
+        leaders = other_weeks.unionByName(ranked.where(F.col("position") <= self.n))
+        self.leaders.rewrite_batch(leaders.hint("rebalance"), None, batch_id)
 
     def result(self) -> DataFrame:
         return self.leaders.read()

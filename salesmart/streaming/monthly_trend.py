@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import measures
+from salesmart.functions.measures import add_up, measures
 from salesmart.operators.changes import event_order, is_void
-from salesmart.operators.kpis import PERIOD_MEASURES, sales_by_month, totals_by
-from salesmart.operators.wide import wide_attributes
+from salesmart.operators.kpis import PERIOD_MEASURES, sales_by_month
+from salesmart.operators.wide import totals_by, wide_attributes
 from salesmart.schema import DATES
 from salesmart.sources.tables import StarSource, TableFolder
 from salesmart.streaming.job import SaleFeedJob, StreamTable
@@ -27,9 +27,9 @@ class MonthlyTrend(SaleFeedJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, warehouse: StarSource):
         super().__init__(spark, output_dir)
-        self.ledger, self.calendar, self.months = (
-            StreamTable(spark, f"{output_dir}/{name}") for name in ("ledger", "calendar", "sales_by_month")
-        )
+        self.ledger = StreamTable(spark, f"{output_dir}/ledger")
+        self.calendar = StreamTable(spark, f"{output_dir}/calendar")
+        self.months = StreamTable(spark, f"{output_dir}/sales_by_month")
         if not self.months.exists():
             star = warehouse.extract()
             no_event = F.lit(None).cast("struct<changed_at: timestamp_ntz, event_id: bigint>")
@@ -44,9 +44,8 @@ class MonthlyTrend(SaleFeedJob):
         # The months come first: they need the ledger as it was before this batch.
         if not self.months.has_batch(batch_id):
             moves = self._moves(events).join(self.calendar.read(), "date_id").drop("date_id")
-            stored = self.months.read()
-            months = sales_by_month(stored.unionByName(moves)).where("transactions > 0")
-            self.months.rewrite_batch(months, None, batch_id)
+            months = add_up(self.months.read().unionByName(moves), ["year_month"], *PERIOD_MEASURES)
+            self.months.rewrite_batch(months.where("transactions > 0"), None, batch_id)
         self.ledger.append_batch(events, batch_id)
 
     def result(self) -> DataFrame:
@@ -75,10 +74,8 @@ class MonthlyTrend(SaleFeedJob):
             .groupBy("date_id", "is_now")
             .agg(*measures(*PERIOD_MEASURES))
         )
-        signed = (
-            F.when(F.col("is_now"), F.col(name)).otherwise(-F.col(name)).alias(name) for name in PERIOD_MEASURES
-        )
-        return totals.select("date_id", *signed)
+        signed = (f"if(is_now, {name}, -{name}) AS {name}" for name in PERIOD_MEASURES)
+        return totals.selectExpr("date_id", *signed)
 
 
 def _entry(event: Column, voided: Column) -> list[Column | str]:

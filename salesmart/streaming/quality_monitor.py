@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
-from salesmart.operators.quality import implausible_amounts
+from salesmart.operators.joins import lookup, wanted_by
+from salesmart.operators.quality import IMPLAUSIBLE_AMOUNTS
 from salesmart.schema import CUSTOMERS, PRODUCTS
 from salesmart.sources.tables import StarSource, TableFolder
 from salesmart.streaming.job import SaleFeedJob
@@ -14,14 +14,7 @@ from salesmart.streaming.replay import replay_stored_feed
 
 _ON_TIME = "INTERVAL 1 HOUR"
 _REFERENCES = {"unknown_customer": CUSTOMERS, "unknown_product": PRODUCTS}
-_COUNTS = [
-    "deliveries",
-    "distinct_events",
-    "late_events",
-    "negative_revenue",
-    "nonpositive_quantity",
-    *_REFERENCES,
-]
+_COUNTS = ["deliveries", "distinct_events", "late_events", *IMPLAUSIBLE_AMOUNTS, *_REFERENCES]
 
 
 class QualityMonitor(SaleFeedJob):
@@ -34,7 +27,7 @@ class QualityMonitor(SaleFeedJob):
         self.days = self._table("daily_quality", f"received_date date, {counts}")
 
     def select_events(self, feed: DataFrame) -> DataFrame:
-        """A row for every delivery and another for every first delivery, flagged for the counts."""
+        """A row for every delivery and another for every first one, flagged for the counts."""
         day = F.col("received_at").cast("date").alias("received_date")
         deliveries = feed.select(day, "event_id", F.lit(True).alias("deliveries"))
         first_deliveries = feed.select(
@@ -43,17 +36,19 @@ class QualityMonitor(SaleFeedJob):
             *(spec.key for spec in _REFERENCES.values()),
             F.lit(True).alias("distinct_events"),
             (F.col("received_at") > F.col("changed_at") + F.expr(_ON_TIME)).alias("late_events"),
-            *(condition.alias(name) for name, condition in implausible_amounts().items()),
+            *(F.expr(condition).alias(name) for name, condition in IMPLAUSIBLE_AMOUNTS.items()),
         ).dropDuplicates(["event_id"])
         return deliveries.unionByName(first_deliveries, allowMissingColumns=True)
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
         star, flagged = self.warehouse.extract(), events
         for name, spec in _REFERENCES.items():
-            known = star[spec].select(spec.key, F.lit(False).alias(name))
+            known = wanted_by(events, star[spec].select(spec.key), spec.key)
+            known = known.withColumn(name, F.lit(False))
             flagged = lookup(flagged, known, spec.key, spread_by="event_id", profile=events)
             flagged = flagged.withColumn(name, F.coalesce(name, F.col(spec.key).isNotNull()))
-        increments = flagged.groupBy("received_date").agg(*(F.count_if(name).alias(name) for name in _COUNTS))
+        counts = (F.count_if(name).alias(name) for name in _COUNTS)
+        increments = flagged.groupBy("received_date").agg(*counts)
         self.days.add_batch(increments, ["received_date"], batch_id)
 
     def result(self) -> DataFrame:

@@ -68,8 +68,8 @@ class QuickVoids(SaleFeedJob):
         # The alerts come first: they need the past events without this batch.
         if not self.alerts.has_batch(batch_id):
             moment, limit = F.col("changed_at"), F.expr(_LIMIT)
-            reach = events.select(F.explode(F.array(moment - limit, moment + limit)).alias("changed_at"))
-            past = self.seen.read(self.seen.partitions_of(reach))
+            reach = F.explode(F.array(moment - limit, moment + limit)).alias("changed_at")
+            past = self.seen.read(self.seen.partitions_of(events.select(reach)))
             alerts = quick_voids(events, past.union(events)).union(quick_voids(past, events))
             self.alerts.append_batch(alerts, batch_id)
         self.seen.append_batch(events, batch_id)

@@ -21,7 +21,8 @@ def replay(job: SaleFeedJob, archive: DataFrame, instalments: int = 3) -> DataFr
     """
     folder = scratch_folder(job.spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
-    files_each = max(1, partitions_for(archive) // instalments)
+    tasks = partitions_for(archive)
+    files_each = max(1, tasks // instalments)
     (
         archive.repartitionByRange(instalments * files_each, "received_at", "event_id")
         .withColumn("instalment", F.floor(F.spark_partition_id() / files_each))
@@ -33,10 +34,15 @@ def replay(job: SaleFeedJob, archive: DataFrame, instalments: int = 3) -> DataFr
         instalment = waiting / f"instalment={number}"
         if instalment.exists():
             instalment.rename(inbox / str(number))
-            job.start(read_sale_stream(job.spark, inbox.path)).awaitTermination()
+            feed = read_sale_stream(job.spark, inbox.path)
+            job.start(feed, state_partitions=tasks).awaitTermination()
+    folder.remove()
     return job.result()
 
 
-def replay_stored_feed(spark: SparkSession, data_dir: str, job: Callable[..., SaleFeedJob], *inputs) -> DataFrame:
-    """Replay a folder's ``sale_feed`` through a job whose output lasts as long as the application."""
-    return replay(job(spark, scratch_folder(spark, "stream").path, *inputs), read_sale_feed(spark, data_dir))
+def replay_stored_feed(
+    spark: SparkSession, data_dir: str, make_job: Callable[..., SaleFeedJob], *inputs
+) -> DataFrame:
+    """Replay a folder's ``sale_feed`` through a job whose output ends with the application."""
+    job = make_job(spark, scratch_folder(spark, "stream").path, *inputs)
+    return replay(job, read_sale_feed(spark, data_dir))

@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, changed_at - lag(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS pause
+    SELECT *,
+           changed_at - lag(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS pause
     FROM {new_sales}
     WHERE customer_id IS NOT NULL
 ), numbered AS (

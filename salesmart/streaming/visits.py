@@ -32,7 +32,8 @@ class CustomerVisits(SaleFeedJob):
         self.visits = self._table("visits", _SCHEMA, by_week("visit_end"))
 
     def select_events(self, feed: DataFrame) -> DataFrame:
-        return new_sales(feed.where(all_present("customer_id")), "customer_id", "changed_at", "revenue")
+        named = feed.where(all_present("customer_id"))
+        return new_sales(named, "customer_id", "changed_at", "revenue")
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
         gap = F.expr(f"INTERVAL {self.gap}")

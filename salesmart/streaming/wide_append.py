@@ -12,14 +12,16 @@ from salesmart.sources.tables import StarSource, TableFolder
 from salesmart.streaming.job import SaleFeedJob
 from salesmart.streaming.replay import replay_stored_feed
 
+_SCHEMA = StructType([SALE_FEED["event_id"], *struct_of(WIDE_FIELDS)])
+
 
 class WideAppend(SaleFeedJob):
-    """Stores ``event_id`` and the 31 wide columns of each new sale, with the dimensions of the day."""
+    """Stores ``event_id`` and the 31 wide columns of each new sale, as of its arrival."""
 
     def __init__(self, spark: SparkSession, output_dir: str, warehouse: StarSource):
         super().__init__(spark, output_dir)
         self.warehouse = warehouse
-        self.wide = self._table("sales_wide", StructType([SALE_FEED["event_id"], *struct_of(WIDE_FIELDS)]))
+        self.wide = self._table("sales_wide", _SCHEMA)
 
     def select_events(self, feed: DataFrame) -> DataFrame:
         return new_sales(feed, *SALES.columns)

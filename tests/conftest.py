@@ -20,6 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tables are too small to repay the time that the optimizing compiler takes.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
@@ -32,7 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Makes small tables take the paths of large ones: nothing is broadcast or merged into one task.
+    """Makes small tables take the paths of large ones: no broadcasts and no merged partitions.
 
     The time zone has daylight saving time, which zoneless times must not notice.
     """

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.frames import small_table
 from salesmart.operators.calendar import build_calendar
 from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, SALES, SELLERS
-from salesmart.sources.tables import Star, small_table
+from salesmart.sources.tables import Star
 
 SALES_HEADER = ",".join(field.header for field in SALES.fields)
 
@@ -28,7 +29,8 @@ def table(spark: SparkSession, struct: StructType, text: str) -> DataFrame:
 
 def as_text(rows: DataFrame) -> list[str]:
     """Each row as comma-separated text, in the order of the result."""
-    return [",".join("" if value is None else str(value) for value in row) for row in rows.collect()]
+    fields = (["" if value is None else str(value) for value in row] for row in rows.collect())
+    return [",".join(row) for row in fields]
 
 
 def six_sales(spark: SparkSession) -> Star:
@@ -64,7 +66,7 @@ def six_sales(spark: SparkSession) -> Star:
     }
     tables = {spec: table(spark, spec.struct, text) for spec, text in texts.items()}
     tables[DATES] = build_calendar(spark, date(2023, 1, 1), date(2024, 12, 31))
-    return Star(tables.__getitem__)
+    return Star.of(tables)
 
 
 def write_spanish_delivery(folder: Path, **extra_lines: list[str] | None) -> str:

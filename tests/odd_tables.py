@@ -52,7 +52,8 @@ class OddTables:
 
     def reference(self, ids):
         ids = list(ids)
-        return self.maybe(self.random.choices([ids[1], self.random.choice(ids), 999_999], [8, 15, 1])[0])
+        frequent, usual, unknown = ids[1], self.random.choice(ids), 999_999
+        return self.maybe(self.random.choices([frequent, usual, unknown], [8, 15, 1])[0])
 
     def money(self):
         usual = self.random.randint(-5_000, 90_000)
@@ -61,7 +62,9 @@ class OddTables:
 
     def customer(self, customer_id: int) -> tuple:
         pick = self.random
-        email = pick.choice([" a{}@x.example", "A{}@X.example", "É{}@x.example", "none@x.example", ""])
+        email = pick.choice(
+            [" a{}@x.example", "A{}@X.example", "É{}@x.example", "none@x.example", ""]
+        )
         phone = pick.choice(["555-{}", "(555) {}", "n/a"])
         return (
             customer_id,
@@ -86,15 +89,18 @@ class OddTables:
     def day(self, date_id: int) -> tuple:
         day = self.days[date_id]
         month = self.random.choice([day.month] * 20 + [0, -1, 13])
-        attributes = (day.year, (day.month + 2) // 3, month, "Mes", 1, f"{day:%A}", day.weekday() > 4)
+        quarter, is_weekend = (day.month + 2) // 3, day.weekday() > 4
+        attributes = (day.year, quarter, month, "Mes", 1, f"{day:%A}", is_weekend)
         return (date_id, day, *(self.maybe(value, 0.03) for value in attributes))
 
     def sale(self, sale_id: int) -> tuple:
         ids = (self.days, self.customer_ids, self.product_ids, self.seller_ids)
         quantity = self.maybe(self.random.choice([-2, 0, 1, 1, 1, 2, 3, 8, 20]))
-        discount = self.maybe(Decimal(self.random.choice([-5, 0, 2, 3, 5, 10, 11, 20, 21, 150])) / 100)
+        percent = self.random.choice([-5, 0, 2, 3, 5, 10, 11, 20, 21, 150])
+        discount = self.maybe(Decimal(percent) / 100)
         price, cost, revenue, profit = (self.money() for _ in range(4))
-        return (sale_id, *map(self.reference, ids), quantity, price, discount, cost, revenue, profit)
+        members = map(self.reference, ids)
+        return (sale_id, *members, quantity, price, discount, cost, revenue, profit)
 
     def sales(self) -> list[tuple]:
         ids = [-(2**63), *range(-9_000, 27_000, 12), 2**63 - 1]
@@ -146,16 +152,19 @@ class OddTables:
             extra = ["notes"] if spec in (schema.CUSTOMERS, schema.SALES) else []
             text = [StructField(name, schema.TEXT) for name in spec.columns + extra]
             noted = [(*row, *[self.maybe("a\nnote", 0.9) for _ in extra]) for row in rows]
-            tables[spec.raw_name] = StructType([StructField("row_no", schema.ID), *text]), self.raw(noted)
+            struct = StructType([StructField("row_no", schema.ID), *text])
+            tables[spec.raw_name] = struct, self.raw(noted)
         changed = [self.reference(self.customer_ids) or 4242 for _ in range(240)]
-        tables["customer_feed"] = schema.CUSTOMER_FEED, self.feed([self.customer(key) for key in changed])
+        states = [self.customer(key) for key in changed]
+        tables["customer_feed"] = schema.CUSTOMER_FEED, self.feed(states)
         tables["sale_feed"] = schema.SALE_FEED, self.feed([self.sale_event() for _ in range(500)])
         return tables
 
 
 def write_table(folder: Path, name: str, struct: StructType, rows: list[tuple]) -> None:
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(struct)), folder / f"{name}.parquet")
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    pq.write_table(table, folder / f"{name}.parquet")
 
 
 def write_odd_tables(folder: Path, seed: int = 1, max_rows: int | None = None) -> str:

@@ -14,7 +14,7 @@ from tests.examples import write_spanish_delivery
 
 
 def run(*words, **options) -> int:
-    flags = (part for name, value in options.items() for part in (f"--{name.replace('_', '-')}", str(value)))
+    flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
     return main([*words, *flags])
 
 
@@ -28,20 +28,25 @@ def test_the_stages_one_by_one(target, sample_dir, tmp_path, capsys):
     assert run("create", **target) == 0
     assert run("generate", "--spanish", tables=sample_dir, output=delivery, sales=777) == 0
     assert run("load", delivery=delivery, **target) == 0
-    assert run("consolidate", output=wide, **target) == 0
+    assert run("consolidate", output=wide, warehouse=target["warehouse"]) == 0
     capsys.readouterr()
     assert run("briefing", consolidated=wide) == 0
     assert "|777 " in capsys.readouterr().out
+    assert run("query", "kpi_overview", warehouse=target["warehouse"]) == 0
+    assert "|777 " in capsys.readouterr().out
     assert run("report", consolidated=wide, output=exports) == 0
     assert len(list(exports.glob("reporte_ejecutivo_*/*/*.csv"))) == 9
 
 
-def test_all_stages_at_once_can_be_repeated(target, tmp_path):
+def test_all_stages_at_once_can_be_repeated(target, tmp_path, capsys):
     delivery = write_spanish_delivery(tmp_path / "delivery")
     for _ in range(2):
         assert run("all", name=target["name"], delivery=delivery, output=tmp_path / "root") == 0
     sheets = [file.read_text() for file in (tmp_path / "root").glob("exports/*/2_month/*.csv")]
     assert len(sheets) == 2 and all(sheet.endswith("2023-01,62.12,12.12,5,2\n") for sheet in sheets)
+    capsys.readouterr()
+    assert run("obsolete", str(tmp_path / "root" / "consolidated")) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1
 
 
 def test_a_rejected_load_fails_unless_bad_rows_may_be_set_aside(target, tmp_path):

@@ -8,13 +8,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.frames import small_table
 from salesmart.functions.dates import hour_start, week_start
-from salesmart.functions.fields import parse_field
+from salesmart.functions.fields import value_sql
 from salesmart.functions.measures import booked_total, margin_pct, prorated
 from salesmart.functions.pricing import line_revenue
 from salesmart.operators.calendar import build_calendar
 from salesmart.schema import CUSTOMERS, DATES, SALES
-from salesmart.sources.tables import small_table
 from tests.examples import as_text, table
 
 MAX_CENTS = 10**10 - 1
@@ -36,7 +36,9 @@ def test_margin_is_the_exact_quotient_rounded_half_even(spark):
         near_a_tie = (2 * pick.randrange(9_999) + 1) * revenue // 20_000
         pairs += [(near_a_tie, revenue), (pick.randint(-MAX_CENTS, MAX_CENTS), pick.randint(1, 64))]
     sales = small_table(
-        spark, [tuple(map(money, pair)) for pair in pairs], "profit decimal(10,2), revenue decimal(10,2)"
+        spark,
+        [tuple(map(money, pair)) for pair in pairs],
+        "profit decimal(10,2), revenue decimal(10,2)",
     )
     expected = [money(round(Fraction(10_000 * profit, revenue))) for profit, revenue in pairs]
     assert column(sales, margin_pct()) == expected
@@ -55,7 +57,8 @@ def test_totals_in_cents_equal_decimal_totals(spark):
 
 
 def test_proration_rounds_once(spark):
-    cases = [(1, 1, 2), (3, 1, 2), (-3, 1, 2), (5, -1, 2), (3, 10**9, 2 * 10**9 + 1), (10**17, 10**9, 7)]
+    ties = [(1, 1, 2), (3, 1, 2), (-3, 1, 2), (5, -1, 2)]
+    cases = [*ties, (3, 10**9, 2 * 10**9 + 1), (10**17, 10**9, 7)]
     rows = small_table(
         spark,
         [(money(cents), part, whole) for cents, part, whole in cases],
@@ -100,7 +103,11 @@ def test_line_revenue_rounds_half_even_and_fits_extremes(spark):
             {" 2024-02-29 ": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)},
             ["2023-02-30", "2023-2-3", "0000-01-01", "2023", "2023-01-01 00:00", "31/12/2019"],
         ),
-        (DATES.field("is_weekend"), {"TRUE": True, " false ": False, "1": True}, ["yes", "t", "falſe"]),
+        (
+            DATES.field("is_weekend"),
+            {"TRUE": True, " false ": False, "1": True},
+            ["yes", "t", "falſe"],
+        ),
         (
             CUSTOMERS.field("phone"),
             {"NA": "NA", "0012": "0012", " ": " ", "😀" * 20: "😀" * 20},
@@ -111,8 +118,8 @@ def test_line_revenue_rounds_half_even_and_fits_extremes(spark):
 )
 def test_raw_fields(spark, field, readable, malformed):
     texts = [*readable, *malformed, "", None]
-    rows = small_table(spark, [(text,) for text in texts], "raw string")
-    assert column(rows, parse_field(F.col("raw"), field)) == [readable.get(text) for text in texts]
+    rows = small_table(spark, [(text,) for text in texts], f"{field.name} string")
+    assert column(rows, F.expr(value_sql(field))) == [readable.get(text) for text in texts]
 
 
 def test_calendar_keeps_the_calendar_year_beside_the_iso_week(spark):

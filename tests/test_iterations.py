@@ -11,10 +11,10 @@ from salesmart.analytics.affinity import product_affinity
 from salesmart.analytics.journeys import query_product_journey_rank
 from salesmart.analytics.sellers import query_seller_discount_effects
 from salesmart.analytics.targets import query_seasonal_target_fit
-from salesmart.sources.tables import small_table
+from salesmart.frames import small_table
 from tests.comparing import assert_same_rows, fetch, rows_of
 
-BASKET_SCHEMA = "customer_id bigint, seller_id bigint, date_id bigint, product_id bigint, quantity int"
+BASKET_SCHEMA = "customer_id long, seller_id long, date_id long, product_id long, quantity int"
 
 
 def grouped(pairs, combine) -> dict:
@@ -31,7 +31,7 @@ def test_product_journey_rank(spark, odd_dir, any_size):
            WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
            ORDER BY customer_id, cal_date, sale_id""",
     )
-    steps = ((a, b) for (buyer, a), (next_buyer, b) in pairwise(sales) if buyer == next_buyer and a != b)
+    steps = ((a, b) for (buyer, a), (later, b) in pairwise(sales) if buyer == later and a != b)
     targets = grouped(steps, list)
     products = {product for _, product in sales}
     scores = dict.fromkeys(products, 1 / len(products))
@@ -61,7 +61,8 @@ def test_seasonal_target_fit(spark, odd_dir, any_size):
     wanted = {1: {month: weights[month] * per_weight for month in sums(1)}, 0: sums(0)}
     for axis in [1, 0] * 10:
         now = sums(axis)
-        values = {cell: value * wanted[axis][cell[axis]] / now[cell[axis]] for cell, value in values.items()}
+        factors = {key: wanted[axis][key] / now[key] for key in now}
+        values = {cell: value * factors[cell[axis]] for cell, value in values.items()}
     expected = [(*cell, values[cell[:2]]) for cell in cells]
     assert_same_rows(rows_of(query_seasonal_target_fit(spark, odd_dir)), expected)
 
@@ -75,24 +76,29 @@ def test_seller_discount_effects(spark, odd_dir, any_size):
         customers = grouped(((c, discount - mean - sellers[s]) for s, c, discount in sales), fmean)
         sellers = grouped(((s, discount - mean - customers[c]) for s, c, discount in sales), fmean)
     given = grouped(((seller, discount) for seller, _, discount in sales), list)
-    expected = [(seller, len(given[seller]), fmean(given[seller]), mean + sellers[seller]) for seller in given]
+    expected = [
+        (seller, len(discounts), fmean(discounts), mean + sellers[seller])
+        for seller, discounts in given.items()
+    ]
     assert_same_rows(rows_of(query_seller_discount_effects(spark, odd_dir)), expected)
 
 
-@pytest.mark.parametrize(("min_baskets", "run_length"), [(3, 1), (3, 4), (1, 4), (5, 2), (3, 1000)])
-def test_product_affinity_is_exact_for_oversized_baskets(spark, any_size, min_baskets, run_length):
+@pytest.mark.parametrize(("min_baskets", "ordinary"), [(3, 1), (3, 4), (1, 4), (5, 2), (3, 1000)])
+def test_product_affinity_is_exact_for_oversized_baskets(spark, any_size, min_baskets, ordinary):
     pick = random.Random(5)
     sizes = [70, 50, 50, 30, 12, *(pick.randint(1, 7) for _ in range(150))]
     baskets = [sorted(pick.sample(range(80), size)) for size in sizes]
-    lines = [(number, 1, 1, product, 1) for number, basket in enumerate(baskets) for product in basket]
-    sales = small_table(spark, [*lines, *lines[::9], (0, 1, 1, None, 1), (0, 1, 1, 99, 0)], BASKET_SCHEMA)
+    lines = [(buyer, 1, 1, item, 1) for buyer, basket in enumerate(baskets) for item in basket]
+    odd_lines = [*lines[::9], (0, 1, 1, None, 1), (0, 1, 1, 99, 0)]
+    sales = small_table(spark, lines + odd_lines, BASKET_SCHEMA)
+    shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     holding = Counter(product for basket in baskets for product in basket)
     expected = [
         (a, b, count, holding[a], holding[b], count * len(baskets) / (holding[a] * holding[b]))
-        for (a, b), count in Counter(pair for basket in baskets for pair in combinations(basket, 2)).items()
+        for (a, b), count in shared.items()
         if count >= min_baskets
     ]
-    assert_same_rows(rows_of(product_affinity(sales, min_baskets, run_length)), expected)
+    assert_same_rows(rows_of(product_affinity(sales, min_baskets, ordinary)), expected)
 
 
 def test_two_baskets_with_the_whole_catalog_are_not_paired_up(spark):

@@ -38,12 +38,16 @@ def test_a_failed_write_changes_no_table(spark, database):
 
 
 def test_rows_that_a_retried_task_wrote_twice_arrive_once(spark, database, monkeypatch):
-    write = Database._write
+    write, retried = Database._write, set()
 
-    def write_sales_twice(self, spec, rows, table, mode):
-        write(self, spec, rows.union(rows) if spec == SALES else rows, table, mode)
+    def write_with_one_retry(self, spec, rows, table, mode):
+        write(self, spec, rows, table, mode)
+        if mode == "append" and table not in retried:
+            retried.add(table)
+            write(self, spec, rows.limit(2), table, mode)
 
-    monkeypatch.setattr(Database, "_write", write_sales_twice)
+    monkeypatch.setattr(Database, "_write", write_with_one_retry)
     star = six_sales(spark)
     mirror_star(star, database)
-    assert_same_rows(rows_of(database.read(SALES)), rows_of(star.sales))
+    for spec, rows in star.items():
+        assert_same_rows(rows_of(database.read(spec)), rows_of(rows))

@@ -1,5 +1,7 @@
 """Loading deliveries. The people, contacts and faults in these files are made up."""
 
+import codecs
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ def row_counts(warehouse) -> list[int]:
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    def deliver(multiline=True, **extra_lines):
-        return Delivery(spark, write_spanish_delivery(tmp_path / "delivery", **extra_lines), multiline)
+    def deliver(**extra_lines):
+        return Delivery(spark, write_spanish_delivery(tmp_path / "delivery", **extra_lines))
 
     return deliver
 
@@ -35,6 +37,12 @@ def test_spanish_files_load_by_header_name_and_twice_equals_once(deliver, wareho
     assert warehouse.read(SALES).dtypes == six_sales(warehouse.spark).sales.dtypes
 
 
+def test_a_byte_order_mark_is_no_part_of_the_first_header(deliver, warehouse, tmp_path):
+    delivery, file = deliver(), tmp_path / "delivery" / "ventas.csv"
+    file.write_bytes(codecs.BOM_UTF8 + file.read_bytes())
+    assert load_strict(delivery, warehouse)[-1].rows_read == 2
+
+
 def test_the_strict_load_stops_at_the_first_bad_table(spark, deliver, warehouse):
     warehouse.store(six_sales(spark))
     delivery = deliver(productos=["+1,Again,,,,,"], ventas=["3,20230101,99,1,1,,,,,,"])
@@ -57,8 +65,8 @@ def test_a_missing_column_or_file_changes_nothing(spark, deliver, warehouse, tmp
     assert row_counts(warehouse) == [0] * 5
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_bad_rows_are_kept_as_delivered_with_their_first_reason(deliver, warehouse, multiline):
+@pytest.mark.parametrize("split_size", ["128m", "64"])
+def test_bad_rows_are_kept_as_delivered_with_a_reason(spark, deliver, warehouse, split_size):
     faulty = [
         "3,20230101,1,1,1,2.5,,,,,",
         ",20230101,1,1,1,,,,,,",
@@ -67,9 +75,11 @@ def test_bad_rows_are_kept_as_delivered_with_their_first_reason(deliver, warehou
         "3,,,,,,,,,,",
         "5,20230101,1,1,1,1,12,75,0,0,0,0",
     ]
-    load_with_quarantine(deliver(multiline, ventas=faulty), warehouse)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        load_with_quarantine(deliver(ventas=faulty), warehouse)
     quarantine = warehouse.quarantine(SALES).read().orderBy("row_no")
-    assert as_text(quarantine.select("row_no", "reason", "sale_id", "quantity", "broken_record")) == [
+    shown = quarantine.select("row_no", "reason", "sale_id", "quantity", "broken_record")
+    assert as_text(shown) == [
         "3,malformed,3,2.5,",
         "4,missing_required,,,",
         "5,duplicate_key,01,,",
@@ -87,7 +97,7 @@ def test_records_are_numbered_across_parts_and_splits(spark, warehouse, tmp_path
         lines = [SALES_HEADER, *(f"{sale_id},,,,,,,,,," for sale_id in ids)]
         (folder / "ventas.csv" / name).write_text("\n".join(lines))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        load_with_quarantine(Delivery(spark, str(folder), multiline=False), warehouse)
+        load_with_quarantine(Delivery(spark, str(folder)), warehouse)
     quarantine = warehouse.quarantine(SALES).read().orderBy("row_no")
     assert as_text(quarantine.select("row_no", "sale_id")) == ["2001,5", "2002,1500"]
 

@@ -13,23 +13,23 @@ from pyspark.sql import functions as F
 
 from salesmart.analytics.customers import customer_sales
 from salesmart.definitions import sql_definition
+from salesmart.frames import small_table
 from salesmart.models import anomalies, clusters, forecast, recommendations, repurchase, segments
 from salesmart.schema import SALES
-from salesmart.sources.tables import Star, read_star, small_table
+from salesmart.sources.tables import read_star
 from tests.comparing import assert_same_rows, fetch, rows_of
 from tests.examples import six_sales
 
 
-def with_sales(star: Star, sales) -> Star:
-    return Star(lambda spec: sales if spec == SALES else star[spec])
-
-
 def test_the_forecast_beats_the_recent_mean(spark, large_sample_dir):
     rows = forecast.query_revenue_forecast(spark, large_sample_dir).collect()
     first_day = min(row.cal_date for row in rows)
     recent = f"cal_date BETWEEN DATE '{first_day}' - 28 AND DATE '{first_day}' - 1"
     means = dict(
-        fetch(large_sample_dir, f"SELECT category, sum(revenue) / 28 FROM sales_wide WHERE {recent} GROUP BY ALL")
+        fetch(
+            large_sample_dir,
+            f"SELECT category, sum(revenue) / 28 FROM sales_wide WHERE {recent} GROUP BY ALL",
+        )
     )
     error = sum(abs(float(row.actual_revenue) - row.forecast_revenue) for row in rows)
     baseline = sum(abs(float(row.actual_revenue) - means.get(row.category, 0)) for row in rows)
@@ -41,7 +41,8 @@ def test_the_forecast_ignores_the_test_days(spark, odd_dir):
     daily = forecast.daily_category_revenue(read_star(spark, odd_dir))
     honest = forecast.backtest(daily).drop("actual_revenue")
     first_day = honest.agg(F.min("cal_date")).first()[0]
-    altered = daily.withColumn("total_revenue", F.expr(f"if(cal_date >= '{first_day}', 7, total_revenue)"))
+    tampered = F.expr(f"if(cal_date >= '{first_day}', 7, total_revenue)")
+    altered = daily.withColumn("total_revenue", tampered)
     assert set(rows_of(forecast.backtest(altered).drop("actual_revenue"))) == set(rows_of(honest))
     assert all(math.isfinite(value) and value >= 0 for _, _, value in rows_of(honest))
 
@@ -91,15 +92,17 @@ def test_segment_predictions_ignore_the_stated_segments_of_the_predicted(spark,
     )
     assert_same_rows(rows_of(predicted.drop("predicted_segment")), expected)
     hidden = F.expr("if(registered_on < '2021-01-01', customer_segment, 'other')")
-    blind = segments.segment_imputation(star.sales, star.customers.withColumn("customer_segment", hidden))
-    assert_same_rows(rows_of(blind.drop("stated_segment")), rows_of(predicted.drop("stated_segment")))
+    disguised = star.customers.withColumn("customer_segment", hidden)
+    blind = segments.segment_imputation(star.sales, disguised).drop("stated_segment")
+    assert_same_rows(rows_of(blind), rows_of(predicted.drop("stated_segment")))
 
 
 @pytest.mark.parametrize(("trained_on", "expected"), [(0, None), (2, "PYME")])
 def test_segments_with_nobody_or_one_customer_to_learn_from(spark, trained_on, expected):
     star = six_sales(spark)
     registered = F.expr(f"if(customer_id = {trained_on}, DATE '2020-01-01', NULL)")
-    predicted = segments.segment_imputation(star.sales, star.customers.withColumn("registered_on", registered))
+    customers = star.customers.withColumn("registered_on", registered)
+    predicted = segments.segment_imputation(star.sales, customers)
     assert {row.predicted_segment for row in predicted.collect()} == {expected}
 
 
@@ -107,7 +110,8 @@ def test_segments_with_nobody_or_one_customer_to_learn_from(spark, trained_on, e
 def test_clusters_are_tight(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = rows_of(clusters.query_customer_clusters(spark, data_dir))
-    assert_same_rows([row[:4] for row in rows], fetch(data_dir, sql_definition("customer_activity")))
+    activity = fetch(data_dir, sql_definition("customer_activity"))
+    assert_same_rows([row[:4] for row in rows], activity)
     logs = np.log1p(np.array([row[1:4] for row in rows], dtype=float).clip(0))
     points, own = (logs - logs.mean(0)) / logs.std(0), np.array([row[4] for row in rows])
     assert set(own) == set(range(5))
@@ -120,7 +124,7 @@ def test_clusters_are_tight(spark, request, tables):
 def test_equal_customers_share_a_cluster(spark):
     star = six_sales(spark)
     alike = star.sales.withColumns({"date_id": F.lit(20230101), "revenue": F.lit(-1)})
-    result = clusters.customer_clusters(with_sales(star, alike))
+    result = clusters.customer_clusters(star.with_sales(alike))
     cluster_of = {row.customer_id: row.cluster_no for row in result.collect()}
     assert cluster_of[1] == cluster_of[3] != cluster_of[2]
 
@@ -169,7 +173,8 @@ def test_recommendations_on_odd_tables(spark, odd_dir, as_if_large):
 def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark):
     owned = {1: set(range(9000)), 2: set(range(9003)), 3: {5}}
     pairs = [(customer, product) for customer, products in owned.items() for product in products]
-    offers = recommendations.recommend(small_table(spark, pairs, "customer_id long, product_id long"))
+    purchases = small_table(spark, pairs, "customer_id long, product_id long")
+    offers = recommendations.recommend(purchases)
     assert_complete_and_new(rows_of(offers), owned)
 
 
@@ -179,9 +184,10 @@ def test_planted_anomalies_score_highest_with_the_right_reason(spark):
     rows = [(sale_id, *usual) for sale_id in range(100)]
     rows.append((100, *usual[:4], 500, *usual[5:]))
     rows.append((101, *usual[:5], Decimal("1.50"), *usual[6:]))
-    scores = anomalies.sale_anomaly_scores(with_sales(star, small_table(spark, rows, SALES.struct)))
+    scores = anomalies.sale_anomaly_scores(star.with_sales(small_table(spark, rows, SALES.struct)))
     unusual = scores.where("anomaly_score > 0").select("sale_id", "main_reason", "anomaly_score")
-    assert_same_rows(rows_of(unusual), [(100, "quantity", math.log(101)), (101, "price", math.log(101))])
+    expected = [(100, "quantity", math.log(101)), (101, "price", math.log(101))]
+    assert_same_rows(rows_of(unusual), expected)
 
 
 def test_every_sale_gets_a_finite_anomaly_score(spark, odd_dir, any_size):

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from salesmart.analytics.audits import query_report_reconciliation
+from salesmart.analytics.discounts import query_discount_band_margins
 from salesmart.analytics.products import query_top_products_per_category
 from salesmart.operators import kpis
 from salesmart.operators.wide import query_sales_wide
@@ -18,7 +20,8 @@ def test_the_wide_table_shuffles_no_sale_while_dimensions_are_small(spark, sampl
 
 
 def test_filters_on_the_wide_table_reach_the_files(spark, sample_dir):
-    assert "GreaterThan(quantity,5)" in plan_of(query_sales_wide(spark, sample_dir).where("quantity > 5"))
+    large_sales = query_sales_wide(spark, sample_dir).where("quantity > 5")
+    assert "GreaterThan(quantity,5)" in plan_of(large_sales)
 
 
 def test_a_ranking_reads_only_its_columns_and_sorts_only_its_leaders(spark, sample_dir):
@@ -31,7 +34,15 @@ def test_rankings_within_a_group_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 5, Partial" in plan_of(query_top_products_per_category(spark, sample_dir))
 
 
-@pytest.mark.parametrize("query", [kpis.query_sales_by_region, kpis.query_top_customers])
+@pytest.mark.parametrize(
+    "query",
+    [
+        kpis.query_sales_by_region,
+        kpis.query_top_customers,
+        query_discount_band_margins,
+        query_report_reconciliation,
+    ],
+)
 def test_sales_are_added_up_before_they_meet_a_large_dimension(spark, sample_dir, query):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = re.findall(r"^\(\d+\) (\w+)", plan_of(query(spark, sample_dir)), re.MULTILINE)

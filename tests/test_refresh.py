@@ -2,12 +2,13 @@
 
 import pytest
 
+from salesmart.definitions import sql_definition
 from salesmart.operators.history import customer_history
 from salesmart.operators.wide import widen
 from salesmart.plans import refresh
 from salesmart.schema import CUSTOMER_FEED, CUSTOMERS, SALE_FEED, SALES
 from salesmart.sources.tables import read_customer_feed, read_sale_feed, read_star
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.examples import as_text, six_sales, table
 
 
@@ -19,13 +20,34 @@ from tests.examples import as_text, six_sales, table
         (refresh.add_placeholder_members, read_sale_feed),
     ],
 )
-def test_a_repeated_run_changes_no_row(spark, warehouse, odd_dir, job, read_feed):
+def test_a_repeated_run_changes_nothing(spark, warehouse, odd_dir, job, read_feed):
     warehouse.store(read_star(spark, odd_dir))
     job(warehouse, read_feed(spark, odd_dir))
     once = warehouse.extract()
     job(warehouse, read_feed(spark, odd_dir))
     for spec, rows in once.items():
         assert_same_rows(rows_of(warehouse.read(spec)), rows_of(rows))
+        assert sorted(warehouse.read(spec).inputFiles()) == sorted(rows.inputFiles())
+
+
+def test_a_feed_may_be_applied_in_pieces_and_out_of_order(spark, warehouse, odd_dir, tmp_path):
+    star, feed = read_star(spark, odd_dir), read_sale_feed(spark, odd_dir)
+    wide = refresh.monthly_wide_table(spark, str(tmp_path / "wide"))
+    warehouse.replace(SALES, star.sales.repartitionByRange(6, "sale_id"))
+    for piece in ("event_id % 3 = 0", "event_id % 3 <> 2", "event_id % 3 = 2"):
+        stored = refresh.upsert_sales(warehouse, feed.where(piece))
+        refresh.refresh_wide(wide, star, feed.where(piece))
+    assert_matches_sql(stored, sql_definition("sales_upsert"), odd_dir)
+    sales = rows_of(stored.select(*SALES.columns))
+    assert_same_rows(rows_of(spark.table(f"{warehouse.name}.fact_sales")), sales)
+    assert_same_rows(rows_of(wide.read().select(*SALES.columns)), sales)
+
+
+def test_a_full_load_forgets_the_events_applied_before_it(spark, warehouse):
+    void = table(spark, SALE_FEED, "event_id,changed_at,event_kind,sale_id\n1,2025-01-01,void,3")
+    for _ in range(2):
+        warehouse.replace(SALES, six_sales(spark).sales)
+        assert refresh.upsert_sales(warehouse, void).count() == 5
 
 
 def test_placeholders_have_only_an_id_and_a_name(spark, warehouse):
@@ -56,7 +78,7 @@ def test_the_refreshed_wide_table_equals_a_full_rebuild(spark, warehouse, odd_di
 def test_only_touched_months_are_rewritten(spark, tmp_path):
     star = six_sales(spark)
     wide = refresh.monthly_wide_table(spark, str(tmp_path))
-    wide.replace(widen(star.sales, star))
+    refresh.rebuild_wide(wide, star)
     january = wide.read({"2023-01"}).inputFiles()
     feed = table(
         spark,

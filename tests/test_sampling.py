@@ -8,12 +8,13 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.frames import small_table
 from salesmart.functions.dates import MONTH_WEIGHTS
 from salesmart.functions.draws import Draws
 from salesmart.functions.measures import hundredths
 from salesmart.operators import sampling
 from salesmart.plans.generate import query_synthetic_sales, synthetic_sales
-from salesmart.sources.tables import Star, read_star, small_table
+from salesmart.sources.tables import Star, read_star
 from tests.comparing import assert_same_rows, fetch, rows_of
 
 BANDS = {"Corporativo": (5, 20), "PYME": (2, 10)}
@@ -68,7 +69,8 @@ def test_weighted_sample_is_proportional_to_revenue(spark, request, tables):
 
 
 def test_weighted_sample_respects_the_smallest_weights(spark):
-    rows = small_table(spark, [(1, 1), (2, 0), (3, 2), (4, None), (5000, 1), (6, -4)], "id long, w int")
+    weights = {1: 1, 2: 0, 3: 2, 4: None, 5000: 1, 6: -4}
+    rows = small_table(spark, weights.items(), "id long, w int")
     sample = sampling.weighted_sample(rows, "id", F.col("w"), 8000)
     assert sample.count() == 8000
     assert_distributed((row.id for row in sample.collect()), {1: 1, 3: 2, 5000: 1})
@@ -86,7 +88,8 @@ def test_assigned_members_are_uniform_and_independent(spark, sample_dir):
 
 def test_an_empty_urn_gives_nulls(spark):
     urn = sampling.Urn(small_table(spark, [], "member bigint"), "member")
-    assert sorted(urn.draw(spark.range(2), Draws("id"), "member").collect()) == [(0, None), (1, None)]
+    drawn = urn.draw(spark.range(2), Draws("id"), "member")
+    assert sorted(drawn.collect()) == [(0, None), (1, None)]
 
 
 def test_discounts_are_rounded_uniform_draws_from_the_segments_band(spark, sample_dir):
@@ -105,14 +108,15 @@ def test_choices_are_uniform_over_categories_then_their_subcategories(spark):
     pairs = [("a", "x")] * 9 + [("a", "y"), ("a", "z"), ("A", "x"), ("b", "y"), ("b", "w")]
     choices = small_table(spark, pairs, "parent string, child string")
     drawn = sampling.dependent_choice(spark.range(18_000), choices, Draws("id"))
-    weights = {("a", "x"): 2, ("a", "y"): 2, ("a", "z"): 2, ("A", "x"): 6, ("b", "y"): 3, ("b", "w"): 3}
-    assert_distributed((row[1:] for row in rows_of(drawn)), weights)
+    weights = {"ax": 2, "ay": 2, "az": 2, "Ax": 6, "by": 3, "bw": 3}
+    assert_distributed((parent + child for _, parent, child in rows_of(drawn)), weights)
 
 
 def test_every_customer_gets_a_pair_from_the_catalog(spark, odd_dir):
     drawn = rows_of(sampling.query_seeded_choice(spark, odd_dir))
     pairs = fetch(odd_dir, "SELECT category, subcategory FROM dim_product")
-    assert_same_rows([row[:1] for row in drawn], fetch(odd_dir, "SELECT customer_id FROM dim_customer"))
+    customers = fetch(odd_dir, "SELECT customer_id FROM dim_customer")
+    assert_same_rows([row[:1] for row in drawn], customers)
     assert {row[1:] for row in drawn} <= {pair for pair in pairs if all(pair)}
 
 
@@ -122,13 +126,14 @@ def test_a_choice_from_a_list_is_uniform(spark):
 
 
 def test_stand_ins_cover_their_ranges_evenly(spark, sample_dir):
-    _, quantities, costs, markups, days = zip(*rows_of(sampling.query_seeded_range(spark, sample_dir)))
+    drawn = rows_of(sampling.query_seeded_range(spark, sample_dir))
+    _, quantities, costs, markups, days = zip(*drawn)
     assert_distributed(quantities, uniform(range(1, 21)))
     assert_distributed((min(int((cost - 10) // 79), 9) for cost in costs), uniform(range(10)))
     assert_distributed((math.floor(markup * 20) for markup in markups), uniform(range(4, 12)))
     assert_distributed(((day - date(2020, 1, 1)).days for day in days), uniform(range(1097)))
     assert max(days) == date(2023, 1, 1) and 10 <= min(costs) and max(costs) <= 800
-    corners = (2 * (quantity > 10) + (markup > 0.4) for quantity, markup in zip(quantities, markups))
+    corners = (2 * (units > 10) + (markup > 0.4) for units, markup in zip(quantities, markups))
     assert_distributed(corners, uniform(range(4)))
 
 
@@ -136,7 +141,7 @@ def test_synthetic_sales_follow_the_plan_and_the_pricing_rules(spark, sample_dir
     sales = query_synthetic_sales(spark, sample_dir).collect()
     ((size,),) = fetch(sample_dir, "SELECT count(*) FROM fact_sales")
     assert sorted(sale.sale_id for sale in sales) == list(range(1, size + 1))
-    months = fetch(sample_dir, "SELECT date_id, cal_month FROM dim_date WHERE cal_month IS NOT NULL")
+    months = fetch(sample_dir, "SELECT date_id, cal_month FROM dim_date WHERE cal_month NOTNULL")
     weights = {date_id: MONTH_WEIGHTS[month - 1] for date_id, month in months}
     assert_distributed((sale.date_id for sale in sales), weights)
     segments = dict(fetch(sample_dir, "SELECT customer_id, customer_segment FROM dim_customer"))
@@ -146,4 +151,5 @@ def test_synthetic_sales_follow_the_plan_and_the_pricing_rules(spark, sample_dir
         assert low <= sale.discount * 100 <= high and sale.unit_price == prices[sale.product_id]
         if sale.profit is not None:
             exact = sale.quantity * sale.unit_price * (1 - sale.discount)
-            assert sale.cost + sale.profit == sale.revenue == exact.quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+            assert sale.revenue == exact.quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+            assert sale.revenue == sale.cost + sale.profit

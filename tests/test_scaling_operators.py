@@ -1,15 +1,17 @@
 """Salted joins, sliced orderings and connected groups against their naive counterparts."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salesmart.frames import small_table
 from salesmart.operators.graph import connected_groups
-from salesmart.operators.joins import Salting, lookup
-from salesmart.operators.ordering import SLICE, Ordering
-from salesmart.sources.tables import small_table
+from salesmart.operators.joins import Salting, lookup, wanted_by
+from salesmart.operators.ordering import SLICE, Ordering, numbered
+from salesmart.session import overridden
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
@@ -39,6 +41,12 @@ def test_large_members_are_not_broadcast(skewed, members, as_if_large):
     assert "Broadcast" not in plan_of(lookup(skewed, members, "key"))
 
 
+def test_a_small_batch_fetches_only_its_own_members(spark, members):
+    batch = small_table(spark, [(7,), (7,), (8,), (None,)], "key bigint")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert rows_of(wanted_by(batch, members, "key")) == [(7, -7)]
+
+
 def test_salting_splits_frequent_keys_and_copies_only_their_members(skewed, members):
     salting = Salting.measure(skewed, "key")
     scattered = salting.scatter(skewed, "sale_id").drop("sale_id")
@@ -47,6 +55,12 @@ def test_salting_splits_frequent_keys_and_copies_only_their_members(skewed, memb
     assert salting.replicate(members).count() == members.count() + salting.ways - 1
 
 
+def test_rows_are_numbered_in_order_across_tasks(skewed, as_if_large):
+    order = [F.desc("key"), "sale_id"]
+    expected = skewed.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    assert_same_rows(rows_of(numbered(skewed, order, "place")), rows_of(expected))
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_sliced_ordering_equals_windows(skewed, as_if_large, group):
     rows = skewed.select(
@@ -59,7 +73,8 @@ def test_sliced_ordering_equals_windows(skewed, as_if_large, group):
     assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 2000
 
     result = ordering.with_running_totals(sliced, running=F.col("sale_id"))
-    result = ordering.with_next(ordering.with_previous(result, "rare", "previous"), "sale_id", "next")
+    result = ordering.with_previous(result, "rare", "previous")
+    result = ordering.with_next(result, "sale_id", "next")
     window = Window.partitionBy(*group).orderBy("sale_id")
     expected = rows.select(
         "*",
@@ -74,8 +89,10 @@ def test_connected_groups_follow_long_chains_and_hubs(spark, any_size):
     pick = random.Random(3)
     ids = pick.sample(range(-5000, 5000), 1400)
     chain, hub, ring = ids[:1000], ids[1000:1390], ids[1390:]
-    links = [*zip(chain, chain[1:]), *((max(hub), leaf) for leaf in hub), *zip(ring, ring[1:] + ring[:1])]
+    spokes = [(max(hub), leaf) for leaf in hub]
+    links = [*pairwise(chain), *spokes, *pairwise([*ring, ring[0]])]
     oriented = [(max(link), min(link)) for link in links * 2 if link[0] != link[1]]
     groups = connected_groups(small_table(spark, oriented, "high bigint, low bigint"))
-    expected = [(member, min(part)) for part in (chain, hub, ring) for member in part if member != min(part)]
+    parts = map(sorted, (chain, hub, ring))
+    expected = [(member, lowest) for lowest, *others in parts for member in others]
     assert_same_rows(rows_of(groups), expected)

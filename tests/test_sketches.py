@@ -27,13 +27,14 @@ def test_reach_per_month_year_and_overall(spark, data_dir):
            GROUP BY period ORDER BY period""",
     )
     estimated = sorted(rows_of(sketches.query_approx_reach_rollup(spark, data_dir)))
-    assert estimated == [(period, sales, about(buyers), about(sold)) for period, sales, buyers, sold in exact]
+    assert estimated == [(*row[:2], about(row[2]), about(row[3])) for row in exact]
 
 
 def test_active_customers_in_the_trailing_90_days(spark, data_dir):
     exact = fetch(
         data_dir,
-        """SELECT customer_region, cal_date + later::INT AS last_day, count(*), count(DISTINCT customer_id)
+        """SELECT customer_region, cal_date + later::INT AS last_day,
+                  count(*), count(DISTINCT customer_id)
            FROM (SELECT *, unnest(range(90)) AS later FROM sales_wide)
            WHERE customer_region IS NOT NULL AND cal_date IS NOT NULL
            GROUP BY customer_region, last_day HAVING min(later) = 0""",
@@ -46,7 +47,8 @@ def test_ticket_quantiles_are_revenues_of_nearly_the_right_rank(spark, data_dir)
     groups = fetch(
         data_dir,
         """SELECT cal_year, category, list(revenue ORDER BY revenue) FROM sales_wide
-           WHERE cal_year IS NOT NULL AND category IS NOT NULL AND revenue IS NOT NULL GROUP BY ALL""",
+           WHERE cal_year IS NOT NULL AND category IS NOT NULL AND revenue IS NOT NULL
+           GROUP BY ALL""",
     )
     estimated = sorted(rows_of(sketches.query_approx_ticket_quantiles(spark, data_dir)))
     for row, (year, category, revenues) in zip(estimated, sorted(groups), strict=True):
@@ -61,10 +63,12 @@ def test_ticket_quantiles_are_revenues_of_nearly_the_right_rank(spark, data_dir)
 def test_frequent_members(spark, data_dir):
     reported = rows_of(sketches.query_approx_frequent_members(spark, data_dir))
     for column in ("customer_id", "product_id", "seller_id"):
-        exact = dict(fetch(data_dir, f"SELECT {column}, count({column}) FROM fact_sales GROUP BY ALL"))
+        counting = f"SELECT {column}, count({column}) FROM fact_sales GROUP BY ALL"
+        exact = dict(fetch(data_dir, counting))
         count = sum(exact.values())
         estimates = {row[1]: row[2:] for row in reported if row[0] == column}
-        assert {member for member, sales in exact.items() if sales >= 0.01 * count} <= estimates.keys()
+        frequent = {member for member, sales in exact.items() if sales >= 0.01 * count}
+        assert frequent <= estimates.keys()
         for member, estimate in estimates.items():
             assert exact[member] >= 0.008 * count
             assert estimate == (pytest.approx(exact[member], abs=0.002 * count), count)

@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from salesmart.frames import small_table
 from salesmart.schema import CUSTOMERS, SALES, SELLERS
+from salesmart.session import overridden
+from salesmart.sources import versioned
 from salesmart.sources.csv_files import MissingColumnsError, read_typed_csv
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import Generations, materialize, scratch_folder
-from salesmart.sources.tables import small_table
 from salesmart.sources.versioned import VersionedCsv, VersionedTable
 from salesmart.sources.warehouse import Warehouse, WarehouseError
 from tests.comparing import assert_same_rows, rows_of
@@ -28,7 +30,8 @@ def test_text_survives_csv_except_that_empty_becomes_null(spark, tmp_path):
     export = VersionedCsv(spark, str(tmp_path))
     rows = [(text, place, text) for place, text in enumerate(texts)]
     export.replace(small_table(spark, rows, "first string, place int, last string"))
-    assert_same_rows(rows_of(export.read()), [(a or None, place, b or None) for a, place, b in rows])
+    expected = [(first or None, place, last or None) for first, place, last in rows]
+    assert_same_rows(rows_of(export.read()), expected)
 
 
 def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
@@ -38,6 +41,15 @@ def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_typed_csv(spark, str(tmp_path), SELLERS.fields[1:3]).collect()
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a ""b"", c', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path, name, is_split):
+    (tmp_path / "a.csv").write_text("seller_name,email\n" + f'"{name}",12" pipe\n' * 500)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        rows = read_typed_csv(spark, str(tmp_path), SELLERS.fields[1:3])
+        assert rows_of(rows) == [(name.replace('""', '"'), '12" pipe')] * 500
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text("seller_name\nx\n")
     with pytest.raises(MissingColumnsError, match="email"):
@@ -68,11 +80,44 @@ def test_partitions_are_replaced_emptied_and_appended_to_separately(spark, tmp_p
     table = VersionedTable(spark, str(tmp_path), partition_by=F.expr("string(id div 10)"))
     table.replace(spark.range(0, 30, 5))
     untouched = table.read({"0"}).inputFiles()
-    table.publish(table.draft(spark.range(11, 12)), replacing={"1", "2"})
+    table.replace_partitions({"1", "2"}, spark.range(11, 12))
     table.append(spark.range(12, 13))
     assert ids(table.read()) == [0, 5, 11, 12]
     assert table.partitions() == {"0", "1"}
     assert table.read({"0"}).inputFiles() == untouched
+    assert [Path(path).name for path in table.obsolete_paths()] == ["part=1", "part=2"]
+
+
+def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, tmp_path, any_size):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(0, 40, numPartitions=4))
+    (first_folder,) = table.data_paths()
+    table.replace_keys(spark.range(12, 15), spark.range(100, 101))
+    assert ids(table.read()) == [*range(12), *range(15, 40), 100]
+    assert ids(spark.read.parquet(*table.obsolete_paths())) == list(range(10, 20))
+
+    table.replace_keys(spark.range(5, 35), spark.range(13, 14))
+    assert ids(table.read()) == [*range(5), 13, *range(35, 40), 100]
+    assert first_folder in table.obsolete_paths() and first_folder not in table.data_paths()
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_APPENDED_FOLDERS", 3)
+    table = VersionedTable(spark, str(tmp_path))
+    table.create(spark.range(0).schema)
+    for number in range(9):
+        table.append(spark.range(number, number + 1))
+    assert ids(table.read()) == list(range(9))
+    assert len(table.data_paths()) == 3
+
+
+def test_the_slower_of_two_writers_fails(spark, tmp_path):
+    slower, faster = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    draft = slower.draft(spark.range(1))
+    faster.replace(spark.range(2))
+    with pytest.raises(FileExistsError):
+        slower.publish(draft)
+    assert ids(slower.read()) == [0, 1]
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
@@ -117,7 +162,7 @@ def test_a_name_in_use_elsewhere_is_refused(spark, warehouse, tmp_path):
 def test_a_table_cannot_lose_columns(spark, warehouse):
     draft = warehouse.table(CUSTOMERS).draft(six_sales(spark).customers.drop("phone"))
     with pytest.raises(WarehouseError, match="phone"):
-        warehouse.publish(CUSTOMERS, draft)
+        warehouse.table(CUSTOMERS).publish(draft)
 
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -32,7 +32,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_events_and_a_crash_after_every_commit(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_shuffled_events_and_a_crash_after_every_commit(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     events = pq.read_table(Path(odd_dir) / "sale_feed.parquet")
@@ -101,7 +103,11 @@ def test_the_monthly_trend_is_current_after_each_batch(spark, deliver, warehouse
     job = MonthlyTrend(spark, str(tmp_path / "output"), warehouse)
     header = "event_id,changed_at,event_kind,sale_id,date_id,revenue\n"
     moved = deliver(job, header + "2,2025-01-02 00:00:00,amend,3,20240229,1.00")
-    assert moved == ["2023-01,510.00,60.00,7,2", "2024-02,151.00,50.00,1,2", "2024-12,230.00,40.00,7,2"]
+    assert moved == [
+        "2023-01,510.00,60.00,7,2",
+        "2024-02,151.00,50.00,1,2",
+        "2024-12,230.00,40.00,7,2",
+    ]
     assert deliver(job, header + "9,2025-01-01 00:00:00,void,3,,") == moved
 
 
@@ -113,7 +119,7 @@ def test_the_whole_wide_row_is_stored(spark, deliver, warehouse, tmp_path):
 
 def test_a_table_ahead_of_the_checkpoint_is_refused(spark, tmp_path):
     stored = StreamTable(spark, str(tmp_path))
-    stored.append_batch(spark.range(1), batch_id=5)
+    stored.rewrite_batch(spark.range(1), None, batch_id=5)
     with pytest.raises(RuntimeError, match="ahead of"):
         stored.append_batch(spark.range(1), batch_id=0)
 
