@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from salesmart.frames import union_all
 from salesmart.functions.labels import all_present
-from salesmart.functions.measures import measures, money_total, total
+from salesmart.functions.measures import booked_total, measures, money_total, ratio, total
 from salesmart.functions.pricing import LINE_AMOUNT, line_revenue
 from salesmart.operators.joins import lookup
+from salesmart.operators.members import MEMBER_KEY, members_involved
 from salesmart.operators.wide import totals_by
 from salesmart.schema import CUSTOMERS, DATES, PRODUCTS, SALES, SELLERS, TableSpec
 from salesmart.sources.scratch import materialize
@@ -62,6 +63,27 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def return_rates(sales: DataFrame) -> DataFrame:
+    """For each customer, product and seller with a return, how much of what was sold came back.
+
+    A return is a sale with a negative quantity. Reports net these out, which hides a faulty
+    product or an abused refund. The rate is null if nothing was sold, and may exceed 1.
+    """
+    quantity = F.col("quantity").cast("bigint")
+    return (
+        sales.select("quantity", "revenue", members_involved())
+        .where(all_present("member_id"))
+        .groupBy(*MEMBER_KEY)
+        .agg(
+            total(F.when(quantity > 0, quantity)).alias("units_sold"),
+            total(F.when(quantity < 0, -quantity)).alias("units_returned"),
+            booked_total("if(quantity < 0, -revenue, NULL)").alias("refunded"),
+        )
+        .where("units_returned > 0")
+        .withColumn("return_rate", ratio("units_returned", "units_sold"))
+    )
+
+
 def report_reconciliation(star: Star) -> DataFrame:
     """For each of the report's breakdowns, the sales and revenue that it covers and omits."""
     return union_all(_coverage(star, dimension) for dimension in BREAKDOWNS)
@@ -93,6 +115,11 @@ def query_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_sales(read_star(spark, data_dir).sales)
 
 
+def query_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and revenue that come back as returns, per customer, product and seller."""
+    return return_rates(read_star(spark, data_dir).sales)
+
+
 def query_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each breakdown of the report falls short of the headline total."""
     return report_reconciliation(read_star(spark, data_dir))

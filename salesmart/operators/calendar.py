@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import DAY_NAMES, MONTH_NAMES, date_key, nth_of, plan_weight
@@ -15,22 +14,28 @@ from salesmart.sources.tables import read_star
 _SATURDAY = 5
 
 
-def describe_days(
-    days: DataFrame, month_names: Sequence[str] = MONTH_NAMES, day_names: Sequence[str] = DAY_NAMES
-) -> DataFrame:
-    """The calendar row for each ``cal_date``. The year is the calendar's, the week the ISO one."""
+def day_attributes() -> dict[str, Column]:
+    """The calendar's columns as they follow from ``cal_date``.
+
+    The year is the calendar year and the week the ISO one, so 2023-01-01 is in week 52 of 2023.
+    """
     day = F.col("cal_date")
-    return days.select(
-        date_key(day).alias("date_id"),
-        day,
-        F.year(day).alias("cal_year"),
-        F.quarter(day).alias("cal_quarter"),
-        F.month(day).alias("cal_month"),
-        nth_of(month_names, F.month(day)).alias("month_name"),
-        F.weekofyear(day).alias("iso_week"),
-        nth_of(day_names, F.weekday(day) + 1).alias("day_name"),
-        (F.weekday(day) >= _SATURDAY).alias("is_weekend"),
-    )
+    return {
+        "date_id": date_key(day),
+        "cal_date": day,
+        "cal_year": F.year(day),
+        "cal_quarter": F.quarter(day),
+        "cal_month": F.month(day),
+        "month_name": nth_of(MONTH_NAMES, F.month(day)),
+        "iso_week": F.weekofyear(day),
+        "day_name": nth_of(DAY_NAMES, F.weekday(day) + 1),
+        "is_weekend": F.weekday(day) >= _SATURDAY,
+    }
+
+
+def describe_days(days: DataFrame) -> DataFrame:
+    """The calendar row for each ``cal_date``."""
+    return days.select(*(value.alias(name) for name, value in day_attributes().items()))
 
 
 def build_calendar(spark: SparkSession, first: date, last: date) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Sizes of stored, compressed rows.
@@ -48,19 +50,19 @@ def partitions_for(stored: DataFrame) -> int:
     return max(1, min(_cores(stored), size // _SMALLEST_TASK_BYTES), size // _TASK_BYTES)
 
 
-def use_all_cores(stored: DataFrame, ranges_of: str | None = None) -> DataFrame:
+def use_all_cores(stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Spread a table that is stored in too few row groups, ahead of costly work on each row.
 
-    ``ranges_of`` names a column whose neighbouring values should stay together. Tables large
-    enough to keep every core busy by themselves are not shuffled.
+    With ``order``, which must have no ties, neighbouring rows stay together. Tables large enough
+    to keep every core busy by themselves are not shuffled.
     """
     cores = _cores(stored)
     if not 2 * _SMALLEST_TASK_BYTES <= estimated_bytes(stored) < cores * _ROW_GROUP_BYTES:
         return stored
     if len(stored.inputFiles()) >= cores:
         return stored
-    if ranges_of:
-        return stored.repartitionByRange(partitions_for(stored), ranges_of)
+    if order:
+        return stored.repartitionByRange(partitions_for(stored), *order)
     return stored.repartition(partitions_for(stored))
 
 
