@@ -48,10 +48,17 @@ def check_amounts(sales: DataFrame) -> DataFrame:
 
 
 def duplicate_sales(sales: DataFrame) -> DataFrame:
-    """The sales that equal one with a lower id in every other column, nulls included."""
-    packed = sales.select("sale_id", F.struct(*SALES.attributes).alias("content"))
+    """The sales that equal one with a lower id in every other column, nulls included.
+
+    Only a hash of each sale is grouped at first. The few sales that share one are then compared
+    in full, so a collision changes nothing.
+    """
+    hashed = sales.withColumn("digest", F.xxhash64(*SALES.attributes))
+    shared = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    suspects = materialize(lookup(hashed, shared, "digest", "inner"))
+    packed = suspects.select("sale_id", F.struct(*SALES.attributes).alias("content"))
     groups = materialize(
-        sales.groupBy(*SALES.attributes)
+        suspects.groupBy(*SALES.attributes)
         .agg(F.min("sale_id").alias("original_sale_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
         .select(F.struct(*SALES.attributes).alias("content"), "original_sale_id", "group_size")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import all_of
-from salesmart.functions.measures import add_up, measures, subtotals
-from salesmart.operators.kpis import PERIOD_MEASURES
+from salesmart.functions.measures import add_up, in_money, measures, subtotals
 from salesmart.operators.wide import join_dimensions, wide_attributes
 from salesmart.schema import CUSTOMERS, DATES, PRODUCTS
 from salesmart.sources.tables import Star, read_star
@@ -16,7 +15,8 @@ CUBE_AXES = ["cal_year", "customer_region", "category", "customer_segment"]
 
 _SALE_AXES = ["cal_year", "category"]
 _CUSTOMER_AXES = ["customer_region", "customer_segment"]
-_FIGURES = (*PERIOD_MEASURES, "unique_customers")
+_MEASURES = ("revenue_cents", "profit_cents", "units", "transactions")
+_FIGURES = (*_MEASURES, "unique_customers")
 
 
 def sales_cube(star: Star) -> DataFrame:
@@ -27,9 +27,10 @@ def sales_cube(star: Star) -> DataFrame:
     cubed per customer, and the other two on the few cells that result.
     """
     sales = join_dimensions(star.sales, star, [DATES, PRODUCTS])
-    purchases = sales.groupBy("customer_id", *_SALE_AXES).agg(*measures(*PERIOD_MEASURES))
+    purchases = sales.groupBy("customer_id", *_SALE_AXES).agg(*measures(*_MEASURES))
+    # No customer has many rows any more, so one shuffle by customer serves both cube and join.
     per_customer = (
-        _cubed(purchases, ["customer_id"], _SALE_AXES, PERIOD_MEASURES)
+        _cubed(purchases.repartition("customer_id"), ["customer_id"], _SALE_AXES, _MEASURES)
         .withColumn("unique_customers", F.col("customer_id").isNotNull().cast("bigint"))
         .join(wide_attributes(star, CUSTOMERS), "customer_id", "left")
     )
@@ -37,7 +38,8 @@ def sales_cube(star: Star) -> DataFrame:
     # One blank cell makes sure of the grand total's row even without any sale.
     blank = cells.sparkSession.range(1, numPartitions=1).select()
     cells = cells.unionByName(blank, allowMissingColumns=True)
-    return _cubed(cells, _SALE_AXES, _CUSTOMER_AXES, _FIGURES).select(*CUBE_AXES, *_FIGURES)
+    cube = _cubed(cells, _SALE_AXES, _CUSTOMER_AXES, _FIGURES)
+    return in_money(cube.select(*CUBE_AXES, *_FIGURES))
 
 
 def _cubed(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_index, month_start, year_month
 from salesmart.functions.labels import all_present
-from salesmart.functions.measures import measures, money_total, ratio
+from salesmart.functions.measures import in_money, measures, ratio
 from salesmart.operators.members import MEMBER_KEY, all_members, members_involved
 from salesmart.operators.ordering import Ordering
 from salesmart.operators.wide import dated_sales
@@ -86,16 +86,13 @@ def cohort_retention(star: Star) -> DataFrame:
     months = (
         customer_sales(star)
         .groupBy("customer_id", month_start("cal_date").alias("month"))
-        .agg(*measures("total_revenue"))
+        .agg(*measures("revenue_cents"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month")
-        .agg(
-            F.count("*").alias("active_customers"),
-            money_total("total_revenue").alias("total_revenue"),
-        )
+        .agg(F.count("*").alias("active_customers"), F.sum("revenue_cents").alias("revenue_cents"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort")))
     )
-    return months.select(
+    return in_money(months).select(
         year_month("cohort").alias("cohort_month"),
         (month_index("month") - month_index("cohort")).alias("months_since"),
         "cohort_size",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import all_present
-from salesmart.functions.measures import measures, ratio, subtotals, total
+from salesmart.functions.measures import in_money, measures, ratio, subtotals, total
 from salesmart.operators.joins import repeated_lookup
 from salesmart.operators.wide import having, wide_attributes
 from salesmart.schema import CUSTOMERS, DATES, SELLERS
@@ -16,7 +16,7 @@ from salesmart.sources.tables import Star, read_star
 
 def seller_scorecard(star: Star) -> DataFrame:
     """Each seller's yearly results, reach and sales to other regions, ranked in their region."""
-    figures = ("total_revenue", "total_profit", "transactions")
+    figures = ("revenue_cents", "profit_cents", "transactions")
     seller_year = ["cal_year", "seller_id", "seller_region"]
     sales = having(having(star.sales, star, DATES, "cal_year"), star, SELLERS, "seller_region")
     # One row per customer serves the exact reach and leaves no frequent customer for the join.
@@ -31,6 +31,7 @@ def seller_scorecard(star: Star) -> DataFrame:
             F.count("customer_id").alias("unique_customers"),
             total(F.when(is_outside, F.col("transactions"))).alias("outside_region_sales"),
         )
+        .transform(in_money)
         .withColumn("region_rank", F.rank().over(peers))
     )
 

@@ -1,4 +1,4 @@
-"""Building and stacking DataFrames."""
+"""Building, stacking and narrowing DataFrames."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,3 +24,14 @@ def small_table(
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, a one-column table without repeats that is read twice.
+
+    The keys' range lets Parquet skip the row groups that hold only older or newer ones.
+    """
+    (key,) = keys.columns
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(keys, key, "left_semi")

@@ -43,6 +43,8 @@ _MEASURES = {
     "total_revenue": _booked_total_sql("revenue"),
     "total_profit": _booked_total_sql("profit"),
     "total_cost": _booked_total_sql("cost"),
+    "revenue_cents": _total_sql(_hundredths_sql("revenue")),
+    "profit_cents": _total_sql(_hundredths_sql("profit")),
     "units": _total_sql("quantity"),
     "transactions": "count(*)",
     "loss_sales": "count_if(profit < 0)",
@@ -52,6 +54,7 @@ _MEASURES = {
     "discount_sum": _booked_total_sql("discount"),
     "discount_count": "count(discount)",
 }
+_TOTALS_IN_CENTS = {"revenue_cents": "total_revenue", "profit_cents": "total_profit"}
 
 
 def measures(*names: str) -> list[Column]:
@@ -70,6 +73,16 @@ def add_up(totals: DataFrame, by: Sequence[str | Column], *names: str) -> DataFr
     return totals.groupBy(*by).agg(*subtotals(totals, *names))
 
 
+def in_money(totals: DataFrame) -> DataFrame:
+    """Turn ``revenue_cents`` and ``profit_cents`` into ``total_revenue`` and ``total_profit``.
+
+    Totals that are nearly as many as the sales stay in cents until their last roll-up.
+    """
+    cents = (name for name in totals.columns if name in _TOTALS_IN_CENTS)
+    amounts = totals.withColumns({name: F.expr(_amount_sql(name)) for name in cents})
+    return amounts.withColumnsRenamed(_TOTALS_IN_CENTS)
+
+
 def hundredths(amount: str) -> Column:
     """A two-place decimal of up to 15 digits as a whole number of hundredths."""
     return F.expr(_hundredths_sql(amount))

@@ -17,6 +17,7 @@ from salesmart.functions.labels import all_present
 from salesmart.operators.joins import lookup
 from salesmart.operators.ordering import numbered
 from salesmart.operators.wide import dated_sales
+from salesmart.sizing import partitions_for
 from salesmart.sources.scratch import Generations, materialize
 from salesmart.sources.tables import Star, read_star
 
@@ -68,55 +69,51 @@ def _strongest_taste(votes: DataFrame, member: str) -> DataFrame:
 def recommend(owned: DataFrame, n: int = 10, groups: int = 64, refinements: int = 2) -> DataFrame:
     """For each customer in the stored table ``owned``, the ``n`` best products they don't own."""
     tastes = taste_groups(owned, groups, refinements)
-    with_taste = materialize(lookup(owned, tastes, "customer_id", spread_by="product_id"))
-    charts = F.explode(F.array("taste", F.lit(_EVERYONE))).alias("chart")
-    charted = with_taste.select(*owned.columns, charts).where(all_present("chart"))
+    purchases = materialize(lookup(owned, tastes, "customer_id", spread_by="product_id"))
 
-    # All charts lie end to end in numbered slots, best seller first and everyone's chart last.
-    entries = charted.groupBy("chart", "product_id").count()
+    # Each taste has a chart of best sellers. All lie end to end in numbered slots, everyone's last.
+    charted = purchases.withColumn("chart", F.explode(F.array("taste", F.lit(_EVERYONE))))
+    entries = charted.where(all_present("chart")).groupBy("chart", "product_id").count()
     slots = numbered(entries, [F.desc("chart"), F.desc("count"), "product_id"], "slot")
 
-    offers = lookup(_first_free_slots(charted, slots, n), slots, "slot", spread_by="customer_id")
-    best_first = Window.partitionBy("customer_id").orderBy(F.min("slot"))
+    shortlists = _shortlists(purchases, slots, n)
+    offers = lookup(shortlists, slots.select("slot", "product_id"), "slot", spread_by="customer_id")
+    best_first = Window.partitionBy("customer_id").orderBy("slot")
     return (
-        offers.repartition("customer_id")
-        .groupBy("customer_id", "product_id")
-        .agg(F.row_number().over(best_first).alias("position"))
+        offers.groupBy("customer_id", "product_id")
+        .agg(F.min("slot").alias("slot"))
+        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= n)
-        .select("customer_id", "position", "product_id")
     )
 
 
-def _first_free_slots(charted: DataFrame, slots: DataFrame, n: int) -> DataFrame:
-    """In each of a customer's charts, the first ``n`` slots whose product they don't own.
+def _shortlists(purchases: DataFrame, slots: DataFrame, n: int) -> DataFrame:
+    """The slots among which each customer's best ``n`` new products must lie.
 
-    For a customer who owns m products, these lie among the chart's first m + n slots.
+    For a customer who owns m products, these are the first m + n of their chart, and if that is
+    shorter, the first m + n of everyone's as well.
     """
-    ends = F.min("slot").alias("first"), F.max("slot").alias("last")
-    one_row_per_chart = slots.groupBy("chart").agg(*ends)
-    within_reach = (
-        charted.groupBy("customer_id", "chart")
+    one_row_per_chart = slots.groupBy("chart").agg(
+        F.struct(F.min("slot").alias("first"), F.count("*").alias("length")).alias("span")
+    )
+    everyone = one_row_per_chart.where(F.col("chart") == _EVERYONE).select("span").scalar()
+    reach = F.col("count") + n
+    own_suffices = F.col("span.length") >= reach
+    spans = F.when(own_suffices, F.array("span")).otherwise(F.array("span", everyone))
+    # A long shortlist is cut into stretches, so that many tasks share the walk-in customer's.
+    stretches = materialize(
+        purchases.groupBy("customer_id", F.col("taste").alias("chart"))
         .count()
-        .join(F.broadcast(one_row_per_chart), "chart")
-        .withColumn("last", F.least("last", F.col("first") + F.col("count") + n - 1))
+        .join(F.broadcast(one_row_per_chart), "chart", "left")
+        .withColumn("spans", spans)
+        .select("customer_id", reach.alias("reach"), F.inline("spans"))
+        .withColumn("last", F.expr("first + least(length, reach) - 1"))
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(_SLOTS_PER_ROW))))
         .withColumn("last", F.least("last", F.col("first") + _SLOTS_PER_ROW - 1))
-        .repartition("customer_id", "first")
-        .select("customer_id", "chart", F.explode(F.sequence("first", "last")).alias("slot"))
-    )
-    slot_by_chart = slots.groupBy("product_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("chart", "slot"))).alias("slots")
-    )
-    taken = lookup(charted, slot_by_chart, "product_id", spread_by="customer_id").select(
-        "customer_id", F.col("slots")[F.col("chart")].alias("slot")
-    )
-    in_chart = Window.partitionBy("customer_id", "chart").orderBy("slot")
-    return materialize(
-        within_reach.join(taken, ["customer_id", "slot"], "left_anti")
-        .withColumn("rank", F.row_number().over(in_chart))
-        .where(F.col("rank") <= n)
-        .select("customer_id", "slot")
+        .repartition(partitions_for(purchases), "customer_id", "first")
     )
+    return stretches.select("customer_id", F.explode(F.sequence("first", "last")).alias("slot"))
 
 
 def query_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-# On one machine most of the time goes into planning and compiling rather than into rows.
+# On one machine most of the time goes into planning, compiling and allocating rather than rows.
 _SINGLE_MACHINE_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -88,7 +88,8 @@ class TableFolder:
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         plain = self.folder / f"{name}.parquet"
         if plain.exists():
-            return self.spark.read.load(plain.path, "parquet", schema)
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(plain.path)
         rows = VersionedTable(self.spark, (self.folder / name).path).read()
         return rows.select(*schema.names) if schema else rows
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.frames import small_table
+from salesmart.frames import rows_with_keys, small_table
 from salesmart.sources.csv_files import read_csv, write_csv
 from salesmart.sources.files import Location, OwnFolder
 
@@ -208,17 +208,11 @@ class VersionedTable:
         self._record(Version(before.number + 1, schema, kept | draft.folders, notes))
 
     def _files_holding(self, version: Version, keys: DataFrame) -> Folders:
-        (key,) = keys.columns
-        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
         files: Folders = {}
-        if version.folders and lowest is not None:
-            # The range lets Parquet skip the row groups that hold only other keys.
-            in_range = self._read(version.folders, version.schema).where(
-                F.col(key).between(lowest, highest)
-            )
+        if version.folders:
             file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-            matches = in_range.select(key, file).join(keys, key, "left_semi")
-            for row in matches.select("file").distinct().collect():
+            located = self._read(version.folders, version.schema).select(*keys.columns, file)
+            for row in rows_with_keys(located, keys).select("file").distinct().collect():
                 folder, name = row.file.split("/")
                 files.setdefault(folder, []).append(name)
         return files

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.frames import rows_with_keys
 from salesmart.functions.measures import add_up, measures
-from salesmart.operators.changes import event_order, is_void
+from salesmart.operators.changes import event_order, is_void, last_events
 from salesmart.operators.kpis import PERIOD_MEASURES, sales_by_month
 from salesmart.operators.wide import totals_by, wide_attributes
-from salesmart.schema import DATES
+from salesmart.schema import DATES, ID, INSTANT
 from salesmart.sources.tables import StarSource, TableFolder
 from salesmart.streaming.job import SaleFeedJob, StreamTable
 from salesmart.streaming.replay import replay_stored_feed
 
-_FIGURES = ["date_id", "revenue", "profit", "quantity"]
+_STATE = ["is_void", "date_id", "revenue", "profit", "quantity"]
+_LEDGER_COLUMNS = ["sale_id", "changed_at", "event_id", *_STATE]
 
 
 class MonthlyTrend(SaleFeedJob):
     """Starts from the warehouse's sales and moves each month by what a batch changes.
 
-    A ledger holds every known state of every sale, beginning with the figures that the warehouse
-    had at the first start. A batch takes out each of its sales' latest state so far and puts in the
-    latest state now. For a repeated or outdated event the two cancel, so no ids need remembering.
+    A ledger holds the states of every sale, beginning with the figures that the warehouse had at
+    the first start. A batch takes out each of its sales' latest state so far and puts in the latest
+    state now. For a repeated or outdated event the two cancel, so no ids need remembering.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, warehouse: StarSource):
@@ -32,13 +34,17 @@ class MonthlyTrend(SaleFeedJob):
         self.months = StreamTable(spark, f"{output_dir}/sales_by_month")
         if not self.months.exists():
             star = warehouse.extract()
-            no_event = F.lit(None).cast("struct<changed_at: timestamp_ntz, event_id: bigint>")
-            self.ledger.replace(star.sales.select(*_entry(no_event, F.lit(False))))
+            before_any_event = {
+                "changed_at": F.lit(None).cast(INSTANT),
+                "event_id": F.lit(None).cast(ID),
+                "is_void": F.lit(False),
+            }
+            self.ledger.replace(star.sales.withColumns(before_any_event).select(*_LEDGER_COLUMNS))
             self.calendar.replace(wide_attributes(star, DATES).select("date_id", "year_month"))
             self.months.replace(sales_by_month(totals_by(star, DATES, *PERIOD_MEASURES)))
 
     def select_events(self, feed: DataFrame) -> DataFrame:
-        return feed.select(*_entry(event_order(), is_void()))
+        return feed.withColumn("is_void", is_void()).select(*_LEDGER_COLUMNS)
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
         # The months come first: they need the ledger as it was before this batch.
@@ -46,18 +52,16 @@ class MonthlyTrend(SaleFeedJob):
             moves = self._moves(events).join(self.calendar.read(), "date_id").drop("date_id")
             months = add_up(self.months.read().unionByName(moves), ["year_month"], *PERIOD_MEASURES)
             self.months.rewrite_batch(months.where("transactions > 0"), None, batch_id)
-        self.ledger.append_batch(events, batch_id)
+        self.ledger.append_batch(last_events(events, "sale_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self.months.read().orderBy("year_month")
 
     def _moves(self, events: DataFrame) -> DataFrame:
         """Signed changes to the totals of each ``date_id``."""
-        lowest, highest = events.agg(F.min("sale_id"), F.max("sale_id")).first()
-        # The range lets Parquet skip the parts of the ledger that hold only other sales.
-        known = self.ledger.read().where(F.col("sale_id").between(F.lit(lowest), F.lit(highest)))
-        known = known.join(events, "sale_id", "left_semi").withColumn("is_known", F.lit(True))
-        state, recency = F.struct("is_void", *_FIGURES), F.struct("event")
+        known = rows_with_keys(self.ledger.read(), events.select("sale_id").distinct())
+        known = known.withColumn("is_known", F.lit(True))
+        state, recency = F.struct(*_STATE), event_order()
         latest = (
             known.unionByName(events, allowMissingColumns=True)
             .groupBy("sale_id")
@@ -78,10 +82,6 @@ class MonthlyTrend(SaleFeedJob):
         return totals.selectExpr("date_id", *signed)
 
 
-def _entry(event: Column, voided: Column) -> list[Column | str]:
-    return ["sale_id", event.alias("event"), voided.alias("is_void"), *_FIGURES]
-
-
 def query_stream_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend after the whole sale feed has been applied to the stored sales."""
     return replay_stored_feed(spark, data_dir, MonthlyTrend, TableFolder(spark, data_dir))
