@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.frames import union_all
 from salesmart.functions.labels import all_present
-from salesmart.functions.measures import booked_total, measures, money_total, ratio, total
+from salesmart.functions.measures import booked_total, money_total, ratio, total
 from salesmart.functions.pricing import LINE_AMOUNT, line_revenue
 from salesmart.operators.joins import lookup
 from salesmart.operators.members import MEMBER_KEY, members_involved

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start, plan_weight, year_month
 from salesmart.functions.labels import all_present, fully_labelled
-from salesmart.functions.measures import add_up, hundredths, measures, money_total, ratio, total
+from salesmart.functions.measures import add_up, hundredths, measures, ratio, total
 from salesmart.operators.wide import (
     daily_totals,
     having,

@@ -148,19 +148,21 @@ def run_mirror(spark: SparkSession, args: Namespace) -> None:
 def run_apply_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge the customer and sale feeds into the warehouse."""
     warehouse = _warehouse(spark, args)
-    if args.customer_feed:
-        feed = spark.read.schema(CUSTOMER_FEED).parquet(args.customer_feed)
-        refresh.upsert_customers(warehouse, feed)
-    if args.sale_feed:
-        feed = spark.read.schema(SALE_FEED).parquet(args.sale_feed)
-        refresh.add_placeholder_members(warehouse, feed)
-        refresh.upsert_sales(warehouse, feed)
-        if args.wide:
-            table = refresh.monthly_wide_table(spark, args.wide)
-            refresh.refresh_wide(table, warehouse.extract(), feed)
+    feeds = (
+        spark.read.schema(schema).parquet(path) if path else None
+        for path, schema in ((args.sale_feed, SALE_FEED), (args.customer_feed, CUSTOMER_FEED))
+    )
+    wide = refresh.monthly_wide_table(spark, args.wide) if args.wide else None
+    refresh.apply_changes(warehouse, *feeds, wide)
     warehouse.row_counts().show()
 
 
+def run_rebuild_wide(spark: SparkSession, args: Namespace) -> None:
+    """Fill the monthly wide table anew, with the dimensions as they are now."""
+    wide = refresh.monthly_wide_table(spark, args.wide)
+    refresh.rebuild_wide(wide, _source(spark, args).extract())
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of sale events, continuously or until caught up."""
     if args.job in _STREAMS_ON_FEED:
@@ -267,6 +269,9 @@ def build_parser() -> ArgumentParser:
     changes.add_argument("--customer-feed", help="Parquet files of customer events")
     changes.add_argument("--wide", help="a monthly wide table to keep current as well")
 
+    rebuild = command("rebuild-wide", run_rebuild_wide, _source_options)
+    rebuild.add_argument("--wide", required=True, help="the monthly wide table's folder")
+
     stream = command("stream", run_stream, _tables_option)
     stream.add_argument("job", choices=[*_STREAMS_ON_STAR, *_STREAMS_ON_FEED])
     stream.add_argument("--inbox", required=True, help="the folder in which event files appear")

@@ -57,6 +57,8 @@ def lookup(
     of frequent ids are spread over many tasks by their ``spread_by`` value. ``profile`` is a
     cheaper table in which to count the ids, such as the sales before any other join.
     """
+    if dict(rows.dtypes)[key] != dict(members.dtypes)[key]:
+        raise TypeError(f"{key} must have the same type on both sides, or it would hash apart")
     if sizing.fits_broadcast(members):
         joined = rows.join(F.broadcast(members), key, how)
     else:

@@ -20,6 +20,7 @@ from salesmart.sources.versioned import Draft, Version, VersionedTable, in_files
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_MAX_SCANS_PER_VIEW = 8
 _DEFINITION_FILE = "_definition.json"
 _DEFINITION_SCHEMA = (
     "table_name string, column_name string, position int, data_type string, "
@@ -143,19 +144,25 @@ class StarTable(VersionedTable):
         self._point_view(version)
 
     def _point_view(self, version: Version) -> None:
-        if version.folders:
-            files = f"{self.location.path}/{{{','.join(version.folders)}}}".replace("`", "``")
-            columns = ", ".join(self.spec.columns)
-            rows = f"{columns} FROM parquet.`{files}` WHERE NOT {in_files_sql(version.folders)}"
-        else:
-            nulls = (
-                f"cast(NULL AS {field.dtype.simpleString()}) AS {field.name}"
-                for field in self.spec.fields
-            )
-            rows = f"{', '.join(nulls)} WHERE false"
         # CREATE OR REPLACE would drop the view for a moment.
         verb = "ALTER" if self.spark.catalog.tableExists(self.view) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.view} AS SELECT {rows}")
+        self.spark.sql(f"{verb} VIEW {self.view} AS {self._select_sql(version)}")
+
+    def _select_sql(self, version: Version) -> str:
+        folders = list(version.folders)
+        if not folders:
+            types = ((field.name, field.dtype.simpleString()) for field in self.spec.fields)
+            nulls = ", ".join(f"cast(NULL AS {dtype}) AS {name}" for name, dtype in types)
+            return f"SELECT {nulls} WHERE false"
+        if len(folders) > _MAX_SCANS_PER_VIEW:
+            # One pattern is planned faster than many scans, though Spark logs a warning for it.
+            folders = ["{" + ",".join(folders) + "}"]
+        location = self.location.path.replace("`", "``")
+        return " UNION ALL ".join(
+            f"SELECT {', '.join(self.spec.columns)} FROM parquet.`{location}/{folder}` "
+            f"WHERE NOT {in_files_sql(version.folders)}"
+            for folder in folders
+        )
 
 
 def _definition(spec: TableSpec) -> list[dict]:

@@ -22,6 +22,7 @@ def replay(job: SaleFeedJob, archive: DataFrame, instalments: int = 3) -> DataFr
     folder = scratch_folder(job.spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
     tasks = partitions_for(archive)
+    state_partitions = min(tasks, job.spark.sparkContext.defaultParallelism)
     files_each = max(1, tasks // instalments)
     (
         archive.repartitionByRange(instalments * files_each, "received_at", "event_id")
@@ -35,7 +36,7 @@ def replay(job: SaleFeedJob, archive: DataFrame, instalments: int = 3) -> DataFr
         if instalment.exists():
             instalment.rename(inbox / str(number))
             feed = read_sale_stream(job.spark, inbox.path)
-            job.start(feed, state_partitions=tasks).awaitTermination()
+            job.start(feed, state_partitions=state_partitions).awaitTermination()
     folder.remove()
     return job.result()
 

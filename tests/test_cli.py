@@ -10,6 +10,7 @@ from salesmart.plans.mirror import trial_database
 from salesmart.plans.refresh import monthly_wide_table
 from salesmart.sources.tables import read_sale_feed
 from salesmart.streaming.leaderboard import WeeklyLeaderboard
+from tests.comparing import assert_same_rows, rows_of
 from tests.examples import write_spanish_delivery
 
 
@@ -62,6 +63,9 @@ def test_changes_reach_the_warehouse_and_the_wide_table(spark, target, odd_dir,
     wide = monthly_wide_table(spark, str(tmp_path / "wide")).read()
     assert wide.count() == spark.table(f"{target['name']}.fact_sales").count() > 0
     assert wide.where("product_id IS NOT NULL AND product_name IS NULL").isEmpty()
+    assert run("rebuild-wide", wide=tmp_path / "wide", warehouse=target["warehouse"]) == 0
+    rebuilt = monthly_wide_table(spark, str(tmp_path / "wide")).read()
+    assert_same_rows(rows_of(rebuilt), rows_of(wide))
 
 
 def test_a_database_can_be_filled_and_consolidated(spark, odd_dir, tmp_path):

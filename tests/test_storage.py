@@ -145,6 +145,15 @@ def test_sql_readers_follow_a_refresh(spark, warehouse):
     assert ids(spark.table(name)) == [2]
 
 
+def test_sql_readers_follow_many_small_changes(spark, warehouse):
+    sales = six_sales(spark).sales
+    warehouse.replace(SALES, sales.repartitionByRange(2, "sale_id"))
+    for sale_id in range(6, 15):
+        added = sales.limit(1).withColumn("sale_id", F.lit(sale_id).cast("bigint"))
+        warehouse.table(SALES).replace_keys(added.select("sale_id"), added)
+    assert ids(spark.table(f"{warehouse.name}.fact_sales")) == list(range(1, 15))
+
+
 def test_a_warehouse_may_lie_in_a_folder_with_an_awkward_name(spark, tmp_path):
     warehouse = Warehouse.create(spark, "awkward_folder", str(tmp_path / "año 2024's"))
     warehouse.replace(SALES, six_sales(spark).sales)
