@@ -9,8 +9,6 @@ from salesmart.functions.labels import all_present
 from salesmart.operators.graph import page_rank
 from salesmart.operators.ordering import Ordering
 from salesmart.operators.wide import dated_sales
-from salesmart.session import side_by_side
-from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
 
 
@@ -32,8 +30,7 @@ def product_journey_rank(star: Star, iterations: int = 20, damping: float = 0.85
         .agg(F.count("*").alias("weight"))
     )
     products = purchases.select(F.col("target").alias("node")).distinct()
-    nodes, links = side_by_side(purchases.sparkSession, materialize, (products, steps))
-    return page_rank(nodes, links, iterations, damping).withColumnRenamed("node", "product_id")
+    return page_rank(products, steps, iterations, damping).withColumnRenamed("node", "product_id")
 
 
 def query_product_journey_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,9 +51,10 @@ def _small_star(links: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The weighted PageRank (``node``, ``score``) after a fixed number of iterations.
 
-    ``nodes`` (``node``) and ``links`` (``source``, ``target``, ``weight``) are read several times
-    and should be stored tables. A node without outgoing links spreads its score over all nodes.
+    ``nodes`` has the column ``node``, and ``links`` has ``source``, ``target`` and ``weight``. A
+    node without outgoing links spreads its score over all nodes.
     """
+    nodes, links = materialize(nodes), materialize(links)
     node_count = nodes.count()
     scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
     if node_count == 0:

@@ -3,7 +3,7 @@
 A window sends each group, or without groups the whole table, through a single task. Here the
 sorted rows are cut into slices of similar size, wherever the groups begin and end. Each slice is
 worked on by itself, and one summary row per slice carries the result across the cuts. There are as
-many slices as tasks, which bounds everything that is broadcast or sorted in one place.
+many slices as tasks, which bounds everything that is broadcast or gathered in one place.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,25 +25,16 @@ _CARRIED = "_carried"
 
 def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Store the rows with their place, from 1, in an order without ties. Takes one shuffle."""
-    stamped = rows.orderBy(*order).withColumns(
-        {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    )
-    return materialize(close_gaps(materialize(stamped), name, SLICE))
-
-
-def close_gaps(stored: DataFrame, number: str, run: str) -> DataFrame:
-    """Make numbers that are consecutive within each ``run`` count from 1 across all runs.
-
-    A run is a piece of input that one task has read. Runs follow each other in ascending order.
-    """
-    rows_so_far = F.sum(F.count("*")).over(Window.orderBy(run))
-    shift = (rows_so_far - F.max(number)).alias(_CARRIED)
-    one_row_per_run = materialize(stored.groupBy(run).agg(shift))
-    return (
-        stored.join(F.broadcast(one_row_per_run), run)
-        .withColumn(number, F.col(number) + F.col(_CARRIED))
-        .drop(run, _CARRIED)
-    )
+    # Spark's own ids are consecutive within a slice, so each slice only has to be shifted.
+    ids = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    stored = materialize(rows.orderBy(*order).withColumns(ids))
+    one_row_per_slice = sorted(stored.groupBy(SLICE).agg(F.count("*"), F.max(name)).collect())
+    shifts = np.zeros(1 + max((row[SLICE] for row in one_row_per_slice), default=0), np.int64)
+    rows_so_far = 0
+    for number, count, last_id in one_row_per_slice:
+        rows_so_far += count
+        shifts[number] = rows_so_far - last_id
+    return stored.withColumn(name, F.col(name) + F.get(F.lit(shifts), SLICE)).drop(SLICE)
 
 
 @dataclass(frozen=True)

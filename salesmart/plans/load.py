@@ -19,10 +19,9 @@ from salesmart.functions.measures import booked_total, total
 from salesmart.operators.conform import FAULT, ORIGINAL, conform, is_sound, parse_records
 from salesmart.operators.constraints import flag_unknown_references
 from salesmart.operators.joins import lookup
-from salesmart.operators.ordering import close_gaps
 from salesmart.schema import DIMENSIONS, ROW_NO, SALES, TABLES, TableSpec
 from salesmart.session import side_by_side
-from salesmart.sources.delivery import BROKEN_RECORD, SPLIT, Delivery, temporary_delivery
+from salesmart.sources.delivery import BROKEN_RECORD, Delivery, number_records, temporary_delivery
 from salesmart.sources.scratch import materialize, scratch_folder
 from salesmart.sources.tables import read_raw_tables, read_star
 from salesmart.sources.versioned import Draft
@@ -134,8 +133,8 @@ def load_with_quarantine(
     with scratch_folder(spark, "staging") as staging:
 
         def stage(spec: TableSpec) -> DataFrame:
-            stored = materialize(parse_records(delivery.read(spec), spec), within=staging)
-            return close_gaps(stored, ROW_NO, SPLIT) if SPLIT in stored.columns else stored
+            parsed = parse_records(delivery.read(spec), spec)
+            return number_records(materialize(parsed, within=staging))
 
         def sort_out(spec: TableSpec) -> tuple[Draft, Draft]:
             return _sort_out(records[spec], spec, warehouse, (transforms or {}).get(spec))

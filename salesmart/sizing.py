@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Sizes of stored, compressed rows.
 _TASK_BYTES = 64 << 20
 _SMALLEST_TASK_BYTES = 256 << 10
-_ROW_GROUP_BYTES = 16 << 20
+_ROW_GROUP_BYTES = 128 << 20
 _HASH_TABLE_BYTES = 16 << 20
 
 _SKETCHING_TASKS = 1000
@@ -59,11 +60,10 @@ def use_all_cores(stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     cores = _cores(stored)
     if not 2 * _SMALLEST_TASK_BYTES <= estimated_bytes(stored) < cores * _ROW_GROUP_BYTES:
         return stored
-    if len(stored.inputFiles()) >= cores:
+    busy, wanted = stored.select(F.spark_partition_id()).distinct().count(), partitions_for(stored)
+    if 2 * busy > wanted:
         return stored
-    if order:
-        return stored.repartitionByRange(partitions_for(stored), *order)
-    return stored.repartition(partitions_for(stored))
+    return stored.repartitionByRange(wanted, *order) if order else stored.repartition(wanted)
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -20,14 +20,14 @@ from salesmart.sources.csv_files import (
     write_csv,
 )
 from salesmart.sources.files import Location, file_listing
-from salesmart.sources.scratch import scratch_folder
+from salesmart.sources.scratch import materialize, scratch_folder
 from salesmart.sources.tables import Star
 
 # The text of a record that has more or fewer fields than the header; null for all others.
 BROKEN_RECORD = "broken_record"
 
 # The file and offset of the piece from which a record with a provisional number was read.
-SPLIT = "_split"
+_SPLIT = "_split"
 
 
 class Delivery:
@@ -55,8 +55,8 @@ class Delivery:
         """The table's fields as unparsed text, picked by header name, beside ``row_no``.
 
         Extra columns are dropped and a missing one is an error. A file may number its records
-        in a unique ``row_no`` of its own. Otherwise they get provisional numbers, which are
-        consecutive within each ``SPLIT``.
+        in a unique ``row_no`` of its own. Otherwise they get provisional numbers, which
+        ``number_records`` makes consecutive.
         """
         path = self.locate(spec)
         header = read_header(self.spark, path)
@@ -73,7 +73,7 @@ class Delivery:
         return records.selectExpr(
             f"monotonically_increasing_id() AS {ROW_NO}",
             *fields,
-            f"struct(_metadata.file_name, _metadata.file_block_start) AS {SPLIT}",
+            f"struct(_metadata.file_name, _metadata.file_block_start) AS {_SPLIT}",
         )
 
     def write(self, spec: TableSpec, rows: DataFrame, spanish: bool = False) -> None:
@@ -92,6 +92,22 @@ class Delivery:
         return files.agg(F.zeroifnull(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
 
 
+def number_records(stored: DataFrame) -> DataFrame:
+    """Turn provisional row numbers into each record's place in its table's files, from 1.
+
+    The rows must have been stored since they were read, because they are scanned twice. Parts
+    count in the order of their names.
+    """
+    if _SPLIT not in stored.columns:
+        return stored
+    records_so_far = F.sum(F.count("*")).over(Window.orderBy(_SPLIT))
+    shift = (records_so_far - F.max(ROW_NO)).alias("_shift")
+    # No larger than the list of splits that Spark itself keeps for the scan.
+    one_row_per_split = materialize(stored.groupBy(_SPLIT).agg(shift))
+    shifted = stored.join(F.broadcast(one_row_per_split), _SPLIT)
+    return shifted.withColumn(ROW_NO, F.col(ROW_NO) + F.col("_shift")).drop(_SPLIT, "_shift")
+
+
 @contextmanager
 def temporary_delivery(spark: SparkSession, tables: Star) -> Iterator[Delivery]:
     """Five tables written out unchanged as a delivery, for the length of a block."""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.sizing import partitions_for
+from salesmart.sizing import for_sketching, partitions_for
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import read_sale_feed
 from salesmart.streaming.job import SaleFeedJob, read_sale_stream
@@ -19,25 +19,21 @@ def replay(job: SaleFeedJob, archive: DataFrame, instalments: int = 3) -> DataFr
     The job is stopped after each instalment and resumes from its checkpoint for the next, just as
     it does when a scheduler starts it periodically.
     """
-    folder = scratch_folder(job.spark, "replay")
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    tasks = partitions_for(archive)
-    state_partitions = min(tasks, job.spark.sparkContext.defaultParallelism)
-    files_each = max(1, tasks // instalments)
-    (
-        archive.repartitionByRange(instalments * files_each, "received_at", "event_id")
-        .withColumn("instalment", F.floor(F.spark_partition_id() / files_each))
-        .write.partitionBy("instalment")
-        .parquet(waiting.path)
-    )
-    inbox.make_folder()
-    for number in range(instalments):
-        instalment = waiting / f"instalment={number}"
-        if instalment.exists():
-            instalment.rename(inbox / str(number))
-            feed = read_sale_stream(job.spark, inbox.path)
-            job.start(feed, state_partitions=state_partitions).awaitTermination()
-    folder.remove()
+    arrival = F.expr("bigint(received_at - TIMESTAMP_NTZ '1970-01-01')")
+    shares = [number / instalments for number in range(1, instalments + 1)]
+    (ends,) = for_sketching(archive).agg(F.percentile_approx(arrival, shares)).first()
+    instalment = sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    state_partitions = min(partitions_for(archive), job.spark.sparkContext.defaultParallelism)
+    with scratch_folder(job.spark, "replay") as folder:
+        waiting, inbox = folder / "waiting", folder / "inbox"
+        archive.withColumn("number", instalment).write.partitionBy("number").parquet(waiting.path)
+        inbox.make_folder()
+        for number in range(instalments):
+            files = waiting / f"number={number}"
+            if files.exists():
+                files.rename(inbox / str(number))
+                feed = read_sale_stream(job.spark, inbox.path)
+                job.start(feed, state_partitions=state_partitions).awaitTermination()
     return job.result()
 
 
