@@ -26,10 +26,12 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Salting:
         """Find the keys with over a thousandth of the rows, in one pass that shuffles no row."""
-        frequent = F.expr(f"approx_top_k(xxhash64({key}), {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})")
+        # Equal numbers of different widths hash apart, so both sides use the same type.
+        digest = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]}))"
+        frequent = F.expr(f"approx_top_k({digest}, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})")
         count, top = sizing.for_sketching(rows).agg(F.count("*"), frequent).first()
         hot = ", ".join(f"{item}L" for item, seen in top if seen > max(1, count / _MAX_HOT_KEYS))
-        is_hot = F.expr(f"xxhash64({key}) IN ({hot})" if hot else "false")
+        is_hot = F.expr(f"{digest} IN ({hot})" if hot else "false")
         return cls(is_hot, sizing.shuffle_partitions(rows.sparkSession))
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
@@ -57,8 +59,6 @@ def lookup(
     of frequent ids are spread over many tasks by their ``spread_by`` value. ``profile`` is a
     cheaper table in which to count the ids, such as the sales before any other join.
     """
-    if dict(rows.dtypes)[key] != dict(members.dtypes)[key]:
-        raise TypeError(f"{key} must have the same type on both sides, or it would hash apart")
     if sizing.fits_broadcast(members):
         joined = rows.join(F.broadcast(members), key, how)
     else:

@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame
 
 from salesmart.definitions import sql_definition
 
+# Settings that make small tables take the paths of large ones: no broadcasts and no merged
+# partitions. The time zone has daylight saving time, which zoneless times must not notice.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with every table of the folder as a view."""

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from salesmart.session import build_session, overridden
 from salesmart.sources.warehouse import Warehouse
+from tests.comparing import AS_IF_LARGE
 from tests.odd_tables import write_odd_tables
 
 
@@ -34,17 +35,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Makes small tables take the paths of large ones: no broadcasts and no merged partitions.
-
-    The time zone has daylight saving time, which zoneless times must not notice.
-    """
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

@@ -33,9 +33,10 @@ def test_lookup_equals_a_plain_join(skewed, members, any_size, how):
     assert_same_rows(rows_of(lookup(skewed, members, "key", how)), rows_of(plain))
 
 
-def test_keys_of_different_types_are_refused(skewed, members):
-    with pytest.raises(TypeError, match="same type"):
-        lookup(skewed.withColumn("key", F.col("key").cast("int")), members, "key")
+def test_frequent_keys_match_across_integer_widths(skewed, members, as_if_large):
+    narrow = skewed.withColumn("key", F.col("key").cast("int"))
+    plain = skewed.join(members, "key", "left").select("sale_id", "key", "value")
+    assert_same_rows(rows_of(lookup(narrow, members, "key")), rows_of(plain))
 
 
 def test_small_members_are_broadcast(skewed, members):
