@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when one id, such as the walk-in customer, has most rows."""
+"""Joins that hold up when one id, such as the walk-in customer, has most of the rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmart import sizing
 
 _SALT = "_salt"
+_LEFT_SALT = "_left_salt"
 _MAX_HOT_KEYS = 1000
 _ID_AND_NUMBER_BYTES = 24
 
@@ -72,6 +73,20 @@ def lookup(
     return joined.selectExpr(*(f"`{name}`" for name in names))
 
 
+def pair_up(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a key may be frequent on either side, or on both.
+
+    Unless one side is small enough for Spark to broadcast, each is salted by its own rows' ids.
+    """
+    if sizing.fits_broadcast(left) or sizing.fits_broadcast(right):
+        return left.join(right, key)
+    hot_left, hot_right = Salting.measure(left, key), Salting.measure(right, key)
+    left = hot_left.scatter(left, left_id).withColumnRenamed(_SALT, _LEFT_SALT)
+    right = hot_left.replicate(right).withColumnRenamed(_SALT, _LEFT_SALT)
+    left, right = hot_right.replicate(left), hot_right.scatter(right, right_id)
+    return left.join(right, [key, _LEFT_SALT, _SALT]).drop(_LEFT_SALT, _SALT)
+
+
 def wanted_by(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """Cut a large dimension down to the members that a small batch names, ahead of a lookup."""
     if sizing.fits_broadcast(members) or not sizing.fits_broadcast(stored):

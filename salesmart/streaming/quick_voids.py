@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.operators.changes import is_void
+from salesmart.operators.joins import pair_up
 from salesmart.schema import NEW, SALE_FEED, VOID
 from salesmart.streaming.job import SaleFeedJob, by_week
 from salesmart.streaming.replay import replay_stored_feed
@@ -29,16 +30,17 @@ def quick_voids(sale_events: DataFrame, void_events: DataFrame) -> DataFrame:
     The day is part of the join key, so a sale with many events is compared only with nearby ones.
     """
     day = F.col("changed_at").cast("date")
-    sales = sale_events.where(F.col("event_kind") == NEW).withColumn("day", day)
+    same_day = F.struct("sale_id", day.alias("day"))
+    day_before = F.struct("sale_id", F.date_sub(day, 1).alias("day"))
+    sales = sale_events.where(F.col("event_kind") == NEW).withColumn("sale_day", same_day)
     voids = void_events.where(is_void()).select(
-        "sale_id",
-        F.explode(F.array(day, F.date_sub(day, 1))).alias("day"),
+        F.explode(F.array(same_day, day_before)).alias("sale_day"),
         F.col("event_id").alias("void_event_id"),
         F.col("changed_at").alias("voided_at"),
     )
     sold_at, voided_at = F.col("changed_at"), F.col("voided_at")
     return (
-        sales.join(voids, ["sale_id", "day"])
+        pair_up(sales, voids, "sale_day", "event_id", "void_event_id")
         .where(voided_at.between(sold_at, sold_at + F.expr(_LIMIT)))
         .select(
             F.col("event_id").alias("new_event_id"),

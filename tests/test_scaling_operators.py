@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.frames import small_table
 from salesmart.operators.graph import connected_groups
-from salesmart.operators.joins import Salting, lookup, wanted_by
+from salesmart.operators.joins import Salting, lookup, pair_up, wanted_by
 from salesmart.operators.ordering import SLICE, Ordering, numbered
 from salesmart.session import overridden
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -47,6 +47,15 @@ def test_large_members_are_not_broadcast(skewed, members, as_if_large):
     assert "Broadcast" not in plan_of(lookup(skewed, members, "key"))
 
 
+def test_pairs_are_complete_and_spread_when_both_sides_are_skewed(spark, skewed, as_if_large):
+    others = spark.range(3000).selectExpr("id", "CASE WHEN id < 9 THEN 7L ELSE 2L END AS key")
+    pairs = pair_up(skewed, others, "key", "sale_id", "id")
+    assert_same_rows(rows_of(pairs), rows_of(skewed.join(others, "key")))
+    per_task = pairs.groupBy(F.spark_partition_id()).count()
+    largest, everything = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert largest < everything / 2
+
+
 def test_a_small_batch_fetches_only_its_own_members(spark, members):
     batch = small_table(spark, [(7,), (7,), (8,), (None,)], "key bigint")
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
