@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Sizes of stored, compressed rows.
 _TASK_BYTES = 64 << 20
 _SMALLEST_TASK_BYTES = 256 << 10
-_ROW_GROUP_BYTES = 128 << 20
+_SMALL_ROW_GROUP_BYTES = 16 << 20
+_LARGE_ROW_GROUP_BYTES = 128 << 20
 _HASH_TABLE_BYTES = 16 << 20
 
 _SKETCHING_TASKS = 1000
@@ -57,10 +58,13 @@ def use_all_cores(stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     With ``order``, which must have no ties, neighbouring rows stay together. Tables large enough
     to keep every core busy by themselves are not shuffled.
     """
-    cores = _cores(stored)
-    if not 2 * _SMALLEST_TASK_BYTES <= estimated_bytes(stored) < cores * _ROW_GROUP_BYTES:
+    size, wanted = estimated_bytes(stored), partitions_for(stored)
+    if wanted == 1 or size >= _cores(stored) * _LARGE_ROW_GROUP_BYTES:
         return stored
-    busy, wanted = stored.select(F.spark_partition_id()).distinct().count(), partitions_for(stored)
+    if size < _SMALL_ROW_GROUP_BYTES:
+        busy = len(stored.inputFiles())
+    else:
+        busy = stored.select(F.spark_partition_id()).distinct().count()
     if 2 * busy > wanted:
         return stored
     return stored.repartitionByRange(wanted, *order) if order else stored.repartition(wanted)
