@@ -56,12 +56,15 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode("utf-8"))
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file so that it appears complete or not at all. It must not exist yet."""
         folder = self.path.rpartition("/")[0]
         draft = Location(self.spark, f"{folder}/_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)
