@@ -26,6 +26,13 @@ def opens_run(*keys: np.ndarray) -> np.ndarray:
     return opens
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of two arrays of numbers from 0 to below 2^31, in order."""
+    pairs = np.sort(left.astype(np.int64) << 32 | right)
+    pairs = pairs[opens_run(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where parts of these sizes begin when laid end to end, and then their total size."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -8,11 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from salesmart import sizing
-from salesmart.llm.tasks import map_batches, settle
+from salesmart.llm.tasks import arrow_schema, map_batches, settle
 from salesmart.llm.texts import Texts, blocks
 
 
@@ -51,31 +49,30 @@ def map_texts(
 ) -> DataFrame:
     """For each row, its ``doc_id`` and the columns that ``describe`` gives its text."""
     schema = f"doc_id long, {schema}"
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in blocks(batches):
             described = {"doc_id": rows.column("doc_id"), **describe(texts)}
-            yield pa.RecordBatch.from_pydict(described, arrow_schema)
+            yield pa.RecordBatch.from_pydict(described, arrow_schema(schema))
 
     return map_batches(spread(ids_and_texts(docs)), work, schema)
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Make ``doc_id`` a key, for the operators whose results refer from one document to another.
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """Make the id a key, for the operators whose results refer from one row to another.
 
-    Rows without an id are left out. Of rows that share an id, the one with the greatest text
-    stands for the document. Only ids are shuffled to find out whether there are any.
+    Rows without an id are left out. Of rows that share an id, the one with the greatest
+    ``content`` stands for all. Only ids are shuffled to find out whether there are any.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rows = rows.where(F.col(key).isNotNull())
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
-        return docs
+        return rows
     repeated = settle(repeated)
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    greatest = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
-    chosen = packed.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest)
-    return packed.join(repeated, "doc_id", "left_anti").unionByName(chosen).select("row.*")
+    packed = rows.select(key, F.struct("*").alias("row"))
+    greatest = F.max_by("row", F.struct(f"row.{content}", F.to_json("row"))).alias("row")
+    chosen = packed.join(repeated, key, "left_semi").groupBy(key).agg(greatest)
+    return packed.join(repeated, key, "left_anti").unionByName(chosen).select("row.*")
 
 
 def join_by_id(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:

@@ -20,6 +20,7 @@ from salesmart.llm.corpus import ids_and_texts, spread
 from salesmart.llm.tasks import map_batches, map_buckets
 from salesmart.llm.texts import Texts, blocks
 
+_PACK = "bucket int, proven boolean, pack binary"
 _PACKED_AT_ONCE = 500_000
 _BUCKETS_PER_PARTITION = 8
 
@@ -57,7 +58,7 @@ def records_with_shared_key(
         shared = proven | (counts[key] > 1)
         return pa.table({name: records[name][shared] for name in record.names})
 
-    packs = map_batches(spread(ids_and_texts(docs)), pack, "bucket int, proven boolean, pack binary")
+    packs = map_batches(spread(ids_and_texts(docs)), pack, _PACK)
     schema = ", ".join(["key long", "doc_id long", *(f"{name} int" for name in record.names[2:])])
     return map_buckets(packs, F.col("bucket"), keep_shared, schema)
 

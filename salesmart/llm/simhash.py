@@ -82,7 +82,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each of the `near_duplicate_groups`, with all columns."""
+    """Of each of the `near_duplicate_groups`, the whole row with the smallest id."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     return without_ids(one_row_per_id(docs), groups.where("doc_id <> component_id"))
 
@@ -95,13 +95,14 @@ def fingerprint_components(
     Equal fingerprints are joined as one point. ``segment_bits`` and ``tile_points``, the share of
     a crowded cell that is compared at a time, change the cost but not the result.
     """
-    if _BITS % segment_bits or segment_bits == _BITS or not 0 <= max_distance < _BITS // segment_bits:
+    if (_BITS // 2) % segment_bits or not 0 <= max_distance < _BITS // segment_bits:
         raise ValueError("Segments must divide 64 bits evenly and outnumber the distance")
     with scratch_folder(stored.sparkSession, "simhash") as work:
         points = settle(stored.groupBy("fingerprint").agg(F.min("doc_id").alias("member")), work)
         grids = grid_masks(points.count(), max_distance, segment_bits)
         tiles = _tiles(points, grids, segment_bits, tile_points, work)
-        links = map_batches(tiles, partial(_links, max_distance=max_distance), "high long, low long")
+        link = partial(_links, max_distance=max_distance)
+        links = map_batches(tiles, link, "high long, low long")
         components = points.join(connected_groups(links), "member", "left").select(
             "fingerprint", F.coalesce("root", "member").alias("component_id")
         )
@@ -118,7 +119,8 @@ def segment_counts(bits: Column, segment_bits: int) -> Column:
         count = F.bit_count(F.shiftrightunsigned(bits, shift).bitwiseAND((1 << segment_bits) - 1))
         return F.shiftleft(F.call_function("shiftleft", F.lit(1).cast("long"), count) - 1, shift)
 
-    return reduce(lambda left, right: left.bitwiseOR(right), map(unary, range(0, _BITS, segment_bits)))
+    segments = map(unary, range(0, _BITS, segment_bits))
+    return reduce(lambda left, right: left.bitwiseOR(right), segments)
 
 
 def grid_masks(points: int, max_distance: int, segment_bits: int) -> np.ndarray:
@@ -171,7 +173,7 @@ def _links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.
         roots = members.copy()
         for start, end in itertools.pairwise(tiles.offsets.to_numpy()):
             tile = slice(start, end)
-            manhattan = np.bitwise_count(counts[tile].view(np.uint64) ^ counts[tile, None].view(np.uint64))
+            manhattan = np.bitwise_count((counts[tile] ^ counts[tile, None]).view(np.uint64))
             left, right = np.nonzero(manhattan <= max_distance)
             differing = (bits[tile][left] ^ bits[tile][right]).view(np.uint64)
             linked = (np.bitwise_count(differing) <= max_distance) & (left != right)

@@ -25,6 +25,13 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def covered(spans: Column) -> Column:
+    """The total length of merged spans; 0 for null."""
+    nothing = F.lit(0).cast("long")
+    total = F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])
+    return F.coalesce(total, nothing)
+
+
 def with_excerpts(spans: DataFrame, docs: DataFrame, within: OwnFolder) -> DataFrame:
     """Add each span's bytes as ``excerpt``. A text is joined once, however many spans it has."""
     details = [name for name in spans.columns if name != "doc_id"]

@@ -23,11 +23,10 @@ from salesmart import sizing
 from salesmart.llm.arrays import columns, opens_run, owners, ranges, sliding, window_hashes
 from salesmart.llm.corpus import ids_and_texts, join_by_id, one_row_per_id, read_table
 from salesmart.llm.shared_keys import record_type, records_with_shared_key
-from salesmart.llm.spans import bytes_outside, cut_spans, merge_spans, with_excerpts
+from salesmart.llm.spans import bytes_outside, covered, cut_spans, merge_spans, with_excerpts
 from salesmart.llm.tasks import map_buckets, settle
 from salesmart.llm.texts import Texts
 from salesmart.operators.joins import lookup
-from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import scratch_folder
 
 WINDOW_BYTES = 100
@@ -192,10 +191,10 @@ def _later_windows(bucket: pa.Table, length: int) -> pa.Table:
 
 def query_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing every repeat of 100 bytes or more takes from each document, and leaves."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
-        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
-        "CAST(size(spans) AS long) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        covered(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )

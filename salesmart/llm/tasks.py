@@ -17,11 +17,24 @@ from salesmart.sources.scratch import materialize, scratch_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ARROW_TYPES = {
+    "binary": pa.binary(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "long": pa.int64(),
+    "string": pa.string(),
+}
 
 _supplied_applications: set[str] = set()
 _lock = threading.Lock()
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of plain columns such as ``"doc_id long, text string"``, without a session."""
+    fields = map(str.split, columns.split(","))
+    return pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

@@ -8,14 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from salesmart.llm.arrays import offsets_of, owners, ranges
+from salesmart.llm.arrays import GOLDEN, offsets_of, owners, ranges, scrambled
 
 # Stands for the places past the end of a text, after the 256 byte values.
 PADDING = 256
 BLOCK_BYTES = 1 << 20
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -64,9 +65,21 @@ class Texts:
         return Texts.of(encoded.dictionary), encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each text."""
-        distinct, numbers = self.distinct()
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[numbers]
+        """A 64-bit hash of each text, from its size and each eight of its bytes."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eights, sizes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=1), self.sizes
+        hashes = scrambled(eights[self.offsets[:-1]] & _LOW_BYTES[np.minimum(sizes, 8)])
+        longer = np.flatnonzero(sizes > 8)
+        counts = (sizes[longer] - 1) // 8
+        text, start = np.repeat(longer, counts), 8 * ranges(1, counts)
+        rest = eights[self.offsets[text] + start] & _LOW_BYTES[np.minimum(sizes[text] - start, 8)]
+        np.add.at(hashes, text, scrambled(rest + GOLDEN * start.astype(np.uint64)))
+        return hashes + sizes.astype(np.uint64)
+
+    def among(self, values: bytes) -> np.ndarray:
+        """For each byte of ``data``, whether it is one of these."""
+        table = bytes(value in values for value in range(256))
+        return np.frombuffer(bytearray(self.data).translate(table), bool)
 
     def runs(self, inside: np.ndarray) -> tuple[Texts, np.ndarray]:
         """The longest stretches of marked bytes within a text, and their places in ``data``."""

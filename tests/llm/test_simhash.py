@@ -34,9 +34,9 @@ def brute_force(fingerprints: dict, distance: int = 3) -> dict:
     return components
 
 
-@pytest.mark.parametrize("text", ["", " \t", "One", "one TWO", "É\x0bb\x1cc\xa0d e", "a b " * 40_000])
-def test_fingerprints_of_odd_texts(text):
-    assert simhash.fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
+def test_fingerprints_of_odd_texts():
+    for text in ["", " \t", "One", "one TWO", "É\x0bb\x1cc\xa0d e", "a b " * 40_000]:
+        assert simhash.fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
 
 @pytest.mark.parametrize(("distance", "segment_bits", "tile"), [(3, 2, 512), (3, 8, 4), (5, 4, 8)])
@@ -75,6 +75,7 @@ def test_odd_rows_and_no_rows(spark, as_if_large):
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     fingerprints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
-    expected = [(k, f"{fingerprints[k]:016x}", root) for k, root in brute_force(fingerprints).items()]
+    roots = brute_force(fingerprints)
+    expected = [(key, f"{bits:016x}", roots[key]) for key, bits in fingerprints.items()]
     found = simhash.query_near_duplicate_groups(spark, sample_dir).collect()
     assert sorted(map(tuple, found)) == sorted(expected)

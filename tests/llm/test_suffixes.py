@@ -84,8 +84,8 @@ def test_cut_texts_stay_valid_and_keep_their_columns(spark):
 
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
-    expected = {}
-    for key, (spans, kept) in brute_force({row["doc_id"]: row["text"] for row in rows}, 100).items():
+    texts, expected = {row["doc_id"]: row["text"] for row in rows}, {}
+    for key, (spans, kept) in brute_force(texts, 100).items():
         removed = sum(end - start for start, end in spans)
         digest = hashlib.sha256(kept).hexdigest()
         expected[key] = (key, len(kept) + removed, removed, len(spans), digest)
