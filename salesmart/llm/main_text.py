@@ -9,8 +9,8 @@ share of the page's best one hold the article.
 
 from __future__ import annotations
 
-import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -38,9 +38,11 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_PREFIXES = frozenset("has layout no with without".split())
 # Elements that divide a page into regions, unlike those that only give running text its shape.
 _REGIONS = frozenset("article center div form header main section td".split())
-# The share of a score that smoothing carries over the border of a region, and over one inside an
-# article; and the share left to text outside the article or main part that a page declares.
-_ACROSS_REGIONS, _WITHIN_ARTICLE, _UNDECLARED = 0.2, 0.9, 0.01
+# The share of a score that smoothing carries over a region's border, outside and inside an article.
+_ACROSS_REGIONS, _WITHIN_ARTICLE = 0.2, 0.9
+# How much more text counts in the parts that a page declares, and in the article with its title.
+_DECLARED = {"main": 10, "article": 4}
+_TITLED_ARTICLE = 10_000
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -53,7 +55,7 @@ class _Path:
     parent: _Path | None = None
     passage: float = 1
     in_article: bool = False
-    declared: bool = False
+    emphasis: float = 1
     blocks: int = 0
     holders: set[Element | None] = field(default_factory=set)
     length: float = 0
@@ -61,6 +63,16 @@ class _Path:
     punctuation: float = 0
     score: float = 0
 
+    def extended(self, tag: str, is_frame: bool) -> _Path:
+        border = _WITHIN_ARTICLE if self.in_article else _ACROSS_REGIONS
+        declared = _TITLED_ARTICLE if tag == "article" and is_frame else _DECLARED.get(tag, 1)
+        return _Path(
+            self,
+            passage=border if tag in _REGIONS else 1,
+            in_article=self.in_article or tag == "article",
+            emphasis=min(self.emphasis * (1 if self.in_article else declared), _TITLED_ARTICLE),
+        )
+
     def count(self, block: Block) -> None:
         self.blocks += 1
         self.holders.add(block.element.parent)
@@ -77,7 +89,8 @@ class _Path:
             self.length / count * (1 + self.punctuation / count)
             for count in (self.blocks, len(self.holders))
         )
-        return math.sqrt(per_block * per_holder)
+        # An article's paragraphs share a parent, whereas each reader comment has its own.
+        return self.emphasis * per_block**0.25 * per_holder**0.75
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
@@ -90,9 +103,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
     paths = list(dict.fromkeys(path_of.values()))
     with_text = [path for path in paths if path.length]
-    page_declares = any(path.declared for path in with_text)
     for path in with_text:
-        path.score = path.fused_ratios() * (1 if path.declared == page_declares else _UNDECLARED)
+        path.score = path.fused_ratios()
     _smooth(paths)
 
     least = threshold * max(path.score for path in paths)
@@ -101,35 +113,38 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 
 def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
-    """The path of each element outside the furniture. Parents come before their children."""
+    """The path of each element outside the furniture. Parents come before their children.
+
+    A step is a tag with its names. Regions without names differ by the tags of their children, and
+    at the top of the page by their place.
+    """
     root, *others = elements
-    path_of, known, frames = {root: _Path()}, {}, _frames(elements)
+    path_of, known, frames, child_tags = {root: _Path()}, {}, _frames(elements), defaultdict(set)
     for element in others:
-        above = path_of.get(element.parent)
+        child_tags[element.parent].add(element.tag)
+    for element in others:
+        above, label = path_of.get(element.parent), element.names
         if above is None or element not in frames and _is_furniture(element.tag, element.names):
             continue
-        # The unnamed top regions of a page differ by their place alone.
-        by_place = element.parent is root and element.tag == "div" and not element.names
-        key = (above, element.tag, element if by_place else element.names)
-        if key not in known:
-            border = _WITHIN_ARTICLE if above.in_article else _ACROSS_REGIONS
-            known[key] = _Path(
-                above,
-                passage=border if element.tag in _REGIONS else 1,
-                in_article=above.in_article or element.tag == "article",
-                declared=above.declared or element.tag in ("article", "main"),
-            )
-        path_of[element] = known[key]
+        if not label and element.tag in _REGIONS:
+            label = element if element.parent is root else frozenset(child_tags[element])
+        step = (above, element.tag, label)
+        if step not in known:
+            known[step] = above.extended(element.tag, element in frames)
+        path_of[element] = known[step]
     return path_of
 
 
 def _frames(elements: list[Element]) -> set[Element]:
-    """The elements around the main part or an article's title, which no name makes furniture."""
-    frames, in_article = set(), set()
+    """The elements that no name makes furniture, as they enclose the main part or the title.
+
+    A title is a first-level heading in an article, or in a form, which some sites wrap pages in.
+    """
+    frames, may_hold_title = set(), set()
     for element in elements:
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-        if element.tag == "main" or element.tag == "h1" and element in in_article:
+        if element.tag in ("article", "form") or element.parent in may_hold_title:
+            may_hold_title.add(element)
+        if element.tag == "main" or element.tag == "h1" and element in may_hold_title:
             while element is not None and element not in frames:
                 frames.add(element)
                 element = element.parent

@@ -25,7 +25,7 @@ from salesmart.llm.corpus import one_row_per_id, read_table
 from salesmart.llm.tasks import map_buckets
 
 NEIGHBOURS = 20
-RELAXATION = 2.0
+RELAXATION = 1.3
 
 _LEAF_POINTS = 128
 _QUERIES_AT_ONCE = 4096
