@@ -23,7 +23,8 @@ from salesmart.functions.labels import all_present
 from salesmart.functions.measures import total
 from salesmart.operators.joins import lookup
 from salesmart.sizing import shuffle_partitions
-from salesmart.sources.scratch import materialize
+from salesmart.sources.files import OwnFolder
+from salesmart.sources.scratch import materialize, scratch_folder
 from salesmart.sources.tables import read_star
 
 _BASKET = ["customer_id", "seller_id", "date_id"]
@@ -39,31 +40,39 @@ def product_affinity(sales: DataFrame, min_baskets: int = 3, ordinary_size: int
     more than ``ordinary_size`` products counts as oversized, which affects only speed.
     """
     bought = sales.where(all_present(*_BASKET, "product_id")).where("quantity > 0")
-    items = materialize(bought.select(*_BASKET, "product_id").distinct())
+    with scratch_folder(sales.sparkSession, "baskets") as work:
+        items = materialize(bought.select(*_BASKET, "product_id").distinct(), work)
+        pairs, basket_count = _count_pairs(items, min_baskets, ordinary_size, work)
+        frequent = materialize(pairs.where(F.col("pair_baskets") >= min_baskets))
+        holding = materialize(items.groupBy("product_id").count())
+    result = frequent
+    for side, other in ("ab", "ba"):
+        key, partner = f"product_{side}", f"product_{other}"
+        counts = holding.toDF(key, f"baskets_{side}")
+        result = lookup(result, counts, key, spread_by=partner, profile=frequent)
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return result.withColumn("lift", F.col("pair_baskets") * float(basket_count) / by_chance)
+
+
+def _count_pairs(
+    items: DataFrame, min_baskets: int, ordinary_size: int, work: OwnFolder
+) -> tuple[DataFrame, int]:
+    """The shared baskets of every pair that can reach ``min_baskets``, and the number of all."""
     # Ordinary baskets are only counted here, under a null key; oversized ones are listed.
     census = materialize(
         items.groupBy(*_BASKET)
         .agg(F.count("*").alias("size"))
         .groupBy(F.when(F.col("size") > ordinary_size, F.struct(*_BASKET)).alias("basket"))
-        .agg(F.max("size").alias("size"), F.count("*").alias("baskets"))
+        .agg(F.max("size").alias("size"), F.count("*").alias("baskets")),
+        work,
     )
     basket_count, oversized_count = census.agg(total("baskets"), F.count("basket")).first()
     if oversized_count:
         oversized = census.where(all_present("basket")).drop("baskets")
-        pairs = _count_with_oversized(items, oversized, min_baskets)
+        pairs = _count_with_oversized(_entries(items, oversized, min_baskets, work), work)
     else:
         pairs = _count_within_baskets(items.withColumnRenamed("product_id", "item"))
-
-    pairs = pairs.toDF("product_a", "product_b", "pair_baskets")
-    frequent = materialize(pairs.where(F.col("pair_baskets") >= min_baskets))
-    holding = materialize(items.groupBy("product_id").count())
-    result = frequent
-    for side, other in ("ab", "ba"):
-        key, partner = f"product_{side}", f"product_{other}"
-        counts = holding.toDF(key, f"baskets_{side}")
-        result = lookup(result, counts, key, spread_by=partner, profile=frequent)
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return result.withColumn("lift", F.col("pair_baskets") * float(basket_count) / by_chance)
+    return pairs.toDF("product_a", "product_b", "pair_baskets"), basket_count
 
 
 def _count_within_baskets(ordinary: DataFrame) -> DataFrame:
@@ -78,13 +87,12 @@ def _pairs(tiles: DataFrame, in_order: str) -> DataFrame:
     return each_left.withColumn("b", F.explode("right")).drop("right").where(in_order)
 
 
-def _count_with_oversized(items: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFrame:
-    """The exact number of shared baskets for every pair that can reach ``min_baskets``."""
-    entries = _entries(items, oversized, min_baskets)
-    large = materialize(entries.where(all_present("size")))
+def _count_with_oversized(entries: DataFrame, work: OwnFolder) -> DataFrame:
+    """The exact number of shared baskets for every two entries that meet in one."""
+    large = materialize(entries.where(all_present("size")), work)
     sizes = large.groupBy(*_BASKET).count()
     (pair_count,) = sizes.agg(total(F.pow("count", 2) / 2)).first()
-    tasks = max(shuffle_partitions(items.sparkSession), int(pair_count / _PAIRS_PER_TASK))
+    tasks = max(shuffle_partitions(entries.sparkSession), int(pair_count / _PAIRS_PER_TASK))
     blocks = math.isqrt(8 * tasks)
 
     def block(item: str) -> Column:
@@ -108,7 +116,9 @@ def _count_with_oversized(items: DataFrame, oversized: DataFrame, min_baskets: i
     )
 
 
-def _entries(items: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFrame:
+def _entries(
+    items: DataFrame, oversized: DataFrame, min_baskets: int, work: OwnFolder
+) -> DataFrame:
     """The basket items that take part in pairing, each a ``product_id`` with its ``giants`` bits.
 
     Items of oversized baskets have a ``size``, and those of giants a ``weight`` of 0.
@@ -117,13 +127,15 @@ def _entries(items: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFr
     place = F.row_number().over(Window.orderBy(*largest_first))
     giants = oversized.orderBy(*largest_first).limit(_GIANTS).withColumn("place", place)
     bits = giants.selectExpr("basket", "shiftleft(1L, place - 1) AS bit")
-    baskets = materialize(oversized.join(bits, "basket", "left"))
+    baskets = materialize(oversized.join(bits, "basket", "left"), work)
     items = items.withColumn("basket", F.struct(*_BASKET))
-    items = materialize(lookup(items, baskets, "basket", spread_by="product_id").drop("basket"))
+    items = lookup(items, baskets, "basket", spread_by="product_id")
+    items = materialize(items.drop("basket"), work)
     products = materialize(
         items.groupBy("product_id")
         .agg(F.zeroifnull(F.bit_or("bit")).alias("giants"), F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
+        .where(F.col("baskets") >= min_baskets),
+        work,
     )
     larger_giants = F.expr("bit_count(giants & (bit - 1))")
     return (

@@ -9,6 +9,7 @@ from salesmart.functions.labels import all_present
 from salesmart.operators.graph import page_rank
 from salesmart.operators.ordering import Ordering
 from salesmart.operators.wide import dated_sales
+from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import Star, read_star
 
 
@@ -18,19 +19,22 @@ def product_journey_rank(star: Star, iterations: int = 20, damping: float = 0.85
     Journeys are followed in slices, so the walk-in customer's is shared among many tasks.
     """
     journey = Ordering(["cal_date", "sale_id"], group=["customer_id"])
-    purchases = journey.sliced(
+    purchases = (
         dated_sales(star)
         .where(all_present("customer_id", "product_id"))
         .select("customer_id", "cal_date", "sale_id", F.col("product_id").alias("target"))
     )
-    steps = (
-        journey.with_previous(purchases, "target", "source")
-        .where("source <> target")
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-    )
-    products = purchases.select(F.col("target").alias("node")).distinct()
-    return page_rank(products, steps, iterations, damping).withColumnRenamed("node", "product_id")
+    with scratch_folder(purchases.sparkSession, "journeys") as work:
+        purchases = journey.sliced(purchases, work)
+        steps = (
+            journey.with_previous(purchases, "target", "source")
+            .where("source <> target")
+            .groupBy("source", "target")
+            .agg(F.count("*").alias("weight"))
+        )
+        products = purchases.select(F.col("target").alias("node")).distinct()
+        scores = page_rank(products, steps, iterations, damping)
+    return scores.withColumnRenamed("node", "product_id")
 
 
 def query_product_journey_rank(spark: SparkSession, data_dir: str) -> DataFrame:

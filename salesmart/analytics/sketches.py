@@ -17,6 +17,7 @@ from salesmart.sources.versioned import VersionedTable
 
 # HyperLogLog sketches of 2^14 registers take at most 16 KB and err by about 0.8%.
 _REGISTER_BITS = 14
+_TASKS_PER_BUNDLE = 1000
 # Quantiles are off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 10_000
 # With this many ids tracked, a count is off by under 0.03% of the rows.
@@ -25,19 +26,29 @@ _TRACKED_IDS = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def monthly_reach_summaries(star: Star) -> DataFrame:
-    """Per month, the transactions and sketches of the customers and products involved."""
+def _distinct_sketches(sales: DataFrame, by: list[str], **ids: str) -> DataFrame:
+    """Per group, the transactions and a sketch of each named id column.
+
+    Every task yields a sketch per group. They are merged in two levels, so that no task has to
+    take those of all others, and the scan keeps its natural splits.
+    """
+    sketches = (F.hll_sketch_agg(key, _REGISTER_BITS).alias(name) for name, key in ids.items())
+    merged = (F.hll_union_agg(name).alias(name) for name in ids)
     return (
-        for_sketching(dated_sales(star))
-        .groupBy(month_start("cal_date").alias("month"))
-        .agg(
-            *measures("transactions"),
-            F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("customers"),
-            F.hll_sketch_agg("product_id", _REGISTER_BITS).alias("products"),
-        )
+        sales.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE))
+        .groupBy(*by, "bundle")
+        .agg(*measures("transactions"), *sketches)
+        .groupBy(*by)
+        .agg(F.sum("transactions").alias("transactions"), *merged)
     )
 
 
+def monthly_reach_summaries(star: Star) -> DataFrame:
+    """Per month, the transactions and sketches of the customers and products involved."""
+    sales = dated_sales(star).withColumn("month", month_start("cal_date"))
+    return _distinct_sketches(sales, ["month"], customers="customer_id", products="product_id")
+
+
 def reach_rollup(summaries: DataFrame) -> DataFrame:
     """Estimated customers and products per month, year and overall, from the summaries alone."""
     periods = F.array(year_month("month"), F.date_format("month", "yyyy"), F.lit("all"))
@@ -54,12 +65,8 @@ def reach_rollup(summaries: DataFrame) -> DataFrame:
 
 def active_customers(star: Star, days: int = 90) -> DataFrame:
     """Per region and day with a sale, the sales and estimated customers of the last ``days``."""
-    sketch = F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("customers")
-    daily = (
-        for_sketching(having(dated_sales(star), star, CUSTOMERS, "customer_region"))
-        .groupBy("customer_region", "cal_date")
-        .agg(*measures("transactions"), sketch)
-    )
+    sales = having(dated_sales(star), star, CUSTOMERS, "customer_region")
+    daily = _distinct_sketches(sales, ["customer_region", "cal_date"], customers="customer_id")
     in_order = Window.partitionBy("customer_region").orderBy(F.unix_date("cal_date"))
     trailing = in_order.rangeBetween(1 - days, 0)
     customers = F.hll_sketch_estimate(F.hll_union_agg("customers").over(trailing))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.frames import union_all
 from salesmart.functions.fields import filled_sql, malformed_sql, value_sql
 from salesmart.functions.labels import any_of
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup_all
 from salesmart.schema import DIMENSIONS, ROW_NO, TableSpec
 from salesmart.sizing import fits_broadcast
 from salesmart.sources.scratch import materialize
@@ -81,12 +81,12 @@ def check_domains(raw: Star) -> DataFrame:
 def flag_unknown_references(
     sales: DataFrame, dimensions: Mapping[TableSpec, DataFrame], name: str
 ) -> DataFrame:
-    """Add whether each stored, numbered sale has a non-null id that its dimension lacks.
+    """Add whether each stored sale has a non-null id that its dimension lacks.
 
     No dimension may hold an id twice. For one too large to broadcast, the unknown ids are worked
     out first. They are few in a usual delivery, so the sales themselves need no shuffle.
     """
-    flagged, unknown = sales, []
+    marks, unknown = {}, []
     for spec, members in dimensions.items():
         key, mark = spec.key, f"_{spec.key}_listed"
         listed = members.select(key)
@@ -95,9 +95,8 @@ def flag_unknown_references(
         else:
             listed = materialize(sales.select(key).distinct().join(listed, key, "left_anti"))
             unknown.append(F.col(mark).isNotNull())
-        marks = listed.withColumn(mark, F.lit(True))
-        flagged = lookup(flagged, marks, key, spread_by=ROW_NO, profile=sales)
-    return flagged.select(*sales.columns, any_of(unknown).alias(name))
+        marks[key] = listed.withColumn(mark, F.lit(True))
+    return lookup_all(sales, marks).select(*sales.columns, any_of(unknown).alias(name))
 
 
 def _id_sql(spec: TableSpec) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,7 +13,8 @@ from salesmart import sizing
 
 _SALT = "_salt"
 _LEFT_SALT = "_left_salt"
-_MAX_HOT_KEYS = 1000
+_HOT_SHARE = 0.25
+_SAMPLED_PER_PARTITION = 400
 _ID_AND_NUMBER_BYTES = 24
 
 
@@ -26,14 +27,35 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Salting:
-        """Find the keys with over a thousandth of the rows, in one pass that shuffles no row."""
+        return cls.measure_all(rows, [key])[key]
+
+    @classmethod
+    def measure_all(cls, rows: DataFrame, keys: Sequence[str]) -> dict[str, Salting]:
+        """Find, in one pass for all columns, the values that would fill a quarter of a partition.
+
+        They are counted in a sample of a few hundred rows per partition, so their number is bounded
+        by that of the partitions. A wrong guess costs time but never changes a result.
+        """
+        if not keys:
+            return {}
+        ways, count = sizing.shuffle_partitions(rows.sparkSession), rows.count()
+        sampled, types = min(count, _SAMPLED_PER_PARTITION * ways), dict(rows.dtypes)
         # Equal numbers of different widths hash apart, so both sides use the same type.
-        digest = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]}))"
-        frequent = F.expr(f"approx_top_k({digest}, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})")
-        count, top = sizing.for_sketching(rows).agg(F.count("*"), frequent).first()
-        hot = ", ".join(f"{item}L" for item, seen in top if seen > max(1, count / _MAX_HOT_KEYS))
-        is_hot = F.expr(f"{digest} IN ({hot})" if hot else "false")
-        return cls(is_hot, sizing.shuffle_partitions(rows.sparkSession))
+        digests = [f"xxhash64(try_cast({key} AS {types[key]}))" for key in keys]
+        frequent = (
+            rows.selectExpr(f"array({', '.join(digests)}) AS digests")
+            .sample(sampled / max(count, 1), seed=0)
+            .selectExpr("posexplode(digests) AS (place, digest)")
+            .groupBy("place", "digest")
+            .count()
+            .where(F.col("count") > max(1, _HOT_SHARE * sampled / ways))
+            .collect()
+        )
+        saltings = {}
+        for place, (key, digest) in enumerate(zip(keys, digests)):
+            hot = ", ".join(f"{row.digest}L" for row in frequent if row.place == place)
+            saltings[key] = cls(F.expr(f"{digest} IN ({hot})" if hot else "false"), ways)
+        return saltings
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Salt from the row's own content, so that a recomputed task sends it to the same place."""
@@ -60,17 +82,31 @@ def lookup(
     of frequent ids are spread over many tasks by their ``spread_by`` value. ``profile`` is a
     cheaper table in which to count the ids, such as the sales before any other join.
     """
-    if sizing.fits_broadcast(members):
-        joined = rows.join(F.broadcast(members), key, how)
-    else:
-        salting = Salting.measure(rows if profile is None else profile, key)
-        salted = salting.replicate(members)
-        if sizing.fits_hash_tables(members):
-            # Spares the rows the sort that a merge join needs.
-            salted = salted.hint("shuffle_hash")
-        joined = salting.scatter(rows, spread_by).join(salted, [key, _SALT], how)
-    names = dict.fromkeys([*rows.columns, *members.columns])
-    return joined.selectExpr(*(f"`{name}`" for name in names))
+    return lookup_all(rows, {key: members}, how, spread_by, profile)
+
+
+def lookup_all(
+    rows: DataFrame,
+    members_by_key: Mapping[str, DataFrame],
+    how: str = "left",
+    spread_by: str = "sale_id",
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """One `lookup` after another, with the frequent ids of all of them found in a single pass."""
+    large = [key for key, members in members_by_key.items() if not sizing.fits_broadcast(members)]
+    saltings = Salting.measure_all(rows if profile is None else profile, large)
+    for key, members in members_by_key.items():
+        if key in saltings:
+            salted = saltings[key].replicate(members)
+            if sizing.fits_hash_tables(members):
+                # Spares the rows the sort that a merge join needs.
+                salted = salted.hint("shuffle_hash")
+            joined = saltings[key].scatter(rows, spread_by).join(salted, [key, _SALT], how)
+        else:
+            joined = rows.join(F.broadcast(members), key, how)
+        names = dict.fromkeys([*rows.columns, *members.columns])
+        rows = joined.selectExpr(*(f"`{name}`" for name in names))
+    return rows
 
 
 def pair_up(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import all_of
+from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -44,13 +45,13 @@ class Ordering:
     order: Sequence[str]
     group: Sequence[str] = ()
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
+    def sliced(self, rows: DataFrame, within: OwnFolder | None = None) -> DataFrame:
         """Add the slice number that the other methods need. Filtering the result is harmless.
 
         Spark may pick other cuts each time, so they are fixed by storing the rows.
         """
         ranged = rows.repartitionByRange(*self.group, *self.order)
-        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), within)
 
     def with_running_totals(self, sliced: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the value's sum over the group up to and including each row."""

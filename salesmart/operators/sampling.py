@@ -18,6 +18,7 @@ from salesmart.operators.joins import lookup
 from salesmart.operators.ordering import Ordering, numbered
 from salesmart.schema import FRACTION, MEMBER_DIMENSIONS, MONEY, TableSpec
 from salesmart.session import side_by_side
+from salesmart.sizing import shuffle_partitions
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
 
@@ -27,7 +28,7 @@ COST_RANGE = (10, 800)
 DATE_RANGE = (date(2020, 1, 1), date(2023, 1, 1))
 
 _PLACE = "_place"
-_BLOCK_BITS = 10
+_BLOCKS_PER_DRAW = 4
 
 
 def weighted_sample(
@@ -38,12 +39,14 @@ def weighted_sample(
     ``key`` is a unique whole number. The result has ``draw_no`` and the drawn row's columns, and
     is empty if no weight is above 0.
 
-    The weights are laid end to end in key order and each draw picks a point on that line. The line
-    is first measured in blocks of 1,024 neighbouring keys, so only the rows of blocks that were
-    hit are ever sorted.
+    The weights are laid end to end and each draw picks a point on that line. The line is ordered
+    by a hash of the key and first measured in blocks of like hashes, several for each draw, so
+    only the rows of blocks that were hit are ever sorted. The size of the blocks changes no draw.
     """
+    bits = (_BLOCKS_PER_DRAW * max(size, shuffle_partitions(rows.sparkSession))).bit_length()
+    place = F.xxhash64(F.col(key).cast("bigint"))
     weighted = rows.withColumns(
-        {"_weight": weight.cast("bigint"), "_block": F.shiftright(key, _BLOCK_BITS)}
+        {"_weight": weight.cast("bigint"), "_block": F.shiftright(place, 64 - bits)}
     ).where("_weight > 0")
     block_sizes = F.sum("_weight").alias("_weight"), F.count("*").alias("rows")
     by_block = Ordering(["_block"])
@@ -59,7 +62,8 @@ def weighted_sample(
     block_spans = by_block.with_running_totals(blocks, _end=F.col("_weight"))
     hits = _spans_hit(block_spans, draws, bin_width)
     hit_blocks = materialize(hits.selectExpr("_block", "_end - _weight AS _start").distinct())
-    row_end = F.col("_start") + F.sum("_weight").over(Window.partitionBy("_block").orderBy(key))
+    in_block = Window.partitionBy("_block").orderBy(place, key)
+    row_end = F.col("_start") + F.sum("_weight").over(in_block)
     row_spans = weighted.join(hit_blocks, "_block").withColumn("_end", row_end)
     return _spans_hit(row_spans, draws, bin_width).select("draw_no", *rows.columns)
 

@@ -9,16 +9,18 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions.dates import year_month
 from salesmart.functions.labels import fully_labelled, select_labels
 from salesmart.functions.measures import had_discount, margin_pct, measures
-from salesmart.operators.joins import lookup, wanted_by
+from salesmart.operators.joins import lookup, lookup_all, wanted_by
 from salesmart.schema import (
     CUSTOMERS,
     DATES,
     DIMENSIONS,
     PRODUCTS,
+    SALES,
     SELLERS,
     WIDE_ATTRIBUTES,
     WIDE_COLUMNS,
@@ -44,11 +46,10 @@ def join_dimensions(
     spread_by: str = "sale_id",
 ) -> DataFrame:
     """Add the attributes of the chosen dimensions. Spark runs every join asked for, used or not."""
-    joined = sales
-    for dimension in dimensions:
-        attributes = wanted_by(sales, wide_attributes(star, dimension), dimension.key)
-        joined = lookup(joined, attributes, dimension.key, spread_by=spread_by, profile=sales)
-    return joined
+    attributes = {
+        spec.key: wanted_by(sales, wide_attributes(star, spec), spec.key) for spec in dimensions
+    }
+    return lookup_all(sales, attributes, spread_by=spread_by)
 
 
 def with_derived_columns(sales: DataFrame) -> DataFrame:
@@ -63,6 +64,26 @@ def widen(sales: DataFrame, star: Star, spread_by: str = "sale_id") -> DataFrame
     return with_derived_columns(joined).select(*extra, *WIDE_COLUMNS)
 
 
+def star_of_wide(wide: DataFrame) -> Star:
+    """The star behind a wide table: its sales, and one row per id with the attributes it carries.
+
+    Should an id come with several values of an attribute, the greatest is taken.
+    """
+
+    def table(spec: TableSpec) -> DataFrame:
+        if spec == SALES:
+            return wide.select(*SALES.columns)
+        carried = {field.name for field in WIDE_ATTRIBUTES[spec]}
+        attributes = (
+            F.max(field.name if field.name in carried else F.lit(None).cast(field.dtype))
+            for field in spec.fields[1:]
+        )
+        members = wide.where(F.col(spec.key).isNotNull()).groupBy(spec.key)
+        return members.agg(*attributes).toDF(*spec.columns)
+
+    return Star(table)
+
+
 def having(sales: DataFrame, star: Star, dimension: TableSpec, *attributes: str) -> DataFrame:
     """Add a dimension's attributes, keeping only the sales for which all of them are known."""
     members = fully_labelled(star[dimension], dimension.key, *attributes)

@@ -7,7 +7,9 @@ import pytest
 from salesmart.analytics.audits import query_report_reconciliation
 from salesmart.analytics.discounts import query_discount_band_margins
 from salesmart.analytics.products import query_top_products_per_category
+from salesmart.analytics.sketches import query_approx_active_customers
 from salesmart.operators import kpis
+from salesmart.operators.joins import Salting
 from salesmart.operators.wide import query_sales_wide
 from salesmart.session import overridden
 from tests.comparing import plan_of
@@ -47,3 +49,22 @@ def test_sales_are_added_up_before_they_meet_a_large_dimension(spark, sample_dir
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = re.findall(r"^\(\d+\) (\w+)", plan_of(query(spark, sample_dir)), re.MULTILINE)
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("SortMergeJoin")
+
+
+def test_the_frequent_ids_of_all_dimensions_are_found_together(
+    spark, sample_dir, as_if_large, monkeypatch
+):
+    measured, measure_all = [], Salting.measure_all
+
+    def recorded(rows, keys):
+        measured.append(keys)
+        return measure_all(rows, keys)
+
+    monkeypatch.setattr(Salting, "measure_all", recorded)
+    query_sales_wide(spark, sample_dir)
+    assert measured == [["customer_id", "product_id", "seller_id", "date_id"]]
+
+
+def test_sketches_are_merged_in_two_levels_over_the_natural_splits(spark, sample_dir):
+    plan = plan_of(query_approx_active_customers(spark, sample_dir))
+    assert "Coalesce" not in plan and "partial_hll_union_agg" in plan

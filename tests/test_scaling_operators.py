@@ -70,6 +70,14 @@ def test_salting_splits_frequent_keys_and_copies_only_their_members(skewed, memb
     assert salting.replicate(members).count() == members.count() + salting.ways - 1
 
 
+@pytest.mark.parametrize(("partitions", "hot_rows"), [(4, 0), (2000, 50)])
+def test_a_key_is_hot_in_relation_to_the_size_of_a_partition(spark, partitions, hot_rows):
+    rows = spark.range(100_000).selectExpr("if(id < 50, -1, id) AS key")
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        salting = Salting.measure(rows, "key")
+    assert rows.where(salting.is_hot).count() == hot_rows
+
+
 def test_rows_are_numbered_in_order_across_tasks(skewed, as_if_large):
     order = [F.desc("key"), "sale_id"]
     expected = skewed.withColumn("place", F.row_number().over(Window.orderBy(*order)))
