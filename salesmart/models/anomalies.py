@@ -1,9 +1,10 @@
 """Scoring sales by how unusual they are, with a reason that an auditor can check.
 
 Each aspect of a sale is a value seen in a context, such as the discount given the customer's
-segment. The model is the frequency of each value in each context. An aspect's surprise is the
-logarithm of how much rarer its value is than the commonest one there, and a sale's score is the
-sum of its surprises: 0 for a wholly typical sale.
+segment. The model is the frequency of each value in each context, drawn towards that in a wider
+context where there are few sales. An aspect's surprise is the logarithm of how much rarer its value
+is than the commonest one there, and a sale's score is the sum of its surprises: 0 for a wholly
+typical sale. A missing value is no surprise; the quality report is the place for those.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import select_labels
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup_all
 from salesmart.schema import CUSTOMERS, PRODUCTS, SELLERS
-from salesmart.sources.scratch import materialize
+from salesmart.sources.files import OwnFolder
+from salesmart.sources.scratch import materialize, scratch_folder
 from salesmart.sources.tables import Star, read_star
 
 _CONTEXT_COLUMNS = {
@@ -23,29 +25,35 @@ _CONTEXT_COLUMNS = {
     SELLERS: ["seller_region"],
 }
 
-_DOUBLINGS_OF_QUANTITY = "signum(quantity) * floor(log2(abs(double(quantity)) + 1))"
-_QUARTER_DOUBLINGS_OF_PRICE = "rint(4 * log2(try_divide(double(unit_price), list_price)))"
+_DOUBLINGS_OF_QUANTITY = "int(signum(quantity)) * floor(log2(abs(double(quantity)) + 1))"
+# Prices of 0 or less share a bin far below the others. Without a list price there is no bin.
+_SHARE_OF_LIST_PRICE = "if(unit_price <= 0, 0, double(unit_price)) / nullif(abs(list_price), 0)"
+_QUARTER_DOUBLINGS_OF_PRICE = f"int(rint(4 * log2(1e-6 + {_SHARE_OF_LIST_PRICE})))"
 _STEPS_OF_FIVE_PERCENT = "ceil(rint(double(discount) * 100) / 5)"
 
-# Each aspect's context columns and its binned value. A missing value is a bin like any other.
+# Each aspect's wider context, its own context and its binned value.
 ASPECTS = {
-    "quantity": ("customer_segment", _DOUBLINGS_OF_QUANTITY),
-    "price": ("category", _QUARTER_DOUBLINGS_OF_PRICE),
-    "discount": ("customer_segment", _STEPS_OF_FIVE_PERCENT),
-    "seller": ("seller_id, customer_segment", _STEPS_OF_FIVE_PERCENT),
-    "region": ("seller_region", "xxhash64(customer_region)"),
+    "quantity": ("'all'", "customer_segment", _DOUBLINGS_OF_QUANTITY),
+    "price": ("'all'", "category", _QUARTER_DOUBLINGS_OF_PRICE),
+    "discount": ("'all'", "customer_segment", _STEPS_OF_FIVE_PERCENT),
+    "customer": ("'all'", "seller_region", "customer_region"),
+    "seller": ("customer_segment", "seller_id", _STEPS_OF_FIVE_PERCENT),
 }
 
+# The wider context weighs as much as this many sales of the aspect's own.
+_BORROWED_SALES = 20
+
 
 def sale_anomaly_scores(star: Star) -> DataFrame:
     """Each sale's ``anomaly_score``, its ``main_reason`` and the surprise of every aspect."""
-    described = materialize(_describe(star))
-    surprises = materialize(_learn_surprises(described))
-
-    scored, columns = described, {name: f"{name}_surprise" for name in ASPECTS}
-    for name, column in columns.items():
-        cell = f"{name}_cell"
-        scored = lookup(scored, surprises.toDF(cell, column), cell, profile=described)
+    columns = {name: f"{name}_surprise" for name in ASPECTS}
+    with scratch_folder(star.sales.sparkSession, "anomalies") as work:
+        described = materialize(_describe(star), work)
+        surprises = materialize(_learn_surprises(described, work), work)
+        cells = {f"{name}_cell": column for name, column in columns.items()}
+        by_cell = {cell: surprises.toDF(cell, column) for cell, column in cells.items()}
+        scored = lookup_all(described, by_cell).select("sale_id", *columns.values())
+        scored = materialize(scored.fillna(0.0, list(columns.values())))
     worst = F.greatest(*columns.values())
     reasons = (F.when(F.col(column) == worst, name) for name, column in columns.items())
     return scored.select(
@@ -57,25 +65,40 @@ def sale_anomaly_scores(star: Star) -> DataFrame:
 
 
 def _describe(star: Star) -> DataFrame:
-    """Per sale and aspect, a hash of its context and one of its cell: the context with the bin."""
-    sales = star.sales
-    for spec, columns in _CONTEXT_COLUMNS.items():
-        members = select_labels(star[spec], spec.key, *columns)
-        sales = lookup(sales, members, spec.key, profile=star.sales)
+    """Per sale and aspect, hashes of its contexts, its bin and its cell: the context with the bin.
+
+    An aspect whose value or own context is missing has no cell.
+    """
+    members = {
+        spec.key: select_labels(star[spec], spec.key, *columns)
+        for spec, columns in _CONTEXT_COLUMNS.items()
+    }
     hashes = []
-    for name, (context, value) in ASPECTS.items():
-        hashes.append(f"xxhash64('{name}', {context}) AS {name}_context")
-        hashes.append(f"xxhash64({name}_context, bigint({value})) AS {name}_cell")
-    return sales.selectExpr("sale_id", *hashes)
-
-
-def _learn_surprises(described: DataFrame) -> DataFrame:
+    for name, (wider, own, value) in ASPECTS.items():
+        hashes.append(
+            f"""struct(xxhash64('{name}', {wider}) AS wider,
+                       xxhash64('{name}', {wider}, {own}) AS context,
+                       xxhash64(string({value})) AS bin) AS {name}_seen"""
+        )
+        is_known = f"{own} IS NOT NULL AND {value} IS NOT NULL"
+        hashes.append(f"if({is_known}, xxhash64({name}_seen), NULL) AS {name}_cell")
+    return lookup_all(star.sales, members).selectExpr("sale_id", *hashes)
+
+
+def _learn_surprises(described: DataFrame, work: OwnFolder) -> DataFrame:
     """The ``surprise`` of every ``cell`` that occurs."""
-    cells = (F.expr(f"struct({name}_context AS context, {name}_cell AS cell)") for name in ASPECTS)
-    counts = described.select(F.inline(F.array(*cells))).groupBy("context", "cell").count()
-    counts = materialize(counts)
-    commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
-    return counts.join(commonest, "context").selectExpr("cell", "ln(commonest / count) AS surprise")
+    cells = (F.expr(f"struct({name}_cell AS cell, {name}_seen.*)") for name in ASPECTS)
+    seen = described.select(F.inline(F.array(*cells))).where("cell IS NOT NULL")
+    counts = materialize(seen.groupBy(*seen.columns).count(), work)
+    wider_bins = counts.groupBy("wider", "bin").agg(F.sum("count").alias("in_wider"))
+    wider = wider_bins.groupBy("wider").agg(
+        (_BORROWED_SALES / F.sum("in_wider")).alias("scale"), F.max("in_wider").alias("most")
+    )
+    smoothed = counts.join(wider_bins.join(wider, "wider"), ["wider", "bin"]).selectExpr(
+        "context", "cell", "count + scale * in_wider AS frequency", "scale * most AS borrowed_peak"
+    )
+    peaks = smoothed.groupBy("context").agg(F.expr("max(greatest(frequency, borrowed_peak)) peak"))
+    return smoothed.join(peaks, "context").selectExpr("cell", "ln(peak / frequency) AS surprise")
 
 
 def query_sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

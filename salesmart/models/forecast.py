@@ -1,27 +1,33 @@
 """Forecasting daily revenue per category.
 
-A day's revenue is modelled as the category's recent level times a shape that all categories
-share: the month's planning weight and the weekday's typical revenue. Weekdays are measured by
-their median, so peak days and closed days don't distort them.
+A day's revenue is modelled as the category's level times a shape that all categories share: an
+effect of the month and one of the weekday. Both are learned from all days of the history, with
+weights that fall with age, and robustly, so that peak days and closed days don't distort them.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import DAY_NAMES, MONTH_WEIGHTS, nth_of, plan_weight
+from salesmart.functions.dates import DAY_NAMES, MONTH_WEIGHTS
 from salesmart.functions.labels import all_present
-from salesmart.functions.measures import ratio
 from salesmart.operators.wide import daily_totals, having
 from salesmart.schema import PRODUCTS
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Star, read_star
 
-_LEVEL_DAYS = 84
-_WEEKDAY_DAYS = 364
+# The ages in days at which a day counts a quarter, for a category's level and for the shape.
+# Weights fall with the square of the age, so no day ever stops counting.
+LEVEL_MEMORY = 28
+SHAPE_MEMORY = 730
+
+# A day whose log revenue is further than this from the model counts less, in proportion.
+_ORDINARY_DEVIATION = 0.1
+_REWEIGHTINGS = 20
 
 
 def daily_category_revenue(star: Star) -> DataFrame:
@@ -32,37 +38,56 @@ def daily_category_revenue(star: Star) -> DataFrame:
 
 def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     """Each category's ``forecast_revenue`` for ``days`` days, learned from before ``first_day``."""
-    age = F.datediff(F.lit(first_day), "cal_date")
-    history = daily.where(age > 0)
-    weekdays = (
-        history.where(age <= _WEEKDAY_DAYS)
-        .groupBy("cal_date")
-        .agg(ratio(F.sum("total_revenue"), plan_weight(F.month("cal_date"))).alias("revenue"))
-        .groupBy(F.weekday("cal_date").alias("weekday"))
-        .agg(F.median("revenue").alias("typical"), F.max(age).alias("oldest"))
-        .collect()
-    )
-    typical = [0.0] * len(DAY_NAMES)
-    for row in weekdays:
-        typical[row.weekday] = max(row.typical, 0.0)
-    level_days = min(_LEVEL_DAYS, max((row.oldest for row in weekdays), default=0))
-    recent_days = (first_day - timedelta(days=back + 1) for back in range(level_days))
-    recent_shape = sum(typical[day.weekday()] * MONTH_WEIGHTS[day.month - 1] for day in recent_days)
-
-    recent_revenue = F.sum(F.when(age <= level_days, F.col("total_revenue")))
-    level = F.greatest(ratio(recent_revenue, F.lit(recent_shape)), F.lit(0.0))
-    ahead = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1))
+    history = daily.withColumn("age", F.datediff(F.lit(first_day), "cal_date")).where("age > 0")
+    one_row_per_day = history.groupBy("age").agg(F.sum("total_revenue").cast("double")).collect()
+    totals = np.zeros(max((age for age, _ in one_row_per_day), default=1))
+    for age, total in one_row_per_day:
+        totals[age - 1] = total
+    shape, past_shape, ordinariness = _fit_shape(totals, first_day, days)
+
+    weights = ordinariness * _fading(np.arange(len(totals)), LEVEL_MEMORY)
+    weighted = F.get(F.lit(weights), F.col("age") - 1) * F.col("total_revenue")
+    # Decimals add up alike in any order. A category is measured from its first sale onwards.
+    earned = F.sum(weighted.cast("decimal(28,8)")).cast("double")
+    expected = F.get(F.lit(np.cumsum(weights * past_shape)), F.max("age") - 1)
     return (
         history.groupBy("category")
-        .agg(level.alias("level"))
-        .withColumn("cal_date", F.explode(ahead))
-        .withColumn("forecast_revenue", F.col("level") * _shape(typical))
-        .drop("level")
+        .agg(F.greatest(F.try_divide(earned, expected), F.lit(0.0)).alias("level"))
+        .select("*", F.posexplode(F.lit(shape)).alias("ahead", "shape"))
+        .select(
+            "category",
+            F.date_add(F.lit(first_day), "ahead").alias("cal_date"),
+            (F.col("level") * F.col("shape")).alias("forecast_revenue"),
+        )
     )
 
 
-def _shape(typical: list[float]) -> Column:
-    return nth_of(typical, F.weekday("cal_date") + 1) * plan_weight(F.month("cal_date"))
+def _fading(ages: np.ndarray, memory: int) -> np.ndarray:
+    return (1 + ages / memory) ** -2.0
+
+
+def _fit_shape(totals: np.ndarray, first_day: date, days: int) -> tuple[np.ndarray, ...]:
+    """Regress the log of the daily totals, newest first, on month, weekday and a trend.
+
+    Returns the shape of the coming days and of the past ones, and how ordinary each past day was,
+    from 0 to 1. A month that the history says little about stays near its planning weight.
+    """
+    offsets = np.append(np.arange(days), -1 - np.arange(len(totals)))
+    dates = [first_day + timedelta(days=offset) for offset in offsets.tolist()]
+    months, weekdays = np.array([(day.month - 1, day.weekday()) for day in dates]).T
+    planned = np.log(MONTH_WEIGHTS)[months]
+    effects = [np.eye(len(MONTH_WEIGHTS))[months], np.eye(len(DAY_NAMES))[weekdays]]
+    design = np.column_stack([*effects, offsets / 365, np.ones(len(dates))])
+    shrinkage = np.diag([*np.full(design.shape[1] - 1, 0.1), 1e-9])
+
+    past, is_open = design[days:], totals > 0
+    observed = np.log(np.where(is_open, totals, 1)) - planned[days:]
+    ordinariness = is_open.astype(float)
+    for _ in range(_REWEIGHTINGS):
+        weighted = past.T * ordinariness * _fading(np.arange(len(totals)), SHAPE_MEMORY)
+        fitted = design @ np.linalg.solve(weighted @ past + shrinkage, weighted @ observed)
+        ordinariness = is_open / np.maximum(1, abs(observed - fitted[days:]) / _ORDINARY_DEVIATION)
+    return *np.split(np.exp(planned + fitted), [days]), ordinariness
 
 
 def backtest(daily: DataFrame, days: int = 28) -> DataFrame:

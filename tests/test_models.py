@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import islice
 
@@ -47,6 +47,21 @@ def test_the_forecast_ignores_the_test_days(spark, odd_dir):
     assert all(math.isfinite(value) and value >= 0 for _, _, value in rows_of(honest))
 
 
+def test_the_forecast_learns_from_all_of_the_history(spark):
+    first_day = date(2024, 3, 1)
+
+    def outlook(old_march: int) -> dict:
+        days = [first_day - timedelta(days=age) for age in range(1, 900)]
+        rows = [("a", day, old_march if str(day).startswith("2022-03") else 100) for day in days]
+        rows += [("silent", day, 1) for day in days[400:]]
+        daily = small_table(spark, rows, "category string, cal_date date, total_revenue long")
+        return dict(rows_of(forecast.forecast(daily, first_day, 1).drop("cal_date")))
+
+    steady, with_peak = outlook(100), outlook(130)
+    assert steady["a"] == pytest.approx(100, rel=0.02) and steady["silent"] > 0
+    assert with_peak["a"] > 1.03 * steady["a"]
+
+
 def test_repurchase_chances_rank_well_and_are_calibrated(spark, sample_dir):
     scored = repurchase.query_repurchase_model(spark, sample_dir).toPandas()
     outcomes = fetch(
@@ -178,16 +193,28 @@ def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark):
     assert_complete_and_new(rows_of(offers), owned)
 
 
-def test_planted_anomalies_score_highest_with_the_right_reason(spark):
-    star = six_sales(spark)
-    usual = (20230101, 1, 1, 1, 2, Decimal("150.00"), Decimal("0.10"), None, None, None)
-    rows = [(sale_id, *usual) for sale_id in range(100)]
-    rows.append((100, *usual[:4], 500, *usual[5:]))
-    rows.append((101, *usual[:5], Decimal("1.50"), *usual[6:]))
-    scores = anomalies.sale_anomaly_scores(star.with_sales(small_table(spark, rows, SALES.struct)))
-    unusual = scores.where("anomaly_score > 0").select("sale_id", "main_reason", "anomaly_score")
-    expected = [(100, "quantity", math.log(101)), (101, "price", math.log(101))]
-    assert_same_rows(rows_of(unusual), expected)
+def test_each_planted_aspect_outranks_a_sale_that_only_has_nulls(spark):
+    usual = {"customer_id": 1, "product_id": 1, "seller_id": 1, "quantity": 2}
+    usual |= {"unit_price": Decimal("150.00"), "discount": Decimal("0.10")}
+    southern = usual | {"customer_id": 2, "seller_id": 2}
+    generous = usual | {"seller_id": 2, "discount": Decimal("0.20")}
+    planted = {
+        "quantity": usual | {"quantity": 500},
+        "price": usual | {"unit_price": Decimal("1.50")},
+        "discount": usual | {"seller_id": 3, "discount": Decimal("0.90")},
+        "customer": usual | {"customer_id": 2},
+        "seller": usual | {"discount": Decimal("0.20")},
+    }
+    only_nulls = [usual | {name: None} for name in usual]
+    sales = [*planted.values(), *only_nulls, *[usual, southern, generous] * 300]
+    rows = [(key, *map(sale.get, SALES.attributes)) for key, sale in enumerate(sales)]
+    star = six_sales(spark).with_sales(small_table(spark, rows, SALES.struct))
+    scores = anomalies.sale_anomaly_scores(star).orderBy("sale_id").collect()
+    assert [row.main_reason for row in scores[:5]] == list(planted)
+    assert min(row.anomaly_score for row in scores[:5]) > 3
+    assert max(row.anomaly_score for row in scores[5:]) < 0.1
+    # The new seller's only sale is judged by what the other sellers do.
+    assert scores[2].seller_surprise > 2
 
 
 def test_every_sale_gets_a_finite_anomaly_score(spark, odd_dir, any_size):
