@@ -9,15 +9,15 @@ import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.functions.draws import DEFAULT_SEED
 from salesmart.plans import refresh
-from salesmart.plans.consolidate import consolidate, consolidated_files
-from salesmart.plans.end_to_end import raw_to_report
-from salesmart.plans.generate import generate_delivery
+from salesmart.plans.cleanup import clean_labels
+from salesmart.plans.consolidate import consolidate, restore_star, wide_export
+from salesmart.plans.end_to_end import feeds_to_report, raw_to_report
 from salesmart.plans.load import DeliveryRejected, load_strict, load_with_quarantine
 from salesmart.plans.mirror import mirror_star
+from salesmart.plans.monthly_wide import MonthlyWide
 from salesmart.plans.report import kpi_briefing, publish_report
 from salesmart.registry import named_queries
 from salesmart.schema import CUSTOMER_FEED, SALE_FEED
@@ -92,17 +92,18 @@ def _source(spark: SparkSession, args: Namespace) -> StarSource:
     raise UsageError("This job needs --warehouse, --tables or --jdbc")
 
 
+def _feeds(spark: SparkSession, args: Namespace) -> list[DataFrame | None]:
+    return [
+        spark.read.schema(schema).parquet(path) if path else None
+        for path, schema in ((args.sale_feed, SALE_FEED), (args.customer_feed, CUSTOMER_FEED))
+    ]
+
+
 def run_create(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse and its five tables where absent."""
     _warehouse(spark, args).describe().orderBy("table_name", "position").show(_SHOWN_ROWS)
 
 
-def run_generate(spark: SparkSession, args: Namespace) -> None:
-    """Write a delivery with synthetic sales over existing dimensions."""
-    star = _source(spark, args).extract()
-    generate_delivery(star, Delivery(spark, args.output), args.sales, args.seed, args.spanish)
-
-
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse's tables with a delivery."""
     warehouse, delivery = _warehouse(spark, args), Delivery(spark, args.delivery)
@@ -116,7 +117,20 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
 def run_consolidate(spark: SparkSession, args: Namespace) -> None:
     """Join the star into the wide CSV, warn about its quality and print where the parts are."""
     consolidate(_source(spark, args), args.output, args.spanish)
-    print(consolidated_files(spark, args.output))
+    print(wide_export(spark, args.output).location.path)
+
+
+def run_restore(spark: SparkSession, args: Namespace) -> None:
+    """Fill the warehouse from a consolidated CSV alone."""
+    warehouse = _warehouse(spark, args)
+    restore_star(args.consolidated, warehouse)
+    warehouse.row_counts().show()
+
+
+def run_clean_labels(spark: SparkSession, args: Namespace) -> None:
+    """Unify labels that differ only in case, outer spaces or Unicode form, and show the changes."""
+    standards = clean_labels(_warehouse(spark, args))
+    standards.where("spelling <> standard_label").show(_SHOWN_ROWS, truncate=False)
 
 
 def run_briefing(spark: SparkSession, args: Namespace) -> None:
@@ -148,19 +162,20 @@ def run_mirror(spark: SparkSession, args: Namespace) -> None:
 def run_apply_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge the customer and sale feeds into the warehouse."""
     warehouse = _warehouse(spark, args)
-    feeds = (
-        spark.read.schema(schema).parquet(path) if path else None
-        for path, schema in ((args.sale_feed, SALE_FEED), (args.customer_feed, CUSTOMER_FEED))
-    )
-    wide = refresh.monthly_wide_table(spark, args.wide) if args.wide else None
-    refresh.apply_changes(warehouse, *feeds, wide)
-    warehouse.row_counts().show()
+    wide = MonthlyWide(spark, args.wide) if args.wide else None
+    refresh.apply_changes(warehouse, *_feeds(spark, args), wide)
+
+
+def run_update(spark: SparkSession, args: Namespace) -> None:
+    """Merge the feeds, update the wide table and its CSV, and publish a new report."""
+    warehouse = _warehouse(spark, args)
+    report = feeds_to_report(warehouse, args.output, *_feeds(spark, args), args.spanish)
+    print(report.location.path)
 
 
 def run_rebuild_wide(spark: SparkSession, args: Namespace) -> None:
     """Fill the monthly wide table anew, with the dimensions as they are now."""
-    wide = refresh.monthly_wide_table(spark, args.wide)
-    refresh.rebuild_wide(wide, _source(spark, args).extract())
+    MonthlyWide(spark, args.wide).rebuild(_source(spark, args).extract())
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
@@ -185,8 +200,9 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_obsolete(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders and files that a table's latest version no longer uses."""
-    for path in VersionedTable(spark, args.table).obsolete_paths():
+    """Print the folders that a table, or the output of consolidate, no longer uses."""
+    export = wide_export(spark, args.table)
+    for path in (export if export.exists() else VersionedTable(spark, args.table)).obsolete_paths():
         print(path)
 
 
@@ -221,6 +237,11 @@ def _delivery_option(command: ArgumentParser) -> None:
     command.add_argument("--delivery", required=True, help="the folder with the five CSV files")
 
 
+def _feed_options(command: ArgumentParser) -> None:
+    command.add_argument("--sale-feed", help="Parquet files of sale events")
+    command.add_argument("--customer-feed", help="Parquet files of customer events")
+
+
 def _consolidated_option(command: ArgumentParser) -> None:
     command.add_argument("--consolidated", required=True, help="the output of consolidate")
 
@@ -245,10 +266,6 @@ def build_parser() -> ArgumentParser:
 
     command("create", run_create, _warehouse_options)
 
-    generate = command("generate", run_generate, _source_options, _csv_output_options)
-    generate.add_argument("--sales", type=int, default=50_000, help="how many sales to draw")
-    generate.add_argument("--seed", type=int, default=DEFAULT_SEED, help="the seed of the draws")
-
     load = command("load", run_load, _warehouse_options, _delivery_option)
     load.add_argument("--quarantine", action="store_true", help="set bad rows aside and go on")
     load.add_argument("--resume", action="store_true", help="finish a stopped --quarantine load")
@@ -262,11 +279,12 @@ def build_parser() -> ArgumentParser:
     report.add_argument("--top", type=int, default=10, help="the length of the rankings")
 
     command("all", run_all, _name_option, _delivery_option, _csv_output_options)
+    command("update", run_update, _warehouse_options, _feed_options, _csv_output_options)
+    command("restore", run_restore, _warehouse_options, _consolidated_option)
+    command("clean-labels", run_clean_labels, _warehouse_options)
     command("mirror", run_mirror, _source_options)
 
-    changes = command("apply-changes", run_apply_changes, _warehouse_options)
-    changes.add_argument("--sale-feed", help="Parquet files of sale events")
-    changes.add_argument("--customer-feed", help="Parquet files of customer events")
+    changes = command("apply-changes", run_apply_changes, _warehouse_options, _feed_options)
     changes.add_argument("--wide", help="a monthly wide table to keep current as well")
 
     rebuild = command("rebuild-wide", run_rebuild_wide, _source_options)

@@ -32,6 +32,11 @@ def value_sql(field: Field) -> str:
     return f"if({well_formed}, try_cast({raw} AS {field.dtype.simpleString()}), NULL)"
 
 
+def sound_value_sql(field: Field) -> str:
+    """The value of a field that is known not to be malformed."""
+    return f"try_cast(nullif({field.name}, '') AS {field.dtype.simpleString()})"
+
+
 def filled_sql(raw: str) -> str:
     """Whether a raw field holds anything at all. Spaces alone count as content."""
     return f"coalesce({raw} <> '', false)"

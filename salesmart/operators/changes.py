@@ -38,13 +38,6 @@ def last_events(feed: DataFrame, key: str) -> DataFrame:
     return feed.groupBy(key).agg(F.max_by(event, event_order()).alias("last")).select(key, "last.*")
 
 
-def newer_than(events: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """The events that come after every applied event of their key."""
-    earlier = applied.select(F.col(key).alias("applied_key"), event_order().alias("applied_order"))
-    is_outdated = (F.col(key) == F.col("applied_key")) & (event_order() <= F.col("applied_order"))
-    return events.join(earlier, is_outdated, "left_anti")
-
-
 def compare_snapshots(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key of either side, with the structs ``before`` and ``after``; null if absent."""
 

@@ -73,7 +73,7 @@ def _redelivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
 
 def query_csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales file as text fields picked by header name, before any typing."""
-    return _redelivered(spark, data_dir, SALES).drop(BROKEN_RECORD)
+    return _redelivered(spark, data_dir, SALES).select(ROW_NO, *SALES.columns)
 
 
 def query_conform_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.frames import small_table, union_all
+from salesmart.frames import Counted, small_table, union_all
+from salesmart.functions.fields import sound_value_sql, value_sql
 from salesmart.functions.measures import booked_total, total
-from salesmart.operators.conform import FAULT, ORIGINAL, conform, is_sound, parse_records
+from salesmart.operators.conform import FAULT, ORIGINAL, is_sound, parse_records
 from salesmart.operators.constraints import flag_unknown_references
 from salesmart.operators.joins import lookup
 from salesmart.schema import DIMENSIONS, ROW_NO, SALES, TABLES, TableSpec
 from salesmart.session import side_by_side
-from salesmart.sources.delivery import BROKEN_RECORD, Delivery, number_records, temporary_delivery
+from salesmart.sources.csv_records import LINE
+from salesmart.sources.delivery import (
+    BROKEN_RECORD,
+    Delivery,
+    number_records,
+    record_order,
+    temporary_delivery,
+)
+from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import materialize, scratch_folder
-from salesmart.sources.tables import read_raw_tables, read_star
+from salesmart.sources.tables import Star, read_raw_tables, read_star
 from salesmart.sources.versioned import Draft
 from salesmart.sources.warehouse import Transform, Warehouse
 
@@ -47,6 +56,14 @@ class TableLoad(NamedTuple):
     status: str
 
 
+class TableIntake(NamedTuple):
+    """How many rows a lenient load stored in one table, and in its quarantine."""
+
+    table_name: str
+    rows_loaded: int
+    rows_quarantined: int
+
+
 class DeliveryRejected(RuntimeError):
     """A strict load met a table with bad rows. ``report`` covers all five tables."""
 
@@ -72,7 +89,9 @@ def load_strict(delivery: Delivery, warehouse: Warehouse) -> list[TableLoad]:
 
     def write_draft(spec: TableSpec) -> DataFrame:
         table = warehouse.table(spec)
-        drafts[spec] = table.draft(conform(delivery.read(spec), spec))
+        with scratch_folder(warehouse.spark, "lines") as lines:
+            typed = parse_records(delivery.read(spec, lines), spec)
+            drafts[spec] = table.draft(typed.select(*spec.columns, is_sound().alias("is_sound")))
         return table.read_draft(drafts[spec])
 
     report: list[TableLoad] = []
@@ -114,7 +133,7 @@ def load_with_quarantine(
     warehouse: Warehouse,
     resume: bool = False,
     transforms: Mapping[TableSpec, Transform] | None = None,
-) -> list[str]:
+) -> list[TableIntake]:
     """Load the good rows and keep the others, as delivered, in the warehouse's quarantine.
 
     A row is set aside for the first of these reasons: ``malformed``, ``missing_required``,
@@ -122,7 +141,7 @@ def load_with_quarantine(
     that its loaded dimension lacks). ``transforms`` may adjust a table's good rows on their way in.
 
     Each table records the delivery it came from. With ``resume``, tables that already hold this
-    delivery are left alone, which finishes an interrupted load. Returns the tables replaced.
+    delivery are left alone, which finishes an interrupted load. Reports on those replaced.
     """
     spark, fingerprint = warehouse.spark, delivery.fingerprint()
     pending = [
@@ -132,63 +151,113 @@ def load_with_quarantine(
     ]
     with scratch_folder(spark, "staging") as staging:
 
-        def stage(spec: TableSpec) -> DataFrame:
-            parsed = parse_records(delivery.read(spec), spec)
-            return number_records(materialize(parsed, within=staging))
+        def sort_out(spec: TableSpec) -> tuple[Draft, Draft, TableIntake]:
+            classified = _classify(records[spec], spec, warehouse, staging)
+            good, bad = _good_rows(classified, spec), _bad_rows(classified, records[spec])
+            transform = (transforms or {}).get(spec)
+            return _draft_both(transform(good) if transform else good, bad, spec, warehouse)
 
-        def sort_out(spec: TableSpec) -> tuple[Draft, Draft]:
-            return _sort_out(records[spec], spec, warehouse, (transforms or {}).get(spec))
-
-        records = side_by_side(spark, stage, pending)
+        records = side_by_side(spark, lambda spec: _stage(delivery, spec, staging), pending)
+        report = []
         for tables in (DIMENSIONS, [SALES]):
             drafts = side_by_side(spark, sort_out, (spec for spec in tables if spec in pending))
-            for spec, (good, bad) in drafts.items():
+            for spec, (good, bad, intake) in drafts.items():
                 warehouse.quarantine(spec).publish(bad)
                 warehouse.table(spec).publish(good, notes={_DELIVERY_NOTE: fingerprint})
-                log.info("%s loaded", spec.name)
-    return [spec.name for spec in pending]
-
-
-def _sort_out(
-    records: DataFrame, spec: TableSpec, warehouse: Warehouse, transform: Transform | None
-) -> tuple[Draft, Draft]:
-    """Draft a table and its quarantine. The good rows are the rest, so none is lost or doubled."""
-    quarantine = warehouse.quarantine(spec)
-    bad = quarantine.draft(_bad_records(records, spec, warehouse))
-    set_aside = quarantine.read_draft(bad).select(ROW_NO, F.col(spec.key).alias("delivered_id"))
-    good = (
-        records.where(is_sound())
-        .withColumn("delivered_id", F.col(ORIGINAL)[spec.key])
-        .join(set_aside, [ROW_NO, "delivered_id"], "left_anti")
-        .select(*spec.columns)
-    )
-    try:
-        return warehouse.table(spec).draft(transform(good) if transform else good), bad
-    except Exception:
-        bad.discard()
-        raise
+                level = logging.WARNING if intake.rows_quarantined else logging.INFO
+                log.log(level, "%s: %d rows loaded, %d set aside", *intake)
+                report.append(intake)
+    return report
+
 
+def _stage(delivery: Delivery, spec: TableSpec, staging: OwnFolder) -> DataFrame:
+    """Store a table's records as delivered, each with its own fault and the values of its ids."""
+    not_ids = (field.name for field in spec.fields[1:] if not field.refers_to)
+    with scratch_folder(delivery.spark, "lines") as lines:
+        records = parse_records(delivery.read(spec, lines), spec).drop(*not_ids)
+        return materialize(records, staging)
 
-def _bad_records(records: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:
-    """The records that cannot be loaded, with their reason and their fields as delivered."""
+
+def _classify(
+    records: DataFrame, spec: TableSpec, warehouse: Warehouse, staging: OwnFolder
+) -> DataFrame:
+    """Each staged record with the ``reason`` for which it cannot be loaded, if any."""
     # Listing only the repeated ids usually gives a table small enough to spare the rows a shuffle.
-    repeated_ids = materialize(
-        records.where(is_sound())
-        .groupBy(spec.key)
-        .agg(F.min(ROW_NO).alias("first_row_no"), F.count("*").alias("rows"))
-        .where("rows > 1")
-        .drop("rows")
-    )
-    faults = [F.col(FAULT), F.when(F.col(ROW_NO) > F.col("first_row_no"), DUPLICATE_KEY)]
+    sound = records.where(is_sound())
+    repeated = materialize(sound.groupBy(spec.key).count().where("count > 1"), staging)
+    rivals = lookup(sound, repeated, spec.key, "inner", spread_by=LINE)
+    order = record_order(records)
+    firsts = materialize(rivals.groupBy(spec.key).agg(F.min(order).alias("first")), staging)
+    faults = [F.col(FAULT), F.when(order > F.col("first"), DUPLICATE_KEY)]
     marked = records
     if spec == SALES:
         dimensions = {dimension: warehouse.read(dimension) for dimension in DIMENSIONS}
         marked = flag_unknown_references(records, dimensions, UNKNOWN_REFERENCE)
         faults.append(F.when(F.col(UNKNOWN_REFERENCE), UNKNOWN_REFERENCE))
-    return (
-        lookup(marked, repeated_ids, spec.key, spread_by=ROW_NO, profile=records)
-        .select(ROW_NO, F.coalesce(*faults).alias("reason"), f"{ORIGINAL}.*", BROKEN_RECORD)
-        .where("reason IS NOT NULL")
+    marked = lookup(marked, firsts, spec.key, spread_by=LINE, profile=records)
+    return marked.withColumn("reason", F.coalesce(*faults))
+
+
+def _good_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
+    values = (f"{sound_value_sql(field)} AS {field.name}" for field in spec.fields)
+    return classified.where("reason IS NULL").select(f"{ORIGINAL}.*").selectExpr(*values)
+
+
+def _bad_rows(classified: DataFrame, records: DataFrame) -> DataFrame:
+    numbered = number_records(classified.where("reason IS NOT NULL"), records)
+    return numbered.select(ROW_NO, "reason", f"{ORIGINAL}.*", BROKEN_RECORD)
+
+
+def _draft_both(
+    good: DataFrame, bad: DataFrame, spec: TableSpec, warehouse: Warehouse
+) -> tuple[Draft, Draft, TableIntake]:
+    """Draft a table and its quarantine, or neither, and count what was written."""
+    loaded, set_aside = Counted(good), Counted(bad)
+    quarantine = warehouse.quarantine(spec).draft(set_aside.rows)
+    try:
+        table = warehouse.table(spec).draft(loaded.rows)
+    except Exception:
+        quarantine.discard()
+        raise
+    return table, quarantine, TableIntake(spec.name, loaded.count(), set_aside.count())
+
+
+def reconcile_load(before: Star, warehouse: Warehouse, report: Sequence[TableIntake]) -> DataFrame:
+    """Account for the rows, ids and revenue of each table that a lenient load has just replaced."""
+
+    def account(spec: TableSpec) -> DataFrame:
+        revenue = "revenue" if spec == SALES else "CAST(NULL AS decimal(10,2)) AS revenue"
+        old = before[spec].selectExpr(f"{spec.key} AS old_id", revenue)
+        new = warehouse.read(spec).selectExpr(f"{spec.key} AS new_id", revenue)
+        both = old.alias("old").join(new.alias("new"), F.expr("old_id = new_id"), "full")
+        return both.select(
+            F.lit(spec.name).alias("table_name"),
+            F.count("old_id").alias("rows_before"),
+            F.count_if(F.isnull("old_id")).alias("ids_added"),
+            F.count_if(F.isnull("new_id")).alias("ids_removed"),
+            booked_total("old.revenue").alias("revenue_before"),
+            booked_total("new.revenue").alias("revenue_loaded"),
+        )
+
+    readable = f"{value_sql(SALES.field('revenue'))} AS revenue"
+    set_aside = warehouse.quarantine(SALES).read().selectExpr(readable)
+    amounts = {
+        "revenue_before": F.col("revenue_before"),
+        "revenue_loaded": F.col("revenue_loaded"),
+        "revenue_quarantined": set_aside.select(booked_total("revenue")).scalar(),
+    }
+    schema = "table_name string, rows_loaded bigint, rows_quarantined bigint"
+    counts = small_table(warehouse.spark, report, schema)
+    is_sales = F.col("table_name") == SALES.name
+    return counts.join(union_all(map(account, TABLES)), "table_name").select(
+        "table_name",
+        "rows_before",
+        F.expr("rows_loaded + rows_quarantined AS rows_read"),
+        "rows_loaded",
+        "rows_quarantined",
+        "ids_added",
+        "ids_removed",
+        *(F.when(is_sales, amount).alias(name) for name, amount in amounts.items()),
     )
 
 
@@ -229,8 +298,7 @@ def query_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_star_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the strict load does with the raw delivery, tried on a copy of the warehouse."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.store(read_star(spark, data_dir))
+    warehouse = Warehouse.temporary_copy(read_star(spark, data_dir))
     with temporary_delivery(spark, read_raw_tables(spark, data_dir, extra_fields=True)) as delivery:
         report = _attempt_strict_load(delivery, warehouse)
     tables = _with_row_counts(report, warehouse)
@@ -243,3 +311,11 @@ def query_star_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_delivery(spark, read_raw_tables(spark, data_dir, extra_fields=True)) as delivery:
         load_with_quarantine(delivery, warehouse)
     return quarantined_rows(warehouse)
+
+
+def query_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where all rows and revenue go when the raw delivery replaces a copy of the warehouse."""
+    warehouse = Warehouse.temporary_copy(read_star(spark, data_dir))
+    before = warehouse.extract()
+    with temporary_delivery(spark, read_raw_tables(spark, data_dir, extra_fields=True)) as delivery:
+        return reconcile_load(before, warehouse, load_with_quarantine(delivery, warehouse))

@@ -5,28 +5,23 @@ Text survives a round trip exactly, except that empty text reads back as null.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StructType
 
 from salesmart.schema import TEXT, Field
-from salesmart.sizing import split_size
-from salesmart.sources.files import Location, file_listing
-
-log = logging.getLogger(__name__)
+from salesmart.sources.csv_records import CsvInput
+from salesmart.sources.files import Location, OwnFolder
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
-# A file whose fields may hold line breaks is read by one task, so written parts are kept small.
+# Many readers, `read_written_csv` among them, give each part to one task.
 _RECORDS_PER_PART = 500_000
-_MAX_SPLITS_PER_TASK = 4
 
-# A line that closes every quoted field that it opens.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_SCHEMA_FILE = "_schema.ddl"
+_OWN_FILES = ("part-", "_SUCCESS", _SCHEMA_FILE)
+_RETIRED = "_retired"
 
 
 class MissingColumnsError(ValueError):
@@ -39,28 +34,48 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader for a file or folder of parts. It fails on a part whose header differs."""
-    multiline = not _should_split(spark, path)
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read back what `write_csv` wrote. Such parts are small and need no search for records."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(path, schema=schema, mode="FAILFAST", pathGlobFilter="part-*")
+
+
+class CsvExport:
+    """A folder of CSV parts under a fixed name, which any CSV reader can open.
+
+    New rows are written out of sight and then take the name, so a failed write leaves the earlier
+    ones in place. Those move to the hidden folder ``_retired`` beside it; nothing is deleted.
+    """
+
+    def __init__(self, location: Location):
+        self.location = location
+        self._retired = location.parent / _RETIRED
 
+    def exists(self) -> bool:
+        return (self.location / _SCHEMA_FILE).exists()
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task and can safely be cut at any line break."""
-    limit = _MAX_SPLITS_PER_TASK * split_size(spark)
-    if Location(spark, path).size() <= limit:
-        return False
-    if file_listing(spark, path).where(F.col("length") > limit).isEmpty():
-        return False
-    line = F.col("value")
-    if spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty():
-        return True
-    log.warning("%s has line breaks within fields; send smaller parts for a faster read", path)
-    return False
+    def replace(self, rows: DataFrame) -> None:
+        """Put the rows in place of the earlier ones. Files that others put there stay."""
+        if self.location.exists() and not self.exists():
+            raise FileExistsError(f"{self.location.path} is not an export of this job")
+        with OwnFolder(self._retired, "draft") as draft:
+            write_csv(rows, draft.path)
+            (draft / _SCHEMA_FILE).publish_text(rows.schema.toNullable().toDDL())
+            earlier = OwnFolder(self._retired, "export")
+            if self.exists():
+                self.location.rename(earlier)
+            draft.rename(self.location)
+        for name in earlier.names():
+            if not name.startswith(_OWN_FILES):
+                (earlier / name).rename(self.location / name)
 
+    def read(self) -> DataFrame:
+        schema = (self.location / _SCHEMA_FILE).read_text()
+        return read_written_csv(self.location.spark, self.location.path, schema)
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+    def obsolete_paths(self) -> list[str]:
+        """The earlier exports, for a retention policy. A running writer's draft is among them."""
+        return [(self._retired / name).path for name in self._retired.names()]
 
 
 def match_columns(header: Sequence[str], fields: Sequence[Field], origin: str) -> dict[str, Field]:
@@ -72,19 +87,36 @@ def match_columns(header: Sequence[str], fields: Sequence[Field], origin: str) -
     return matches
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read files that have exactly these columns. A value that won't fit its type fails."""
-    return csv_reader(spark, path).csv(path, schema=schema, mode="FAILFAST")
+def picked_fields_sql(source: CsvInput, fields: Sequence[Field]) -> list[str]:
+    """Expressions that take these fields from a source's records, as text under their own names."""
+    return [
+        f"nullif(get(fields, {source.header.index(name)}), '') AS {field.name}"
+        for name, field in match_columns(source.header, fields, source.path).items()
+    ]
 
 
 def read_typed_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """Pick the fields by header name and read them into their declared types."""
-    header = read_header(spark, path)
-    matches = match_columns(header, fields, path)
-    schema = StructType(
-        [StructField(name, matches[name].dtype if name in matches else TEXT) for name in header]
-    )
-    return read_csv(spark, path, schema).select(*matches).toDF(*(field.name for field in fields))
+    """Pick the fields of any CSV by header name and read them into their declared types.
+
+    Whole numbers may end in ``.0``, as tools write them that hold a column with nulls as floats.
+    A value that won't fit its type fails, and so does a record with too few or too many fields.
+    """
+    source = CsvInput(spark, path)
+    picked = picked_fields_sql(source, fields)
+    complete = f"array_size(fields) = {len(source.header)}"
+    checked = f"if({complete}, fields, raise_error('Broken record: ' || record)) AS fields"
+    texts = source.records().selectExpr(checked).selectExpr(*picked)
+    return texts.selectExpr(*(f"{_typed_sql(field)} AS {field.name}" for field in fields))
+
+
+def _typed_sql(field: Field) -> str:
+    text = name = field.name
+    if field.dtype == TEXT:
+        return text
+    if isinstance(field.dtype, IntegralType):
+        text = f"if(endswith({name}, '.0'), left({name}, length({name}) - 2), {name})"
+    failure = f"if({name} IS NULL, NULL, raise_error('Unreadable {name}: ' || {name}))"
+    return f"coalesce(try_cast({text} AS {field.dtype.simpleString()}), {failure})"
 
 
 def spanish_headers(fields: Sequence[Field]) -> Mapping[str, str]:

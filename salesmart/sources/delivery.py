@@ -5,30 +5,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from salesmart.schema import ROW_NO, TABLES, TEXT, TableSpec
+from salesmart.operators.ordering import Ordering
+from salesmart.schema import ROW_NO, TABLES, TableSpec
 from salesmart.session import side_by_side
 from salesmart.sizing import use_all_cores
-from salesmart.sources.csv_files import (
-    csv_reader,
-    match_columns,
-    read_header,
-    spanish_headers,
-    write_csv,
-)
-from salesmart.sources.files import Location, file_listing
-from salesmart.sources.scratch import materialize, scratch_folder
+from salesmart.sources.csv_files import picked_fields_sql, spanish_headers, write_csv
+from salesmart.sources.csv_records import LINE, SPLIT, CsvInput
+from salesmart.sources.files import Location, OwnFolder, file_listing
+from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import Star
 
 # The text of a record that has more or fewer fields than the header; null for all others.
 BROKEN_RECORD = "broken_record"
 
-# The file and offset of the piece from which a record with a provisional number was read.
-_SPLIT = "_split"
-
 
 class Delivery:
     """Reads and writes the files of a delivery.
@@ -51,30 +43,20 @@ class Delivery:
             raise ValueError(f"{self.folder.path} holds {spec.name} twice: {', '.join(found)}")
         return (self.folder / found[0]).path
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The table's fields as unparsed text, picked by header name, beside ``row_no``.
+    def read(self, spec: TableSpec, within: OwnFolder | None = None) -> DataFrame:
+        """The table's fields as unparsed text, picked by header name, and each record's place.
 
-        Extra columns are dropped and a missing one is an error. A file may number its records
-        in a unique ``row_no`` of its own. Otherwise they get provisional numbers, which
-        ``number_records`` makes consecutive.
+        Extra columns are dropped and a missing one is an error. A ``row_no`` that the file has of
+        its own is kept, and is null where it is no number. Scratch data goes ``within`` a folder.
         """
-        path = self.locate(spec)
-        header = read_header(self.spark, path)
-        matches = match_columns(header, spec.fields, path)
-        schema = StructType([StructField(name, TEXT) for name in (*header, BROKEN_RECORD)])
-        records = (
-            csv_reader(self.spark, path)
-            .options(columnNameOfCorruptRecord=BROKEN_RECORD, columnPruning=False)
-            .csv(path, schema=schema)
-        )
-        fields = [*(f"{name} AS {field.name}" for name, field in matches.items()), BROKEN_RECORD]
-        if ROW_NO in header:
-            return records.selectExpr(f"bigint({ROW_NO}) AS {ROW_NO}", *fields)
-        return records.selectExpr(
-            f"monotonically_increasing_id() AS {ROW_NO}",
-            *fields,
-            f"struct(_metadata.file_name, _metadata.file_block_start) AS {_SPLIT}",
-        )
+        source = CsvInput(self.spark, self.locate(spec))
+        columns = [SPLIT, LINE, *picked_fields_sql(source, spec.fields)]
+        complete = f"array_size(fields) = {len(source.header)}"
+        columns.append(f"if({complete}, NULL, record) AS {BROKEN_RECORD}")
+        if ROW_NO in source.header:
+            place = source.header.index(ROW_NO)
+            columns.append(f"try_cast(get(fields, {place}) AS bigint) AS {ROW_NO}")
+        return source.records(within).selectExpr(*columns)
 
     def write(self, spec: TableSpec, rows: DataFrame, spanish: bool = False) -> None:
         """Add one table's file, optionally with the Spanish file name and headers."""
@@ -92,20 +74,26 @@ class Delivery:
         return files.agg(F.zeroifnull(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
 
 
-def number_records(stored: DataFrame) -> DataFrame:
-    """Turn provisional row numbers into each record's place in its table's files, from 1.
+def number_records(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give some of the stored records their place among all, from 1, unless they have a ``row_no``.
 
-    The rows must have been stored since they were read, because they are scanned twice. Parts
-    count in the order of their names.
+    Parts count in the order of their names. Of the other records, only the places are shuffled.
     """
-    if _SPLIT not in stored.columns:
-        return stored
-    records_so_far = F.sum(F.count("*")).over(Window.orderBy(_SPLIT))
-    shift = (records_so_far - F.max(ROW_NO)).alias("_shift")
-    # No larger than the list of splits that Spark itself keeps for the scan.
-    one_row_per_split = materialize(stored.groupBy(_SPLIT).agg(shift))
-    shifted = stored.join(F.broadcast(one_row_per_split), _SPLIT)
-    return shifted.withColumn(ROW_NO, F.col(ROW_NO) + F.col("_shift")).drop(_SPLIT, "_shift")
+    if ROW_NO in wanted.columns:
+        return wanted
+    by_split = Ordering([SPLIT])
+    splits = by_split.sliced(stored.groupBy(SPLIT).count())
+    splits = by_split.with_running_totals(splits, so_far=F.col("count"))
+    from_end = F.row_number().over(Window.partitionBy(SPLIT).orderBy(F.desc(LINE)))
+    places = stored.select(SPLIT, LINE).join(splits, SPLIT)
+    numbers = places.select(SPLIT, LINE, (F.col("so_far") + 1 - from_end).alias(ROW_NO))
+    return wanted.join(numbers, [SPLIT, LINE])
+
+
+def record_order(records: DataFrame) -> Column:
+    """Orders records without ties: by any ``row_no``, nulls last, then by their place."""
+    own = [F.isnull(ROW_NO).alias("unnumbered"), ROW_NO] if ROW_NO in records.columns else []
+    return F.struct(*own, SPLIT, LINE)
 
 
 @contextmanager

@@ -23,13 +23,13 @@ class Location:
         """The absolute form of the path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.uri.rpartition("/")[0])
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"Cannot create the folder {self.path}")
@@ -39,10 +39,6 @@ class Location:
         matches = self._matches(pattern)
         return [matches[place].getPath().getName() for place in range(len(matches))]
 
-    def count(self, pattern: str) -> int:
-        """How many names in this folder match a glob pattern."""
-        return len(self._matches(pattern))
-
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         matches = self._matches(pattern)

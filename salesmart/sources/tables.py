@@ -21,6 +21,7 @@ from salesmart.schema import (
     TableSpec,
 )
 from salesmart.sources.files import Location
+from salesmart.sources.keyed import without_voids
 from salesmart.sources.versioned import VersionedTable
 
 
@@ -90,7 +91,7 @@ class TableFolder:
         if plain.exists():
             reader = self.spark.read.schema(schema) if schema else self.spark.read
             return reader.parquet(plain.path)
-        rows = VersionedTable(self.spark, (self.folder / name).path).read()
+        rows = without_voids(VersionedTable(self.spark, (self.folder / name).path).read())
         return rows.select(*schema.names) if schema else rows
 
 

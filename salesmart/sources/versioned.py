@@ -15,21 +15,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.frames import rows_with_keys, small_table
-from salesmart.sources.csv_files import read_csv, write_csv
+from salesmart.frames import small_table
 from salesmart.sources.files import Location, OwnFolder
 
-# Folders relative to the table's location, each with the names of files that no longer count.
-Folders = dict[str, list[str]]
-
-# The note that lists the folders, beside the data, of the change events that a table has taken.
-EVENTS_NOTE = "events"
+# Paths relative to the table's location.
+Folders = list[str]
 
 _DATA = "data"
 _APPENDED = "data_appended"
@@ -46,6 +41,15 @@ class Version:
     folders: Folders
     notes: dict
 
+    def folders_in(self, partitions: Collection[str] | None) -> Folders:
+        """The folders of these partitions, or with None all folders."""
+        if partitions is None:
+            return self.folders
+        return [name for name in self.folders if _partition(name) in partitions]
+
+    def folders_outside(self, partitions: Collection[str]) -> Folders:
+        return [name for name in self.folders if _partition(name) not in partitions]
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -100,31 +104,26 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The latest rows, or those of some partitions. Later writes don't affect the result."""
-        version = self._existing()
-        folders = {
-            folder: retired
-            for folder, retired in version.folders.items()
-            if partitions is None or _partition(folder) in partitions
-        }
-        return self._read(folders, version.schema)
+        return self.read_version(self._existing(), partitions)
+
+    def read_version(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
+        return self._read(version.folders_in(partitions), version.schema)
 
     def data_paths(self) -> list[str]:
         """The folders that hold the latest version."""
         return [f"{self.location.path}/{folder}" for folder in self._existing().folders]
 
     def obsolete_paths(self) -> list[str]:
-        """The folders and files that the latest version doesn't use, for a retention policy.
+        """The folders that the latest version doesn't use, for a retention policy.
 
         A running writer's draft is among them, so act on the list only while none is running.
         """
-        folders = self._existing().folders
-        written = self.location.names(f"{{{_DATA},{EVENTS_NOTE}}}_*")
+        folders = set(self._existing().folders)
         in_use = {folder.partition("/")[0] for folder in folders}
-        unused = list(set(written).difference(in_use, self.note(EVENTS_NOTE) or []))
-        for name in in_use - folders.keys():
-            parts = (f"{name}/{part}" for part in (self.location / name).names(f"{_PARTITION}=*"))
-            unused += (part for part in parts if part not in folders)
-        unused += (f"{folder}/{file}" for folder, retired in folders.items() for file in retired)
+        unused = set(self.location.names(f"{_DATA}_*")) - in_use
+        for name in in_use - folders:
+            parts = {f"{name}/{part}" for part in (self.location / name).names(f"{_PARTITION}=*")}
+            unused |= parts - folders
         return [f"{self.location.path}/{name}" for name in sorted(unused)]
 
     def partitions(self) -> set[str]:
@@ -140,7 +139,7 @@ class VersionedTable:
         before = self.current()
         target = OwnFolder(self.location, kind)
         try:
-            folders = {folder: [] for folder in self._write(rows, target)}
+            folders = self._write(rows, target)
         except Exception:
             target.remove()
             raise
@@ -162,39 +161,25 @@ class VersionedTable:
     ) -> None:
         """Drop the given partitions and add ``rows``, in one step."""
         before = self._existing()
-        kept = {name: [] for name in before.folders if _partition(name) not in partitions}
-        self._amend(before, kept, self.draft(rows), notes)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Drop the rows whose key is in ``keys``, a stored one-column table, and add ``rows``.
-
-        Only the files that hold one of the keys are rewritten. Changes mostly concern recent rows,
-        so that is usually a small part of the table. The table must not be partitioned.
-        """
-        before, (key,) = self._existing(), keys.columns
-        touched = self._files_holding(before, keys)
-        if touched:
-            holding = self._read(dict.fromkeys(touched, ()), before.schema)
-            unchanged = holding.where(in_files_sql(touched)).join(keys, key, "left_anti")
-            rows = unchanged.unionByName(rows, allowMissingColumns=True)
-        kept = dict(before.folders)
-        for folder, files in touched.items():
-            kept[folder] = kept[folder] + files
-            if len(kept[folder]) == (self.location / folder).count("*.parquet"):
-                del kept[folder]
-        self._amend(before, kept, self.draft(rows), notes)
+        self._amend(before, before.folders_outside(partitions), self.draft(rows), notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add rows. Once appends have left many small folders, these are rewritten as one."""
         before = self._existing()
         kept, kind = before.folders, _APPENDED
-        small = {name: retired for name, retired in kept.items() if name.startswith(_APPENDED)}
+        small = [name for name in kept if name.startswith(_APPENDED)]
         if len(small) >= _MAX_APPENDED_FOLDERS:
             rows = self._read(small, before.schema).unionByName(rows)
-            kept, kind = {name: kept[name] for name in kept if name not in small}, _DATA
-        self._amend(before, kept, self.draft(self._evenly_sized(rows), kind), notes)
+            kept, kind = [name for name in kept if not name.startswith(_APPENDED)], _DATA
+        self._amend(before, kept, self.draft(self.evenly_sized(rows), kind), notes)
 
-    def _evenly_sized(self, rows: DataFrame) -> DataFrame:
+    def annotate(self, notes: Mapping) -> None:
+        """Add notes without touching any row."""
+        before = self._existing()
+        self._record(replace(before, number=before.number + 1, notes=before.notes | dict(notes)))
+
+    def evenly_sized(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they are written as few files of a good size."""
         if self.partition_by is None:
             return rows.hint("rebalance")
         labelled = rows.withColumn(_PARTITION, self.partition_by)
@@ -205,17 +190,7 @@ class VersionedTable:
         added = [field for field in draft.schema if field.name not in before.schema.names]
         schema = StructType([*before.schema, *added])
         notes = before.notes | dict(notes or {})
-        self._record(Version(before.number + 1, schema, kept | draft.folders, notes))
-
-    def _files_holding(self, version: Version, keys: DataFrame) -> Folders:
-        files: Folders = {}
-        if version.folders:
-            file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-            located = self._read(version.folders, version.schema).select(*keys.columns, file)
-            for row in rows_with_keys(located, keys).select("file").distinct().collect():
-                folder, name = row.file.split("/")
-                files.setdefault(folder, []).append(name)
-        return files
+        self._record(Version(before.number + 1, schema, kept + draft.folders, notes))
 
     def _existing(self) -> Version:
         version = self.current()
@@ -231,13 +206,10 @@ class VersionedTable:
         self._manifest(version.number).publish_text(json.dumps(manifest))
         self._last_seen = version
 
-    def _read(self, folders: Mapping[str, Collection[str]], schema: StructType) -> DataFrame:
+    def _read(self, folders: Folders, schema: StructType) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema)
-        rows = self._scan([f"{self.location.path}/{folder}" for folder in folders], schema)
-        return rows.where(f"NOT {in_files_sql(folders)}") if any(folders.values()) else rows
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        paths = (f"{self.location.path}/{folder}" for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, target: OwnFolder) -> list[str]:
@@ -249,29 +221,5 @@ class VersionedTable:
         return [f"{target.name}/{name}" for name in target.names(f"{_PARTITION}=*")]
 
 
-class VersionedCsv(VersionedTable):
-    """A table that is stored as one folder of CSV parts and only ever replaced whole."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        (path,) = paths
-        return read_csv(self.spark, path, schema)
-
-    def _write(self, rows: DataFrame, target: OwnFolder) -> list[str]:
-        write_csv(rows, target.path)
-        return [target.name]
-
-
-def in_files_sql(files: Mapping[str, Collection[str]]) -> str:
-    """A condition for the rows of the listed files, by which Spark skips whole files.
-
-    Spark gives the files of each write a unique name, so the folders need no comparing.
-    """
-    names = ", ".join(f"'{name}'" for listed in files.values() for name in listed)
-    return f"(_metadata.file_name IN ({names}))" if names else "false"
-
-
 def _partition(folder: str) -> str:
     return folder.partition("=")[2]

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.frames import small_table, union_all
+from salesmart.frames import Counted, small_table, union_all
 from salesmart.schema import TABLES, TableSpec
 from salesmart.session import side_by_side
 from salesmart.sources.files import Location
+from salesmart.sources.keyed import IS_VOID, KeyedTable
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import Star
-from salesmart.sources.versioned import Draft, Version, VersionedTable, in_files_sql
+from salesmart.sources.versioned import Draft, Version, VersionedTable
+
+log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _MAX_SCANS_PER_VIEW = 8
+_LOAD_NOTE = "loaded_in"
 _DEFINITION_FILE = "_definition.json"
 _DEFINITION_SCHEMA = (
     "table_name string, column_name string, position int, data_type string, "
@@ -61,6 +66,13 @@ class Warehouse:
         folder = scratch_folder(spark, "warehouse")
         return cls.create(spark, folder.name, folder.path)
 
+    @classmethod
+    def temporary_copy(cls, star: Star, specs: Sequence[TableSpec] = TABLES) -> Warehouse:
+        """A temporary warehouse that starts with these tables of a star."""
+        warehouse = cls.temporary(star[specs[0]].sparkSession)
+        warehouse.store(star, specs)
+        return warehouse
+
     def table(self, spec: TableSpec) -> StarTable:
         return self._tables[spec]
 
@@ -75,15 +87,19 @@ class Warehouse:
         """All five tables as they are now. Later loads don't affect the result."""
         return Star.of({spec: self.read(spec) for spec in TABLES})
 
-    def replace(self, spec: TableSpec, rows: DataFrame, transform: Transform | None = None) -> None:
-        """Replace a table's rows, whole or not at all, after an optional transform."""
+    def replace(self, spec: TableSpec, rows: DataFrame, transform: Transform | None = None) -> int:
+        """Replace a table's rows, whole or not at all, after an optional transform. Counts them."""
         rows = rows.transform(transform) if transform else rows
         casts = (f"cast({field.name} AS {field.dtype.simpleString()})" for field in spec.fields)
-        self.table(spec).replace(rows.selectExpr(*casts).toDF(*spec.columns))
+        typed = Counted(rows.selectExpr(*casts).toDF(*spec.columns))
+        self.table(spec).replace(typed.rows)
+        log.info("%s replaced with %d rows", spec.name, typed.count())
+        return typed.count()
 
-    def store(self, star: Star, specs: Iterable[TableSpec] = TABLES) -> None:
-        """Copy tables of a star in as they are, without auditing them."""
-        side_by_side(self.spark, lambda spec: self.replace(spec, star[spec]), specs)
+    def store(self, star: Star, specs: Iterable[TableSpec] = TABLES) -> dict[str, int]:
+        """Copy tables of a star in as they are, without auditing them. Returns their row counts."""
+        counts = side_by_side(self.spark, lambda spec: self.replace(spec, star[spec]), specs)
+        return {spec.name: count for spec, count in counts.items()}
 
     def row_counts(self) -> DataFrame:
         """One row per table: ``table_name`` and ``row_count``."""
@@ -106,11 +122,11 @@ class Warehouse:
             raise WarehouseError(f"The database {self.name} already lies at {actual}")
 
 
-class StarTable(VersionedTable):
+class StarTable(KeyedTable):
     """One of the warehouse's tables. It keeps its columns, and a catalog view follows its rows."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        super().__init__(warehouse.spark, f"{warehouse.location}/{spec.name}")
+        super().__init__(warehouse.spark, f"{warehouse.location}/{spec.name}", spec.key)
         self.spec = spec
         self.view = f"`{warehouse.name}`.{spec.name}"
 
@@ -137,8 +153,13 @@ class StarTable(VersionedTable):
         unfit = [field.name for field in self.spec.fields if drafted.get(field.name) != field.dtype]
         if unfit:
             raise WarehouseError(f"{self.view} would lose or change the columns {', '.join(unfit)}")
+        notes = {**(notes or {}), _LOAD_NOTE: draft.number}
         super().publish(dataclasses.replace(draft, schema=self.spec.struct), notes)
 
+    def loaded_in(self) -> int:
+        """The version that the latest full load made, or 0 if there was none."""
+        return self.note(_LOAD_NOTE) or 0
+
     def _record(self, version: Version) -> None:
         super()._record(version)
         self._point_view(version)
@@ -158,9 +179,9 @@ class StarTable(VersionedTable):
             # One pattern is planned faster than many scans, though Spark logs a warning for it.
             folders = ["{" + ",".join(folders) + "}"]
         location = self.location.path.replace("`", "``")
+        current = f" WHERE {IS_VOID} IS NOT TRUE" if IS_VOID in version.schema.names else ""
         return " UNION ALL ".join(
-            f"SELECT {', '.join(self.spec.columns)} FROM parquet.`{location}/{folder}` "
-            f"WHERE NOT {in_files_sql(version.folders)}"
+            f"SELECT {', '.join(self.spec.columns)} FROM parquet.`{location}/{folder}`{current}"
             for folder in folders
         )
 

@@ -2,7 +2,7 @@
 
 Events may arrive any time late and still count, so the jobs set no watermark. Spark's state store
 holds only the ids of the events seen, on disk in RocksDB. Everything else is kept in tables. Those
-that grow with the sales are partitioned by time, and a batch rewrites just the weeks it touches.
+that grow with the sales are partitioned by week or by id, and a batch rewrites only what it hits.
 """
 
 from __future__ import annotations

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.frames import rows_with_keys
 from salesmart.functions.measures import add_up, measures
 from salesmart.operators.changes import event_order, is_void, last_events
 from salesmart.operators.kpis import PERIOD_MEASURES, sales_by_month
 from salesmart.operators.wide import totals_by, wide_attributes
 from salesmart.schema import DATES, ID, INSTANT
+from salesmart.sources.keyed import KeyedTable
 from salesmart.sources.tables import StarSource, TableFolder
 from salesmart.streaming.job import SaleFeedJob, StreamTable
 from salesmart.streaming.replay import replay_stored_feed
@@ -22,14 +22,14 @@ _LEDGER_COLUMNS = ["sale_id", "changed_at", "event_id", *_STATE]
 class MonthlyTrend(SaleFeedJob):
     """Starts from the warehouse's sales and moves each month by what a batch changes.
 
-    A ledger holds the states of every sale, beginning with the figures that the warehouse had at
-    the first start. A batch takes out each of its sales' latest state so far and puts in the latest
-    state now. For a repeated or outdated event the two cancel, so no ids need remembering.
+    A ledger holds one state per sale, at first the warehouse's, in ranges of ids of which a batch
+    reads and rewrites only those that it hits. The batch takes out each of its sales' state so far
+    and puts in the latest now. For a repeated or outdated event the two cancel.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, warehouse: StarSource):
         super().__init__(spark, output_dir)
-        self.ledger = StreamTable(spark, f"{output_dir}/ledger")
+        self.ledger = KeyedTable(spark, f"{output_dir}/ledger", "sale_id")
         self.calendar = StreamTable(spark, f"{output_dir}/calendar")
         self.months = StreamTable(spark, f"{output_dir}/sales_by_month")
         if not self.months.exists():
@@ -39,7 +39,8 @@ class MonthlyTrend(SaleFeedJob):
                 "event_id": F.lit(None).cast(ID),
                 "is_void": F.lit(False),
             }
-            self.ledger.replace(star.sales.withColumns(before_any_event).select(*_LEDGER_COLUMNS))
+            states = star.sales.withColumns(before_any_event).select(*_LEDGER_COLUMNS)
+            self.ledger.replace_in_ranges(states)
             self.calendar.replace(wide_attributes(star, DATES).select("date_id", "year_month"))
             self.months.replace(sales_by_month(totals_by(star, DATES, *PERIOD_MEASURES)))
 
@@ -52,14 +53,14 @@ class MonthlyTrend(SaleFeedJob):
             moves = self._moves(events).join(self.calendar.read(), "date_id").drop("date_id")
             months = add_up(self.months.read().unionByName(moves), ["year_month"], *PERIOD_MEASURES)
             self.months.rewrite_batch(months.where("transactions > 0"), None, batch_id)
-        self.ledger.append_batch(last_events(events, "sale_id"), batch_id)
+        self.ledger.merge(last_events(events, "sale_id"))
 
     def result(self) -> DataFrame:
         return self.months.read().orderBy("year_month")
 
     def _moves(self, events: DataFrame) -> DataFrame:
         """Signed changes to the totals of each ``date_id``."""
-        known = rows_with_keys(self.ledger.read(), events.select("sale_id").distinct())
+        known = self.ledger.states_of(events.select("sale_id").distinct())
         known = known.withColumn("is_known", F.lit(True))
         state, recency = F.struct(*_STATE), event_order()
         latest = (

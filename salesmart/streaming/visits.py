@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from salesmart.functions.labels import all_present
 from salesmart.functions.measures import measures, subtotals
 from salesmart.operators.changes import new_sales
+from salesmart.sources.scratch import materialize, scratch_folder
 from salesmart.streaming.job import SaleFeedJob, by_week
 from salesmart.streaming.replay import replay_stored_feed
 
+# Visits lie in the week in which they end, so the longest one says how far ahead to look.
+_LONGEST_NOTE = "longest_days"
 _FIGURES = ("transactions", "total_revenue")
 _SCHEMA = (
     "customer_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, "
@@ -36,11 +39,36 @@ class CustomerVisits(SaleFeedJob):
         return new_sales(named, "customer_id", "changed_at", "revenue")
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
-        gap = F.expr(f"INTERVAL {self.gap}")
-        first_week = events.agg(by_week(F.min("changed_at") - gap)).first()[0]
-        if first_week is None:
+        """Merge the batch's customers only, and rewrite only the weeks in which a visit changes."""
+        if self.visits.has_batch(batch_id):
             return
-        weeks = {week for week in self.visits.partitions() if week >= first_week}
+        with scratch_folder(self.spark, "visits") as work:
+            grown = materialize(self._grown_visits(events), work)
+            absorbed = grown.select("customer_id", F.explode("absorbed").alias("visit_end"))
+            weeks = self.visits.partitions_of(absorbed.unionByName(grown.select(*absorbed.columns)))
+            if not weeks:
+                return
+            kept = self.visits.read(weeks).join(absorbed, absorbed.columns, "left_anti")
+            (days,) = grown.agg(F.max(F.datediff("visit_end", "visit_start"))).first()
+            if days > self._longest_days():
+                self.visits.annotate({_LONGEST_NOTE: days})
+            self.visits.rewrite_batch(kept.unionByName(grown.drop("absorbed")), weeks, batch_id)
+
+    def _longest_days(self) -> int:
+        return self.visits.note(_LONGEST_NOTE) or 0
+
+    def _within_reach(self, events: DataFrame) -> DataFrame:
+        """The stored visits of the batch's customers, in the weeks that its events can reach."""
+        gap, moment = F.expr(f"INTERVAL {self.gap}"), F.col("changed_at")
+        latest_end = F.date_add((moment + gap).cast("date"), self._longest_days())
+        reached = F.explode(F.sequence((moment - gap).cast("date"), latest_end)).alias("visit_end")
+        nearby = self.visits.read(self.visits.partitions_of(events.select(reached)))
+        return nearby.join(events.select("customer_id").distinct(), "customer_id", "left_semi")
+
+    def _grown_visits(self, events: DataFrame) -> DataFrame:
+        """The visits that hold a new event, with the ends of the stored ones they ``absorbed``."""
+        gap = F.expr(f"INTERVAL {self.gap}")
+        stored = self._within_reach(events).withColumn("stored_end", F.col("visit_end"))
         pieces = (
             events.groupBy("customer_id", F.window("changed_at", self.gap))
             .agg(
@@ -49,11 +77,11 @@ class CustomerVisits(SaleFeedJob):
                 *measures(*_FIGURES),
             )
             .drop("window")
-            .unionByName(self.visits.read(weeks))
+            .unionByName(stored, allowMissingColumns=True)
         )
         in_order = Window.partitionBy("customer_id").orderBy("visit_start")
         busy_until = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        visits = (
+        return (
             pieces.withColumn("after_pause", F.col("visit_start") > busy_until + gap)
             .withColumn("visit", F.count_if("after_pause").over(in_order))
             .groupBy("customer_id", "visit")
@@ -61,10 +89,12 @@ class CustomerVisits(SaleFeedJob):
                 F.min("visit_start").alias("visit_start"),
                 F.max("visit_end").alias("visit_end"),
                 *subtotals(pieces, *_FIGURES),
+                F.collect_list("stored_end").alias("absorbed"),
+                F.bool_or(F.isnull("stored_end")).alias("has_grown"),
             )
-            .drop("visit")
+            .where("has_grown")
+            .drop("visit", "has_grown")
         )
-        self.visits.rewrite_batch(visits, weeks, batch_id)
 
     def result(self) -> DataFrame:
         return self.visits.read()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from salesmart.session import build_session, overridden
+from salesmart.sources import keyed
 from salesmart.sources.warehouse import Warehouse
 from tests.comparing import AS_IF_LARGE
 from tests.odd_tables import write_odd_tables
@@ -45,14 +46,26 @@ def any_size(request) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def small_ranges(monkeypatch) -> None:
+    """Keyed tables are cut into ranges of about ten rows."""
+    monkeypatch.setattr(keyed, "_RANGE_ROWS", 10)
+
+
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

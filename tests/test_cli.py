@@ -7,7 +7,7 @@ import pytest
 
 from salesmart.cli import main
 from salesmart.plans.mirror import trial_database
-from salesmart.plans.refresh import monthly_wide_table
+from salesmart.plans.monthly_wide import MonthlyWide
 from salesmart.sources.tables import read_sale_feed
 from salesmart.streaming.leaderboard import WeeklyLeaderboard
 from tests.comparing import assert_same_rows, rows_of
@@ -24,12 +24,14 @@ def target(spark, tmp_path) -> dict:
     return {"name": f"cli_{uuid.uuid4().hex}", "warehouse": tmp_path / "warehouse"}
 
 
-def test_the_stages_one_by_one(target, sample_dir, tmp_path, capsys):
+def test_the_stages_one_by_one(target, tmp_path, capsys):
     delivery, wide, exports = (tmp_path / name for name in ("delivery", "wide", "exports"))
     assert run("create", **target) == 0
-    assert run("generate", "--spanish", tables=sample_dir, output=delivery, sales=777) == 0
+    write_spanish_delivery(delivery, ventas=[f"{key},,1,1,1,,,,,," for key in range(3, 778)])
     assert run("load", delivery=delivery, **target) == 0
     assert run("consolidate", output=wide, warehouse=target["warehouse"]) == 0
+    assert run("restore", consolidated=wide, **target) == 0
+    assert run("clean-labels", **target) == 0
     capsys.readouterr()
     assert run("briefing", consolidated=wide) == 0
     assert "|777 " in capsys.readouterr().out
@@ -37,6 +39,8 @@ def test_the_stages_one_by_one(target, sample_dir, tmp_path, capsys):
     assert "|777 " in capsys.readouterr().out
     assert run("report", consolidated=wide, output=exports) == 0
     assert len(list(exports.glob("reporte_ejecutivo_*/*/*.csv"))) == 9
+    assert run("update", output=tmp_path / "root", **target) == 0
+    assert len(list(tmp_path.glob("root/exports/*/*/*.csv"))) == 9
 
 
 def test_all_stages_at_once_can_be_repeated(target, tmp_path, capsys):
@@ -60,11 +64,11 @@ def test_a_rejected_load_fails_unless_bad_rows_may_be_set_aside(target, tmp_path
 def test_changes_reach_the_warehouse_and_the_wide_table(spark, target, odd_dir, tmp_path):
     feeds = {name: Path(odd_dir) / f"{name}.parquet" for name in ("sale_feed", "customer_feed")}
     assert run("apply-changes", wide=tmp_path / "wide", **feeds, **target) == 0
-    wide = monthly_wide_table(spark, str(tmp_path / "wide")).read()
+    wide = MonthlyWide(spark, str(tmp_path / "wide")).read()
     assert wide.count() == spark.table(f"{target['name']}.fact_sales").count() > 0
     assert wide.where("product_id IS NOT NULL AND product_name IS NULL").isEmpty()
     assert run("rebuild-wide", wide=tmp_path / "wide", warehouse=target["warehouse"]) == 0
-    rebuilt = monthly_wide_table(spark, str(tmp_path / "wide")).read()
+    rebuilt = MonthlyWide(spark, str(tmp_path / "wide")).read()
     assert_same_rows(rows_of(rebuilt), rows_of(wide))
 
 

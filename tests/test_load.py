@@ -102,6 +102,29 @@ def test_records_are_numbered_across_parts_and_splits(spark, warehouse, tmp_path
     assert as_text(quarantine.select("row_no", "sale_id")) == ["2001,5", "2002,1500"]
 
 
+def test_a_files_own_row_numbers_only_order_its_records(spark, warehouse, tmp_path, caplog):
+    folder = tmp_path / "delivery"
+    write_spanish_delivery(folder, ventas=None)
+    (folder / "ventas.csv").mkdir()
+    parts = {
+        "a.csv": ["1,7,,,,,1,,,,,", ",8,,99,,,,,,,,", "9,9,,,,,1,,,,,", "END OF FILE"],
+        "b.csv": ["1,7,,,,,2,,,,,", ",10,,,,,,,,,,", "2,9,,,,,2,,,,,"],
+    }
+    for name, lines in parts.items():
+        (folder / "ventas.csv" / name).write_text("\n".join([f"row_no,{SALES_HEADER}", *lines]))
+    assert load_with_quarantine(Delivery(spark, str(folder)), warehouse)[-1] == ("fact_sales", 3, 4)
+    loaded = warehouse.read(SALES).select("sale_id", "quantity").orderBy("sale_id")
+    assert as_text(loaded) == ["7,1", "9,2", "10,"]
+    set_aside = warehouse.quarantine(SALES).read().select("row_no", "reason", "sale_id")
+    assert sorted(as_text(set_aside)) == [
+        ",malformed,",
+        ",unknown_reference,8",
+        "1,duplicate_key,7",
+        "9,duplicate_key,9",
+    ]
+    assert "fact_sales: 3 rows loaded, 4 set aside" in caplog.text
+
+
 def test_a_stopped_load_resumes_where_it_was(spark, deliver, warehouse):
     warehouse.store(six_sales(spark))
     delivery = deliver()
@@ -112,7 +135,7 @@ def test_a_stopped_load_resumes_where_it_was(spark, deliver, warehouse):
     with pytest.raises(PySparkException, match="executor lost"):
         load_with_quarantine(delivery, warehouse, transforms={SALES: crash})
     assert row_counts(warehouse) == [2, 1, 1, 1, 6]
-    assert load_with_quarantine(delivery, warehouse, resume=True) == ["fact_sales"]
+    assert load_with_quarantine(delivery, warehouse, resume=True) == [("fact_sales", 2, 0)]
     assert row_counts(warehouse) == [2, 1, 1, 1, 2]
     assert load_with_quarantine(delivery, warehouse, resume=True) == []
     changed = deliver(productos=["2,New,,,,,"])

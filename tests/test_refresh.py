@@ -6,6 +6,7 @@ from salesmart.definitions import sql_definition
 from salesmart.operators.history import customer_history
 from salesmart.operators.wide import widen
 from salesmart.plans import refresh
+from salesmart.plans.monthly_wide import MonthlyWide, refresh_wide
 from salesmart.schema import CUSTOMER_FEED, CUSTOMERS, SALE_FEED, SALES
 from salesmart.sources.tables import read_customer_feed, read_sale_feed, read_star
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -32,11 +33,11 @@ def test_a_repeated_run_changes_nothing(spark, warehouse, odd_dir, job, read_fee
 
 def test_a_feed_may_be_applied_in_pieces_and_out_of_order(spark, warehouse, odd_dir, tmp_path):
     star, feed = read_star(spark, odd_dir), read_sale_feed(spark, odd_dir)
-    wide = refresh.monthly_wide_table(spark, str(tmp_path / "wide"))
+    wide = MonthlyWide(spark, str(tmp_path / "wide"))
     warehouse.replace(SALES, star.sales.repartitionByRange(6, "sale_id"))
     for piece in ("event_id % 3 = 0", "event_id % 3 <> 2", "event_id % 3 = 2"):
         stored = refresh.upsert_sales(warehouse, feed.where(piece))
-        refresh.refresh_wide(wide, star, feed.where(piece))
+        refresh_wide(wide, star, feed.where(piece))
     assert_matches_sql(stored, sql_definition("sales_upsert"), odd_dir)
     sales = rows_of(stored.select(*SALES.columns))
     assert_same_rows(rows_of(spark.table(f"{warehouse.name}.fact_sales")), sales)
@@ -67,18 +68,56 @@ def test_placeholders_have_only_an_id_and_a_name(spark, warehouse):
 
 def test_the_refreshed_wide_table_equals_a_full_rebuild(spark, warehouse, odd_dir, tmp_path):
     star, feed = read_star(spark, odd_dir), read_sale_feed(spark, odd_dir)
-    wide = refresh.monthly_wide_table(spark, str(tmp_path / "wide"))
+    wide = MonthlyWide(spark, str(tmp_path / "wide"))
     warehouse.store(star)
     refresh.upsert_sales(warehouse, feed)
     for _ in range(2):
-        refresh.refresh_wide(wide, star, feed)
+        refresh_wide(wide, star, feed)
         assert_same_rows(rows_of(wide.read()), rows_of(widen(warehouse.read(SALES), star)))
 
 
+def test_a_wide_table_follows_both_feeds_and_missed_runs(spark, warehouse, odd_dir, tmp_path):
+    def assert_as_if_rebuilt() -> None:
+        star = warehouse.extract()
+        assert_same_rows(rows_of(wide.read()), rows_of(widen(star.sales, star)))
+
+    sales, customers = read_sale_feed(spark, odd_dir), read_customer_feed(spark, odd_dir)
+    wide = MonthlyWide(spark, str(tmp_path / "wide"))
+    warehouse.store(read_star(spark, odd_dir))
+    wide.follow(warehouse)
+    refresh.upsert_sales(warehouse, sales.where("event_id % 2 = 0"))
+    refresh.apply_changes(warehouse, sales.where("event_id % 2 <> 0"), customers, wide)
+    assert_as_if_rebuilt()
+    assert wide.follow(warehouse) == set()
+    warehouse.replace(CUSTOMERS, six_sales(spark).customers)
+    wide.follow(warehouse)
+    assert_as_if_rebuilt()
+
+
+def test_a_customer_change_rewrites_only_the_months_it_alters(spark, warehouse, tmp_path):
+    warehouse.store(six_sales(spark))
+    wide = MonthlyWide(spark, str(tmp_path / "wide"))
+    untouched = wide.follow(warehouse) - {"2023-12"}
+    files = set(wide.read(untouched).inputFiles())
+    feed = table(
+        spark,
+        CUSTOMER_FEED,
+        """
+        event_id,changed_at,customer_id,customer_name,city,customer_region,customer_segment
+        1,2025-01-01,1,Ana Núñez,Lima,Norte,Corporativo
+        2,2025-01-01,2,Luis Peña,,,PYME
+        """,
+    )
+    refresh.upsert_customers(warehouse, feed)
+    assert wide.follow(warehouse) == {"2023-12"}
+    assert as_text(wide.read({"2023-12"}).select("sale_id", "customer_region")) == ["3,"]
+    assert set(wide.read(untouched).inputFiles()) == files
+
+
 def test_only_touched_months_are_rewritten(spark, tmp_path):
     star = six_sales(spark)
-    wide = refresh.monthly_wide_table(spark, str(tmp_path))
-    refresh.rebuild_wide(wide, star)
+    wide = MonthlyWide(spark, str(tmp_path))
+    wide.rebuild(star)
     january = wide.read({"2023-01"}).inputFiles()
     feed = table(
         spark,
@@ -89,7 +128,7 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
         2,2025-01-01 10:00:00,amend,4,,1.00
         """,
     )
-    assert as_text(refresh.refresh_wide(wide, star, feed).orderBy("year_month")) == [
+    assert as_text(refresh_wide(wide, star, feed).orderBy("year_month")) == [
         "2023-01,2,2,510.00,510.00,False",
         "2023-12,1,0,12.12,0.00,True",
         "2024-02,1,0,150.00,0.00,True",

@@ -3,17 +3,14 @@
 import math
 from collections import Counter
 from datetime import date
-from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.frames import small_table
-from salesmart.functions.dates import MONTH_WEIGHTS
 from salesmart.functions.draws import Draws
 from salesmart.functions.measures import hundredths
 from salesmart.operators import sampling
-from salesmart.plans.generate import query_synthetic_sales, synthetic_sales
 from salesmart.sources.tables import Star, read_star
 from tests.comparing import assert_same_rows, fetch, rows_of
 
@@ -44,7 +41,6 @@ DRAWS = {
         star.sales, star.products.select("category", "subcategory").dropna(), Draws("sale_id", seed)
     ),
     "stand_ins": lambda star, seed: sampling.stand_ins(star.sales, seed),
-    "synthetic": lambda star, seed: synthetic_sales(star, 500, seed),
 }
 
 
@@ -135,21 +131,3 @@ def test_stand_ins_cover_their_ranges_evenly(spark, sample_dir):
     assert max(days) == date(2023, 1, 1) and 10 <= min(costs) and max(costs) <= 800
     corners = (2 * (units > 10) + (markup > 0.4) for units, markup in zip(quantities, markups))
     assert_distributed(corners, uniform(range(4)))
-
-
-def test_synthetic_sales_follow_the_plan_and_the_pricing_rules(spark, sample_dir):
-    sales = query_synthetic_sales(spark, sample_dir).collect()
-    ((size,),) = fetch(sample_dir, "SELECT count(*) FROM fact_sales")
-    assert sorted(sale.sale_id for sale in sales) == list(range(1, size + 1))
-    months = fetch(sample_dir, "SELECT date_id, cal_month FROM dim_date WHERE cal_month NOTNULL")
-    weights = {date_id: MONTH_WEIGHTS[month - 1] for date_id, month in months}
-    assert_distributed((sale.date_id for sale in sales), weights)
-    segments = dict(fetch(sample_dir, "SELECT customer_id, customer_segment FROM dim_customer"))
-    prices = dict(fetch(sample_dir, "SELECT product_id, list_price FROM dim_product"))
-    for sale in sales:
-        low, high = BANDS.get(segments[sale.customer_id], (0, 5))
-        assert low <= sale.discount * 100 <= high and sale.unit_price == prices[sale.product_id]
-        if sale.profit is not None:
-            exact = sale.quantity * sale.unit_price * (1 - sale.discount)
-            assert sale.revenue == exact.quantize(Decimal("0.01"), ROUND_HALF_EVEN)
-            assert sale.revenue == sale.cost + sale.profit

@@ -1,4 +1,4 @@
-"""CSV files, versioned tables, the warehouse and scratch space."""
+"""Versioned and keyed tables, the warehouse and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,54 +8,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from salesmart.frames import small_table
-from salesmart.schema import CUSTOMERS, SALES, SELLERS
-from salesmart.session import overridden
+from salesmart.schema import CUSTOMERS, SALES
 from salesmart.sources import versioned
-from salesmart.sources.csv_files import MissingColumnsError, read_typed_csv
 from salesmart.sources.files import Location
+from salesmart.sources.keyed import KeyedTable
 from salesmart.sources.scratch import Generations, materialize, scratch_folder
-from salesmart.sources.versioned import VersionedCsv, VersionedTable
+from salesmart.sources.tables import read_star
+from salesmart.sources.versioned import VersionedTable
 from salesmart.sources.warehouse import Warehouse, WarehouseError
-from tests.comparing import assert_same_rows, rows_of
 from tests.examples import six_sales
-from tests.odd_tables import AWKWARD_TEXT
 
 
 def ids(rows) -> list[int]:
     return sorted(row[0] for row in rows.collect())
 
 
-def test_text_survives_csv_except_that_empty_becomes_null(spark, tmp_path):
-    texts = [*AWKWARD_TEXT, '"', '""', "\n", "\r", "\0", "﻿", "\\N", " ", "x" * 20_000, "", None]
-    export = VersionedCsv(spark, str(tmp_path))
-    rows = [(text, place, text) for place, text in enumerate(texts)]
-    export.replace(small_table(spark, rows, "first string, place int, last string"))
-    expected = [(first or None, place, last or None) for first, place, last in rows]
-    assert_same_rows(rows_of(export.read()), expected)
-
-
-def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("seller_name,email\nx,y\n")
-    (tmp_path / "b.csv").write_text("email,seller_name\ny,x\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_typed_csv(spark, str(tmp_path), SELLERS.fields[1:3]).collect()
-
-
-@pytest.mark.parametrize(("name", "is_split"), [('a ""b"", c', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path, name, is_split):
-    (tmp_path / "a.csv").write_text("seller_name,email\n" + f'"{name}",12" pipe\n' * 500)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        rows = read_typed_csv(spark, str(tmp_path), SELLERS.fields[1:3])
-        assert rows_of(rows) == [(name.replace('""', '"'), '12" pipe')] * 500
-        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-
-
-def test_a_missing_column_is_named(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("seller_name\nx\n")
-    with pytest.raises(MissingColumnsError, match="email"):
-        read_typed_csv(spark, str(tmp_path), SELLERS.fields[1:3])
-
-
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(3))
@@ -88,17 +55,32 @@ def test_partitions_are_replaced_emptied_and_appended_to_separately(spark, tmp_p
     assert [Path(path).name for path in table.obsolete_paths()] == ["part=1", "part=2"]
 
 
-def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, tmp_path, any_size):
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace(spark.range(0, 40, numPartitions=4))
-    (first_folder,) = table.data_paths()
-    table.replace_keys(spark.range(12, 15), spark.range(100, 101))
-    assert ids(table.read()) == [*range(12), *range(15, 40), 100]
-    assert ids(spark.read.parquet(*table.obsolete_paths())) == list(range(10, 20))
+def changes(spark, event_id: int, kept: list[int], voided: list[int] = ()):
+    rows = [(key, key in voided) for key in (*kept, *voided)]
+    changed = small_table(spark, rows, "id long, is_void boolean")
+    return changed.selectExpr("*", f"{event_id}L AS event_id", "TIMESTAMP_NTZ '2025' AS changed_at")
+
+
+def test_a_merge_rewrites_only_the_ranges_that_it_hits(spark, tmp_path, small_ranges, any_size):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.replace(spark.range(-20, 20))
+    table.merge(changes(spark, 1, [2**62]))
+    before = set(table.data_paths())
+    table.merge(changes(spark, 2, [2**62 + 1], voided=[-20]))
+    assert len(before) == 4 and len(before - set(table.data_paths())) == 2
+    assert ids(table.read()) == [*range(-19, 20), 2**62, 2**62 + 1]
+    assert ids(table.changes_since(table.current().number - 1)) == [-20, 2**62 + 1]
+
 
-    table.replace_keys(spark.range(5, 35), spark.range(13, 14))
-    assert ids(table.read()) == [*range(5), 13, *range(35, 40), 100]
-    assert first_folder in table.obsolete_paths() and first_folder not in table.data_paths()
+def test_many_merges_leave_the_manifest_and_the_rows_no_larger(spark, tmp_path, small_ranges):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.replace_in_ranges(spark.range(30))
+    for event_id in range(1, 7):
+        table.merge(changes(spark, event_id, [5 * event_id - 1], voided=[0]))
+    assert len(table.data_paths()) == 3 and spark.read.parquet(*table.data_paths()).count() == 30
+    latest = table.current()
+    table.merge(changes(spark, 5, [0]))
+    assert table.current() == latest and ids(table.read()) == list(range(1, 30))
 
 
 def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
@@ -139,19 +121,23 @@ def test_a_warehouse_outlives_the_catalog(spark, warehouse):
 def test_sql_readers_follow_a_refresh(spark, warehouse):
     name, sales = f"{warehouse.name}.fact_sales", six_sales(spark).sales
     assert spark.table(name).count() == 0
-    warehouse.replace(SALES, sales)
-    assert spark.table(name).count() == 6
+    assert warehouse.replace(SALES, sales) == spark.table(name).count() == 6
     warehouse.replace(SALES, sales, transform=lambda rows: rows.where("profit < 0"))
     assert ids(spark.table(name)) == [2]
 
 
-def test_sql_readers_follow_many_small_changes(spark, warehouse):
-    sales = six_sales(spark).sales
-    warehouse.replace(SALES, sales.repartitionByRange(2, "sale_id"))
-    for sale_id in range(6, 15):
-        added = sales.limit(1).withColumn("sale_id", F.lit(sale_id).cast("bigint"))
-        warehouse.table(SALES).replace_keys(added.select("sale_id"), added)
-    assert ids(spark.table(f"{warehouse.name}.fact_sales")) == list(range(1, 15))
+@pytest.mark.parametrize("stored", [30, 100])
+def test_sql_readers_follow_changes_through_a_steady_view(spark, warehouse, small_ranges, stored):
+    name, sale = f"{warehouse.name}.fact_sales", six_sales(spark).sales.limit(1)
+    warehouse.replace(SALES, sale.withColumn("sale_id", F.expr(f"explode(sequence(1, {stored}))")))
+    view_sizes = set()
+    for number in (1, 2, 3):
+        changed = changes(spark, number, [stored + number], voided=[number])
+        warehouse.table(SALES).merge(changed.withColumnRenamed("id", "sale_id"))
+        view = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'View Text'").first()
+        view_sizes.add(len(view.data_type))
+    assert ids(spark.table(name)) == list(range(4, stored + 4)) and len(view_sizes) == 1
+    assert ids(read_star(spark, warehouse.location).sales) == ids(spark.table(name))
 
 
 def test_a_warehouse_may_lie_in_a_folder_with_an_awkward_name(spark, tmp_path):

@@ -1,10 +1,12 @@
 """The streaming jobs reach the same result whatever the arrival order, batches and stops."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from salesmart.definitions import sql_definition
 from salesmart.schema import SALE_FEED, WIDE_COLUMNS
@@ -91,6 +93,36 @@ def test_a_late_event_unites_two_visits_across_weeks(spark, deliver, tmp_path):
     ]
 
 
+def test_a_late_event_rewrites_only_the_week_of_its_visit(spark, deliver, tmp_path):
+    job = CustomerVisits(spark, str(tmp_path / "output"), gap_minutes=4 * 24 * 60)
+    header = "event_id,changed_at,event_kind,customer_id\n"
+    weekly = [f"{day},2024-01-{day:02},new,5" for day in (1, 8, 15, 22, 29)]
+    one_long_visit = [f"{100 + day},2024-01-{day:02},new,6" for day in range(3, 30, 4)]
+    deliver(job, header + "\n".join(weekly + one_long_visit))
+    weeks = {"200,2024-01-09,new,7": "2024-01-08", "201,2024-01-01,new,6": "2024-01-22"}
+    for late, week in weeks.items():
+        before = set(job.visits.data_paths())
+        visits = deliver(job, header + late)
+        assert [path[-10:] for path in before - set(job.visits.data_paths())] == [week]
+    assert len(visits) == 7 and "6,2024-01-01 00:00:00,2024-01-27 00:00:00,8,0.00" in visits
+
+
+def test_a_batch_reads_only_the_ids_around_its_sales(
+    spark, deliver, warehouse, tmp_path, small_ranges
+):
+    sale = six_sales(spark).sales.where("sale_id = 4")
+    sales = sale.withColumn("sale_id", F.expr("explode(sequence(1, 100))"))
+    warehouse.store(six_sales(spark).with_sales(sales))
+    job = MonthlyTrend(spark, str(tmp_path / "output"), warehouse)
+    middle = sorted(job.ledger.partitions(), key=int)[1:-1]
+    # Made-up damage, which fails any job that opens one of the other ranges.
+    for file in job.ledger.read(middle).inputFiles():
+        Path(urlparse(file).path).write_text("not Parquet")
+    header = "event_id,changed_at,event_kind,sale_id,date_id,revenue\n"
+    months = deliver(job, header + "1,2025-01-01,void,1,,\n2,2025-01-01,new,999,20240229,1.00")
+    assert len(middle) == 8 and months == ["2024-02,14851.00,4950.00,99,100"]
+
+
 def test_a_void_may_arrive_before_its_sale(spark, deliver, tmp_path):
     job = QuickVoids(spark, str(tmp_path / "output"))
     header = "event_id,changed_at,event_kind,sale_id\n"
