@@ -1,0 +1,28 @@
+"""Thinning a table out ahead of a join, by a Bloom filter built with DataFrame functions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many words of 64 bits, which bounds the broadcast. A hash's low bits
+# pick a word, and six bits at each of three other places pick bits in it.
+_WORDS = 1 << 20
+_PROBES = (46, 52, 58)
+
+
+def probably_among(rows: DataFrame, known: DataFrame, hash_sql: str) -> DataFrame:
+    """All rows whose 64-bit hash a known row has too, and some more.
+
+    Up to a few million known hashes, hardly any other row passes. Far beyond that, all do.
+    """
+    word = F.expr(f"{hash_sql} & {_WORDS - 1}")
+    probes = (f"shiftleft(1L, int({hash_sql} >> {shift} & 63))" for shift in _PROBES)
+    own_bits = F.expr(" | ".join(probes))
+    bloom = known.groupBy(word.alias("_word")).agg(F.bit_or(own_bits).alias("_bits"))
+    return (
+        rows.withColumn("_word", word)
+        .join(F.broadcast(bloom), "_word")
+        .where(F.col("_bits").bitwiseAND(own_bits) == own_bits)
+        .select(*rows.columns)
+    )

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.bloom import probably_among
 from salesmart.llm.corpus import (
     ids_and_texts,
     join_by_id,
@@ -28,10 +29,6 @@ from salesmart.operators.joins import pair_up
 from salesmart.sources.scratch import scratch_folder
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# The Bloom filter of the benchmark's seeds has at most this many rows of 64 bits. A seed's low
-# bits pick a row, and six bits at each of three other places pick bits in it.
-_FILTER_ROWS = 1 << 20
-_FILTER_PROBES = (46, 52, 58)
 
 
 @dataclass(frozen=True)
@@ -87,7 +84,7 @@ def benchmark_overlaps(
         item_seeds = item_seeds.select("seed", "item_id", "size", _around(overlap).alias("theirs"))
         item_seeds = settle(item_seeds, work)
         doc_seeds = _seeds(spread(ids_and_texts(docs)).select("doc_id", _word_hashes()), overlap)
-        doc_seeds = _probably_among(doc_seeds, item_seeds)
+        doc_seeds = probably_among(doc_seeds, item_seeds, "seed")
         doc_seeds = doc_seeds.select("seed", "doc_id", "place", _around(overlap).alias("ours"))
         hits = pair_up(settle(doc_seeds, work), item_seeds, "seed", "doc_id", "item_id")
         return settle(_verified_windows(hits, overlap).distinct())
@@ -148,16 +145,6 @@ def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _probably_among(seeds: DataFrame, known: DataFrame) -> DataFrame:
-    """All rows whose seed is known, and a few more."""
-    row = F.col("seed").bitwiseAND(_FILTER_ROWS - 1)
-    probes = (f"shiftleft(1L, int(seed >> {shift} & 63))" for shift in _FILTER_PROBES)
-    own_bits = F.expr(" | ".join(probes))
-    bloom = known.groupBy(row.alias("row")).agg(F.bit_or(own_bits).alias("bits"))
-    passing = F.col("bits").bitwiseAND(own_bits) == own_bits
-    return seeds.withColumn("row", row).join(F.broadcast(bloom), "row").where(passing)
-
-
 def _verified_windows(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """Try every window over each hit. A place beyond either text counts as too many mismatches."""
     width = F.least("size", F.lit(overlap.words))

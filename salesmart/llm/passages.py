@@ -9,6 +9,7 @@ same passage, it is a candidate, and its shingles are compared with the other do
 
 Colliding windows are not paired all with all. Each is linked to the first and to the latest one
 before it, so a passage that stands in m documents yields at most 2m links, which connect them all.
+A window with more collisions than links counts as colliding with every document linked nearby.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ from salesmart.operators.joins import lookup
 from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import scratch_folder
 
-# A window's shortest passages begin from ``start`` to ``start + last_start``, all hold the shingle
-# at ``start + centre``, and reach ``start + size`` at most. All four count bytes.
-_WINDOW = record_type("start", "last_start", "centre", "size")
+# A window and its margins take ``size`` bytes from ``start``. Counted from there, its shortest
+# passages begin between ``first_start`` and ``last_start``, and hold the shingle at ``centre``.
+_WINDOW = record_type("start", "size", "first_start", "last_start", "centre")
 _CANDIDATE = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
 _PASSAGE = f"{_CANDIDATE}, n_words int, similarity double"
 _DOCUMENT_CLASSES = 4096
@@ -86,7 +87,7 @@ def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
         buckets = max(2 * colliding.count() // _LINKS_PER_BUCKET, fewest_buckets)
         candidates = map_buckets(
             _links(colliding),
-            F.pmod(F.xxhash64("doc_id", "source_id"), F.lit(buckets)),
+            F.pmod(F.xxhash64("doc_id"), F.lit(buckets)),
             partial(_candidates, collisions=likeness.collisions),
             _CANDIDATE,
         )
@@ -135,6 +136,7 @@ def _windows(doc_ids: np.ndarray, texts: Texts, likeness: Likeness) -> Iterator[
     shingles = window_hashes(words.hashes(), likeness.shingle_words)
     ending_in = words.text[likeness.shingle_words - 1 :]
     across_texts = np.flatnonzero(words.text[: len(shingles)] != ending_in)
+    first_word = np.searchsorted(words.starts, texts.offsets)
     for salt in scrambled(np.arange(likeness.hashes, dtype=np.uint64)):
         # The hash 0 lies below all others, so no subtree but its own reaches into another text.
         hashes = scrambled(shingles ^ salt) | np.uint64(1)
@@ -142,12 +144,16 @@ def _windows(doc_ids: np.ndarray, texts: Texts, likeness: Likeness) -> Iterator[
         nodes = np.stack(compact_windows(hashes, likeness.shingles))
         left, right, first, last = nodes[:, hashes[nodes[2]] > 0]
         left, right = np.maximum(left, first - reach), np.minimum(right, last + reach)
-        start, windows = words.starts[left], np.empty(len(left), _WINDOW)
-        windows["key"], windows["doc_id"] = hashes[first].view(np.int64), doc_ids[words.text[left]]
-        windows["start"] = start - texts.offsets[words.text[left]]
-        windows["last_start"] = words.starts[right - reach] - start
-        windows["centre"] = words.starts[first] - start
-        windows["size"] = words.ends[right + likeness.shingle_words - 1] - start
+        # The margins let verification follow a passage past the last window that collided.
+        text, margin = words.text[left], likeness.words // 2
+        start = words.starts[np.maximum(left - margin, first_word[text])]
+        after = np.minimum(right + likeness.shingle_words + margin, first_word[text + 1])
+        end = words.ends[after - 1]
+        windows = np.empty(len(left), _WINDOW)
+        windows["key"], windows["doc_id"] = hashes[first].view(np.int64), doc_ids[text]
+        windows["start"], windows["size"] = start - texts.offsets[text], end - start
+        for name, word in (("first_start", left), ("last_start", right - reach), ("centre", first)):
+            windows[name] = words.starts[word] - start
         yield windows
 
 
@@ -169,13 +175,15 @@ def _links(colliding: DataFrame) -> DataFrame:
         *(F.col(name).alias(f"source_{name}") for name in ("start", "centre", "size")),
     )
     first, previous = F.first(as_source).over(in_tier), F.lag(as_source).over(in_tier)
+    has_unlinked = (F.row_number().over(in_tier) > 3) | (F.col("tier") >= 0)
     other_previous = F.when(F.col("previous") != F.col("first"), F.col("previous"))
     return (
         colliding.withColumn("tiers", tiers)
         .select(*colliding.columns, F.explode("tiers").alias("tier"))
         .where(F.col("tier").isNotNull())
-        .withColumns({"first": first, "previous": previous})
-        .select(*_WINDOW.names[1:], F.inline(F.array("first", other_previous)))
+        .withColumns({"first": first, "previous": previous, "has_unlinked": has_unlinked})
+        .select(*_WINDOW.names[1:], "has_unlinked", F.posexplode(F.array("first", other_previous)))
+        .select(*_WINDOW.names[1:], "has_unlinked", F.expr("pos = 0 AS to_first"), "col.*")
         .where("source_id < doc_id")
     )
 
@@ -190,11 +198,15 @@ def _candidates(links: pa.Table, collisions: int) -> pa.Table:
 
     # Each alignment of two documents gets a part of the number line to itself.
     starts = np.cumsum(opens) << 32 | link["start"][order]
-    by_start = np.argsort(starts)
+    by_start = np.argsort(starts + link["first_start"][order])
     starts, order = starts[by_start], order[by_start]
     link = {name: values[order] for name, values in link.items()}
-    closed = np.searchsorted(np.sort(starts + link["last_start"]), starts)
-    depth = np.arange(1, len(starts) + 1) - closed
+    in_document = np.unique(link["doc_id"], return_inverse=True)[1] << 32 | link["start"]
+    fully_linked = link["has_unlinked"] == 0
+    others = ~fully_linked & (link["to_first"] == 1)
+    first, last = link["first_start"], link["last_start"]
+    depth = _overlapping(starts + first, starts + last, fully_linked, starts + first)
+    depth += _overlapping(in_document + first, in_document + last, others, in_document + last)
     reached = np.maximum.accumulate(starts + link["size"])
     firsts = np.flatnonzero(np.append(True, starts[1:] > reached[:-1]))
     stretches = {
@@ -209,6 +221,14 @@ def _candidates(links: pa.Table, collisions: int) -> pa.Table:
     return pa.table(stretches, arrow_schema(_CANDIDATE)).filter(covered_enough)
 
 
+def _overlapping(
+    firsts: np.ndarray, lasts: np.ndarray, counted: np.ndarray, reaches: np.ndarray
+) -> np.ndarray:
+    """For each interval, how many counted ones meet the stretch from its first place to a reach."""
+    begun = np.searchsorted(np.sort(firsts[counted]), reaches, "right")
+    return begun - np.searchsorted(np.sort(lasts[counted]), firsts)
+
+
 def _with_both_texts(candidates: DataFrame, docs: DataFrame, work: OwnFolder) -> DataFrame:
     """Add ``text`` and ``source_text``. A stretch that many candidates share is cut out once."""
     ours, theirs = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]

@@ -53,7 +53,7 @@ def test_odd_rows_and_no_rows(spark):
     benchmark = items(spark, [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, "short")])
     rows = [(None, text), (1, None), (2, ""), (3, "short"), (4, edited), (4, edited)]
     rows += [(5, f"{prose(100_000, 1)}\n{text}"), (6, " ".join(question[:10]) + " a b c")]
-    docs, benchmark = with_clashing_columns(documents(spark, rows)), with_clashing_columns(benchmark)
+    docs, benchmark = map(with_clashing_columns, (documents(spark, rows), benchmark))
     assert sorted(map(tuple, decontamination.contamination(docs, benchmark).collect())) == [
         (1, False, 0, 0),
         (2, False, 0, 0),

@@ -61,7 +61,8 @@ def test_backpropagation_through_time():
 
 def test_the_sample_is_bounded_and_the_same_in_any_layout(spark):
     docs = documents(spark, {key: prose(key, key) for key in range(1, 60)})
-    pairs = [*((key, key % 2) for key in range(50)), (None, 1), (51, None), (52, 0), (52, 1), (3, 1)]
+    pairs = [(key, key % 2) for key in range(50)]
+    pairs += [(None, 1), (51, None), (52, 0), (52, 1), (3, 1)]
     labels = small_table(spark, pairs, "doc_id long, label int")
     assert len(training_sample(docs, labels, SampleBound(100, 10**6))[0]) == 49
     texts, _ = training_sample(docs, labels, SampleBound(20, 2000))
@@ -148,18 +149,18 @@ def test_without_a_known_language_all_texts_are_undetermined(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "fold", "table", "truth", "answer", "least_recall"),
+    ("query", "fold", "table", "truth", "answer", "recall"),
     [
         (quality.query_quality_scores, (3, 1), "labels", "quality", "predicted", 0.97),
         (toxicity.query_toxicity_scores, (5, 0), "labels", "toxic", "predicted", 0.8),
         (language.query_languages, (4, 2), "documents", "lang", "lang_pred", 0.98),
     ],
 )
-def test_held_out_accuracy(spark, large_sample_dir, query, fold, table, truth, answer, least_recall):
+def test_held_out_accuracy(spark, large_sample_dir, query, fold, table, truth, answer, recall):
     known = read_table(spark, large_sample_dir, table).select("doc_id", truth)
     rows = query(spark, large_sample_dir).join(known, "doc_id").toPandas()
     remainders = [zlib.crc32(str(key).encode()) % fold[0] for key in rows.doc_id]
     assert list(rows.held_out) == [remainder == fold[1] for remainder in remainders]
     unseen = rows[rows.held_out]
     right = unseen[truth] == unseen[answer]
-    assert right.mean() > 0.97 and right.groupby(unseen[truth]).mean().min() > least_recall
+    assert right.mean() > 0.97 and right.groupby(unseen[truth]).mean().min() > recall

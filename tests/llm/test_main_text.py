@@ -44,7 +44,8 @@ LAYOUTS = {
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(layout):
     head = "<head><title>Site</title><style>p{}</style><script>x='<p>a, b.</p>'</script></head>"
-    assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == EXPECTED
+    page = f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>"
+    assert main_text(page) == EXPECTED
 
 
 @pytest.mark.parametrize(

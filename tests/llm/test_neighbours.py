@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 
 from salesmart.frames import small_table
 from salesmart.llm import neighbours

@@ -48,7 +48,8 @@ def test_remembered_fragments_give_the_tokenizers_own_ids(vocabulary):
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
     for some in ([""], texts[:1000], texts):
         encoded = encoder.encode(Texts.of(pa.array(some)))
-        assert [np.frombuffer(ids, TOKEN_ID).tolist() for ids in encoded] == plain_ids(some, str(file))
+        found = [np.frombuffer(ids, TOKEN_ID).tolist() for ids in encoded]
+        assert found == plain_ids(some, str(file))
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -70,7 +71,8 @@ def test_the_fit_is_optimal_and_the_plan_holds_every_item(seed):
 
 def test_patterns_beat_best_fit_where_it_is_led_astray():
     histogram = np.bincount([4, 3, 3] * 600, minlength=11)
-    assert (patterns.plan_bins(histogram).total(), patterns.best_fit(histogram).total()) == (600, 700)
+    assert patterns.plan_bins(histogram).total() == 600
+    assert patterns.best_fit(histogram).total() == 700
 
 
 @pytest.mark.parametrize("capacity", [16, 2500])

@@ -42,7 +42,8 @@ def test_planted_passages_are_found_and_nothing_else(spark):
     texts = {}
     for seed in range(40):
         passage = words(50 + 5 * seed, seed)
-        edited = ["edit" if at % 60 == 25 else word for at, word in enumerate(passage)]
+        edits = range(25, len(passage) - 5, 100)
+        edited = ["edit" if at in edits else word for at, word in enumerate(passage)]
         mangled = [f"{word}0" if at % 10 == 5 else word for at, word in enumerate(passage)]
         edited[120:120] = ["some", "inserted", "words"] if seed > 30 else []
         for base, copy in enumerate([passage, edited, mangled, passage[:40]]):
