@@ -58,7 +58,9 @@ def records_with_shared_key(
         shared = proven | (counts[key] > 1)
         return pa.table({name: records[name][shared] for name in record.names})
 
-    packs = map_batches(spread(ids_and_texts(docs)), pack, _PACK)
+    # A task that is repeated after the loss of an executor must route each record as before.
+    in_fixed_order = spread(ids_and_texts(docs)).sortWithinPartitions("doc_id")
+    packs = map_batches(in_fixed_order, pack, _PACK)
     schema = ", ".join(["key long", "doc_id long", *(f"{name} int" for name in record.names[2:])])
     return map_buckets(packs, F.col("bucket"), keep_shared, schema)
 
