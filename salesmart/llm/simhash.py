@@ -71,20 +71,24 @@ def near_duplicate_groups(
     left out, rows that share one count as one document with their greatest text, and other columns
     are ignored. No rows give no rows.
     """
-
-    def describe(texts: Texts) -> dict[str, np.ndarray]:
-        return {"fingerprint": np.array([fingerprint(text, shingle_words) for text in texts])}
-
-    fingerprints = map_texts(one_row_per_id(ids_and_texts(docs)), describe, "fingerprint long")
-    return fingerprint_components(settle(fingerprints), max_distance)
+    docs = one_row_per_id(ids_and_texts(docs))
+    return fingerprint_components(_stored_fingerprints(docs, shingle_words), max_distance)
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Of each of the `near_duplicate_groups`, the whole row with the smallest id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without_ids(one_row_per_id(docs), groups.where("doc_id <> component_id"))
+    docs = one_row_per_id(docs)
+    groups = fingerprint_components(_stored_fingerprints(docs, shingle_words), max_distance)
+    return without_ids(docs, groups.where("doc_id <> component_id"))
+
+
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    def describe(texts: Texts) -> dict[str, np.ndarray]:
+        return {"fingerprint": np.array([fingerprint(text, shingle_words) for text in texts])}
+
+    return settle(map_texts(docs, describe, "fingerprint long"))
 
 
 def fingerprint_components(
