@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm.arrays import distinct_pairs, opens_run, scrambled
+from salesmart.llm.arrays import distinct_pairs, opens_run, owners
 from salesmart.llm.corpus import (
     ids_and_texts,
     map_texts,
@@ -26,6 +26,7 @@ from salesmart.llm.corpus import (
 )
 from salesmart.llm.learning import (
     SampleBound,
+    Weights,
     binary_labels,
     descend,
     in_fold,
@@ -39,14 +40,17 @@ from salesmart.llm.words import Words
 
 SAMPLE = SampleBound(documents=12_000, text_bytes=40 << 20)
 
-_PLACES = 1 << 22
 _STEM_LETTERS = (3, 4, 5, 6, 7, 8, 10)
+_KINDS = len(_STEM_LETTERS) + 1
+_TALLY_BITS = 22
 _SENTENCE_ENDS = b".!?\n"
 _BIAS = -2.0
-# Each weight w costs this much times log(1 + w): a few strong features beat many weak ones.
-_PENALTY = 2.5
+# A weight w costs log(1 + w) times a penalty, so a few strong features beat many weak ones. There
+# is one for each length of stem and one for whole words: of two that do as well, the longer wins.
+_PENALTIES = np.array([3.5, 2.8, 2.3, 2.0, 1.8, 1.7, 1.6, 1.5])
 # The share of documents that training expects to be labelled toxic for no visible reason.
-_UNEXPLAINED = 0.01
+_UNEXPLAINED = 0.03
+_HIDDEN_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -73,14 +77,18 @@ class _Sentences:
 
 
 def _features(vocabulary: pa.Array) -> np.ndarray:
-    """For each lower-case word, the places in the weights of itself and of its beginnings."""
-    parts = [vocabulary, *(pc.utf8_slice_codeunits(vocabulary, 0, size) for size in _STEM_LETTERS)]
-    hashes = np.stack([Texts.of(part).hashes() for part in parts])
-    hashes[0] = scrambled(hashes[0])
-    places = (hashes % np.uint64(_PLACES - 1)).astype(np.int32) + 1
-    # Place 0 has no weight and stands for the beginnings that a short word lacks.
-    places[1:][np.array(_STEM_LETTERS)[:, None] > pc.utf8_length(vocabulary).to_numpy()] = 0
-    return places
+    """For each lower-case word, 64-bit hashes of its beginnings and of itself.
+
+    The lowest bits say which of these a hash is. Beginnings that a short word lacks are 0.
+    """
+    parts = [*(pc.utf8_slice_codeunits(vocabulary, 0, size) for size in _STEM_LETTERS), vocabulary]
+    hashes = np.stack([Texts.of(part).hashes() * _KINDS + kind for kind, part in enumerate(parts)])
+    hashes[:-1][np.array(_STEM_LETTERS)[:, None] > pc.utf8_length(vocabulary).to_numpy()] = 0
+    return hashes
+
+
+def _tally_places(features: np.ndarray) -> np.ndarray:
+    return (features >> (64 - _TALLY_BITS)).astype(np.intp)
 
 
 def _hazards(evidence: np.ndarray) -> np.ndarray:
@@ -100,15 +108,29 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Texts, labels: np.ndarray, steps: int = 600) -> ToxicityModel:
-        """Maximise the likelihood of the document labels under noisy-or, with few weights."""
+    def fit(
+        cls, texts: Texts, labels: np.ndarray, steps: int = 600, seed: int = 0
+    ) -> ToxicityModel:
+        """Maximise the likelihood of the document labels under noisy-or, with few weights.
+
+        One insult can explain a document, and the others in it would then never be learned. So the
+        features that go with the label beyond doubt learn from texts with some words hidden.
+        """
         if not (labels == 1).any():
-            return cls(np.zeros(0, np.int32), np.zeros(0))
+            return cls(np.zeros(0, np.uint64), np.zeros(0))
         bags = _Bags.of(texts, labels == 1)
-        weights = np.zeros(len(bags.features))
+        weights, random = np.zeros(len(bags.features)), np.random.default_rng(seed)
+        penalties = _PENALTIES[bags.features % _KINDS]
+        beyond_doubt = bags.association() > np.log(100 * (1 + len(weights)))
+
+        def gradients() -> Weights:
+            draws = random.random(len(bags.sentence))
+            thinned, whole = (bags.gradient(weights, draws >= cut) for cut in (_HIDDEN_SHARE, 0))
+            return {"features": np.where(beyond_doubt, thinned, whole) + penalties / (1 + weights)}
+
         descend(
             {"features": weights},
-            lambda: {"features": bags.gradient(weights) + _PENALTY / (1 + weights)},
+            gradients,
             steps,
             rate=0.2,
             after_step=lambda: np.maximum(weights, 0, out=weights),
@@ -132,59 +154,74 @@ class ToxicityModel:
         }
 
     def _evidence(self, sentences: _Sentences) -> np.ndarray:
-        places = _features(sentences.words.vocabulary)
-        kind, entry = np.nonzero(np.isin(places, self.features, kind="table"))
-        weights = self.weights[np.searchsorted(self.features, places[kind, entry])]
-        by_entry = np.bincount(entry, weights, places.shape[1])
+        features = _features(sentences.words.vocabulary)
+        nearest = np.searchsorted(self.features, features)
+        is_known = np.pad(self.features, (0, 1))[nearest] == features
+        by_entry = (is_known * np.pad(self.weights, (0, 1))[nearest]).sum(axis=0)
         return np.bincount(sentences.sentence, by_entry[sentences.entry], len(sentences.firsts))
 
 
 @dataclass(frozen=True)
 class _Bags:
-    """Labelled texts as bags of sentences, with one entry per occurrence of a feature.
+    """Labelled texts as bags of sentences, of words, of features.
 
-    A feature that is not markedly commoner in toxic texts would keep a weight of 0. It is left
-    out, and so are the sentences that have no other.
+    Each occurrence of a ``feature`` lies in a ``word``, each word in a ``sentence`` and each
+    sentence in a ``text``. A feature that is not markedly commoner in toxic texts would keep a
+    weight of 0. It is left out, and so are the words and sentences that have no other.
     """
 
     features: np.ndarray
     feature: np.ndarray
+    word: np.ndarray
     sentence: np.ndarray
     text: np.ndarray
     toxic: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts, toxic: np.ndarray) -> _Bags:
-        suspect = _suspect_features(texts, toxic)
-        found, in_sentence, of_text, so_far = [], [], [], 0
-        for first, sentences, places in _parsed(texts):
-            marked = np.flatnonzero(suspect[places].any(axis=0)[sentences.entry])
-            kind, word = np.nonzero(suspect[places[:, sentences.entry[marked]]])
-            found.append(places[kind, sentences.entry[marked[word]]])
-            in_sentence.append(so_far + sentences.sentence[marked[word]])
+        suspect = _suspect_places(texts, toxic)
+        found, per_word, in_sentence, of_text, so_far = [], [], [], [], 0
+        for first, sentences, features in _parsed(texts):
+            is_suspect = suspect[_tally_places(features)]
+            marked = is_suspect.any(axis=0)[sentences.entry]
+            entries = sentences.entry[marked]
+            found.append(features.T[entries][is_suspect.T[entries]])
+            per_word.append(is_suspect.sum(axis=0)[entries])
+            in_sentence.append(so_far + sentences.sentence[marked])
             of_text.append(first + sentences.text)
             so_far += len(sentences.firsts)
         features, feature = np.unique(np.concatenate(found), return_inverse=True)
-        marked, sentence = np.unique(np.concatenate(in_sentence), return_inverse=True)
-        return cls(features, feature, sentence, np.concatenate(of_text)[marked], toxic)
-
-    def gradient(self, weights: np.ndarray) -> np.ndarray:
-        """The derivative of minus the log-likelihood of the labels."""
-        evidence = np.bincount(self.sentence, weights[self.feature], len(self.text))
+        kept, sentence = np.unique(np.concatenate(in_sentence), return_inverse=True)
+        word = owners(np.concatenate(per_word))
+        return cls(features, feature, word, sentence, np.concatenate(of_text)[kept], toxic)
+
+    def association(self) -> np.ndarray:
+        """The log-likelihood ratio of the labels of each feature's texts, against mere chance."""
+        feature, text = distinct_pairs(self.feature, self.text[self.sentence[self.word]])
+        ratios, texts = np.zeros(len(self.features)), np.bincount(feature)
+        for has_label in (self.toxic, ~self.toxic):
+            seen = np.bincount(feature, has_label[text])
+            ratios += seen * np.log((seen + 1e-9) / (texts * has_label.mean() + 1e-9))
+        return ratios
+
+    def gradient(self, weights: np.ndarray, shown: np.ndarray) -> np.ndarray:
+        """The derivative of minus the log-likelihood of the labels, given the words shown."""
+        by_word = shown * np.bincount(self.word, weights[self.feature], len(shown))
+        evidence = np.bincount(self.sentence, by_word, len(self.text))
         hazards = _UNEXPLAINED + np.bincount(self.text, _hazards(evidence), len(self.toxic))
         at_hazard = np.where(self.toxic, -1 / np.expm1(np.minimum(hazards, 50)), 1)
-        at_evidence = at_hazard[self.text] * sigmoid(_BIAS + evidence)
-        return np.bincount(self.feature, at_evidence[self.sentence], len(self.features))
+        at_word = shown * (at_hazard[self.text] * sigmoid(_BIAS + evidence))[self.sentence]
+        return np.bincount(self.feature, at_word[self.word], len(self.features))
 
 
-def _suspect_features(texts: Texts, toxic: np.ndarray) -> np.ndarray:
-    """Whether each feature is in toxic texts over twice as often as clean ones suggest."""
-    clean, harmful = np.zeros((2, _PLACES), np.float32)
-    for first, sentences, places in _parsed(texts):
+def _suspect_places(texts: Texts, toxic: np.ndarray) -> np.ndarray:
+    """Where in a hashed tally toxic texts have over twice the features that clean ones suggest."""
+    clean, harmful = np.zeros((2, 1 << _TALLY_BITS), np.float32)
+    for first, sentences, features in _parsed(texts):
         text, entry = distinct_pairs(sentences.text[sentences.sentence], sentences.entry)
         for tally, chosen in ((harmful, toxic[first + text]), (clean, ~toxic[first + text])):
-            seen = np.bincount(entry[chosen], minlength=places.shape[1]).astype(np.float32)
-            np.add.at(tally, places.ravel(), np.tile(seen, len(places)))
+            seen = np.bincount(entry[chosen], minlength=features.shape[1]).astype(np.float32)
+            np.add.at(tally, _tally_places(features).ravel(), np.tile(seen, _KINDS))
     clean[0] = harmful[0] = 0
     return harmful >= 2 * clean * (harmful.sum() / max(clean.sum(), 1)) + 2
 
