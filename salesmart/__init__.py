@@ -1,3 +1,3 @@
 """Sales analytics on a star schema, from raw deliveries to reports, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
