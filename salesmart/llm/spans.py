@@ -34,9 +34,9 @@ def covered(spans: Column) -> Column:
 
 def with_excerpts(spans: DataFrame, docs: DataFrame, within: OwnFolder) -> DataFrame:
     """Add each span's bytes as ``excerpt``. A text is joined once, however many spans it has."""
-    details = [name for name in spans.columns if name != "doc_id"]
+    details = ["start", *spans.drop("doc_id", "start").columns]
     wanted = spans.repartition("doc_id").groupBy("doc_id")
-    wanted = wanted.agg(F.collect_list(F.struct(*details)).alias("spans"))
+    wanted = wanted.agg(F.sort_array(F.collect_list(F.struct(*details))).alias("spans"))
     contents = ids_and_texts(docs).withColumn("text", F.col("text").cast("binary"))
     excerpt = _between(F.col("text"), F.col("start"), F.col("end"))
     return (

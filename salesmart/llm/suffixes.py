@@ -27,6 +27,7 @@ from salesmart.llm.spans import bytes_outside, covered, cut_spans, merge_spans,
 from salesmart.llm.tasks import map_buckets, settle
 from salesmart.llm.texts import Texts
 from salesmart.operators.joins import lookup
+from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import scratch_folder
 
 WINDOW_BYTES = 100
@@ -51,10 +52,8 @@ def repeated_spans(
         raise ValueError("A window needs at least one byte")
     spark = docs.sparkSession
     with scratch_folder(spark, "suffixes") as work:
-        runs = records_with_shared_key(docs, partial(_anchored_runs, length=length), _RUN)
-        runs = runs.selectExpr("key", "doc_id", "start", f"start + windows + {length - 1} AS end")
-        runs = settle(runs, work)
-        excerpts = settle(_earliest_of_each(with_excerpts(runs, docs, work)), work)
+        runs = _runs_with_shared_anchor(docs, length, work)
+        excerpts = settle(_earliest_of_each(runs), work)
         later_runs = _other_than(runs, excerpts)
 
         excerpts = excerpts.withColumn("windows", F.octet_length("excerpt") - (length - 1))
@@ -126,6 +125,18 @@ def _without_loners(suffixes: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray
     return suffixes[accompanied], opens[accompanied]
 
 
+def _runs_with_shared_anchor(docs: DataFrame, length: int, within: OwnFolder) -> DataFrame:
+    """The runs that may hold a repeat, each with its bytes as ``excerpt``.
+
+    They are stored text by text, where their overlaps compress away, so that the shuffled texts
+    can be freed before the excerpts are shuffled in turn.
+    """
+    runs = records_with_shared_key(docs, partial(_anchored_runs, length=length), _RUN)
+    runs = runs.selectExpr("key", "doc_id", "start", f"start + windows + {length - 1} AS end")
+    with scratch_folder(docs.sparkSession, "runs") as work:
+        return settle(with_excerpts(runs, docs, work), within)
+
+
 def _anchored_runs(doc_ids: np.ndarray, texts: Texts, length: int) -> Iterator[np.ndarray]:
     """The runs of neighbouring windows that hold the same occurrence of their anchor.
 
