@@ -13,8 +13,10 @@ from salesmart import sizing
 
 _SALT = "_salt"
 _LEFT_SALT = "_left_salt"
-_HOT_SHARE = 0.25
-_SAMPLED_PER_PARTITION = 400
+# The share of a partition's rows from which a key is salted. Where the rows of both sides multiply,
+# far fewer of them fill a task.
+_HOT_SHARE, _HOT_SHARE_IN_PAIRS = 0.25, 0.01
+_SAMPLED_PER_HOT_KEY = 100
 _ID_AND_NUMBER_BYTES = 24
 
 
@@ -26,20 +28,22 @@ class Salting:
     ways: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> Salting:
-        return cls.measure_all(rows, [key])[key]
+    def measure(cls, rows: DataFrame, key: str, share: float = _HOT_SHARE) -> Salting:
+        return cls.measure_all(rows, [key], share)[key]
 
     @classmethod
-    def measure_all(cls, rows: DataFrame, keys: Sequence[str]) -> dict[str, Salting]:
-        """Find, in one pass for all columns, the values that would fill a quarter of a partition.
+    def measure_all(
+        cls, rows: DataFrame, keys: Sequence[str], share: float = _HOT_SHARE
+    ) -> dict[str, Salting]:
+        """Find, in one pass for all columns, the values that would fill a share of a partition.
 
-        They are counted in a sample of a few hundred rows per partition, so their number is bounded
-        by that of the partitions. A wrong guess costs time but never changes a result.
+        Both their number and the sample in which they are counted are in proportion to the
+        partitions. A wrong guess costs time but never changes a result.
         """
         if not keys:
             return {}
         ways, count = sizing.shuffle_partitions(rows.sparkSession), rows.count()
-        sampled, types = min(count, _SAMPLED_PER_PARTITION * ways), dict(rows.dtypes)
+        sampled, types = min(count, _SAMPLED_PER_HOT_KEY * ways / share), dict(rows.dtypes)
         # Equal numbers of different widths hash apart, so both sides use the same type.
         digests = [f"xxhash64(try_cast({key} AS {types[key]}))" for key in keys]
         frequent = (
@@ -48,7 +52,7 @@ class Salting:
             .selectExpr("posexplode(digests) AS (place, digest)")
             .groupBy("place", "digest")
             .count()
-            .where(F.col("count") > max(1, _HOT_SHARE * sampled / ways))
+            .where(F.col("count") > max(1, share * sampled / ways))
             .collect()
         )
         saltings = {}
@@ -116,7 +120,8 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id:
     """
     if sizing.fits_broadcast(left) or sizing.fits_broadcast(right):
         return left.join(right, key)
-    hot_left, hot_right = Salting.measure(left, key), Salting.measure(right, key)
+    hot_left = Salting.measure(left, key, _HOT_SHARE_IN_PAIRS)
+    hot_right = Salting.measure(right, key, _HOT_SHARE_IN_PAIRS)
     left = hot_left.scatter(left, left_id).withColumnRenamed(_SALT, _LEFT_SALT)
     right = hot_left.replicate(right).withColumnRenamed(_SALT, _LEFT_SALT)
     left, right = hot_right.replicate(left), hot_right.scatter(right, right_id)

@@ -86,6 +86,7 @@ class VersionedTable:
             if name:
                 manifest = json.loads((self._manifests / name).read_text())
                 manifest["schema"] = StructType.fromJson(manifest["schema"])
+                manifest["folders"] = self._whole_folders(manifest["folders"])
                 self._last_seen = Version(**manifest)
         return self._last_seen
 
@@ -100,7 +101,7 @@ class VersionedTable:
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._record(Version(1, schema, {}, {}))
+            self._record(Version(1, schema, [], {}))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The latest rows, or those of some partitions. Later writes don't affect the result."""
@@ -192,6 +193,12 @@ class VersionedTable:
         notes = before.notes | dict(notes or {})
         self._record(Version(before.number + 1, schema, kept + draft.folders, notes))
 
+    def _whole_folders(self, listed: Folders | dict) -> Folders:
+        """Manifests of release 0.1 map each folder to those of its files that no longer count."""
+        if isinstance(listed, dict) and any(listed.values()):
+            raise RuntimeError(f"Export {self.location.path} with release 0.1 and load it anew")
+        return list(listed)
+
     def _existing(self) -> Version:
         version = self.current()
         if version is None:
