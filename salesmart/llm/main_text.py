@@ -34,8 +34,9 @@ _FURNITURE_WORDS = frozenset(
     header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies reply share sidebar signup social sponsor sponsored subscribe widget""".split()
 )
-# A name such as "has-sidebar" describes the layout, not the element that bears it.
-_LAYOUT_PREFIXES = frozenset("has layout no with without".split())
+# Names such as "has-sidebar" or "tag-social", and those of headings, don't say what an element is.
+_LAYOUT_PREFIXES = frozenset("category has layout no tag with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that divide a page into regions, unlike those that only give running text its shape.
 _REGIONS = frozenset("article center div form header main section td".split())
 # The share of a score that smoothing carries over a region's border, outside and inside an article.
@@ -153,6 +154,8 @@ def _frames(elements: list[Element]) -> set[Element]:
 
 @lru_cache(maxsize=4096)
 def _is_furniture(tag: str, names: str) -> bool:
+    if tag in _HEADINGS:
+        return False
     for name in names.split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _LAYOUT_PREFIXES:

@@ -27,6 +27,8 @@ from salesmart.llm.tasks import map_buckets
 NEIGHBOURS = 20
 RELAXATION = 1.3
 
+# Even a small table is dealt to this many shards, as long as each gets this many numbers.
+_FEWEST_SHARDS, _SMALLEST_SHARD = 16, 1 << 16
 _LEAF_POINTS = 128
 _QUERIES_AT_ONCE = 4096
 _PRODUCTS_AT_ONCE = 1 << 18
@@ -165,12 +167,13 @@ def nearest_neighbours(
     or hold a null or non-finite number, take no part. Of rows that share an id, the greatest vector
     counts. A short vector goes on in zeros. Without vectors or queries there are no rows.
 
-    Every block of queries meets every shard, and each holds about ``shard_values`` numbers.
+    Every block of queries meets every shard, and each holds up to about ``shard_values`` numbers.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("Both k and the relaxation must be at least 1")
     vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = _parts(vectors, shard_values), _parts(queries, shard_values)
+    indexed, blocks = _values(vectors), math.ceil(_values(queries) / shard_values)
+    shards = math.ceil(max(indexed / shard_values, min(indexed / _SMALLEST_SHARD, _FEWEST_SHARDS)))
     meetings = _dealt(vectors, False, own=("shard", shards), every=("block", blocks)).unionByName(
         _dealt(queries, True, own=("block", blocks), every=("shard", shards))
     )
@@ -203,8 +206,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(usable, key="vec_id", content="embedding")
 
 
-def _parts(rows: DataFrame, part_values: int) -> int:
-    return math.ceil((rows.agg(F.sum(F.size("embedding"))).first()[0] or 1) / part_values)
+def _values(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.size("embedding"))).first()[0] or 1
 
 
 def _dealt(
