@@ -14,7 +14,7 @@ A window with more collisions than links counts as colliding with every document
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -249,21 +249,20 @@ def similar_stretches(
     Both are trimmed to their shared shingles. If they differ too much, the one with the widest gap
     between shared shingles is cut there, and both parts are tried in turn.
     """
-    kinds, numbers = np.unique(np.append(ours, theirs), return_inverse=True)
-    sides = np.split(numbers, [len(ours)])
     pending = [[range(len(ours)), range(len(theirs))]]
     while pending:
-        stretches = pending.pop()
-        present = _present(sides, stretches, len(kinds))
-        shared = [
-            stretch.start + np.flatnonzero(other[side[stretch.start : stretch.stop]])
-            for side, stretch, other in zip(sides, stretches, present[::-1])
-        ]
-        if len(shared[0]) == 0 or min(map(np.ptp, shared)) + 1 < likeness.shingles:
+        here, there = pending.pop()
+        both = np.append(ours[here.start : here.stop], theirs[there.start : there.stop])
+        kinds, numbers = np.unique(both, return_inverse=True)
+        sides = numbers[: len(here)], numbers[len(here) :]
+        in_both = _present(sides, len(kinds)).all(axis=0)
+        shared = [np.flatnonzero(in_both[side]) for side in sides]
+        if not in_both.any() or min(map(np.ptp, shared)) + 1 < likeness.shingles:
             continue
+        trimmed = [side[places[0] : places[-1] + 1] for side, places in zip(sides, shared)]
+        similarity = in_both.sum() / _present(trimmed, len(kinds)).any(axis=0).sum()
+        shared = [here.start + shared[0], there.start + shared[1]]
         stretches = [range(places[0], places[-1] + 1) for places in shared]
-        in_ours, in_theirs = _present(sides, stretches, len(kinds))
-        similarity = np.count_nonzero(in_ours & in_theirs) / np.count_nonzero(in_ours | in_theirs)
         if similarity >= likeness.similarity:
             yield *stretches, similarity
             continue
@@ -275,10 +274,10 @@ def similar_stretches(
             pending[-1][side] = range(places[0], places[-1] + 1)
 
 
-def _present(sides: list[np.ndarray], stretches: list[range], kinds: int) -> np.ndarray:
-    present = np.zeros((2, kinds), bool)
-    for found, side, stretch in zip(present, sides, stretches):
-        found[side[stretch.start : stretch.stop]] = True
+def _present(sides: Sequence[np.ndarray], kinds: int) -> np.ndarray:
+    present = np.zeros((len(sides), kinds), bool)
+    for found, side in zip(present, sides):
+        found[side] = True
     return present
 
 

@@ -51,7 +51,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     form one shingle, and no words give 0.
     """
     words = text.lower().split()
-    shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
+    shifts = range(min(shingle_words, len(words)))
+    shingles = zip(*(itertools.islice(words, shift, None) for shift in shifts))
     digests = map(xxh64_intdigest, map(b" ".join, shingles), itertools.repeat(_SEED))
     hashes = np.fromiter(digests, "<u8")
     votes = np.zeros(_BITS, np.int64)

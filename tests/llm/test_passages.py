@@ -38,6 +38,13 @@ def test_windows_are_the_wide_subtrees_of_the_cartesian_tree(size, length):
     assert found == subtrees(hashes, 0, size - 1, length)
 
 
+def test_an_intact_stretch_is_found_in_a_long_and_mangled_copy():
+    ours = np.arange(100_000)
+    theirs = np.where((ours % 10 < 5) | (abs(ours - 70_027) < 30), ours, -ours)
+    found = list(passages.similar_stretches(ours, theirs, passages.Likeness()))
+    assert [(70_000 in here, 70_056 in there) for here, there, _ in found] == [(True, True)]
+
+
 def test_planted_passages_are_found_and_nothing_else(spark):
     texts = {}
     for seed in range(40):
