@@ -24,6 +24,7 @@ from salesmart.sources.scratch import materialize
 # The file and offset of the piece in which a record begins, and a number that rises within it.
 SPLIT, LINE = "_split", "_line"
 
+_FILE, _SPLIT_START = f"{SPLIT}.file", f"{SPLIT}.start"
 _MOST_HEADER_LINES = 100
 _WAYS = {"if_outside": False, "if_inside": True}
 
@@ -35,6 +36,7 @@ _RECORD_END = rf'\A{_QUOTED_TEXT}"[^,]*+(?:,{_FIELD})*+\z'
 # Whether a line ends inside a quoted field if it begins outside of one, and if it begins inside.
 _FROM_OUTSIDE = f"contains(text, '\"') AND text NOT RLIKE r'{_WHOLE_RECORD}'"
 _FROM_INSIDE = f"NOT (contains(text, '\"') AND text RLIKE r'{_RECORD_END}')"
+_OUTCOMES = f"{_FROM_OUTSIDE} AS if_outside", f"{_FROM_INSIDE} AS if_inside"
 
 _WITHOUT_CR = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
 # A field with text after its closing quote stays as it is written.
@@ -67,31 +69,45 @@ class CsvInput:
     def records(self, within: OwnFolder | None = None) -> DataFrame:
         """Each ``record``, its place, and its ``fields``, which are null if a quote never closes.
 
-        Lines that have to be joined are first stored, in the scratch folder ``within`` if given.
+        Lines to be joined across splits are stored first, ``within`` a scratch folder if given.
         """
-        records = _joined(self._lines, within) if self._has_unfinished_lines() else self._lines
+        records, (has_unfinished_lines, has_split_files) = self._lines, self._inspect()
+        if has_unfinished_lines and has_split_files:
+            records = _joined_by_split(records, within)
+        elif has_unfinished_lines:
+            records = _joined_by_file(records)
         return (
             records.selectExpr(SPLIT, LINE, f"{_WITHOUT_CR} AS record")
             .where(~F.col("record").isin("", self._header_text))
             .selectExpr("*", f"{_FIELDS} AS fields")
         )
 
-    def _has_unfinished_lines(self) -> bool:
-        """Whether any line leaves a quoted field open. The same pass checks every part's header."""
+    def _inspect(self) -> tuple[bool, bool]:
+        """Whether any line leaves a field open, and any file is split. Also checks all headers."""
         line, heading = F.expr(_WITHOUT_CR), self._header_text.partition("\n")[0].removesuffix("\r")
-        opening = F.when((F.col(SPLIT)["start"] == 0) & (line != ""), F.col(LINE))
-        per_file = self._lines.groupBy(F.col(SPLIT)["file"].alias("file")).agg(
+        opening = F.when((F.col(_SPLIT_START) == 0) & (line != ""), F.col(LINE))
+        per_file = self._lines.groupBy(_FILE).agg(
             F.bool_or(F.expr(_FROM_OUTSIDE)).alias("unfinished"),
+            F.bool_or(F.col(_SPLIT_START) > 0).alias("is_split"),
             F.min(opening).eqNullSafe(F.min(F.when(line == heading, opening))).alias("conforms"),
         )
-        worst = per_file.orderBy("conforms", F.desc("unfinished")).first()
-        if worst and not worst.conforms:
-            raise ValueError(f"The header does not conform to the other parts': {worst.file}")
-        return bool(worst and worst.unfinished)
+        findings = "bool_or(unfinished)", "bool_or(is_split)", "max(if(conforms, NULL, file))"
+        unfinished, is_split, odd_file = per_file.selectExpr(*findings).first()
+        if odd_file:
+            raise ValueError(f"The header does not conform to the other parts': {odd_file}")
+        return bool(unfinished), bool(is_split)
 
 
-def _joined(lines: DataFrame, within: OwnFolder | None) -> DataFrame:
-    """One row per record, at the place of its first line."""
+def _joined_by_file(lines: DataFrame) -> DataFrame:
+    """One row per record, where each file is one split and so no state has to be handed on."""
+    in_file = Window.partitionBy("file").orderBy(_SPLIT_START, LINE)
+    lines = _chained(lines.selectExpr("*", _FILE, *_OUTCOMES), in_file)
+    last_end = _latest_before(F.when(~F.col("if_outside"), F.col(LINE)), in_file)
+    return _glued(lines.withColumn("last_end", last_end), "file", "last_end")
+
+
+def _joined_by_split(lines: DataFrame, within: OwnFolder | None) -> DataFrame:
+    """One row per record, for files of any size."""
     # Both ways in which a split can begin are followed until the splits before it tell which holds.
     in_split = Window.partitionBy(SPLIT).orderBy(LINE)
     next_line = F.col(LINE) + 1
@@ -100,10 +116,10 @@ def _joined(lines: DataFrame, within: OwnFolder | None) -> DataFrame:
         "first_if_outside": F.coalesce(after_end["if_outside"], F.first(LINE).over(in_split)),
         "first_if_inside": after_end["if_inside"],
     }
-    lines = lines.selectExpr("*", f"{_FROM_OUTSIDE} AS if_outside", f"{_FROM_INSIDE} AS if_inside")
-    lines = materialize(_chained(lines, in_split).withColumns(first_lines), within)
+    lines = _chained(lines.selectExpr("*", *_OUTCOMES), in_split)
+    lines = materialize(lines.withColumns(first_lines), within)
 
-    in_file = Window.partitionBy(F.col(SPLIT)["file"]).orderBy(F.col(SPLIT)["start"])
+    in_file = Window.partitionBy(_FILE).orderBy(_SPLIT_START)
     splits = lines.groupBy(SPLIT).agg(
         *(F.max_by(way, LINE).alias(way) for way in _WAYS),
         *(F.max(name).alias(name) for name in first_lines),
@@ -119,10 +135,16 @@ def _joined(lines: DataFrame, within: OwnFolder | None) -> DataFrame:
     lines = lines.withColumn("first_line", F.coalesce(first_line, "carried"))
 
     alone = F.expr(f"first_line = {LINE} AND NOT if(begins_inside, if_inside, if_outside)")
+    longer = _glued(lines.where(~alone), "first_line")
+    return lines.where(alone).select(*longer.columns).union(longer)
+
+
+def _glued(lines: DataFrame, *record: str) -> DataFrame:
+    """Each record's lines as one ``text``, at the place of the first."""
     parts = F.sort_array(F.collect_list(F.struct(SPLIT, LINE, "text")))
-    longer = lines.where(~alone).groupBy("first_line")
-    longer = longer.agg(parts[0][SPLIT], parts[0][LINE], F.array_join(parts["text"], "\n"))
-    return lines.where(alone).select(SPLIT, LINE, "text").union(longer.drop("first_line"))
+    text = F.array_join(parts["text"], "\n")
+    glued = lines.groupBy(*record).agg(parts[0][SPLIT], parts[0][LINE], text)
+    return glued.drop(*record).toDF(SPLIT, LINE, "text")
 
 
 def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
