@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart import sizing
 from salesmart.llm.arrays import columns, opens_run, scrambled, sliding, window_hashes
+from salesmart.llm.bloom import probably_among
 from salesmart.llm.corpus import ids_and_texts, one_row_per_id, read_table
 from salesmart.llm.shared_keys import record_type, records_with_shared_key
 from salesmart.llm.spans import cut_spans, merge_spans, with_excerpts
@@ -81,17 +82,7 @@ def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     """
     docs = one_row_per_id(ids_and_texts(docs))
     with scratch_folder(docs.sparkSession, "passages") as work:
-        colliding = records_with_shared_key(docs, partial(_windows, likeness=likeness), _WINDOW)
-        colliding = settle(colliding, work)
-        fewest_buckets = 4 * sizing.shuffle_partitions(docs.sparkSession)
-        buckets = max(2 * colliding.count() // _LINKS_PER_BUCKET, fewest_buckets)
-        candidates = map_buckets(
-            _links(colliding),
-            F.pmod(F.xxhash64("doc_id"), F.lit(buckets)),
-            partial(_candidates, collisions=likeness.collisions),
-            _CANDIDATE,
-        )
-        texts = _with_both_texts(settle(candidates, work), docs, work)
+        texts = _with_both_texts(_candidate_stretches(docs, likeness, work), docs, work)
         passages = map_batches(texts, partial(_verified, likeness=likeness), _PASSAGE)
         return settle(passages.distinct())
 
@@ -131,6 +122,22 @@ def _lower_before(values: np.ndarray) -> np.ndarray:
     return pointers
 
 
+def _candidate_stretches(docs: DataFrame, likeness: Likeness, within: OwnFolder) -> DataFrame:
+    """The stretches of two documents in which enough windows collide."""
+    colliding = records_with_shared_key(docs, partial(_windows, likeness=likeness), _WINDOW)
+    with scratch_folder(docs.sparkSession, "windows") as work:
+        colliding = settle(colliding, work)
+        fewest_buckets = 4 * sizing.shuffle_partitions(docs.sparkSession)
+        buckets = max(2 * colliding.count() // _LINKS_PER_BUCKET, fewest_buckets)
+        candidates = map_buckets(
+            _links(colliding),
+            F.pmod(F.xxhash64("doc_id"), F.lit(buckets)),
+            partial(_candidates, collisions=likeness.collisions),
+            _CANDIDATE,
+        )
+        return settle(candidates, within)
+
+
 def _windows(doc_ids: np.ndarray, texts: Texts, likeness: Likeness) -> Iterator[np.ndarray]:
     words, reach = Words.of(texts), likeness.shingles - 1
     shingles = window_hashes(words.hashes(), likeness.shingle_words)
@@ -233,7 +240,7 @@ def _with_both_texts(candidates: DataFrame, docs: DataFrame, work: OwnFolder) ->
     """Add ``text`` and ``source_text``. A stretch that many candidates share is cut out once."""
     ours, theirs = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
     stretches = candidates.select(ours).union(candidates.select(theirs)).distinct()
-    excerpts = with_excerpts(stretches, docs, work)
+    excerpts = with_excerpts(stretches, probably_among(docs, stretches, "xxhash64(doc_id)"), work)
     excerpts = settle(excerpts.select(F.concat_ws(":", *ours).alias("stretch"), "excerpt"), work)
     keys = {"ours": F.concat_ws(":", *ours), "theirs": F.concat_ws(":", *theirs)}
     keyed = candidates.withColumns(keys)
