@@ -84,7 +84,7 @@ def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     with scratch_folder(docs.sparkSession, "passages") as work:
         texts = _with_both_texts(_candidate_stretches(docs, likeness, work), docs, work)
         passages = map_batches(texts, partial(_verified, likeness=likeness), _PASSAGE)
-        return settle(passages.distinct())
+        return settle(_without_spare_links(passages))
 
 
 def remove_near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -324,6 +324,15 @@ def _verified(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator
             yield pa.record_batch(list(zip(*passages)), schema)
 
 
+def _without_spare_links(passages: DataFrame) -> DataFrame:
+    """Sources that a passage equals are copies of each other, so the first and last suffice."""
+    passages = passages.repartition("doc_id").distinct()
+    alike = Window.partitionBy("doc_id", "start", "end", "similarity")
+    outermost = F.min("source_id").over(alike), F.max("source_id").over(alike)
+    needed = (F.col("similarity") < 1) | F.col("source_id").isin(*outermost)
+    return passages.withColumn("needed", needed).where("needed").drop("needed")
+
+
 def query_near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of fifty words or more that is like one in an earlier document."""
     passages = near_duplicate_passages(read_table(spark, data_dir, "documents"))
