@@ -91,7 +91,8 @@ class KeyedTable(VersionedTable):
     def _draft_in_ranges(self, rows: DataFrame) -> tuple[Draft, dict]:
         layout = self._layout_for(rows)
         writer = VersionedTable(self.spark, self.location.path, self._range(layout[_BOUNDS_NOTE]))
-        return writer.draft(writer.evenly_sized(rows)), layout
+        is_one_range = len(layout[_BOUNDS_NOTE]) == 1
+        return writer.draft(rows if is_one_range else writer.evenly_sized(rows)), layout
 
     def _states(self, ranges: Collection[str] | None = None) -> DataFrame:
         version = self._existing()
@@ -107,6 +108,8 @@ class KeyedTable(VersionedTable):
 
     def _range(self, bounds: list[int]) -> Column:
         """The name of a key's range: the greatest bound not above it, found by bisection."""
+        if len(bounds) == 1:
+            return F.lit(str(bounds[0]))
         listed = F.lit(np.array(bounds, np.int64))
 
         def advance(place: Column, step: Column) -> Column:
