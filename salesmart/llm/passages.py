@@ -239,13 +239,19 @@ def _overlapping(
 def _with_both_texts(candidates: DataFrame, docs: DataFrame, work: OwnFolder) -> DataFrame:
     """Add ``text`` and ``source_text``. A stretch that many candidates share is cut out once."""
     ours, theirs = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-    stretches = candidates.select(ours).union(candidates.select(theirs)).distinct()
+    own, sources = candidates.select(*ours, F.lit(False)), candidates.select(*theirs, F.lit(True))
+    stretches = own.union(sources).toDF(*ours, "is_source").groupBy(*ours)
+    stretches = stretches.agg(F.expr("any(NOT is_source) ours"), F.expr("any(is_source) theirs"))
     excerpts = with_excerpts(stretches, probably_among(docs, stretches, "xxhash64(doc_id)"), work)
-    excerpts = settle(excerpts.select(F.concat_ws(":", *ours).alias("stretch"), "excerpt"), work)
+    excerpts = settle(excerpts, work)
+
+    def wanted_as(side: str, name: str) -> DataFrame:
+        return excerpts.where(side).select(F.concat_ws(":", *ours), "excerpt").toDF(side, name)
+
     keys = {"ours": F.concat_ws(":", *ours), "theirs": F.concat_ws(":", *theirs)}
     keyed = candidates.withColumns(keys)
-    texts = lookup(keyed, excerpts.toDF("theirs", "source_text"), "theirs", spread_by="ours")
-    return lookup(texts, excerpts.toDF("ours", "text"), "ours", spread_by="theirs", profile=keyed)
+    texts = lookup(keyed, wanted_as("theirs", "source_text"), "theirs", spread_by="ours")
+    return lookup(texts, wanted_as("ours", "text"), "ours", spread_by="theirs", profile=keyed)
 
 
 def similar_stretches(
