@@ -7,28 +7,47 @@ By the triangle inequality, no point in a branch is nearer to a query than the g
 query's distance from the vantage point and the branch's own range of distances from it. A branch
 is skipped when ``relaxation`` times that gap exceeds the distance of the worst neighbour so far.
 A relaxation of 1 is exact; larger ones skip more and may miss neighbours.
+
+The trees are grown once and stored as a table. A task takes a block of queries through a *tour* of
+several trees, one at a time, so that what the earlier ones yielded prunes the later ones.
 """
 
 from __future__ import annotations
 
+import io
 import math
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
+from functools import cached_property, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import columns, opens_run, owners, ranges
+from salesmart.llm.arrays import columns, offsets_of, opens_run, owners, ranges
 from salesmart.llm.corpus import one_row_per_id, read_table
-from salesmart.llm.tasks import map_buckets
+from salesmart.llm.tasks import freeing_shuffles, map_batches, map_buckets, settle
+from salesmart.sources.scratch import scratch_folder
 
 NEIGHBOURS = 20
 RELAXATION = 1.3
+# About how many numbers a shard of vectors and a block of queries hold. A task has one of each.
+SHARD_VALUES, BLOCK_VALUES = 1 << 20, 1 << 22
 
-# Even a small table is dealt to this many shards, as long as each gets this many numbers.
+_PACK = "part long, arrays binary"
+_FOUND = "query_id long, vec_id long, score double"
+# Even a small table is dealt to this many shards and tours, if each gets this many numbers.
 _FEWEST_SHARDS, _SMALLEST_SHARD = 16, 1 << 16
+_SHARDS_PER_TOUR = 32
+# The shuffle holds this many copies of the index at a time, however many queries there are.
+_BLOCKS_PER_PASS = 2
+# Parquet buffers at least a hundred rows, which is too many of this size.
+_PACKS_PER_FILE = 4
+# Marks the queries of a meeting, and sorts them before its trees.
+_NO_SHARD = -1
 _LEAF_POINTS = 128
 _QUERIES_AT_ONCE = 4096
 _PRODUCTS_AT_ONCE = 1 << 18
@@ -37,99 +56,124 @@ _SLACK = 1e-6
 
 
 @dataclass(frozen=True)
-class _Branch:
-    """A subtree whose points lie between ``nearest`` and ``farthest`` from its parent's vantage."""
+class VantageTree:
+    """The vectors of one shard, halved again and again by their distance from a vantage point.
+
+    Fork ``n`` lies at ``vantages[n]``, with the inner branch 2n + 1 and the outer one 2n + 2.
+    ``shells[n]`` is a branch's range of distances from its parent's vantage point. The branches
+    after the last fork are the leaves, which divide ``ids`` and ``vectors`` at ``edges``.
+    """
 
-    points: np.ndarray
-    nearest: float
-    farthest: float
-    vantage: int | None = None
-    branches: tuple[_Branch, ...] = ()
+    ids: np.ndarray
+    vectors: np.ndarray
+    vantages: np.ndarray
+    shells: np.ndarray
+    edges: np.ndarray
 
+    @classmethod
+    def grow(cls, ids: np.ndarray, vectors: np.ndarray) -> VantageTree:
+        on_sphere = _lifted(vectors)
+        forks = (1 << ((len(ids) - 1) // _LEAF_POINTS).bit_length()) - 1
+        branches, shells, vantages = [np.argsort(ids)], [(0.0, 0.0)], []
+        for fork in range(forks):
+            points = branches[fork]
+            # A point on the rim sees the widest range of distances.
+            vantages.append(on_sphere[points[-1]])
+            distances = _chord(on_sphere[points] @ vantages[-1])
+            for half in np.array_split(np.argsort(distances, kind="stable"), 2):
+                branches.append(points[half])
+                shells.append(distances[half[[0, -1]]])
+        leaves = branches[forks:]
+        order, edges = np.concatenate(leaves), offsets_of([len(leaf) for leaf in leaves])
+        return cls(ids[order], vectors[order], np.array(vantages), np.array(shells), edges)
 
-class VantageTree:
-    """The vectors of one shard, halved again and again by their distance from a vantage point."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_points: int = _LEAF_POINTS):
-        self.ids, self.vectors, self._leaf_points = ids, vectors, leaf_points
-        lengths = np.linalg.norm(vectors, axis=1)
-        self.longest = lengths.max()
-        lift = np.sqrt(1 - (lengths / self.longest) ** 2)
-        self.on_sphere = np.column_stack([vectors / self.longest, lift])
-        self.root = self._grow(np.argsort(ids), np.zeros(len(ids)))
-
-    def _grow(self, points: np.ndarray, from_parent: np.ndarray) -> _Branch:
-        if len(points) <= self._leaf_points:
-            return _Branch(points, from_parent[0], from_parent[-1])
-        # A point on the rim sees the widest range of distances.
-        vantage = points[-1]
-        distances = _chord(self.on_sphere[points] @ self.on_sphere[vantage])
-        halves = np.array_split(np.argsort(distances, kind="stable"), 2)
-        branches = tuple(self._grow(points[half], distances[half]) for half in halves)
-        return _Branch(points, from_parent[0], from_parent[-1], vantage, branches)
+    @cached_property
+    def longest(self) -> float:
+        return _lengths(self.vectors).max()
+
+    @cached_property
+    def on_sphere(self) -> np.ndarray:
+        return _lifted(self.vectors)
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors.astype(np.float64), axis=1)
+
+
+def _lifted(vectors: np.ndarray) -> np.ndarray:
+    lengths = _lengths(vectors)
+    lift = np.sqrt(1 - (lengths / lengths.max()) ** 2)
+    return np.column_stack([vectors.astype(np.float64) / lengths.max(), lift])
 
 
 class TreeSearch:
-    """Many queries walking one tree together. Rows of ``ids`` and ``scores`` are best first.
+    """Many queries walking one tree after another. Rows of ``ids`` and ``scores`` are best first.
 
     Places without a neighbour have the score minus infinity. ``compared`` counts the work done.
     """
 
-    def __init__(
-        self,
-        tree: VantageTree,
-        query_ids: np.ndarray,
-        queries: np.ndarray,
-        k: int,
-        relaxation: float,
-    ):
-        self._tree, self._query_ids, self._queries = tree, query_ids, queries
-        self._relaxation = relaxation
-        lengths = np.linalg.norm(queries, axis=1)
-        self._scales = lengths * tree.longest
-        self._on_sphere = np.pad(queries / lengths[:, None], ((0, 0), (0, 1)))
-        self._home = np.full(len(queries), -1)
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
+        self._query_ids, self._given, self._relaxation = query_ids, queries, relaxation
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), -np.inf)
         self.compared = 0
-        self._go_home(tree.root, np.arange(len(queries)))
-        self._explore(tree.root, np.arange(len(queries)))
 
-    def _go_home(self, branch: _Branch, asking: np.ndarray) -> None:
+    def visit(self, tree: VantageTree) -> TreeSearch:
+        """Improve the neighbours found so far with the vectors of one more tree."""
+        (count, given), dimensions = self._given.shape, tree.vectors.shape[1]
+        self._tree, self._queries = tree, np.zeros((count, dimensions))
+        self._queries[:, :given] = self._given[:, :dimensions]
+        lengths = _lengths(self._given)
+        self._scales = lengths * tree.longest
+        self._on_sphere = np.pad(self._queries / lengths[:, None], ((0, 0), (0, 1)))
+        self._home = np.full(count, -1)
+        self._go_home(0, np.arange(count))
+        self._explore(0, np.arange(count))
+        return self
+
+    def found(self) -> pa.RecordBatch:
+        filled = self.scores > -np.inf
+        query_ids = np.repeat(self._query_ids, filled.sum(axis=1))
+        return pa.record_batch(
+            {"query_id": query_ids, "vec_id": self.ids[filled], "score": self.scores[filled]}
+        )
+
+    def _go_home(self, branch: int, asking: np.ndarray) -> None:
         """Scan the leaf in which each query would lie itself, for a first search radius."""
-        if not branch.branches:
-            self._home[asking] = branch.points[0]
-            self._scan(branch.points, asking)
+        if branch >= len(self._tree.vantages):
+            self._home[asking] = branch
+            self._scan(branch, asking)
         elif len(asking):
-            inner, outer = branch.branches
-            inside = self._from_vantage(branch, asking) <= inner.farthest
-            self._go_home(inner, asking[inside])
-            self._go_home(outer, asking[~inside])
-
-    def _explore(self, branch: _Branch, asking: np.ndarray) -> None:
-        if not branch.branches:
-            self._scan(branch.points, asking[self._home[asking] != branch.points[0]])
+            inside = self._from_vantage(branch, asking) <= self._tree.shells[2 * branch + 1, 1]
+            self._go_home(2 * branch + 1, asking[inside])
+            self._go_home(2 * branch + 2, asking[~inside])
+
+    def _explore(self, branch: int, asking: np.ndarray) -> None:
+        if branch >= len(self._tree.vantages):
+            self._scan(branch, asking[self._home[asking] != branch])
         elif len(asking):
             distances = self._from_vantage(branch, asking)
-            for child in branch.branches:
-                gaps = np.maximum(child.nearest - distances, distances - child.farthest) - _SLACK
+            for child in (2 * branch + 1, 2 * branch + 2):
+                nearest, farthest = self._tree.shells[child]
+                gaps = np.maximum(nearest - distances, distances - farthest) - _SLACK
                 self._explore(child, asking[self._relaxation * gaps <= _chord(self._worst(asking))])
 
-    def _from_vantage(self, branch: _Branch, asking: np.ndarray) -> np.ndarray:
-        return _chord(self._on_sphere[asking] @ self._tree.on_sphere[branch.vantage])
+    def _from_vantage(self, branch: int, asking: np.ndarray) -> np.ndarray:
+        return _chord(self._on_sphere[asking] @ self._tree.vantages[branch])
 
     def _worst(self, asking: np.ndarray) -> np.ndarray:
         return self.scores[asking, -1] / self._scales[asking]
 
-    def _scan(self, points: np.ndarray, asking: np.ndarray) -> None:
+    def _scan(self, leaf: int, asking: np.ndarray) -> None:
         tree, k = self._tree, self.ids.shape[1]
-        self.compared += len(points) * len(asking)
-        cosines = self._on_sphere[asking] @ tree.on_sphere[points].T
-        promising = cosines >= self._worst(asking)[:, None] - _SLACK
-        query, point = np.nonzero(promising & (self._query_ids[asking, None] != tree.ids[points]))
+        start, end = tree.edges[leaf - len(tree.vantages) :][:2]
+        self.compared += (end - start) * len(asking)
+        cosines = self._on_sphere[asking] @ tree.on_sphere[start:end].T
+        query, point = np.nonzero(cosines >= self._worst(asking)[:, None] - _SLACK)
+        others = self._query_ids[asking[query]] != tree.ids[start + point]
+        query, point = asking[query[others]], start + point[others]
         if len(query) == 0:
             return
-        query, point = asking[query], points[point]
         changed = query[opens_run(query)]
         ids = np.append(self.ids[changed], tree.ids[point])
         scores = np.append(self.scores[changed], self._inner_products(query, point))
@@ -153,12 +197,52 @@ def _chord(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
+def build_index(vectors: DataFrame, path: str, shard_values: int = SHARD_VALUES) -> DataFrame:
+    """Grow the trees and store them in a new Parquet folder, one row per shard.
+
+    Returns that table, which any later session can read and pass to `search_index`. Rows count as
+    in `nearest_neighbours`.
+    """
+    vectors = _usable(vectors)
+    values = _values(vectors)
+    shards = math.ceil(max(values / shard_values, min(values / _SMALLEST_SHARD, _FEWEST_SHARDS)))
+    return _stored_packs(vectors, shards, path, as_trees=True)
+
+
+def search_index(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = NEIGHBOURS,
+    relaxation: float = RELAXATION,
+    block_values: int = BLOCK_VALUES,
+) -> DataFrame:
+    """The `nearest_neighbours` among the vectors that `build_index` stored.
+
+    Queries are answered a few blocks at a time. Each pass stores its answers and frees its shuffle,
+    so the disk in use does not grow with the queries and a lost executor costs one pass at most.
+    """
+    if k < 1 or relaxation < 1:
+        raise ValueError("Both k and the relaxation must be at least 1")
+    spark, queries, shards = index.sparkSession, _usable(queries), index.count()
+    blocks = math.ceil(_values(queries) / block_values)
+    tours = max(1, min(shards, _FEWEST_SHARDS), math.ceil(shards / _SHARDS_PER_TOUR))
+    answers = scratch_folder(spark, "neighbours")
+    with scratch_folder(spark, "queries") as work:
+        packs = _stored_packs(queries, blocks, work.path, as_trees=False)
+        for first in range(0, blocks, _BLOCKS_PER_PASS):
+            meetings = _meetings(index, tours, packs, range(blocks)[first:][:_BLOCKS_PER_PASS])
+            found = map_batches(meetings, partial(_toured, k=k, relaxation=relaxation), _FOUND)
+            stored = settle(_best(found, k), answers)
+    return spark.read.schema(stored.schema).parquet(answers.path, recursiveFileLookup=True)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = NEIGHBOURS,
     relaxation: float = RELAXATION,
-    shard_values: int = 1 << 20,
+    shard_values: int = SHARD_VALUES,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -166,25 +250,10 @@ def nearest_neighbours(
     its own id, and ties go to the smaller id. Rows without an id, and vectors that are null, zero
     or hold a null or non-finite number, take no part. Of rows that share an id, the greatest vector
     counts. A short vector goes on in zeros. Without vectors or queries there are no rows.
-
-    Every block of queries meets every shard, and each holds up to about ``shard_values`` numbers.
     """
-    if k < 1 or relaxation < 1:
-        raise ValueError("Both k and the relaxation must be at least 1")
-    vectors, queries = _usable(vectors), _usable(queries)
-    indexed, blocks = _values(vectors), math.ceil(_values(queries) / shard_values)
-    shards = math.ceil(max(indexed / shard_values, min(indexed / _SMALLEST_SHARD, _FEWEST_SHARDS)))
-    meetings = _dealt(vectors, False, own=("shard", shards), every=("block", blocks)).unionByName(
-        _dealt(queries, True, own=("block", blocks), every=("shard", shards))
-    )
-    found = map_buckets(
-        meetings,
-        F.col("shard") * blocks + F.col("block"),
-        partial(_search_shard, k=k, relaxation=relaxation),
-        "query_id long, vec_id long, score double",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    with scratch_folder(vectors.sparkSession, "trees") as work:
+        index = build_index(vectors, work.path, shard_values)
+        return search_index(index, queries, k, relaxation, block_values)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -210,36 +279,65 @@ def _values(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.size("embedding"))).first()[0] or 1
 
 
-def _dealt(
-    rows: DataFrame, is_query: bool, own: tuple[str, int], every: tuple[str, int]
-) -> DataFrame:
-    """Give each row one part of its ``own`` kind, and a copy for ``every`` part of the other."""
-    return rows.select(
-        "*",
-        F.lit(is_query).alias("is_query"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).alias(own[0]),
-        F.explode(F.sequence(F.lit(0), F.lit(every[1] - 1))).alias(every[0]),
-    )
+def _stored_packs(rows: DataFrame, parts: int, path: str, as_trees: bool) -> DataFrame:
+    """Deal the rows by their ids into this many parts, and store each part as one row."""
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    packs = map_buckets(rows, part, partial(_packed, as_tree=as_trees), _PACK)
+    with freeing_shuffles(rows.sparkSession):
+        packs.write.option("maxRecordsPerFile", _PACKS_PER_FILE).parquet(path)
+    return rows.sparkSession.read.schema(_PACK).parquet(path)
+
+
+def _packed(part: pa.Table, as_tree: bool) -> pa.Table:
+    (ids,), lists = columns(part, "vec_id"), part.column("embedding").combine_chunks()
+    sizes, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    vectors = np.zeros((len(ids), sizes.max()), np.result_type(values, np.float32))
+    vectors[owners(sizes), ranges(0, sizes)] = values
+    content = io.BytesIO()
+    np.savez(content, *(astuple(VantageTree.grow(ids, vectors)) if as_tree else (ids, vectors)))
+    return pa.table({"part": part.column("bucket")[:1], "arrays": [content.getvalue()]})
 
 
-def _search_shard(meeting: pa.Table, k: int, relaxation: float) -> pa.Table:
-    ids, is_query = columns(meeting, "vec_id", "is_query")
-    lists = meeting.column("embedding").combine_chunks()
-    sizes = lists.value_lengths().to_numpy()
-    vectors = np.zeros((len(ids), sizes.max()))
-    vectors[owners(sizes), ranges(0, sizes)] = lists.flatten().to_numpy()
-
-    asking = np.flatnonzero(is_query)
-    found, scores = np.zeros((len(asking), k), np.int64), np.full((len(asking), k), -np.inf)
-    if not is_query.all():
-        tree = VantageTree(ids[~is_query], vectors[~is_query])
-        for first in range(0, len(asking), _QUERIES_AT_ONCE):
-            part = slice(first, first + _QUERIES_AT_ONCE)
-            search = TreeSearch(tree, ids[asking[part]], vectors[asking[part]], k, relaxation)
-            found[part], scores[part] = search.ids, search.scores
-    filled = scores > -np.inf
-    query_ids = np.repeat(ids[asking], filled.sum(axis=1))
-    return pa.table({"query_id": query_ids, "vec_id": found[filled], "score": scores[filled]})
+def _unpacked(content: bytes) -> list[np.ndarray]:
+    return list(np.load(io.BytesIO(content)).values())
+
+
+def _meetings(index: DataFrame, tours: int, queries: DataFrame, blocks: range) -> DataFrame:
+    """For each of these blocks and each tour: first the queries, then the trees in order."""
+    asking = queries.where(F.col("part").isin(*blocks)).select(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(tours - 1))), F.lit(_NO_SHARD), "arrays"
+    )
+    trees = index.select(F.explode(F.lit(list(blocks))), F.col("part") % tours, "part", "arrays")
+    both = asking.union(trees).toDF("block", "tour", "shard", "arrays")
+    # The work of a meeting is far larger than its bytes, by which Spark would size the tasks.
+    tasks = len(blocks) * tours
+    numbered = both.withColumn("meeting", F.expr(f"int((block * {tours} + tour) % {tasks})"))
+    return numbered.repartitionById(tasks, "meeting").sortWithinPartitions("meeting", "shard")
+
+
+def _toured(
+    batches: Iterator[pa.RecordBatch], k: int, relaxation: float
+) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*columns(batch, "meeting", "shard", "arrays")))
+    for _, meeting in groupby(rows, itemgetter(0)):
+        searches = []
+        for _, shard, content in meeting:
+            if shard == _NO_SHARD:
+                searches = _searches(*_unpacked(content), k, relaxation)
+            else:
+                tree = VantageTree(*_unpacked(content))
+                searches = [search.visit(tree) for search in searches]
+        yield from (search.found() for search in searches)
+
+
+def _searches(ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> list[TreeSearch]:
+    parts = np.array_split(np.arange(len(ids)), math.ceil(len(ids) / _QUERIES_AT_ONCE))
+    return [TreeSearch(ids[part], queries[part], k, relaxation) for part in parts]
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def query_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import pyarrow as pa
@@ -54,9 +55,14 @@ def map_buckets(
     return grouped.applyInArrow(lambda table: work(table), schema)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, the shuffle files of a query are removed as soon as it ends."""
+    return overridden(spark, _FREE_SHUFFLES)
+
+
 def settle(rows: DataFrame, within: OwnFolder | None = None) -> DataFrame:
     """Write the rows to the shared scratch folder, and free the shuffle files that led to them."""
-    with overridden(rows.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, within)
 
 

@@ -1,6 +1,7 @@
 """Tree search is exact without relaxation, and keeps its recall with it."""
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -27,15 +28,15 @@ def test_a_relaxation_of_one_is_exact_across_shards_lengths_and_ties(spark):
     matrix[::3] = 9 * matrix[0]
     vectors = dict(zip(draw.permutation(1500).tolist(), matrix.tolist()))
     table = small_table(spark, vectors.items(), SCHEMA)
-    found = neighbours.nearest_neighbours(table, table.where("vec_id % 2 = 0"), 5, 1, 2000)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 2 = 0"), 5, 1, 2000, 1000)
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, range(0, 1500, 2), 5)
 
 
 def test_relaxing_trades_recall_for_work():
     matrix, ids = np.random.default_rng(0).normal(size=(20_000, 8)), np.arange(20_000)
-    tree = neighbours.VantageTree(ids, matrix)
+    tree = neighbours.VantageTree.grow(ids, matrix)
     exact, relaxed, loose = (
-        neighbours.TreeSearch(tree, ids[:200], matrix[:200], 20, relaxation)
+        neighbours.TreeSearch(ids[:200], matrix[:200], 20, relaxation).visit(tree)
         for relaxation in (1, neighbours.RELAXATION, 10)
     )
     assert loose.compared < relaxed.compared < exact.compared < 200 * 20_000
@@ -45,6 +46,38 @@ def test_relaxing_trades_recall_for_work():
     assert loose_recall < 0.9 < relaxed_recall
 
 
+def test_neighbours_from_earlier_trees_prune_the_later_ones():
+    matrix, ids = np.random.default_rng(0).normal(size=(64_000, 6)), np.arange(64_000)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    trees = [neighbours.VantageTree.grow(part, matrix[part]) for part in np.split(ids, 16)]
+
+    def search(tour, relaxation):
+        start = neighbours.TreeSearch(ids[:100], matrix[:100], 20, relaxation)
+        return reduce(neighbours.TreeSearch.visit, tour, start)
+
+    exact, relaxed = search(trees, 1), search(trees, neighbours.RELAXATION)
+    assert (exact.ids == np.argsort(-matrix[:100] @ matrix.T)[:, 1:21]).all()
+    assert exact.compared < 0.7 * sum(search([tree], 1).compared for tree in trees)
+    assert np.mean(relaxed.scores >= exact.scores[:, -1:]) > 0.95
+
+
+def test_a_stored_index_answers_queries_of_any_length_in_another_session(spark, tmp_path):
+    draw = np.random.default_rng(1)
+    vectors = {key: draw.normal(size=3).tolist() for key in range(400)}
+    queries = {1000: [1.0, -2.0], 1001: [0.5, 0.25, 1.0, 7.0], 1002: [0.0, 0.0, 0.0, 1.0]}
+    path, later = str(tmp_path / "index"), spark.newSession()
+    index = neighbours.build_index(small_table(spark, vectors.items(), SCHEMA), path, 30)
+    assert index.count() == 40
+
+    # Blocks this small leave some without a query.
+    asked = small_table(later, queries.items(), SCHEMA)
+    found = neighbours.search_index(later.read.parquet(path), asked, 7, 1, block_values=3)
+    padded = {key: [*vector, 0, 0][:4] for key, vector in (vectors | queries).items()}
+    stored = {key: padded[key] for key in vectors}
+    expected = (brute_force(stored | {key: padded[key]}, [key], 7) for key in queries)
+    assert sorted(map(tuple, found.collect())) == [row for rows in expected for row in rows]
+
+
 def test_odd_rows_and_no_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [*enumerate(unusable, 10), (None, [5, 5]), (1, [1, 0]), (1, [2, 1]), (2, [3]), (2, [3])]
