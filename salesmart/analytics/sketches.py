@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start, year_month
 from salesmart.functions.labels import all_present
 from salesmart.functions.measures import measures
+from salesmart.operators.summaries import in_two_levels, quantiles_of
 from salesmart.operators.wide import dated_sales, having
 from salesmart.schema import CUSTOMERS, DATES, MEMBER_DIMENSIONS, PRODUCTS
-from salesmart.sizing import for_sketching
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import Star, read_star
 from salesmart.sources.versioned import VersionedTable
 
 # HyperLogLog sketches of 2^14 registers take at most 16 KB and err by about 0.8%.
 _REGISTER_BITS = 14
-_TASKS_PER_BUNDLE = 1000
-# Quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 10_000
 # With this many ids tracked, a count is off by under 0.03% of the rows.
 _TRACKED_IDS = 10_000
 
@@ -27,20 +26,11 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def _distinct_sketches(sales: DataFrame, by: list[str], **ids: str) -> DataFrame:
-    """Per group, the transactions and a sketch of each named id column.
-
-    Every task yields a sketch per group. They are merged in two levels, so that no task has to
-    take those of all others, and the scan keeps its natural splits.
-    """
+    """Per group, the transactions and a sketch of each named id column."""
     sketches = (F.hll_sketch_agg(key, _REGISTER_BITS).alias(name) for name, key in ids.items())
     merged = (F.hll_union_agg(name).alias(name) for name in ids)
-    return (
-        sales.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE))
-        .groupBy(*by, "bundle")
-        .agg(*measures("transactions"), *sketches)
-        .groupBy(*by)
-        .agg(F.sum("transactions").alias("transactions"), *merged)
-    )
+    bundles = in_two_levels(sales, by, *measures("transactions"), *sketches)
+    return bundles.agg(F.sum("transactions").alias("transactions"), *merged)
 
 
 def monthly_reach_summaries(star: Star) -> DataFrame:
@@ -82,10 +72,12 @@ def ticket_quantiles(star: Star) -> DataFrame:
     """The estimated median, 90th and 99th percentile of a sale's revenue, per year and category."""
     sales = star.sales.where(all_present("revenue"))
     sales = having(having(sales, star, DATES, "cal_year"), star, PRODUCTS, "category")
-    quantiles = F.percentile_approx("revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    named = (quantiles[place].alias(name) for place, name in enumerate(_QUANTILES))
-    groups = for_sketching(sales).groupBy("cal_year", "category")
-    return groups.agg(*measures("transactions"), *named)
+    by, cents = ["cal_year", "category"], F.col("revenue") * 100
+    in_money = F.transform("quantiles", lambda cents: cents * F.lit(Decimal("0.01")))
+    money = sales.schema["revenue"].dataType
+    named = (in_money[place].cast(money).alias(name) for place, name in enumerate(_QUANTILES))
+    groups = quantiles_of(sales, by, cents, list(_QUANTILES.values()))
+    return groups.select(*by, F.col("rows").alias("transactions"), *named)
 
 
 def frequent_members(sales: DataFrame, share: float = 0.01) -> DataFrame:
@@ -99,18 +91,22 @@ def frequent_members(sales: DataFrame, share: float = 0.01) -> DataFrame:
     contenders = int(1 / cut) + 2
     tracked = max(_TRACKED_IDS, 50 * contenders)
 
+    keys = [spec.key for spec in MEMBER_DIMENSIONS]
+    counts = (F.count(key).alias(f"counted_{key}") for key in keys)
+    sketches = (F.expr(f"approx_top_k_accumulate({key}, {tracked})").alias(key) for key in keys)
+
     def summary(key: str) -> Column:
+        merged = f"approx_top_k_combine({key}, {tracked})"
         return F.struct(
             F.lit(key).alias("column_name"),
-            F.count(key).alias("counted_sales"),
-            F.expr(f"approx_top_k({key}, {contenders}, {tracked})").alias("top"),
+            F.sum(f"counted_{key}").alias("counted_sales"),
+            F.expr(f"approx_top_k_estimate({merged}, {contenders})").alias("top"),
         )
 
-    summaries = F.array(*(summary(spec.key) for spec in MEMBER_DIMENSIONS))
     estimates = F.inline("top").alias("member_id", "approx_transactions")
     return (
-        for_sketching(sales)
-        .agg(summaries.alias("summaries"))
+        in_two_levels(sales.withColumn("all", F.lit(0)), ["all"], *counts, *sketches)
+        .agg(F.array(*map(summary, keys)).alias("summaries"))
         .select(F.inline("summaries"))
         .select("column_name", estimates, "counted_sales")
         .where(all_present("member_id"))

@@ -14,8 +14,6 @@ _SMALL_ROW_GROUP_BYTES = 16 << 20
 _LARGE_ROW_GROUP_BYTES = 128 << 20
 _HASH_TABLE_BYTES = 16 << 20
 
-_SKETCHING_TASKS = 1000
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size: that of the files for stored rows, and an overestimate after joins."""
@@ -70,14 +68,5 @@ def use_all_cores(stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     return stored.repartitionByRange(wanted, *order) if order else stored.repartition(wanted)
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Let fewer, longer tasks read the rows, without a shuffle.
-
-    Each task yields a sketch, and a group's sketches are merged in one place. This makes their
-    number depend on the size of the cluster instead of on that of the table.
-    """
-    return rows.coalesce(max(_SKETCHING_TASKS, _cores(rows)))
-
-
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

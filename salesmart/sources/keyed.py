@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from salesmart.operators.summaries import quantiles_of
 from salesmart.schema import FLAG, ID, INSTANT
-from salesmart.sizing import for_sketching
 from salesmart.sources.scratch import materialize, scratch_folder
 from salesmart.sources.versioned import Draft, VersionedTable
 
@@ -128,7 +128,8 @@ class KeyedTable(VersionedTable):
         oversized = {name: count for name, count in counts.items() if count >= 2 * wanted}
         if oversized:
             parts = sum(oversized.values()) // wanted
-            cuts = F.percentile_approx(self.key, [part / parts for part in range(1, parts)])
-            crowded = for_sketching(keys.where(F.col("range").isin(*oversized)))
-            bounds = sorted({*bounds, *crowded.agg(cuts).first()[0]})
+            shares = [part / parts for part in range(1, parts)]
+            crowded = keys.where(F.col("range").isin(*oversized))
+            cuts = quantiles_of(crowded, [], F.col(self.key), shares).first().quantiles
+            bounds = sorted({*bounds, *cuts})
         return {_BOUNDS_NOTE: bounds, _RANGE_ROWS_NOTE: wanted}

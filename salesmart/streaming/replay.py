@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.sizing import for_sketching, partitions_for
+from salesmart.operators.summaries import quantiles_of
+from salesmart.sizing import partitions_for
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import read_sale_feed
 from salesmart.streaming.job import SaleFeedJob, read_sale_stream
@@ -21,8 +22,8 @@ def replay(job: SaleFeedJob, archive: DataFrame, instalments: int = 3) -> DataFr
     """
     arrival = F.expr("bigint(received_at - TIMESTAMP_NTZ '1970-01-01')")
     shares = [number / instalments for number in range(1, instalments + 1)]
-    (ends,) = for_sketching(archive).agg(F.percentile_approx(arrival, shares)).first()
-    instalment = sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    _, ends = quantiles_of(archive, [], arrival, shares).first() or (0, [])
+    instalment = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
     state_partitions = min(partitions_for(archive), job.spark.sparkContext.defaultParallelism)
     with scratch_folder(job.spark, "replay") as folder:
         waiting, inbox = folder / "waiting", folder / "inbox"

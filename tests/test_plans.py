@@ -4,10 +4,10 @@ import re
 
 import pytest
 
+from salesmart.analytics import sketches
 from salesmart.analytics.audits import query_report_reconciliation
 from salesmart.analytics.discounts import query_discount_band_margins
 from salesmart.analytics.products import query_top_products_per_category
-from salesmart.analytics.sketches import query_approx_active_customers
 from salesmart.operators import kpis
 from salesmart.operators.joins import Salting
 from salesmart.operators.wide import query_sales_wide
@@ -65,6 +65,14 @@ def test_the_frequent_ids_of_all_dimensions_are_found_together(
     assert measured == [["customer_id", "product_id", "seller_id", "date_id"]]
 
 
-def test_sketches_are_merged_in_two_levels_over_the_natural_splits(spark, sample_dir):
-    plan = plan_of(query_approx_active_customers(spark, sample_dir))
-    assert "Coalesce" not in plan and "partial_hll_union_agg" in plan
+@pytest.mark.parametrize(
+    ("query", "merge"),
+    [
+        (sketches.query_approx_active_customers, "hll_union_agg"),
+        (sketches.query_approx_ticket_quantiles, "kll_merge_agg_bigint"),
+        (sketches.query_approx_frequent_members, "approx_top_k_combine"),
+    ],
+)
+def test_sketches_are_merged_in_two_levels_over_the_natural_splits(spark, sample_dir, query, merge):
+    plan = plan_of(query(spark, sample_dir))
+    assert "Coalesce" not in plan and f"partial_{merge}" in plan

@@ -3,8 +3,10 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.analytics import sketches
+from salesmart.operators import summaries
 from tests.comparing import fetch, rows_of
 
 
@@ -80,3 +82,22 @@ def test_a_member_at_exactly_the_threshold_is_found_among_many_rare_ones(spark):
         f"{member} AS customer_id", "id AS product_id", "bigint(NULL) AS seller_id"
     )
     assert [row[:2] for row in rows_of(sketches.frequent_members(sales))] == [("customer_id", -1)]
+
+
+def test_sketches_of_many_bundles_merge_to_those_of_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "_TASKS_PER_BUNDLE", 3)
+    rows = spark.range(0, 600_000, numPartitions=12)
+    (whole,) = summaries.quantiles_of(rows, [], F.col("id"), [0.1, 0.5, 0.99]).collect()
+    assert whole.rows == 600_000
+    assert whole.quantiles == pytest.approx([60_000, 300_000, 594_000], abs=1200)
+    assert summaries.quantiles_of(rows.where("id < 0"), [], F.col("id"), [0.5]).isEmpty()
+
+    # One customer is frequent only over all bundles, and the seller occurs in just the first.
+    sales = rows.selectExpr(
+        "if(id % 100 = 0, -1, id) AS customer_id",
+        "id AS product_id",
+        "if(id < 10, 7L, NULL) AS seller_id",
+    )
+    frequent = [row[:2] for row in rows_of(sketches.frequent_members(sales))]
+    assert frequent == [("customer_id", -1), ("seller_id", 7)]
+    assert sketches.frequent_members(sales.where("product_id < 0")).isEmpty()
