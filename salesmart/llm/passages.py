@@ -8,8 +8,10 @@ Windows with the same min-hash collide. Where colliding windows of enough hash f
 same passage, it is a candidate, and its shingles are compared with the other document's.
 
 Colliding windows are not paired all with all. Each is linked to the first and to the latest one
-before it, so a passage that stands in m documents yields at most 2m links, which connect them all.
-A window with more collisions than links counts as colliding with every document linked nearby.
+before it. Both may lie in documents that hold only a part of the passage. So unless one of them
+has the window's whole *signature*, its min-hashes under all functions, it is also linked to the
+earliest window that has. A passage in m documents thus yields at most 3m links per min-hash. A
+window with more collisions than links counts as colliding with every document linked nearby.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart import sizing
@@ -38,7 +40,9 @@ from salesmart.sources.scratch import scratch_folder
 
 # A window and its margins take ``size`` bytes from ``start``. Counted from there, its shortest
 # passages begin between ``first_start`` and ``last_start``, and hold the shingle at ``centre``.
-_WINDOW = record_type("start", "size", "first_start", "last_start", "centre")
+# The ``signature`` is that of the first of them. Signatures change only where some window begins.
+_PLACES = ("start", "size", "first_start", "last_start", "centre")
+_WINDOW = record_type(*_PLACES, hashes=["signature"])
 _CANDIDATE = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
 _PASSAGE = f"{_CANDIDATE}, n_words int, similarity double"
 _DOCUMENT_CLASSES = 4096
@@ -75,7 +79,8 @@ def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
     A row names the bytes ``start`` to ``end`` of ``doc_id``, those from ``source_start`` to
     ``source_end`` of ``source_id``, the passage's ``n_words`` and their exact ``similarity``. Both
-    begin and end with a shared shingle. Words are runs of letters and digits in lower case.
+    begin and end with a shared shingle. Words are runs of letters and digits in lower case. A source
+    can stay hidden behind a still earlier part of it that is too short but has all its min-hashes.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows that share
     one count as one document with their greatest text, and other columns are ignored.
@@ -126,11 +131,12 @@ def _candidate_stretches(docs: DataFrame, likeness: Likeness, within: OwnFolder)
     """The stretches of two documents in which enough windows collide."""
     colliding = records_with_shared_key(docs, partial(_windows, likeness=likeness), _WINDOW)
     with scratch_folder(docs.sparkSession, "windows") as work:
-        colliding = settle(colliding, work)
+        with scratch_folder(docs.sparkSession, "collisions") as draft:
+            windows = settle(_with_partners(settle(colliding, draft)), work)
         fewest_buckets = 4 * sizing.shuffle_partitions(docs.sparkSession)
-        buckets = max(2 * colliding.count() // _LINKS_PER_BUCKET, fewest_buckets)
+        buckets = max(2 * windows.count() // _LINKS_PER_BUCKET, fewest_buckets)
         candidates = map_buckets(
-            _links(colliding),
+            _partner_links(windows).unionByName(_signature_links(windows, work)),
             F.pmod(F.xxhash64("doc_id"), F.lit(buckets)),
             partial(_candidates, collisions=likeness.collisions),
             _CANDIDATE,
@@ -144,6 +150,7 @@ def _windows(doc_ids: np.ndarray, texts: Texts, likeness: Likeness) -> Iterator[
     ending_in = words.text[likeness.shingle_words - 1 :]
     across_texts = np.flatnonzero(words.text[: len(shingles)] != ending_in)
     first_word = np.searchsorted(words.starts, texts.offsets)
+    found, signature_steps = [], np.zeros(len(shingles), np.int64)
     for salt in scrambled(np.arange(likeness.hashes, dtype=np.uint64)):
         # The hash 0 lies below all others, so no subtree but its own reaches into another text.
         hashes = scrambled(shingles ^ salt) | np.uint64(1)
@@ -161,11 +168,23 @@ def _windows(doc_ids: np.ndarray, texts: Texts, likeness: Likeness) -> Iterator[
         windows["start"], windows["size"] = start - texts.offsets[text], end - start
         for name, word in (("first_start", left), ("last_start", right - reach), ("centre", first)):
             windows[name] = words.starts[word] - start
+        np.add.at(signature_steps, left, np.diff(windows["key"], prepend=0))
+        found.append((windows, left))
+    sums_of_min_hashes = np.cumsum(signature_steps)
+    for windows, left in found:
+        windows["signature"] = sums_of_min_hashes[left]
         yield windows
 
 
-def _links(colliding: DataFrame) -> DataFrame:
-    """Link each window to the first and to the previous one with its min-hash.
+def _as_source() -> Column:
+    places = (F.col(name).alias(f"source_{name}") for name in ("start", "centre", "size"))
+    return F.struct(F.col("doc_id").alias("source_id"), *places)
+
+
+def _with_partners(colliding: DataFrame) -> DataFrame:
+    """Give each window the ``first`` and the ``previous`` one with its min-hash.
+
+    A window keeps its ``signature`` only if neither shows that an earlier document has it too.
 
     So that no task gets all windows of a common passage, documents are dealt into classes. The
     first document of each class is linked among those firsts, and the others within their class.
@@ -177,22 +196,46 @@ def _links(colliding: DataFrame) -> DataFrame:
     tiers = F.array(F.when(is_first, -1), F.when(~is_first | is_followed, own_class))
 
     in_tier = Window.partitionBy("key", "tier").orderBy("doc_id", "start")
-    as_source = F.struct(
-        F.col("doc_id").alias("source_id"),
-        *(F.col(name).alias(f"source_{name}") for name in ("start", "centre", "size")),
-    )
-    first, previous = F.first(as_source).over(in_tier), F.lag(as_source).over(in_tier)
+    signed = _as_source().withField("signature", F.col("signature"))
+    partners = {"first": F.first(signed).over(in_tier), "previous": F.lag(signed).over(in_tier)}
     has_unlinked = (F.row_number().over(in_tier) > 3) | (F.col("tier") >= 0)
-    other_previous = F.when(F.col("previous") != F.col("first"), F.col("previous"))
+    alike = (f"{name}.signature = signature AND {name}.source_id < doc_id" for name in partners)
+    first, previous = (F.col(name).dropFields("signature") for name in partners)
     return (
         colliding.withColumn("tiers", tiers)
         .select(*colliding.columns, F.explode("tiers").alias("tier"))
         .where(F.col("tier").isNotNull())
-        .withColumns({"first": first, "previous": previous, "has_unlinked": has_unlinked})
-        .select(*_WINDOW.names[1:], "has_unlinked", F.posexplode(F.array("first", other_previous)))
-        .select(*_WINDOW.names[1:], "has_unlinked", F.expr("pos = 0 AS to_first"), "col.*")
-        .where("source_id < doc_id")
+        .withColumns(partners | {"has_unlinked": has_unlinked})
+        .select(
+            "doc_id",
+            *_PLACES,
+            "has_unlinked",
+            F.expr(f"if({' OR '.join(alike)}, NULL, signature) AS signature"),
+            first.alias("first"),
+            F.when(previous != first, previous).alias("previous"),
+        )
+    )
+
+
+def _partner_links(windows: DataFrame) -> DataFrame:
+    own = ["doc_id", *_PLACES, "has_unlinked"]
+    links = windows.select(*own, F.posexplode(F.array("first", "previous")))
+    return links.select(*own, F.expr("pos = 0 AS to_first"), "col.*").where("source_id < doc_id")
+
+
+def _signature_links(windows: DataFrame, work: OwnFolder) -> DataFrame:
+    """Link the windows whose partners may hide their source to the earliest of their signature."""
+    # Two such windows may stem from different hash functions, so they align where they begin.
+    signed = windows.where("signature IS NOT NULL").withColumn("centre", F.col("first_start"))
+    asking = signed.where("has_unlinked").drop("first", "previous")
+    earliest = (
+        signed.groupBy("signature")
+        .agg(F.min(_as_source()).alias("source"), F.max("doc_id").alias("latest"))
+        .where("source.source_id < latest")
+        .select("signature", "source.*")
     )
+    links = lookup(asking, settle(earliest, work), "signature", "inner", spread_by="doc_id")
+    return links.where("source_id < doc_id").withColumn("to_first", F.lit(False)).drop("signature")
 
 
 def _candidates(links: pa.Table, collisions: int) -> pa.Table:

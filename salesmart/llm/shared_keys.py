@@ -7,7 +7,7 @@ fraction of the time that one row each would take. Only those with a shared key
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,15 @@ from salesmart.llm.tasks import map_batches, map_buckets
 from salesmart.llm.texts import Texts, blocks
 
 _PACK = "bucket int, proven boolean, pack binary"
+_TYPE_OF_SIZE = {4: "int", 8: "long"}
 _PACKED_AT_ONCE = 500_000
 _BUCKETS_PER_PARTITION = 8
 
 
-def record_type(*places: str) -> np.dtype:
-    """Records with a ``key``, a ``doc_id`` and these 32-bit fields."""
-    return np.dtype([("key", "<i8"), ("doc_id", "<i8"), *((name, "<i4") for name in places)])
+def record_type(*places: str, hashes: Sequence[str] = ()) -> np.dtype:
+    """Records with a ``key``, a ``doc_id``, any further 64-bit ``hashes`` and 32-bit ``places``."""
+    wide = [(name, "<i8") for name in ("key", "doc_id", *hashes)]
+    return np.dtype([*wide, *((name, "<i4") for name in places)])
 
 
 def records_with_shared_key(
@@ -61,7 +63,7 @@ def records_with_shared_key(
     # A task that is repeated after the loss of an executor must route each record as before.
     in_fixed_order = spread(ids_and_texts(docs)).sortWithinPartitions("doc_id")
     packs = map_batches(in_fixed_order, pack, _PACK)
-    schema = ", ".join(["key long", "doc_id long", *(f"{name} int" for name in record.names[2:])])
+    schema = ", ".join(f"{name} {_TYPE_OF_SIZE[record[name].itemsize]}" for name in record.names)
     return map_buckets(packs, F.col("bucket"), keep_shared, schema)
 
 

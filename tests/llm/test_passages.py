@@ -69,6 +69,36 @@ def test_a_common_passage_links_all_its_documents_without_all_pairs(spark, as_if
     assert {row.doc_id for row in rows} == set(range(2, 600)) and len(rows) < 2 * len(texts)
 
 
+def assert_sources_are_found_among(spark, decoys) -> None:
+    """Thirty passages stand twice each, with their decoys before and between the two copies."""
+    texts, expected = {}, set()
+    for seed in range(30):
+        passage = words(50, seed)
+        copies = [*decoys(passage, seed), passage]
+        texts |= {100 * place + seed: " ".join(copy) for place, copy in enumerate(2 * copies)}
+        expected.add((100 * (2 * len(copies) - 1) + seed, 100 * (len(copies) - 1) + seed))
+    rows = passages.near_duplicate_passages(documents(spark, texts)).collect()
+    assert_verified(rows, texts)
+    missed = len(expected - {(row.doc_id, row.source_id) for row in rows})
+    assert missed == 0
+
+
+def test_documents_with_half_of_a_passage_do_not_hide_its_source(spark, any_size):
+    def halves(passage: list[str], seed: int) -> list[list[str]]:
+        parts = enumerate([passage[:27], passage[23:]] * 8, 100 * (seed + 1))
+        return [[*words(50, key), *part, *words(50, key + 0.5)] for key, part in parts]
+
+    assert_sources_are_found_among(spark, halves)
+
+
+@pytest.mark.xfail(strict=True, reason="A part one word too short can have the whole signature")
+def test_documents_with_all_but_one_word_of_a_passage_do_not_hide_its_source(spark):
+    def nearly_whole(passage: list[str], seed: int) -> list[list[str]]:
+        return [[*passage[:-1], "other"], ["other", *passage[1:]]]
+
+    assert_sources_are_found_among(spark, nearly_whole)
+
+
 def test_odd_rows_and_no_rows(spark):
     text, chant = prose(60_000, 0), "la " * 500
     rows = [(None, text), (1, None), (2, ""), (3, text), (3, text), (4, f"Look: {text}!")]
