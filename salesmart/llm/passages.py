@@ -49,6 +49,8 @@ _DOCUMENT_CLASSES = 4096
 _LINKS_PER_BUCKET = 100_000
 # Edits shift two copies of a passage against each other by at most this many bytes at a time.
 _DRIFT_BYTES = 256
+# Far above the rounding error of a surplus, so that nothing right at the threshold is ruled out.
+_SLACK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -297,37 +299,136 @@ def _with_both_texts(candidates: DataFrame, docs: DataFrame, work: OwnFolder) ->
     return lookup(texts, wanted_as("ours", "text"), "ours", spread_by="theirs", profile=keyed)
 
 
+class _Comparison:
+    """A stretch of each of two sequences of shingles, trimmed to begin and end with shared ones."""
+
+    def __init__(self, stretches: list[range], sides: list[np.ndarray], in_both: np.ndarray):
+        self.stretches, self.sides, self.in_both = stretches, sides, in_both
+        self.similarity = in_both.sum() / _present(sides, len(in_both)).any(axis=0).sum()
+
+    @classmethod
+    def of(
+        cls, ours: np.ndarray, theirs: np.ndarray, here: range, there: range, length: int
+    ) -> _Comparison | None:
+        """None if trimming leaves fewer than ``length`` shingles on either side."""
+        both = np.append(ours[here.start : here.stop], theirs[there.start : there.stop])
+        kinds, numbers = np.unique(both, return_inverse=True)
+        sides = numbers[: len(here)], numbers[len(here) :]
+        in_both = _present(sides, len(kinds)).all(axis=0)
+        shared = [np.flatnonzero(in_both[side]) for side in sides]
+        if not in_both.any() or min(places[-1] - places[0] for places in shared) + 1 < length:
+            return None
+        own, other = (slice(places[0], places[-1] + 1) for places in shared)
+        return cls([here[own], there[other]], [sides[0][own], sides[1][other]], in_both)
+
+
 def similar_stretches(
     ours: np.ndarray, theirs: np.ndarray, likeness: Likeness
 ) -> Iterator[tuple[range, range, float]]:
-    """The alike stretches of two sequences of shingles, each with its Jaccard similarity.
+    """The plainly alike stretches of two sequences of shingles, where `covering_stretches` starts.
 
     Both are trimmed to their shared shingles. If they differ too much, the one with the widest gap
     between shared shingles is cut there, and both parts are tried in turn.
     """
     pending = [[range(len(ours)), range(len(theirs))]]
     while pending:
-        here, there = pending.pop()
-        both = np.append(ours[here.start : here.stop], theirs[there.start : there.stop])
-        kinds, numbers = np.unique(both, return_inverse=True)
-        sides = numbers[: len(here)], numbers[len(here) :]
-        in_both = _present(sides, len(kinds)).all(axis=0)
-        shared = [np.flatnonzero(in_both[side]) for side in sides]
-        if not in_both.any() or min(map(np.ptp, shared)) + 1 < likeness.shingles:
+        pair = _Comparison.of(ours, theirs, *pending.pop(), likeness.shingles)
+        if pair is None:
             continue
-        trimmed = [side[places[0] : places[-1] + 1] for side, places in zip(sides, shared)]
-        similarity = in_both.sum() / _present(trimmed, len(kinds)).any(axis=0).sum()
-        shared = [here.start + shared[0], there.start + shared[1]]
-        stretches = [range(places[0], places[-1] + 1) for places in shared]
-        if similarity >= likeness.similarity:
-            yield *stretches, similarity
+        if pair.similarity >= likeness.similarity:
+            yield *pair.stretches, pair.similarity
             continue
+        shared = [np.flatnonzero(pair.in_both[side]) for side in pair.sides]
         gaps = [np.diff(places) for places in shared]
         side = int(gaps[1].max() > gaps[0].max())
         widest = np.flatnonzero(gaps[side] == gaps[side].max())
         for places in np.split(shared[side], [widest[len(widest) // 2] + 1]):
-            pending.append(stretches.copy())
-            pending[-1][side] = range(places[0], places[-1] + 1)
+            pending.append(pair.stretches.copy())
+            pending[-1][side] = pair.stretches[side][places[0] : places[-1] + 1]
+
+
+def covering_stretches(
+    ours: np.ndarray, theirs: np.ndarray, likeness: Likeness
+) -> list[tuple[range, range, float]]:
+    """Alike stretches that together hold every place of ``ours`` that any alike stretch holds.
+
+    The search is an exact branch and bound. A *box* has, for each side, the least and greatest
+    first place and the least and greatest last place of a stretch. If its widest stretches are
+    alike, they hold all the others. If not, it is narrowed to what may still be alike, or halved.
+    """
+    whole = _Comparison.of(ours, theirs, range(len(ours)), range(len(theirs)), likeness.shingles)
+    if whole is None:
+        return []
+    if whole.similarity >= likeness.similarity:
+        return [(*whole.stretches, whole.similarity)]
+    found, held = list(similar_stretches(ours, theirs, likeness)), np.zeros(len(ours), bool)
+    for here, _, _ in found:
+        held[here.start : here.stop] = True
+    pending = [np.array([[(stretch[0], stretch[-1])] * 2 for stretch in whole.stretches])]
+    while pending:
+        box = pending.pop()
+        here, there = map(range, box[:, 0, 0], box[:, 1, 1] + 1)
+        if held[here.start : here.stop].all():
+            continue
+        pair = _Comparison.of(ours, theirs, here, there, likeness.shingles)
+        if pair and pair.similarity >= likeness.similarity:
+            found.append((*pair.stretches, pair.similarity))
+            held[pair.stretches[0].start : pair.stretches[0].stop] = True
+        elif pair:
+            pending += _smaller_boxes(box, pair, likeness)
+    return _fewest_covering(found)
+
+
+def _smaller_boxes(box: np.ndarray, pair: _Comparison, likeness: Likeness) -> list[np.ndarray]:
+    """Boxes with all alike stretches of one whose widest ``pair`` failed; the most hopeful last."""
+    origins = np.array([stretch.start for stretch in pair.stretches])[:, None, None]
+    box = box - origins
+    # All stretches of the box have the places between its greatest first and its least last one.
+    cores = [side[slice(*np.maximum(at.flat[1:3], 0))] for side, at in zip(pair.sides, box)]
+    in_either = pair.in_both | _present(cores, len(pair.in_both)).any(axis=0)
+    if pair.in_both.sum() / in_either.sum() < likeness.similarity:
+        return []
+    surpluses = [_surpluses(side, pair.in_both, at, likeness) for side, at in zip(pair.sides, box)]
+    for side, edge in np.ndindex(2, 2):
+        places = np.flatnonzero(surpluses[side][edge] + surpluses[1 - side].max() >= -_SLACK)
+        if len(places) == 0:
+            return []
+        box[side, edge] = places[[0, -1]] + edge * (likeness.shingles - 1)
+    box += origins
+    if list(map(range, box[:, 0, 0], box[:, 1, 1] + 1)) != pair.stretches:
+        return [box]
+    side, edge = divmod(np.diff(box).argmax(), 2)
+    lower, upper, middle = box.copy(), box.copy(), box[side, edge].sum() // 2
+    lower[side, edge, 1], upper[side, edge, 0] = middle, middle + 1
+    return [lower, upper] if edge else [upper, lower]
+
+
+def _surpluses(
+    side: np.ndarray, in_both: np.ndarray, limits: np.ndarray, likeness: Likeness
+) -> np.ndarray:
+    """Bounds on the surplus of the stretches that begin, and that end, with each shortest one.
+
+    At a threshold t, a shared shingle earns each side (1 - t) / 2 and any other costs its side t,
+    however often it recurs. Two stretches are alike if their surpluses add up to 0 or more.
+    """
+    shared, places, length = in_both[side], np.arange(len(side)), likeness.shingles
+    costs = likeness.similarity / np.bincount(side)[side]
+    totals = np.append(0, np.cumsum(np.where(shared, (1 - likeness.similarity) / 2, -costs)))
+    may_begin, may_end = shared & (limits[:, :1] <= places) & (places <= limits[:, 1:])
+    before = np.where(may_begin, totals[:-1], np.inf)[: len(side) - length + 1]
+    after = np.where(may_end, totals[1:], -np.inf)[length - 1 :]
+    best_after = np.maximum.accumulate(after[::-1])[::-1]
+    return np.array([best_after - before, after - np.minimum.accumulate(before)])
+
+
+def _fewest_covering(found: list[tuple[range, range, float]]) -> list[tuple[range, range, float]]:
+    kept = []
+    for here, *rest in sorted(found, key=lambda match: (match[0].start, -match[0].stop)):
+        if not kept or here.stop > kept[-1][0].stop:
+            if len(kept) > 1 and here.start <= kept[-2][0].stop:
+                kept.pop()
+            kept.append((here, *rest))
+    return kept
 
 
 def _present(sides: Sequence[np.ndarray], kinds: int) -> np.ndarray:
@@ -365,7 +466,7 @@ def _verified(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator
             (doc_id, *ours.span(row, here), source_id, *theirs.span(row, there))
             + (len(here) + likeness.shingle_words - 1, similarity)
             for row, (doc_id, source_id) in enumerate(zip(*columns(rows, "doc_id", "source_id")))
-            for here, there, similarity in similar_stretches(
+            for here, there, similarity in covering_stretches(
                 ours.shingles(row), theirs.shingles(row), likeness
             )
         ]

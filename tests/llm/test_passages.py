@@ -1,6 +1,7 @@
 """Near-duplicate passages: the tree, planted copies, and the exactness of what is reported."""
 
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -45,6 +46,48 @@ def test_an_intact_stretch_is_found_in_a_long_and_mangled_copy():
     assert [(70_000 in here, 70_056 in there) for here, there, _ in found] == [(True, True)]
 
 
+def test_a_passage_is_found_across_the_middle_edit_of_a_copy_that_fails_as_a_whole(spark):
+    passage = words(80, 0)
+    edited = ["edit" if at in (8, 40, 72) else word for at, word in enumerate(passage)]
+    texts = {1: " ".join(passage), 2: " ".join(edited)}
+    rows = passages.near_duplicate_passages(documents(spark, texts)).collect()
+    assert_verified(rows, texts)
+    assert [(row.n_words, row.similarity) for row in rows] == [(63, 54 / 64)]
+
+
+def every_alike_pair(ours: list, theirs: list, likeness: passages.Likeness) -> dict:
+    def stretches(side: list) -> list[tuple]:
+        return [
+            (range(start, end), set(side[start:end]), {side[start], side[end - 1]})
+            for start in range(len(side))
+            for end in range(start + likeness.shingles, len(side) + 1)
+        ]
+
+    pairs = product(stretches(ours), stretches(theirs))
+    return {
+        (here, there): len(own & other) / len(own | other)
+        for (here, own, ends), (there, other, other_ends) in pairs
+        if ends <= other and other_ends <= own
+        if len(own & other) / len(own | other) >= likeness.similarity
+    }
+
+
+@pytest.mark.parametrize("kinds", [12, 40, 10_000])
+def test_stretches_cover_all_that_brute_force_finds_in_copies_with_scattered_edits(kinds):
+    draw, likeness = np.random.default_rng(kinds), passages.Likeness(words=12)
+    for _ in range(40):
+        ours = draw.integers(kinds, size=30).tolist()
+        turn = draw.choice([0, 0, 4, 15])
+        theirs = ours[turn:] + ours[:turn]
+        for at in draw.integers(30, size=draw.integers(3, 9)):
+            theirs[at : at + draw.integers(3)] = draw.integers(-kinds, 0, draw.integers(3)).tolist()
+        expected = every_alike_pair(ours, theirs, likeness)
+        found = passages.covering_stretches(np.array(ours), np.array(theirs), likeness)
+        assert all(expected[here, there] == similarity for here, there, similarity in found)
+        held = {at for here, _, _ in found for at in here}
+        assert held == {at for here, _ in expected for at in here}
+
+
 def test_planted_passages_are_found_and_nothing_else(spark):
     texts = {}
     for seed in range(40):
