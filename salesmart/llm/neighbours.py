@@ -5,8 +5,11 @@ Trees need a metric, so each vector gets one more coordinate that gives all the
 
 By the triangle inequality, no point in a branch is nearer to a query than the gap between the
 query's distance from the vantage point and the branch's own range of distances from it. A branch
-is skipped when ``relaxation`` times that gap exceeds the distance of the worst neighbour so far.
-A relaxation of 1 is exact; larger ones skip more and may miss neighbours.
+is skipped when that gap, stretched by ``relaxation``, exceeds the distance of the worst neighbour
+so far. A relaxation of 1 is exact; larger ones skip more and may miss neighbours.
+
+The added coordinate puts short vectors far from every query, whichever way they point. That part
+of a gap, the branch's *floor*, is not stretched, or one long vector would hide all the others.
 
 The trees are grown once and stored as a table. A task takes a block of queries through a *tour* of
 several trees, one at a time, so that what the earlier ones yielded prunes the later ones.
@@ -95,6 +98,14 @@ class VantageTree:
     def on_sphere(self) -> np.ndarray:
         return _lifted(self.vectors)
 
+    @cached_property
+    def floors(self) -> np.ndarray:
+        """For each branch, the distance of its longest vector from a query that points its way."""
+        levels = [np.maximum.reduceat(_lengths(self.vectors), self.edges[:-1])]
+        while len(levels[-1]) > 1:
+            levels.append(levels[-1].reshape(-1, 2).max(axis=1))
+        return _chord(np.concatenate(levels[::-1]) / self.longest)
+
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.linalg.norm(vectors.astype(np.float64), axis=1)
@@ -156,7 +167,13 @@ class TreeSearch:
             for child in (2 * branch + 1, 2 * branch + 2):
                 nearest, farthest = self._tree.shells[child]
                 gaps = np.maximum(nearest - distances, distances - farthest) - _SLACK
-                self._explore(child, asking[self._relaxation * gaps <= _chord(self._worst(asking))])
+                near = self._relaxed(gaps, child) <= _chord(self._worst(asking))
+                self._explore(child, asking[near])
+
+    def _relaxed(self, gaps: np.ndarray, branch: int) -> np.ndarray:
+        squares = np.maximum(gaps, 0) ** 2
+        above_floor = np.maximum(squares - self._tree.floors[branch] ** 2, 0)
+        return np.sqrt(squares + (self._relaxation**2 - 1) * above_floor)
 
     def _from_vantage(self, branch: int, asking: np.ndarray) -> np.ndarray:
         return _chord(self._on_sphere[asking] @ self._tree.vantages[branch])

@@ -5,6 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from salesmart.frames import small_table
 from salesmart.llm import neighbours
@@ -46,6 +47,18 @@ def test_relaxing_trades_recall_for_work():
     assert loose_recall < 0.9 < relaxed_recall
 
 
+@pytest.mark.parametrize(("dimensions", "length"), [(64, 10), (8, 10), (3, 2), (64, 1000)])
+def test_a_few_long_vectors_do_not_hide_the_others(dimensions, length):
+    matrix, ids = np.random.default_rng(0).normal(size=(16_384, dimensions)), np.arange(16_384)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[-5:] *= length
+    search = neighbours.TreeSearch(ids[:100], matrix[:100], 20, neighbours.RELAXATION)
+    search.visit(neighbours.VantageTree.grow(ids, matrix))
+    scores = matrix[:100] @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    assert np.mean(list(map(np.isin, np.argsort(-scores)[:, :20], search.ids))) > 0.99
+
+
 def test_neighbours_from_earlier_trees_prune_the_later_ones():
     matrix, ids = np.random.default_rng(0).normal(size=(64_000, 6)), np.arange(64_000)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
