@@ -7,11 +7,16 @@ group is a compact window, and a text of n words has only about 2n/t that reach
 Windows with the same min-hash collide. Where colliding windows of enough hash functions cover the
 same passage, it is a candidate, and its shingles are compared with the other document's.
 
-Colliding windows are not paired all with all. Each is linked to the first and to the latest one
+Most passages are settled by a few links. Each window is linked to the first and to the latest one
 before it. Both may lie in documents that hold only a part of the passage. So unless one of them
 has the window's whole *signature*, its min-hashes under all functions, it is also linked to the
 earliest window that has. A passage in m documents thus yields at most 3m links per min-hash. A
 window with more collisions than links counts as colliding with every document linked nearby.
+
+These links are only a first try. Where a min-hash has more windows than they join, the text around
+all of them is broken into shingles, and the *pieces* that share enough of those to be like anything
+are kept. Each shingle of a piece that no verified passage holds yet is tried against the earliest
+piece that has it and, if that fails too, against all different earlier ones, however many.
 """
 
 from __future__ import annotations
@@ -28,13 +33,13 @@ from pyspark.sql import functions as F
 from salesmart import sizing
 from salesmart.llm.arrays import columns, opens_run, scrambled, sliding, window_hashes
 from salesmart.llm.bloom import probably_among
-from salesmart.llm.corpus import ids_and_texts, one_row_per_id, read_table
+from salesmart.llm.corpus import ids_and_texts, join_by_id, one_row_per_id, read_table
 from salesmart.llm.shared_keys import record_type, records_with_shared_key
 from salesmart.llm.spans import cut_spans, merge_spans, with_excerpts
 from salesmart.llm.tasks import arrow_schema, map_batches, map_buckets, settle
 from salesmart.llm.texts import Texts, blocks
 from salesmart.llm.words import Words
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, pair_up
 from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import scratch_folder
 
@@ -44,7 +49,11 @@ from salesmart.sources.scratch import scratch_folder
 _PLACES = ("start", "size", "first_start", "last_start", "centre")
 _WINDOW = record_type(*_PLACES, hashes=["signature"])
 _CANDIDATE = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
+_CANDIDATE_COLUMNS = arrow_schema(_CANDIDATE).names
 _PASSAGE = f"{_CANDIDATE}, n_words int, similarity double"
+_SPAN = "doc_id long, start int, end int"
+_SHINGLE = record_type("place", "shingle_start", "shingle_end")
+_PIECE_SHINGLE = f"{_SPAN}, pattern long, key long, place int, shingle_start int, shingle_end int"
 _DOCUMENT_CLASSES = 4096
 _LINKS_PER_BUCKET = 100_000
 # Edits shift two copies of a passage against each other by at most this many bytes at a time.
@@ -81,16 +90,22 @@ def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
     A row names the bytes ``start`` to ``end`` of ``doc_id``, those from ``source_start`` to
     ``source_end`` of ``source_id``, the passage's ``n_words`` and their exact ``similarity``. Both
-    begin and end with a shared shingle. Words are runs of letters and digits in lower case. A source
-    can stay hidden behind a still earlier part of it that is too short but has all its min-hashes.
+    begin and end with a shared shingle. Words are runs of letters and digits in lower case. No
+    number of partial copies hides a passage, but one with many sources need not name them all.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows that share
     one count as one document with their greatest text, and other columns are ignored.
     """
     docs = one_row_per_id(ids_and_texts(docs))
     with scratch_folder(docs.sparkSession, "passages") as work:
-        texts = _with_both_texts(_candidate_stretches(docs, likeness, work), docs, work)
-        passages = map_batches(texts, partial(_verified, likeness=likeness), _PASSAGE)
+        candidates, crowded = _candidate_stretches(docs, likeness, work)
+        passages = _passages_among(candidates, docs, likeness, work)
+        if not crowded.isEmpty():
+            shingles = _piece_shingles(crowded, docs, likeness, work)
+            asking = _asking_shingles(shingles, passages, likeness, work)
+            passages = _extended(passages, asking, docs, likeness, work)
+            links = _with_all_pieces(_outside(asking, passages, work), shingles, work)
+            passages = _extended(passages, links, docs, likeness, work)
         return settle(_without_spare_links(passages))
 
 
@@ -129,21 +144,34 @@ def _lower_before(values: np.ndarray) -> np.ndarray:
     return pointers
 
 
-def _candidate_stretches(docs: DataFrame, likeness: Likeness, within: OwnFolder) -> DataFrame:
-    """The stretches of two documents in which enough windows collide."""
+def _candidate_stretches(
+    docs: DataFrame, likeness: Likeness, within: OwnFolder
+) -> tuple[DataFrame, DataFrame]:
+    """The stretches of two documents with enough links, and the regions that may lack some."""
     colliding = records_with_shared_key(docs, partial(_windows, likeness=likeness), _WINDOW)
     with scratch_folder(docs.sparkSession, "windows") as work:
         with scratch_folder(docs.sparkSession, "collisions") as draft:
             windows = settle(_with_partners(settle(colliding, draft)), work)
-        fewest_buckets = 4 * sizing.shuffle_partitions(docs.sparkSession)
-        buckets = max(2 * windows.count() // _LINKS_PER_BUCKET, fewest_buckets)
+        bucket = _bucket_of_id(windows)
         candidates = map_buckets(
             _partner_links(windows).unionByName(_signature_links(windows, work)),
-            F.pmod(F.xxhash64("doc_id"), F.lit(buckets)),
+            bucket,
             partial(_candidates, collisions=likeness.collisions),
             _CANDIDATE,
         )
-        return settle(candidates, within)
+        crowded = map_buckets(
+            windows.select("doc_id", *_PLACES, "is_crowded").drop("centre"),
+            bucket,
+            partial(_crowded_regions, collisions=likeness.collisions),
+            _SPAN,
+        )
+        return settle(candidates, within), settle(crowded, within)
+
+
+def _bucket_of_id(stored: DataFrame) -> Column:
+    fewest_buckets = 4 * sizing.shuffle_partitions(stored.sparkSession)
+    buckets = max(2 * stored.count() // _LINKS_PER_BUCKET, fewest_buckets)
+    return F.pmod(F.xxhash64("doc_id"), F.lit(buckets))
 
 
 def _windows(doc_ids: np.ndarray, texts: Texts, likeness: Likeness) -> Iterator[np.ndarray]:
@@ -187,6 +215,7 @@ def _with_partners(colliding: DataFrame) -> DataFrame:
     """Give each window the ``first`` and the ``previous`` one with its min-hash.
 
     A window keeps its ``signature`` only if neither shows that an earlier document has it too.
+    All windows of a min-hash are marked ``is_crowded`` if any two of them may be left unlinked.
 
     So that no task gets all windows of a common passage, documents are dealt into classes. The
     first document of each class is linked among those firsts, and the others within their class.
@@ -201,17 +230,21 @@ def _with_partners(colliding: DataFrame) -> DataFrame:
     signed = _as_source().withField("signature", F.col("signature"))
     partners = {"first": F.first(signed).over(in_tier), "previous": F.lag(signed).over(in_tier)}
     has_unlinked = (F.row_number().over(in_tier) > 3) | (F.col("tier") >= 0)
+    whole_tier = in_tier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_crowded = (F.count("*").over(whole_tier) > 3) | F.max("has_class_tier").over(whole_tier)
     alike = (f"{name}.signature = signature AND {name}.source_id < doc_id" for name in partners)
     first, previous = (F.col(name).dropFields("signature") for name in partners)
     return (
         colliding.withColumn("tiers", tiers)
-        .select(*colliding.columns, F.explode("tiers").alias("tier"))
+        .withColumn("has_class_tier", F.col("tiers")[1].isNotNull())
+        .select(*colliding.columns, "has_class_tier", F.explode("tiers").alias("tier"))
         .where(F.col("tier").isNotNull())
-        .withColumns(partners | {"has_unlinked": has_unlinked})
+        .withColumns(partners | {"has_unlinked": has_unlinked, "is_crowded": is_crowded})
         .select(
             "doc_id",
             *_PLACES,
             "has_unlinked",
+            "is_crowded",
             F.expr(f"if({' OR '.join(alike)}, NULL, signature) AS signature"),
             first.alias("first"),
             F.when(previous != first, previous).alias("previous"),
@@ -229,7 +262,7 @@ def _signature_links(windows: DataFrame, work: OwnFolder) -> DataFrame:
     """Link the windows whose partners may hide their source to the earliest of their signature."""
     # Two such windows may stem from different hash functions, so they align where they begin.
     signed = windows.where("signature IS NOT NULL").withColumn("centre", F.col("first_start"))
-    asking = signed.where("has_unlinked").drop("first", "previous")
+    asking = signed.where("has_unlinked").drop("first", "previous", "is_crowded")
     earliest = (
         signed.groupBy("signature")
         .agg(F.min(_as_source()).alias("source"), F.max("doc_id").alias("latest"))
@@ -281,6 +314,165 @@ def _overlapping(
     return begun - np.searchsorted(np.sort(lasts[counted]), firsts)
 
 
+def _crowded_regions(windows: pa.Table, collisions: int) -> pa.Table:
+    """Merge the crowded windows that meet enough colliding ones to be part of any candidate."""
+    doc_id, start, size, first, last, crowded = columns(
+        windows, "doc_id", "start", "size", "first_start", "last_start", "is_crowded"
+    )
+    starts = np.unique(doc_id, return_inverse=True)[1] << 32 | start
+    depth = _overlapping(starts + first, starts + last, np.ones_like(crowded), starts + last)
+    chosen = np.flatnonzero(crowded & (depth >= collisions))
+    chosen = chosen[np.argsort(starts[chosen])]
+    reached = np.maximum.accumulate((starts + size)[chosen])
+    firsts = np.flatnonzero(starts[chosen] > np.append(-1, reached)[:-1])
+    ends = np.maximum.reduceat((start + size)[chosen], firsts)
+    return pa.table([doc_id[chosen[firsts]], start[chosen[firsts]], ends], arrow_schema(_SPAN))
+
+
+def _piece_shingles(
+    regions: DataFrame, docs: DataFrame, likeness: Likeness, within: OwnFolder
+) -> DataFrame:
+    """One row for each shared shingle of each piece of the regions."""
+    with scratch_folder(docs.sparkSession, "shingles") as work:
+        excerpts = with_excerpts(regions, probably_among(docs, regions, "xxhash64(doc_id)"), work)
+        # While their shingles are compared, the regions stand in for documents.
+        region_id = F.xxhash64("doc_id", "start").alias("doc_id")
+        with scratch_folder(docs.sparkSession, "regions") as draft:
+            texts = settle(excerpts.select(region_id, F.col("excerpt").alias("text")), draft)
+            draw = partial(_shingles, shingle_words=likeness.shingle_words)
+            shared = settle(records_with_shared_key(texts, draw, _SHINGLE), work)
+        origins = regions.select(region_id, F.expr("doc_id AS owner"), F.expr("start AS origin"))
+        placed = join_by_id(shared, settle(origins, work), "inner")
+        cut = partial(_pieces, likeness=likeness)
+        return settle(map_buckets(placed, _bucket_of_id(shared), cut, _PIECE_SHINGLE), within)
+
+
+def _shingles(ids: np.ndarray, texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
+    words = Words.of(texts)
+    hashes = window_hashes(words.hashes(), shingle_words)
+    first = np.flatnonzero(words.text[: len(hashes)] == words.text[shingle_words - 1 :])
+    text, shingles = words.text[first], np.empty(len(first), _SHINGLE)
+    shingles["key"], shingles["doc_id"] = hashes[first].view(np.int64), ids[text]
+    shingles["place"] = first - np.searchsorted(words.starts, texts.offsets)[text]
+    shingles["shingle_start"] = words.starts[first] - texts.offsets[text]
+    shingles["shingle_end"] = words.ends[first + shingle_words - 1] - texts.offsets[text]
+    yield shingles
+
+
+def _pieces(shared: pa.Table, likeness: Likeness) -> pa.Table:
+    """Keep the shingles of stretches that are long enough, and shared enough, to be like another.
+
+    No stretch is more similar to any other than the share of its shingles that occur twice. The
+    rest occur nowhere else, so pieces with the same ``pattern`` of shared ones are equal sources.
+    """
+    shared = shared.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+    region, place = columns(shared, "doc_id", "place")
+    opens = np.flatnonzero(opens_run(region))
+    # The regions are laid so far apart that no stretch across two of them is shared enough.
+    steps = np.diff(place.astype(np.int64), prepend=0)
+    steps[opens] = 2 * np.diff(opens, append=len(place)).max() / likeness.similarity + 2
+    line, rank = np.cumsum(steps), np.arange(len(place))
+    surplus = rank - likeness.similarity * line
+    best_after = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - likeness.similarity
+    farthest = np.searchsorted(-best_after, _SLACK - surplus, "right") - 1
+    long_enough = line[farthest] - line + 1 >= likeness.shingles
+    reached = np.maximum.accumulate(np.where(long_enough, farthest, -1))
+    kept = reached >= rank
+    opens = (np.append(-1, reached[:-1]) < rank)[kept]
+
+    doc_id, origin, key, place, start, end = columns(
+        shared.filter(kept), "owner", "origin", "key", "place", "shingle_start", "shingle_end"
+    )
+    start, end = origin + start, origin + end
+    firsts, piece = np.flatnonzero(opens), np.cumsum(opens) - 1
+    marks = scrambled((key + (place - place[firsts][piece])).view(np.uint64)).view(np.int64)
+    of_piece = start[firsts], np.maximum.reduceat(end, firsts), np.add.reduceat(marks, firsts)
+    rows = [doc_id, *(values[piece] for values in of_piece), key, place, start, end]
+    return pa.table(rows, arrow_schema(_PIECE_SHINGLE))
+
+
+def _outside(
+    rows: DataFrame,
+    passages: DataFrame,
+    work: OwnFolder,
+    start: str = "shingle_start",
+    end: str = "shingle_end",
+) -> DataFrame:
+    """The rows whose bytes from ``start`` to ``end`` do not all lie in passages."""
+    held = F.expr(f"exists(spans, span -> span.start <= {start} AND {end} <= span.end)")
+    joined = join_by_id(rows, settle(merge_spans(passages), work), "left")
+    return joined.where(F.col("spans").isNull() | ~held).drop("spans")
+
+
+def _earliest_piece(shingles: DataFrame, *keys: str) -> DataFrame:
+    source = F.expr("struct(doc_id AS source_id, start AS source_start, end AS source_end)")
+    return shingles.groupBy(*keys).agg(F.min(source).alias("source")).select(*keys, "source.*")
+
+
+def _asking_shingles(
+    shingles: DataFrame, passages: DataFrame, likeness: Likeness, within: OwnFolder
+) -> DataFrame:
+    """The shingles that may lie in a passage not yet found, each with its earliest piece."""
+    with scratch_folder(shingles.sparkSession, "asking") as work:
+        unsettled = settle(_outside(shingles.drop("pattern"), passages, work, "start", "end"), work)
+        sources = settle(_earliest_piece(probably_among(shingles, unsettled, "key"), "key"), work)
+        linked = lookup(unsettled, sources, "key", "inner", spread_by="doc_id")
+        sift = partial(_possibly_copied, likeness=likeness)
+        copied = map_buckets(linked, _bucket_of_id(unsettled), sift, linked.schema.toDDL())
+        return settle(_outside(copied, passages, work), within)
+
+
+def _possibly_copied(shingles: pa.Table, likeness: Likeness) -> pa.Table:
+    """The shingles that earlier documents have, in stretches that consist of enough such ones."""
+    shingles = shingles.sort_by([(name, "ascending") for name in ("doc_id", "start", "place")])
+    doc_id, start, key, place, source_id = columns(
+        shingles, "doc_id", "start", "key", "place", "source_id"
+    )
+    seen, opens, kept = source_id < doc_id, opens_run(doc_id, start), np.zeros(len(key), bool)
+    piece_ends = np.append(np.flatnonzero(opens), len(key))[np.cumsum(opens)]
+    by_key, previous = np.argsort(key, kind="stable"), np.empty(len(key), np.intp)
+    previous[by_key] = np.where(opens_run(key[by_key]), -1, np.roll(by_key, 1))
+    # The places without a row hold shingles that occur only once.
+    unique_before = place - np.arange(len(key))
+    # A stretch loses nothing by beginning where its first run of such shingles does.
+    for first in np.flatnonzero(seen & (opens | opens_run(seen, unique_before))):
+        rest = slice(first, piece_ends[first])
+        is_new = previous[rest] < first
+        kinds = np.cumsum(is_new) + unique_before[rest] - unique_before[first]
+        enough = np.cumsum(is_new & seen[rest]) / kinds >= likeness.similarity
+        long_enough = place[rest] - place[first] + 1 >= likeness.shingles
+        lasts = np.flatnonzero(seen[rest] & enough & long_enough)
+        kept[first : first + lasts.max(initial=-1) + 1] = True
+    return shingles.filter(kept & seen).drop_columns("bucket")
+
+
+def _with_all_pieces(asking: DataFrame, shingles: DataFrame, work: OwnFolder) -> DataFrame:
+    """Link each asking shingle to the earliest piece of every pattern that has it."""
+    asking = settle(asking.select("doc_id", "start", "end", "key", "shingle_start"), work)
+    sources = _earliest_piece(probably_among(shingles, asking, "key"), "key", "pattern")
+    links = pair_up(asking, settle(sources.drop("pattern"), work), "key", "doc_id", "source_id")
+    return links.where("source_id < doc_id")
+
+
+def _extended(
+    passages: DataFrame, links: DataFrame, docs: DataFrame, likeness: Likeness, work: OwnFolder
+) -> DataFrame:
+    """Add the passages in which linked shingles are like their sources."""
+    pairs = links.groupBy(*_CANDIDATE_COLUMNS).agg(F.collect_set("shingle_start").alias("wanted"))
+    pairs = settle(pairs, work)
+    if pairs.isEmpty():
+        return passages
+    return passages.union(_passages_among(pairs, docs, likeness, work))
+
+
+def _passages_among(
+    candidates: DataFrame, docs: DataFrame, likeness: Likeness, within: OwnFolder
+) -> DataFrame:
+    with scratch_folder(docs.sparkSession, "excerpts") as work:
+        texts = _with_both_texts(candidates, docs, work)
+        return settle(map_batches(texts, partial(_verified, likeness=likeness), _PASSAGE), within)
+
+
 def _with_both_texts(candidates: DataFrame, docs: DataFrame, work: OwnFolder) -> DataFrame:
     """Add ``text`` and ``source_text``. A stretch that many candidates share is cut out once."""
     ours, theirs = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
@@ -294,7 +486,9 @@ def _with_both_texts(candidates: DataFrame, docs: DataFrame, work: OwnFolder) ->
         return excerpts.where(side).select(F.concat_ws(":", *ours), "excerpt").toDF(side, name)
 
     keys = {"ours": F.concat_ws(":", *ours), "theirs": F.concat_ws(":", *theirs)}
-    keyed = candidates.withColumns(keys)
+    # The work on a candidate is far larger than its bytes, by which Spark would size the tasks.
+    tasks = sizing.shuffle_partitions(docs.sparkSession)
+    keyed = settle(candidates.repartition(tasks, *_CANDIDATE_COLUMNS), work).withColumns(keys)
     texts = lookup(keyed, wanted_as("theirs", "source_text"), "theirs", spread_by="ours")
     return lookup(texts, wanted_as("ours", "text"), "ours", spread_by="theirs", profile=keyed)
 
@@ -348,10 +542,12 @@ def similar_stretches(
 
 
 def covering_stretches(
-    ours: np.ndarray, theirs: np.ndarray, likeness: Likeness
+    ours: np.ndarray, theirs: np.ndarray, likeness: Likeness, wanted: np.ndarray | None = None
 ) -> list[tuple[range, range, float]]:
     """Alike stretches that together hold every place of ``ours`` that any alike stretch holds.
 
+    With ``wanted``, only those places are asked for.
+
     The search is an exact branch and bound. A *box* has, for each side, the least and greatest
     first place and the least and greatest last place of a stretch. If its widest stretches are
     alike, they hold all the others. If not, it is narrowed to what may still be alike, or halved.
@@ -361,24 +557,64 @@ def covering_stretches(
         return []
     if whole.similarity >= likeness.similarity:
         return [(*whole.stretches, whole.similarity)]
-    found, held = list(similar_stretches(ours, theirs, likeness)), np.zeros(len(ours), bool)
+    if (aligned := _aligned_stretches(whole, likeness)) is not None:
+        return aligned
+    found, held = [], np.zeros(len(ours), bool)
+    if wanted is None:
+        found += similar_stretches(ours, theirs, likeness)
+    else:
+        held = np.bincount(wanted, minlength=len(ours)) == 0
     for here, _, _ in found:
         held[here.start : here.stop] = True
     pending = [np.array([[(stretch[0], stretch[-1])] * 2 for stretch in whole.stretches])]
     while pending:
         box = pending.pop()
         here, there = map(range, box[:, 0, 0], box[:, 1, 1] + 1)
-        if held[here.start : here.stop].all():
+        missing = here.start + np.flatnonzero(~held[here.start : here.stop])
+        if len(missing) == 0:
             continue
+        box[0, 0, 1], box[0, 1, 0] = min(box[0, 0, 1], missing[-1]), max(box[0, 1, 0], missing[0])
         pair = _Comparison.of(ours, theirs, here, there, likeness.shingles)
-        if pair and pair.similarity >= likeness.similarity:
-            found.append((*pair.stretches, pair.similarity))
-            held[pair.stretches[0].start : pair.stretches[0].stop] = True
-        elif pair:
+        if pair is None:
+            continue
+        if pair.similarity >= likeness.similarity:
+            alike = [(*pair.stretches, pair.similarity)]
+        elif (alike := _aligned_stretches(pair, likeness)) is None:
             pending += _smaller_boxes(box, pair, likeness)
+            continue
+        found += alike
+        for here, _, _ in alike:
+            held[here.start : here.stop] = True
     return _fewest_covering(found)
 
 
+def _aligned_stretches(
+    pair: _Comparison, likeness: Likeness
+) -> list[tuple[range, range, float]] | None:
+    """The `covering_stretches` by running counts, or None if shingles recur or change order."""
+    own, other = pair.sides
+    here, there = (np.flatnonzero(pair.in_both[side]) for side in pair.sides)
+    recurs = any(np.bincount(side).max() > 1 for side in pair.sides)
+    if recurs or not np.array_equal(own[here], other[there]):
+        return None
+    first, threshold = np.arange(len(here)), likeness.similarity
+    surplus = (1 + threshold) * first - threshold * (here + there)
+    best_after = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - threshold
+    last = np.searchsorted(-best_after, _SLACK - surplus, "right") - 1
+    common, sizes = last - first + 1, np.array([here[last] - here, there[last] - there]) + 1
+    jaccard = common / (sizes.sum(axis=0) - common)
+    first = first[sizes.min(axis=0) >= likeness.shingles]
+    if (jaccard[first] < threshold).any():
+        return None
+    ours, theirs = pair.stretches
+    return _fewest_covering(
+        [
+            (ours[here[at] :][: sizes[0, at]], theirs[there[at] :][: sizes[1, at]], jaccard[at])
+            for at in first[opens_run(np.maximum.accumulate(last[first]))]
+        ]
+    )
+
+
 def _smaller_boxes(box: np.ndarray, pair: _Comparison, likeness: Likeness) -> list[np.ndarray]:
     """Boxes with all alike stretches of one whose widest ``pair`` failed; the most hopeful last."""
     origins = np.array([stretch.start for stretch in pair.stretches])[:, None, None]
@@ -450,6 +686,11 @@ class _Shingled:
     def shingles(self, row: int) -> np.ndarray:
         return self._hashes[self._first_word[row] : self._first_word[row + 1] - self._extra_words]
 
+    def places(self, row: int, starts: np.ndarray) -> np.ndarray:
+        """The numbers of the shingles that begin at these bytes of the document."""
+        words = np.searchsorted(self._words.starts, starts - self._to_document[row])
+        return words - self._first_word[row]
+
     def span(self, row: int, shingles: range) -> tuple[int, int]:
         first, shift = self._first_word[row], self._to_document[row]
         last_word = first + shingles[-1] + self._extra_words
@@ -462,12 +703,15 @@ def _verified(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator
         ours = _Shingled(texts, *columns(rows, "start"), likeness.shingle_words)
         sources = Texts.of(rows["source_text"])
         theirs = _Shingled(sources, *columns(rows, "source_start"), likeness.shingle_words)
+        wanted = [None] * len(texts)
+        if "wanted" in rows.column_names:
+            wanted = [ours.places(*starts) for starts in enumerate(*columns(rows, "wanted"))]
         passages = [
             (doc_id, *ours.span(row, here), source_id, *theirs.span(row, there))
             + (len(here) + likeness.shingle_words - 1, similarity)
             for row, (doc_id, source_id) in enumerate(zip(*columns(rows, "doc_id", "source_id")))
             for here, there, similarity in covering_stretches(
-                ours.shingles(row), theirs.shingles(row), likeness
+                ours.shingles(row), theirs.shingles(row), likeness, wanted[row]
             )
         ]
         if passages:
@@ -475,12 +719,19 @@ def _verified(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator
 
 
 def _without_spare_links(passages: DataFrame) -> DataFrame:
-    """Sources that a passage equals are copies of each other, so the first and last suffice."""
+    """Sources that a passage equals are copies of each other, so the first and last suffice.
+
+    Within a longer equal passage, whose source is such a copy too, that one stands for the last.
+    """
     passages = passages.repartition("doc_id").distinct()
+    in_order = Window.partitionBy("doc_id", "similarity").orderBy("start", F.desc("end"))
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = passages.withColumn("reached", F.zeroifnull(reached))
     alike = Window.partitionBy("doc_id", "start", "end", "similarity")
-    outermost = F.min("source_id").over(alike), F.max("source_id").over(alike)
-    needed = (F.col("similarity") < 1) | F.col("source_id").isin(*outermost)
-    return passages.withColumn("needed", needed).where("needed").drop("needed")
+    is_first, is_last = (F.col("source_id") == at("source_id").over(alike) for at in (F.min, F.max))
+    stands_alone = F.min("reached").over(alike) < F.col("end")
+    needed = (F.col("similarity") < 1) | is_first | (is_last & stands_alone)
+    return passages.withColumn("needed", needed).where("needed").drop("needed", "reached")
 
 
 def query_near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,10 @@ def test_stretches_cover_all_that_brute_force_finds_in_copies_with_scattered_edi
         held = {at for here, _, _ in found for at in here}
         assert held == {at for here, _ in expected for at in here}
 
+        wanted = np.arange(2, 30, 9)
+        found = passages.covering_stretches(np.array(ours), np.array(theirs), likeness, wanted)
+        assert held & set(wanted) <= {at for here, _, _ in found for at in here} <= held
+
 
 def test_planted_passages_are_found_and_nothing_else(spark):
     texts = {}
@@ -112,13 +116,16 @@ def test_a_common_passage_links_all_its_documents_without_all_pairs(spark, as_if
     assert {row.doc_id for row in rows} == set(range(2, 600)) and len(rows) < 2 * len(texts)
 
 
-def assert_sources_are_found_among(spark, decoys) -> None:
+def assert_sources_are_found_among(spark, decoys, edited: bool = False) -> None:
     """Thirty passages stand twice each, with their decoys before and between the two copies."""
     texts, expected = {}, set()
     for seed in range(30):
         passage = words(50, seed)
         copies = [*decoys(passage, seed), passage]
         texts |= {100 * place + seed: " ".join(copy) for place, copy in enumerate(2 * copies)}
+        if edited:
+            second_copy = [*passage[:25], "edit", *passage[26:]]
+            texts[100 * (2 * len(copies) - 1) + seed] = " ".join(second_copy)
         expected.add((100 * (2 * len(copies) - 1) + seed, 100 * (len(copies) - 1) + seed))
     rows = passages.near_duplicate_passages(documents(spark, texts)).collect()
     assert_verified(rows, texts)
@@ -126,15 +133,15 @@ def assert_sources_are_found_among(spark, decoys) -> None:
     assert missed == 0
 
 
-def test_documents_with_half_of_a_passage_do_not_hide_its_source(spark, any_size):
+@pytest.mark.parametrize("edited", [False, True])
+def test_documents_with_half_of_a_passage_do_not_hide_its_source(spark, any_size, edited):
     def halves(passage: list[str], seed: int) -> list[list[str]]:
         parts = enumerate([passage[:27], passage[23:]] * 8, 100 * (seed + 1))
         return [[*words(50, key), *part, *words(50, key + 0.5)] for key, part in parts]
 
-    assert_sources_are_found_among(spark, halves)
+    assert_sources_are_found_among(spark, halves, edited)
 
 
-@pytest.mark.xfail(strict=True, reason="A part one word too short can have the whole signature")
 def test_documents_with_all_but_one_word_of_a_passage_do_not_hide_its_source(spark):
     def nearly_whole(passage: list[str], seed: int) -> list[list[str]]:
         return [[*passage[:-1], "other"], ["other", *passage[1:]]]
