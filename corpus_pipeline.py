@@ -49,8 +49,8 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its place in a sequence of 1,024 tokens."""
-    return pack_documents(docs, default_tokenizer_file(), with_ids=False)
+    """Each piece of each document, with its token ``ids`` and its place in a sequence of 1,024."""
+    return pack_documents(docs, default_tokenizer_file())
 
 
 STAGES = [
@@ -63,14 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages, and return the place of each piece of each document that is left."""
+    """Apply all stages, and return the tokens and the place of each piece that is left."""
     return _after(STAGES, spark, sf_dir)
 
 
 def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
-    """Like `run`, but save the token ids themselves, one row per sequence, in a new folder."""
-    pieces = pack_documents(_after(STAGES[:-1], spark, sf_dir), default_tokenizer_file())
-    training_sequences(pieces).write.parquet(output_dir)
+    """Join the pieces of `run` into one row of token ids per sequence, saved in a new folder."""
+    training_sequences(run(spark, sf_dir)).write.parquet(output_dir)
 
 
 def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,6 +53,14 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, tmp_pa
     assert_packed(pieces, list(expected.items()), 1024)
 
 
+def test_the_last_stage_hands_over_the_tokens_of_every_piece(spark, tmp_path):
+    texts = {1: prose(900, 1), 2: "A short one", 3: None}
+    pieces = corpus_pipeline.STAGES[-1][1](spark, documents(spark, texts), str(tmp_path)).collect()
+    for (key, _), ids in zip(texts.items(), plain_ids(list(texts.values()))):
+        content = b"".join(piece.ids for piece in sorted(pieces) if piece.doc_id == key)
+        assert np.frombuffer(content, "<u4").tolist() == [*ids, 2]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
 
