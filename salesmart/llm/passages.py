@@ -60,6 +60,8 @@ _LINKS_PER_BUCKET = 100_000
 _DRIFT_BYTES = 256
 # Far above the rounding error of a surplus, so that nothing right at the threshold is ruled out.
 _SLACK = 1e-3
+# Stretches are compared in one step while their matrices stay within this size, and else halved.
+_CELLS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -550,7 +552,8 @@ def covering_stretches(
 
     The search is an exact branch and bound. A *box* has, for each side, the least and greatest
     first place and the least and greatest last place of a stretch. If its widest stretches are
-    alike, they hold all the others. If not, it is narrowed to what may still be alike, or halved.
+    alike, they hold all the others. If not, and it has too many different stretches to compare them
+    all, it is narrowed to what may still be alike, or halved.
     """
     whole = _Comparison.of(ours, theirs, range(len(ours)), range(len(theirs)), likeness.shingles)
     if whole is None:
@@ -580,6 +583,8 @@ def covering_stretches(
         if pair.similarity >= likeness.similarity:
             alike = [(*pair.stretches, pair.similarity)]
         elif (alike := _aligned_stretches(pair, likeness)) is None:
+            alike = _phrase_stretches(box, pair, likeness)
+        if alike is None:
             pending += _smaller_boxes(box, pair, likeness)
             continue
         found += alike
@@ -615,6 +620,99 @@ def _aligned_stretches(
     )
 
 
+def _phrase_stretches(
+    box: np.ndarray, pair: _Comparison, likeness: Likeness
+) -> list[tuple[range, range, float]] | None:
+    """The `covering_stretches` of a box by one matrix product, or None if that is too large.
+
+    A *phrase* is a run of shingles that only ever occur together. Completing a shared one never
+    lowers a similarity, so only stretches of whole phrases count. Text that loops has few of them.
+    """
+    kinds = len(pair.in_both)
+    both = np.concatenate([[kinds], pair.sides[0], [kinds], pair.sides[1], [kinds]])
+    before, after = np.divmod(np.unique(both[:-1] * (kinds + 1) + both[1:]), kinds + 1)
+    is_tied = (np.bincount(before)[before] == 1) & (np.bincount(after)[after] == 1)
+    opens = np.ones(kinds + 1, bool)
+    opens[after[is_tied & (before < kinds)]] = False
+    if np.count_nonzero(opens[both]) * np.count_nonzero(opens) > _CELLS_AT_ONCE:
+        return None
+    ours, theirs = (
+        _PhraseStretches(side, opens[:-1], pair.in_both, limits - stretch.start, likeness)
+        for side, limits, stretch in zip(pair.sides, box, pair.stretches)
+    )
+    counts, width = (len(ours.sizes), len(theirs.sizes)), len(ours.weights)
+    if min(counts) == 0:
+        return []
+    if max(counts) * max(min(counts), width) > _CELLS_AT_ONCE:
+        return None
+    own, other = ours.contents(), theirs.contents()
+    common = (own * ours.weights) @ other.T.astype(float)
+    jaccard = common / (ours.sizes[:, None] + theirs.sizes - common)
+    here, there = np.nonzero(jaccard >= likeness.similarity)
+    if len(here) * width > _CELLS_AT_ONCE:
+        return None
+    in_both = own[here] & other[there]
+    edges = np.array([*ours.trimmed(here, in_both), *theirs.trimmed(there, in_both)])
+    edges = edges[:, (edges[1::2] - edges[::2]).min(axis=0) >= likeness.shingles]
+    edges = edges[:, np.lexsort((-edges[1], edges[0]))]
+    found = []
+    for places in edges.T[opens_run(np.maximum.accumulate(edges[1]))]:
+        parts = slice(*places[:2]), slice(*places[2:])
+        present = _present([side[part] for side, part in zip(pair.sides, parts)], kinds)
+        stretches = (stretch[part] for stretch, part in zip(pair.stretches, parts))
+        found.append((*stretches, present.all(axis=0).sum() / present.any(axis=0).sum()))
+    return found
+
+
+class _PhraseStretches:
+    """The stretches of whole phrases on one side of a box that may be like any on the other.
+
+    Only those count that cannot grow without gaining a new phrase. ``sizes`` are their numbers of
+    different shingles, and ``weights`` the lengths of the phrases that both sides have.
+    """
+
+    def __init__(
+        self,
+        side: np.ndarray,
+        opens: np.ndarray,
+        in_both: np.ndarray,
+        limits: np.ndarray,
+        likeness: Likeness,
+    ):
+        starts, size = np.flatnonzero(opens[side]), len(side)
+        stops = np.append(starts[1:], size)
+        phrases, examples = np.unique(side[starts], return_index=True)
+        lengths, shared = (stops - starts)[examples], in_both[phrases]
+        occurs = side[starts, None] == phrases
+        next_start = np.minimum.accumulate(np.where(occurs, starts[:, None], size)[::-1])[::-1]
+
+        # From each start, a stretch takes phrases as they first occur, and ends before the next.
+        order = np.argsort(next_start, axis=1)
+        gained_at = np.take_along_axis(next_start, order, axis=1)
+        ends = np.column_stack([gained_at[:, 1:], np.full(len(starts), size)])
+        sizes = lengths[order].cumsum(axis=1)
+        previous_recurs_at = np.append(size, next_start[1:][occurs[:-1]])
+        kept = (gained_at < size) & (ends <= previous_recurs_at[:, None])
+        kept &= (starts[:, None] <= limits[0, 1]) & (ends > limits[1, 0])
+        kept &= ends - starts[:, None] >= likeness.shingles
+        kept &= (lengths * shared)[order].cumsum(axis=1) / sizes >= likeness.similarity
+
+        self.sizes, self.weights = sizes[kept], lengths[shared].astype(float)
+        self._first, self._ends = np.nonzero(kept)[0], ends[kept]
+        self._last, self._size = np.searchsorted(stops, self._ends), size
+        self._next_start = next_start[:, shared]
+        self._last_stop = np.maximum.accumulate(occurs[:, shared] * stops[:, None])
+
+    def contents(self) -> np.ndarray:
+        """Whether each stretch holds each phrase that both sides have."""
+        return self._next_start[self._first] < self._ends[:, None]
+
+    def trimmed(self, stretches: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of these stretches starts and stops if trimmed to its ``kept`` contents."""
+        starts = np.where(kept, self._next_start[self._first[stretches]], self._size)
+        return starts.min(axis=1), (kept * self._last_stop[self._last[stretches]]).max(axis=1)
+
+
 def _smaller_boxes(box: np.ndarray, pair: _Comparison, likeness: Likeness) -> list[np.ndarray]:
     """Boxes with all alike stretches of one whose widest ``pair`` failed; the most hopeful last."""
     origins = np.array([stretch.start for stretch in pair.stretches])[:, None, None]
