@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.bloom import probably_among
 from salesmart.llm.corpus import (
     ids_and_texts,
     join_by_id,
@@ -25,6 +24,7 @@ from salesmart.llm.corpus import (
 )
 from salesmart.llm.spans import covered, merge_spans
 from salesmart.llm.tasks import settle
+from salesmart.operators.bloom import probably_among
 from salesmart.operators.joins import pair_up
 from salesmart.sources.scratch import scratch_folder
 

@@ -32,13 +32,13 @@ from pyspark.sql import functions as F
 
 from salesmart import sizing
 from salesmart.llm.arrays import columns, opens_run, scrambled, sliding, window_hashes
-from salesmart.llm.bloom import probably_among
 from salesmart.llm.corpus import ids_and_texts, join_by_id, one_row_per_id, read_table
 from salesmart.llm.shared_keys import record_type, records_with_shared_key
 from salesmart.llm.spans import cut_spans, merge_spans, with_excerpts
 from salesmart.llm.tasks import arrow_schema, map_batches, map_buckets, settle
 from salesmart.llm.texts import Texts, blocks
 from salesmart.llm.words import Words
+from salesmart.operators.bloom import probably_among
 from salesmart.operators.joins import lookup, pair_up
 from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import scratch_folder

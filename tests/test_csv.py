@@ -22,8 +22,8 @@ from salesmart.sources.csv_files import (
 )
 from salesmart.sources.csv_records import SPLIT, CsvInput
 from salesmart.sources.delivery import number_records
-from salesmart.sources.files import Location
-from salesmart.sources.scratch import materialize
+from salesmart.sources.files import Location, file_listing
+from salesmart.sources.scratch import materialize, scratch_folder
 from tests.comparing import assert_same_rows, rows_of
 from tests.examples import as_text, six_sales
 from tests.odd_tables import AWKWARD_TEXT
@@ -57,6 +57,37 @@ def test_records_and_their_numbers_are_the_same_at_any_size(spark, tmp_path, kin
     assert (records.select(SPLIT).distinct().count() > 2) == (split_size == "1k")
 
 
+def write_notes(file, count: int) -> list[list[str]]:
+    """Records of random text, every thousandth of which spans three lines."""
+    draw = random.Random(0)
+    notes = ("a\nb\nc" if key % 1000 == 7 else draw.randbytes(500).hex() for key in range(count))
+    records = [[str(key), note] for key, note in enumerate(notes)]
+    with open(file, "w", newline="") as output:
+        csv.writer(output).writerows([["id", "note"], *records])
+    return records
+
+
+def test_split_files_are_not_copied_and_keep_their_splits(spark, tmp_path):
+    expected = write_notes(tmp_path / "a.csv", 2000)
+    with scratch_folder(spark, "lines") as work:
+        with overridden(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+            records = CsvInput(spark, str(tmp_path)).records(work)
+        assert sorted(row.fields for row in records.collect()) == sorted(expected)
+        assert sum(file.length for file in file_listing(spark, f"{work.path}/*").collect()) < 1e5
+
+
+def test_long_records_among_quoted_ones_are_joined_across_splits(spark, tmp_path):
+    draw = random.Random(0)
+    notes = ["plain", 'a "b", c', "x,y", "long\n" * 200 + "end", 'a ""\n' * 900, "two\nlines"]
+    chosen = draw.choices(notes, [100, 100, 100, 2, 1, 2], k=4000)
+    expected = [[str(key), note] for key, note in enumerate(chosen)]
+    with open(tmp_path / "a.csv", "w", newline="") as output:
+        csv.writer(output).writerows([["id", "note"], *expected])
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        records = CsvInput(spark, str(tmp_path)).records().collect()
+    assert sorted(row.fields for row in records) == sorted(expected)
+
+
 def test_a_quote_left_open_spoils_only_the_rest_of_its_own_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,"long\nnote"\n1,"x"y\n2,"open\n3,z\n')
     (tmp_path / "b.csv").write_text('id,"long\nnote"\n4,fine\n')
