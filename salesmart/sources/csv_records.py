@@ -20,6 +20,7 @@ import csv
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from salesmart import sizing
 from salesmart.operators.bloom import split_by_keys
 from salesmart.operators.joins import lookup
 from salesmart.sources.files import OwnFolder
@@ -30,6 +31,8 @@ SPLIT, LINE = "_split", "_line"
 
 _FILE, _SPLIT_START = f"{SPLIT}.file", f"{SPLIT}.start"
 _MOST_HEADER_LINES = 100
+# Up to this size, sorting all lines of an input is quicker than picking out those to be joined.
+_MOST_SORTED_BYTES = 8 << 20
 _WAYS = {"if_outside": False, "if_inside": True}
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -64,6 +67,7 @@ class CsvInput:
             f"monotonically_increasing_id() AS {LINE}",
             "make_valid_utf8(value) AS text",
         )
+        self._is_small = sizing.estimated_bytes(text) <= _MOST_SORTED_BYTES
         openings = text.where("_metadata.file_block_start = 0")
         lines = [row.value + "\n" for row in openings.take(_MOST_HEADER_LINES)]
         reader = csv.reader(lines)
@@ -76,7 +80,7 @@ class CsvInput:
         The lines to be joined may be stored first, ``within`` a scratch folder if given.
         """
         records, (has_unfinished_lines, has_split_files) = self._lines, self._inspect()
-        if has_unfinished_lines and has_split_files:
+        if has_unfinished_lines and (has_split_files or not self._is_small):
             records = _joined_by_split(records, within)
         elif has_unfinished_lines:
             records = _joined_by_file(records)

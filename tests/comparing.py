@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -66,6 +67,13 @@ def plan_of(result: DataFrame) -> str:
     return output.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> float:
+    """Compute the rows, and count those that the final plan's shuffles took."""
+    result.collect()
+    stages = r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)"
+    return sum(map(float, re.findall(stages, plan_of(result))))
+
+
 def fetch(data_dir: str, sql: str) -> list[tuple]:
     """Rows from DuckDB, where ``dated_sales`` and ``sales_wide`` are views too."""
     connection = duckdb_over(data_dir)

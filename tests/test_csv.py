@@ -24,7 +24,7 @@ from salesmart.sources.csv_records import SPLIT, CsvInput
 from salesmart.sources.delivery import number_records
 from salesmart.sources.files import Location, file_listing
 from salesmart.sources.scratch import materialize, scratch_folder
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, shuffled_rows
 from tests.examples import as_text, six_sales
 from tests.odd_tables import AWKWARD_TEXT
 
@@ -76,6 +76,14 @@ def test_split_files_are_not_copied_and_keep_their_splits(spark, tmp_path):
         assert sum(file.length for file in file_listing(spark, f"{work.path}/*").collect()) < 1e5
 
 
+def test_records_of_one_line_in_a_large_unsplit_file_are_not_shuffled(spark, tmp_path, any_size):
+    expected = write_notes(tmp_path / "a.csv", 9000)
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        ids = CsvInput(spark, str(tmp_path)).records().selectExpr("fields[0]")
+        assert 0 < shuffled_rows(ids) < 100
+    assert sorted(key for (key,) in ids.collect()) == sorted(key for key, _ in expected)
+
+
 def test_long_records_among_quoted_ones_are_joined_across_splits(spark, tmp_path):
     draw = random.Random(0)
     notes = ["plain", 'a "b", c', "x,y", "long\n" * 200 + "end", 'a ""\n' * 900, "two\nlines"]
