@@ -9,7 +9,8 @@ from salesmart.plans import refresh
 from salesmart.plans.monthly_wide import MonthlyWide, refresh_wide
 from salesmart.schema import CUSTOMER_FEED, CUSTOMERS, SALE_FEED, SALES
 from salesmart.sources.tables import read_customer_feed, read_sale_feed, read_star
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from salesmart.sources.versioned import VersionedTable
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, shuffled_rows
 from tests.examples import as_text, six_sales, table
 
 
@@ -138,6 +139,34 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
     assert wide.read({"2023-01"}).inputFiles() == january
 
 
+def with_many_sales_like(spark, sale_id: int):
+    """The six sales, and a thousand without a customer on the day of one of them."""
+    star = six_sales(spark)
+    ids = spark.range(100, 1100).selectExpr("id AS sale_id", "bigint(NULL) AS customer_id")
+    more = star.sales.where(f"sale_id = {sale_id}").drop(*ids.columns).crossJoin(ids.coalesce(1))
+    return star.with_sales(star.sales.unionByName(more).coalesce(1))
+
+
+def shuffled_per_write(monkeypatch) -> list:
+    shuffled, draft = [], VersionedTable.draft
+
+    def recorded(self, rows):
+        shuffled.append(shuffled_rows(rows))
+        return draft(self, rows)
+
+    monkeypatch.setattr(VersionedTable, "draft", recorded)
+    return shuffled
+
+
+def test_a_sale_event_does_not_shuffle_its_whole_month(spark, tmp_path, as_if_large, monkeypatch):
+    star, wide = with_many_sales_like(spark, 3), MonthlyWide(spark, str(tmp_path))
+    wide.rebuild(star)
+    shuffled = shuffled_per_write(monkeypatch)
+    void = table(spark, SALE_FEED, "event_id,changed_at,event_kind,sale_id\n1,2025-01-01,void,3")
+    assert wide.apply_sale_events(void, star) == {"2023-12"}
+    assert wide.read().count() == 1005 and shuffled[0] < 100
+
+
 def test_history_opens_a_version_for_each_real_change(spark):
     feed = table(
         spark,
