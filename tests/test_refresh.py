@@ -167,6 +167,20 @@ def test_a_sale_event_does_not_shuffle_its_whole_month(spark, tmp_path, as_if_la
     assert wide.read().count() == 1005 and shuffled[0] < 100
 
 
+def test_a_customer_change_shuffles_only_their_sales(
+    spark, warehouse, tmp_path, as_if_large, monkeypatch
+):
+    warehouse.store(with_many_sales_like(spark, 3))
+    wide = MonthlyWide(spark, str(tmp_path / "wide"))
+    wide.follow(warehouse)
+    event = "event_id,changed_at,customer_id,customer_name\n1,2025-01-01,2,Renamed"
+    refresh.upsert_customers(warehouse, table(spark, CUSTOMER_FEED, event))
+    shuffled = shuffled_per_write(monkeypatch)
+    assert wide.follow(warehouse) == {"2023-12"}
+    assert rows_of(wide.read().where("customer_name = 'Renamed'").select("sale_id")) == [(3,)]
+    assert wide.read().count() == 1006 and shuffled[0] < 100
+
+
 def test_history_opens_a_version_for_each_real_change(spark):
     feed = table(
         spark,
