@@ -181,6 +181,14 @@ def test_a_customer_change_shuffles_only_their_sales(
     assert wide.read().count() == 1006 and shuffled[0] < 100
 
 
+def test_a_merge_joins_only_the_rows_that_may_change(spark, warehouse, as_if_large, monkeypatch):
+    warehouse.replace(SALES, with_many_sales_like(spark, 3).sales)
+    shuffled = shuffled_per_write(monkeypatch)
+    void = table(spark, SALE_FEED, "event_id,changed_at,event_kind,sale_id\n1,2025-01-01,void,3")
+    assert refresh.upsert_sales(warehouse, void).count() == 1005
+    assert shuffled[0] < 100
+
+
 def test_history_opens_a_version_for_each_real_change(spark):
     feed = table(
         spark,
