@@ -627,7 +627,10 @@ def _phrase_stretches(
 
     A *phrase* is a run of shingles that only ever occur together. Completing a shared one never
     lowers a similarity, so only stretches of whole phrases count. Text that loops has few of them.
+    Text that repeats less than a passage's length gives None too, as its boxes narrow quickly.
     """
+    if all(len(side) - len(np.unique(side)) < likeness.shingles for side in pair.sides):
+        return None
     kinds = len(pair.in_both)
     both = np.concatenate([[kinds], pair.sides[0], [kinds], pair.sides[1], [kinds]])
     before, after = np.divmod(np.unique(both[:-1] * (kinds + 1) + both[1:]), kinds + 1)
