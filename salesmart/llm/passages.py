@@ -17,6 +17,9 @@ These links are only a first try. Where a min-hash has more windows than they jo
 all of them is broken into shingles, and the *pieces* that share enough of those to be like anything
 are kept. Each shingle of a piece that no verified passage holds yet is tried against the earliest
 piece that has it and, if that fails too, against all different earlier ones, however many.
+Pieces that share only a common line, too short to make them alike, need not be paired for that.
+
+Pairs are verified in tiles, so that a text is shuffled once per tile and not once per pair.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from salesmart.llm.arrays import columns, opens_run, scrambled, sliding, window_
 from salesmart.llm.corpus import ids_and_texts, join_by_id, one_row_per_id, read_table
 from salesmart.llm.shared_keys import record_type, records_with_shared_key
 from salesmart.llm.spans import cut_spans, merge_spans, with_excerpts
-from salesmart.llm.tasks import arrow_schema, map_batches, map_buckets, settle
+from salesmart.llm.tasks import arrow_schema, map_bucket_pairs, map_buckets, settle
 from salesmart.llm.texts import Texts, blocks
 from salesmart.llm.words import Words
 from salesmart.operators.bloom import probably_among
@@ -50,12 +53,20 @@ _PLACES = ("start", "size", "first_start", "last_start", "centre")
 _WINDOW = record_type(*_PLACES, hashes=["signature"])
 _CANDIDATE = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
 _CANDIDATE_COLUMNS = arrow_schema(_CANDIDATE).names
+_OURS, _THEIRS = _CANDIDATE_COLUMNS[:3], _CANDIDATE_COLUMNS[3:]
 _PASSAGE = f"{_CANDIDATE}, n_words int, similarity double"
 _SPAN = "doc_id long, start int, end int"
 _SHINGLE = record_type("place", "shingle_start", "shingle_end")
 _PIECE_SHINGLE = f"{_SPAN}, pattern long, key long, place int, shingle_start int, shingle_end int"
+_PROBE = f"{_SPAN}, key long"
 _DOCUMENT_CLASSES = 4096
 _LINKS_PER_BUCKET = 100_000
+# The text along each side of a tile, and that of all candidates in a bucket of tiles.
+_TILE_BYTES, _BUCKET_BYTES = 64 << 10, 4 << 20
+# A shingle is rare within a piece if one that the piece asks for is this many times as frequent.
+_RARER = 4
+# Verifying a pair costs about as much as shuffling this many links.
+_LINKS_PER_PAIR = 50
 # Edits shift two copies of a passage against each other by at most this many bytes at a time.
 _DRIFT_BYTES = 256
 # Far above the rounding error of a surplus, so that nothing right at the threshold is ruled out.
@@ -105,9 +116,13 @@ def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
         if not crowded.isEmpty():
             shingles = _piece_shingles(crowded, docs, likeness, work)
             asking = _asking_shingles(shingles, passages, likeness, work)
-            passages = _extended(passages, asking, docs, likeness, work)
-            links = _with_all_pieces(_outside(asking, passages, work), shingles, work)
-            passages = _extended(passages, links, docs, likeness, work)
+            wanted = _wanted_by(asking, _CANDIDATE_COLUMNS)
+            passages = _extended(passages, asking, wanted, docs, likeness, work)
+            asking = settle(_outside(asking, passages, work), work)
+            if not asking.isEmpty():
+                links = _with_all_pieces(asking, shingles, likeness, work)
+                wanted = _wanted_by(asking, _OURS)
+                passages = _extended(passages, links, wanted, docs, likeness, work)
         return settle(_without_spare_links(passages))
 
 
@@ -424,13 +439,21 @@ def _asking_shingles(
         return settle(_outside(copied, passages, work), within)
 
 
+def _in_text_order(shingles: pa.Table) -> pa.Table:
+    return shingles.sort_by([(name, "ascending") for name in ("doc_id", "start", "place")])
+
+
 def _possibly_copied(shingles: pa.Table, likeness: Likeness) -> pa.Table:
     """The shingles that earlier documents have, in stretches that consist of enough such ones."""
-    shingles = shingles.sort_by([(name, "ascending") for name in ("doc_id", "start", "place")])
-    doc_id, start, key, place, source_id = columns(
-        shingles, "doc_id", "start", "key", "place", "source_id"
-    )
-    seen, opens, kept = source_id < doc_id, opens_run(doc_id, start), np.zeros(len(key), bool)
+    shingles = _in_text_order(shingles)
+    seen = np.less(*columns(shingles, "source_id", "doc_id"))
+    return shingles.filter(_in_dense_stretch(shingles, seen, likeness)).drop_columns("bucket")
+
+
+def _in_dense_stretch(shingles: pa.Table, seen: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """Which ``seen`` shingles lie in a stretch that they alone could make like another."""
+    doc_id, start, key, place = columns(shingles, "doc_id", "start", "key", "place")
+    opens, kept = opens_run(doc_id, start), np.zeros(len(key), bool)
     piece_ends = np.append(np.flatnonzero(opens), len(key))[np.cumsum(opens)]
     by_key, previous = np.argsort(key, kind="stable"), np.empty(len(key), np.intp)
     previous[by_key] = np.where(opens_run(key[by_key]), -1, np.roll(by_key, 1))
@@ -445,54 +468,130 @@ def _possibly_copied(shingles: pa.Table, likeness: Likeness) -> pa.Table:
         long_enough = place[rest] - place[first] + 1 >= likeness.shingles
         lasts = np.flatnonzero(seen[rest] & enough & long_enough)
         kept[first : first + lasts.max(initial=-1) + 1] = True
-    return shingles.filter(kept & seen).drop_columns("bucket")
+    return kept & seen
+
+
+def _with_all_pieces(
+    asking: DataFrame, shingles: DataFrame, likeness: Likeness, within: OwnFolder
+) -> DataFrame:
+    """Link each asking piece to the earliest piece of every pattern that may be its source."""
+    with scratch_folder(shingles.sparkSession, "probes") as work:
+        piece = "xxhash64(doc_id, start)"
+        marks = asking.select("doc_id", "shingle_start", F.lit(True).alias("asks"))
+        own = probably_among(shingles, asking, piece).join(marks, marks.columns[:2], "left")
+        own = settle(own.select(*_OURS, "key", "place", "asks").fillna(False), work)
+        firsts = settle(_earliest_piece(shingles.where("shingle_start = start"), "pattern"), work)
+        offered = probably_among(shingles, firsts.select(*_THEIRS).toDF(*_OURS), piece)
+        offered = settle(probably_among(offered, own, "key").select("key", "pattern"), work)
+
+        counted = lookup(own, settle(_holders(offered), work), "key", "inner", spread_by="doc_id")
+        choose = partial(_probes, likeness=likeness)
+        probes = settle(map_buckets(counted, _bucket_of_id(own), choose, _PROBE), within)
+        probed = settle(probably_among(offered, probes, "key").distinct(), work)
+        sources = lookup(probed, firsts, "pattern", "inner", spread_by="key").drop("pattern")
+        links = pair_up(probes, settle(sources, within), "key", "doc_id", "source_id")
+        return links.where("source_id < doc_id")
+
+
+def _holders(shingles: DataFrame) -> DataFrame:
+    """Each key's ``count``, and as ``holders`` a hash of the patterns that have it."""
+    # Summed in halves, which cannot overflow.
+    halves = "sum(xxhash64(pattern) >> 32), sum(xxhash64(pattern) & 4294967295)"
+    holders = F.expr(f"xxhash64({halves}) AS holders")
+    return shingles.groupBy("key").agg(F.count("*").alias("count"), holders)
+
+
+def _probes(shingles: pa.Table, likeness: Likeness) -> pa.Table:
+    """The keys by which each piece finds all its sources among the fewest other pieces.
+
+    A source has one of the shingles that ask. It also has a *telling* one: one that is rare, or
+    lies among enough common ones for a passage. So either kind finds it, and the cheaper is taken.
+    Of keys with the same holders, one is enough.
+    """
+    shingles = _in_text_order(shingles)
+    key, asks, count, holders = columns(shingles, "key", "asks", "count", "holders")
+    opens = opens_run(*columns(shingles, "doc_id", "start"))
+    firsts, piece = np.flatnonzero(opens), np.cumsum(opens) - 1
+    common = _RARER * count > np.maximum.reduceat(count * asks, firsts)[piece]
+    telling = ~common | _in_dense_stretch(shingles, common, likeness)
+
+    by_holders, chosen = np.lexsort((key, holders, piece)), np.zeros((2, len(key)), bool)
+    for kept, kind in zip(chosen, (asks, telling)):
+        places = by_holders[kind[by_holders]]
+        kept[places[opens_run(piece[places], holders[places])]] = True
+    links, pairs = (step.reduceat(count * chosen, firsts, axis=1) for step in (np.add, np.maximum))
+    cheaper = (links + _LINKS_PER_PAIR * pairs).argmin(axis=0)
+    return shingles.filter(np.choose(cheaper[piece], chosen)).select([*_OURS, "key"])
 
 
-def _with_all_pieces(asking: DataFrame, shingles: DataFrame, work: OwnFolder) -> DataFrame:
-    """Link each asking shingle to the earliest piece of every pattern that has it."""
-    asking = settle(asking.select("doc_id", "start", "end", "key", "shingle_start"), work)
-    sources = _earliest_piece(probably_among(shingles, asking, "key"), "key", "pattern")
-    links = pair_up(asking, settle(sources.drop("pattern"), work), "key", "doc_id", "source_id")
-    return links.where("source_id < doc_id")
+def _wanted_by(asking: DataFrame, keys: list[str]) -> DataFrame:
+    return asking.groupBy(*keys).agg(F.collect_set("shingle_start").alias("wanted"))
 
 
 def _extended(
-    passages: DataFrame, links: DataFrame, docs: DataFrame, likeness: Likeness, work: OwnFolder
+    passages: DataFrame,
+    links: DataFrame,
+    wanted: DataFrame,
+    docs: DataFrame,
+    likeness: Likeness,
+    work: OwnFolder,
 ) -> DataFrame:
-    """Add the passages in which linked shingles are like their sources."""
-    pairs = links.groupBy(*_CANDIDATE_COLUMNS).agg(F.collect_set("shingle_start").alias("wanted"))
-    pairs = settle(pairs, work)
+    """Add the passages in which the ``wanted`` shingles of linked pieces are like their sources."""
+    pairs = settle(links.select(*_CANDIDATE_COLUMNS).distinct(), work)
     if pairs.isEmpty():
         return passages
-    return passages.union(_passages_among(pairs, docs, likeness, work))
+    return passages.union(_passages_among(pairs, docs, likeness, work, wanted))
 
 
 def _passages_among(
-    candidates: DataFrame, docs: DataFrame, likeness: Likeness, within: OwnFolder
+    candidates: DataFrame,
+    docs: DataFrame,
+    likeness: Likeness,
+    within: OwnFolder,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     with scratch_folder(docs.sparkSession, "excerpts") as work:
-        texts = _with_both_texts(candidates, docs, work)
-        return settle(map_batches(texts, partial(_verified, likeness=likeness), _PASSAGE), within)
+        candidates = _in_tiles(candidates, work)
+        excerpts = _excerpts_by_bucket(candidates, docs, work)
+        if wanted is not None:
+            candidates = candidates.join(wanted, wanted.drop("wanted").columns)
+        verify = partial(_verified, likeness=likeness)
+        return settle(map_bucket_pairs(candidates, excerpts, verify, _PASSAGE), within)
 
 
-def _with_both_texts(candidates: DataFrame, docs: DataFrame, work: OwnFolder) -> DataFrame:
-    """Add ``text`` and ``source_text``. A stretch that many candidates share is cut out once."""
-    ours, theirs = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-    own, sources = candidates.select(*ours, F.lit(False)), candidates.select(*theirs, F.lit(True))
-    stretches = own.union(sources).toDF(*ours, "is_source").groupBy(*ours)
-    stretches = stretches.agg(F.expr("any(NOT is_source) ours"), F.expr("any(is_source) theirs"))
-    excerpts = with_excerpts(stretches, probably_among(docs, stretches, "xxhash64(doc_id)"), work)
-    excerpts = settle(excerpts, work)
+def _in_tiles(candidates: DataFrame, work: OwnFolder) -> DataFrame:
+    """Give each stored candidate the ``bucket`` of its tile.
+
+    Stretches with the same earliest source form a *family*, and tend to share their other sources
+    too. Each family is cut along both sides, into more tiles the more text it has.
+    """
+    size, source_size = F.expr("end - start"), F.expr("source_end - source_start")
+    total = candidates.agg(F.zeroifnull(F.sum(size) + F.sum(source_size))).first()[0]
+    buckets = max(total // _BUCKET_BYTES, 8 * sizing.shuffle_partitions(candidates.sparkSession))
+    of_stretch = Window.partitionBy(*_OURS)
+    related = candidates.select(
+        "*",
+        F.min("source_id").over(of_stretch).alias("family"),
+        (size / F.count("*").over(of_stretch)).alias("own_bytes"),
+        F.sum(source_size).over(of_stretch).alias("source_bytes"),
+    )
+    related = settle(related, work)
+    families = related.groupBy("family").agg(
+        F.ceil(F.sum("own_bytes") / _TILE_BYTES).alias("height"),
+        F.ceil(F.max("source_bytes") / _TILE_BYTES).alias("width"),
+    )
+    row, column = F.pmod(F.xxhash64(*_OURS), "height"), F.pmod(F.xxhash64(*_THEIRS), "width")
+    bucket = F.pmod(F.xxhash64("family", row, column), F.lit(buckets))
+    tiled = lookup(related, settle(families, work), "family", "inner", spread_by="doc_id")
+    return settle(tiled.select(*_CANDIDATE_COLUMNS, bucket.alias("bucket")), work)
 
-    def wanted_as(side: str, name: str) -> DataFrame:
-        return excerpts.where(side).select(F.concat_ws(":", *ours), "excerpt").toDF(side, name)
 
-    keys = {"ours": F.concat_ws(":", *ours), "theirs": F.concat_ws(":", *theirs)}
-    # The work on a candidate is far larger than its bytes, by which Spark would size the tasks.
-    tasks = sizing.shuffle_partitions(docs.sparkSession)
-    keyed = settle(candidates.repartition(tasks, *_CANDIDATE_COLUMNS), work).withColumns(keys)
-    texts = lookup(keyed, wanted_as("theirs", "source_text"), "theirs", spread_by="ours")
-    return lookup(texts, wanted_as("ours", "text"), "ours", spread_by="theirs", profile=keyed)
+def _excerpts_by_bucket(candidates: DataFrame, docs: DataFrame, work: OwnFolder) -> DataFrame:
+    """Each stretch's ``excerpt``, once for every ``bucket`` in which any candidate names it."""
+    named = candidates.select(*_OURS, "bucket").union(candidates.select(*_THEIRS, "bucket"))
+    stretches = named.groupBy(*_OURS).agg(F.collect_set("bucket").alias("buckets"))
+    excerpts = with_excerpts(stretches, probably_among(docs, named, "xxhash64(doc_id)"), work)
+    return excerpts.select(*_OURS, "excerpt", F.explode("buckets").alias("bucket"))
 
 
 class _Comparison:
@@ -798,25 +897,33 @@ class _Shingled:
         return shift + self._words.starts[first + shingles[0]], shift + self._words.ends[last_word]
 
 
-def _verified(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    schema = arrow_schema(_PASSAGE)
-    for rows, texts in blocks(batches):
-        ours = _Shingled(texts, *columns(rows, "start"), likeness.shingle_words)
-        sources = Texts.of(rows["source_text"])
-        theirs = _Shingled(sources, *columns(rows, "source_start"), likeness.shingle_words)
-        wanted = [None] * len(texts)
-        if "wanted" in rows.column_names:
-            wanted = [ours.places(*starts) for starts in enumerate(*columns(rows, "wanted"))]
-        passages = [
-            (doc_id, *ours.span(row, here), source_id, *theirs.span(row, there))
+def _verified(candidates: pa.Table, excerpts: pa.Table, likeness: Likeness) -> pa.Table:
+    """The passages of a bucket's candidates. A source with no ``wanted`` shingle gives none."""
+    shingled = {}
+    for rows, texts in blocks(excerpts.to_batches(), "excerpt"):
+        block = _Shingled(texts, *columns(rows, "start"), likeness.shingle_words)
+        shingled |= {span: (block, row) for row, span in enumerate(zip(*columns(rows, *_OURS)))}
+    starts = [None] * len(candidates)
+    if "wanted" in candidates.column_names:
+        (starts,) = columns(candidates, "wanted")
+    passages, schema = [], arrow_schema(_PASSAGE)
+    sides = (zip(*columns(candidates, *side)) for side in (_OURS, _THEIRS))
+    for own, source, wanted in zip(*sides, starts):
+        (ours, row), (theirs, source_row) = shingled[own], shingled[source]
+        shingles, source_shingles = ours.shingles(row), theirs.shingles(source_row)
+        if wanted is not None:
+            wanted, offered = ours.places(row, wanted), np.sort(source_shingles)
+            nearest = offered.take(offered.searchsorted(shingles[wanted]), mode="clip")
+            wanted = wanted[nearest == shingles[wanted]]
+            if len(wanted) == 0:
+                continue
+        found = covering_stretches(shingles, source_shingles, likeness, wanted)
+        passages += [
+            (own[0], *ours.span(row, here), source[0], *theirs.span(source_row, there))
             + (len(here) + likeness.shingle_words - 1, similarity)
-            for row, (doc_id, source_id) in enumerate(zip(*columns(rows, "doc_id", "source_id")))
-            for here, there, similarity in covering_stretches(
-                ours.shingles(row), theirs.shingles(row), likeness, wanted[row]
-            )
+            for here, there, similarity in found
         ]
-        if passages:
-            yield pa.record_batch(list(zip(*passages)), schema)
+    return pa.table(list(zip(*passages)), schema) if passages else schema.empty_table()
 
 
 def _without_spare_links(passages: DataFrame) -> DataFrame:

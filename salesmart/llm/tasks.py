@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from salesmart import sizing
 from salesmart.session import overridden
 from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import materialize, scratch_folder
@@ -55,6 +56,17 @@ def map_buckets(
     return grouped.applyInArrow(lambda table: work(table), schema)
 
 
+def map_bucket_pairs(
+    left: DataFrame, right: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Give ``work`` the rows of both tables for each ``bucket``, which the caller keeps small."""
+    _supply_package(left.sparkSession)
+    # The work on pairs is far larger than their bytes, by which Spark would size the tasks.
+    tasks = sizing.shuffle_partitions(left.sparkSession)
+    left, right = (rows.repartition(tasks, "bucket").groupBy("bucket") for rows in (left, right))
+    return left.cogroup(right).applyInArrow(lambda one, other: work(one, other), schema)
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, the shuffle files of a query are removed as soon as it ends."""
     return overridden(spark, _FREE_SHUFFLES)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesmart.llm import passages
+from salesmart.sources.scratch import scratch_folder
 from tests.llm.examples import by_id, documents, prose, with_clashing_columns, words
 
 
@@ -181,6 +182,33 @@ def test_documents_with_all_but_one_word_of_a_passage_do_not_hide_its_source(spa
     assert_sources_are_found_among(spark, nearly_whole)
 
 
+def test_a_common_line_beside_copied_passages_does_not_pair_all_of_them(spark, monkeypatch):
+    compared, passages_among = [], passages._passages_among
+
+    def counted(candidates, *arguments):
+        compared.append(candidates.count())
+        return passages_among(candidates, *arguments)
+
+    monkeypatch.setattr(passages, "_passages_among", counted)
+    texts = {100 * copy + seed: prose(60, seed) for copy in range(4) for seed in range(100)}
+    texts |= {400 + seed: f"{prose(13, 1000)} {prose(60, seed)}" for seed in range(100)}
+    rows = passages.near_duplicate_passages(documents(spark, texts)).collect()
+    assert_verified(rows, texts)
+    assert {row.doc_id for row in rows} == set(range(100, 500))
+    assert len(compared) == 3 and compared[-1] < 500
+
+
+def test_a_text_is_not_shuffled_once_for_each_of_its_pairs(spark, as_if_large):
+    docs = documents(spark, {key: prose(300, key) for key in range(200)})
+    own = spark.range(200).selectExpr("id AS doc_id", "0 AS start", "1000 AS end")
+    sources = own.toDF("source_id", "source_start", "source_end")
+    with scratch_folder(spark, "tiles") as work:
+        tiled = passages._in_tiles(work.store(own.crossJoin(sources)), work)
+        sizes = [row["count"] for row in tiled.groupBy("bucket").count().collect()]
+        assert sum(sizes) == 200 * 200 and max(sizes) < sum(sizes) / 4
+        assert passages._excerpts_by_bucket(tiled, docs, work).count() <= 8 * 200
+
+
 def test_odd_rows_and_no_rows(spark):
     text, chant = prose(60_000, 0), "la " * 500
     rows = [(None, text), (1, None), (2, ""), (3, text), (3, text), (4, f"Look: {text}!")]
