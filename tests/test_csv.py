@@ -14,11 +14,13 @@ from salesmart.operators.wide import widen
 from salesmart.plans.consolidate import WIDE_FILE, consolidate, read_consolidated, restore_star
 from salesmart.schema import SALES, SELLERS, WIDE_FIELDS
 from salesmart.session import overridden
+from salesmart.sources import csv_records
 from salesmart.sources.csv_files import (
     CsvExport,
     MissingColumnsError,
     read_typed_csv,
     spanish_headers,
+    write_csv,
 )
 from salesmart.sources.csv_records import SPLIT, CsvInput
 from salesmart.sources.delivery import number_records
@@ -152,6 +154,24 @@ def test_a_wide_file_from_pandas_gives_back_the_star(spark, warehouse, tmp_path)
     assert as_text(sellers) == ["1,Eva Ríos,,Norte,,", "2,Iván Soto,,Centro,,"]
 
 
+@pytest.mark.parametrize("most_sorted_bytes", [0, 8 << 20])
+def test_gzipped_parts_are_smaller_and_read_back_the_same(
+    spark, tmp_path, monkeypatch, most_sorted_bytes
+):
+    monkeypatch.setattr(csv_records, "_MOST_SORTED_BYTES", most_sorted_bytes)
+    rows = [(key, f' Ñu "{key % 7}",\nNA ') for key in range(3000)]
+    sellers = small_table(spark, rows, "seller_id bigint, seller_name string").repartition(3)
+    write_csv(sellers, str(tmp_path / "plain"))
+    write_csv(sellers, str(tmp_path / "packed"), compression="gzip")
+    plain, packed = (
+        sum(part.stat().st_size for part in tmp_path.glob(f"{name}/part-*"))
+        for name in ("plain", "packed")
+    )
+    assert packed < plain / 3
+    read_back = read_typed_csv(spark, str(tmp_path / "packed"), SELLERS.fields[:2])
+    assert_same_rows(rows_of(read_back), rows)
+
+
 def test_consolidating_again_replaces_the_output_and_nothing_else(spark, warehouse, tmp_path):
     warehouse.store(six_sales(spark))
     output = tmp_path / "output"
