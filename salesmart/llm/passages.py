@@ -14,10 +14,10 @@ earliest window that has. A passage in m documents thus yields at most 3m links
 window with more collisions than links counts as colliding with every document linked nearby.
 
 These links are only a first try. Where a min-hash has more windows than they join, the text around
-all of them is broken into shingles, and the *pieces* that share enough of those to be like anything
-are kept. Each shingle of a piece that no verified passage holds yet is tried against the earliest
-piece that has it and, if that fails too, against all different earlier ones, however many.
-Pieces that share only a common line, too short to make them alike, need not be paired for that.
+all of them is searched as a `Crowd`. Each shingle there that no verified passage holds yet is tried
+against its earliest possible sources and, if those fail too, against all others, however many.
+These steps add a row only for text that had no source, so the rows grow with the text and not with
+the pairs in a group of near copies.
 
 Pairs are verified in tiles, so that a text is shuffled once per tile and not once per pair.
 """
@@ -34,15 +34,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart import sizing
-from salesmart.llm.arrays import columns, opens_run, scrambled, sliding, window_hashes
+from salesmart.frames import small_table
+from salesmart.llm.arrays import columns, opens_run, owners, scrambled, sliding, window_hashes
 from salesmart.llm.corpus import ids_and_texts, join_by_id, one_row_per_id, read_table
+from salesmart.llm.crowds import SLACK, Crowd
 from salesmart.llm.shared_keys import record_type, records_with_shared_key
 from salesmart.llm.spans import cut_spans, merge_spans, with_excerpts
 from salesmart.llm.tasks import arrow_schema, map_bucket_pairs, map_buckets, settle
 from salesmart.llm.texts import Texts, blocks
 from salesmart.llm.words import Words
 from salesmart.operators.bloom import probably_among
-from salesmart.operators.joins import lookup, pair_up
+from salesmart.operators.joins import lookup
 from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import scratch_folder
 
@@ -55,22 +57,13 @@ _CANDIDATE = "doc_id long, start int, end int, source_id long, source_start int,
 _CANDIDATE_COLUMNS = arrow_schema(_CANDIDATE).names
 _OURS, _THEIRS = _CANDIDATE_COLUMNS[:3], _CANDIDATE_COLUMNS[3:]
 _PASSAGE = f"{_CANDIDATE}, n_words int, similarity double"
-_SPAN = "doc_id long, start int, end int"
-_SHINGLE = record_type("place", "shingle_start", "shingle_end")
-_PIECE_SHINGLE = f"{_SPAN}, pattern long, key long, place int, shingle_start int, shingle_end int"
-_PROBE = f"{_SPAN}, key long"
+_REGION = "doc_id long, start int, end int, family long"
 _DOCUMENT_CLASSES = 4096
 _LINKS_PER_BUCKET = 100_000
 # The text along each side of a tile, and that of all candidates in a bucket of tiles.
 _TILE_BYTES, _BUCKET_BYTES = 64 << 10, 4 << 20
-# A shingle is rare within a piece if one that the piece asks for is this many times as frequent.
-_RARER = 4
-# Verifying a pair costs about as much as shuffling this many links.
-_LINKS_PER_PAIR = 50
 # Edits shift two copies of a passage against each other by at most this many bytes at a time.
 _DRIFT_BYTES = 256
-# Far above the rounding error of a surplus, so that nothing right at the threshold is ruled out.
-_SLACK = 1e-3
 # Stretches are compared in one step while their matrices stay within this size, and else halved.
 _CELLS_AT_ONCE = 1_000_000
 
@@ -114,15 +107,14 @@ def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
         candidates, crowded = _candidate_stretches(docs, likeness, work)
         passages = _passages_among(candidates, docs, likeness, work)
         if not crowded.isEmpty():
-            shingles = _piece_shingles(crowded, docs, likeness, work)
-            asking = _asking_shingles(shingles, passages, likeness, work)
-            wanted = _wanted_by(asking, _CANDIDATE_COLUMNS)
-            passages = _extended(passages, asking, wanted, docs, likeness, work)
-            asking = settle(_outside(asking, passages, work), work)
-            if not asking.isEmpty():
-                links = _with_all_pieces(asking, shingles, likeness, work)
-                wanted = _wanted_by(asking, _OURS)
-                passages = _extended(passages, links, wanted, docs, likeness, work)
+            held = settle(merge_spans(passages), work)
+            crowd = Crowd.of(crowded, docs, held, likeness, work)
+            if not crowd.visits.isEmpty():
+                pairs = crowd.possible_sources(crowd.wanted(), every=False, within=work)
+                passages = _extended(passages, pairs, docs, likeness, work)
+                wanted = _still_wanted(pairs, passages, work)
+                pairs = crowd.possible_sources(wanted, every=True, within=work)
+                passages = _extended(passages, pairs, docs, likeness, work)
         return settle(_without_spare_links(passages))
 
 
@@ -177,10 +169,10 @@ def _candidate_stretches(
             _CANDIDATE,
         )
         crowded = map_buckets(
-            windows.select("doc_id", *_PLACES, "is_crowded").drop("centre"),
+            windows.select("doc_id", *_PLACES, "is_crowded", "first.source_id").drop("centre"),
             bucket,
             partial(_crowded_regions, collisions=likeness.collisions),
-            _SPAN,
+            _REGION,
         )
         return settle(candidates, within), settle(crowded, within)
 
@@ -332,7 +324,10 @@ def _overlapping(
 
 
 def _crowded_regions(windows: pa.Table, collisions: int) -> pa.Table:
-    """Merge the crowded windows that meet enough colliding ones to be part of any candidate."""
+    """Merge the crowded windows that meet enough colliding ones to be part of any candidate.
+
+    A region's ``family`` is the median of its windows' first sources, which near copies share.
+    """
     doc_id, start, size, first, last, crowded = columns(
         windows, "doc_id", "start", "size", "first_start", "last_start", "is_crowded"
     )
@@ -343,204 +338,31 @@ def _crowded_regions(windows: pa.Table, collisions: int) -> pa.Table:
     reached = np.maximum.accumulate((starts + size)[chosen])
     firsts = np.flatnonzero(starts[chosen] > np.append(-1, reached)[:-1])
     ends = np.maximum.reduceat((start + size)[chosen], firsts)
-    return pa.table([doc_id[chosen[firsts]], start[chosen[firsts]], ends], arrow_schema(_SPAN))
-
-
-def _piece_shingles(
-    regions: DataFrame, docs: DataFrame, likeness: Likeness, within: OwnFolder
-) -> DataFrame:
-    """One row for each shared shingle of each piece of the regions."""
-    with scratch_folder(docs.sparkSession, "shingles") as work:
-        excerpts = with_excerpts(regions, probably_among(docs, regions, "xxhash64(doc_id)"), work)
-        # While their shingles are compared, the regions stand in for documents.
-        region_id = F.xxhash64("doc_id", "start").alias("doc_id")
-        with scratch_folder(docs.sparkSession, "regions") as draft:
-            texts = settle(excerpts.select(region_id, F.col("excerpt").alias("text")), draft)
-            draw = partial(_shingles, shingle_words=likeness.shingle_words)
-            shared = settle(records_with_shared_key(texts, draw, _SHINGLE), work)
-        origins = regions.select(region_id, F.expr("doc_id AS owner"), F.expr("start AS origin"))
-        placed = join_by_id(shared, settle(origins, work), "inner")
-        cut = partial(_pieces, likeness=likeness)
-        return settle(map_buckets(placed, _bucket_of_id(shared), cut, _PIECE_SHINGLE), within)
-
-
-def _shingles(ids: np.ndarray, texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
-    words = Words.of(texts)
-    hashes = window_hashes(words.hashes(), shingle_words)
-    first = np.flatnonzero(words.text[: len(hashes)] == words.text[shingle_words - 1 :])
-    text, shingles = words.text[first], np.empty(len(first), _SHINGLE)
-    shingles["key"], shingles["doc_id"] = hashes[first].view(np.int64), ids[text]
-    shingles["place"] = first - np.searchsorted(words.starts, texts.offsets)[text]
-    shingles["shingle_start"] = words.starts[first] - texts.offsets[text]
-    shingles["shingle_end"] = words.ends[first + shingle_words - 1] - texts.offsets[text]
-    yield shingles
-
-
-def _pieces(shared: pa.Table, likeness: Likeness) -> pa.Table:
-    """Keep the shingles of stretches that are long enough, and shared enough, to be like another.
-
-    No stretch is more similar to any other than the share of its shingles that occur twice. The
-    rest occur nowhere else, so pieces with the same ``pattern`` of shared ones are equal sources.
-    """
-    shared = shared.sort_by([("doc_id", "ascending"), ("place", "ascending")])
-    region, place = columns(shared, "doc_id", "place")
-    opens = np.flatnonzero(opens_run(region))
-    # The regions are laid so far apart that no stretch across two of them is shared enough.
-    steps = np.diff(place.astype(np.int64), prepend=0)
-    steps[opens] = 2 * np.diff(opens, append=len(place)).max() / likeness.similarity + 2
-    line, rank = np.cumsum(steps), np.arange(len(place))
-    surplus = rank - likeness.similarity * line
-    best_after = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - likeness.similarity
-    farthest = np.searchsorted(-best_after, _SLACK - surplus, "right") - 1
-    long_enough = line[farthest] - line + 1 >= likeness.shingles
-    reached = np.maximum.accumulate(np.where(long_enough, farthest, -1))
-    kept = reached >= rank
-    opens = (np.append(-1, reached[:-1]) < rank)[kept]
-
-    doc_id, origin, key, place, start, end = columns(
-        shared.filter(kept), "owner", "origin", "key", "place", "shingle_start", "shingle_end"
-    )
-    start, end = origin + start, origin + end
-    firsts, piece = np.flatnonzero(opens), np.cumsum(opens) - 1
-    marks = scrambled((key + (place - place[firsts][piece])).view(np.uint64)).view(np.int64)
-    of_piece = start[firsts], np.maximum.reduceat(end, firsts), np.add.reduceat(marks, firsts)
-    rows = [doc_id, *(values[piece] for values in of_piece), key, place, start, end]
-    return pa.table(rows, arrow_schema(_PIECE_SHINGLE))
-
-
-def _outside(
-    rows: DataFrame,
-    passages: DataFrame,
-    work: OwnFolder,
-    start: str = "shingle_start",
-    end: str = "shingle_end",
-) -> DataFrame:
-    """The rows whose bytes from ``start`` to ``end`` do not all lie in passages."""
-    held = F.expr(f"exists(spans, span -> span.start <= {start} AND {end} <= span.end)")
-    joined = join_by_id(rows, settle(merge_spans(passages), work), "left")
-    return joined.where(F.col("spans").isNull() | ~held).drop("spans")
+    sizes, sources = np.diff(firsts, append=len(chosen)), windows["source_id"].to_numpy()[chosen]
+    families = sources[np.lexsort((sources, owners(sizes)))][firsts + sizes // 2]
+    regions = [doc_id[chosen[firsts]], start[chosen[firsts]], ends, families]
+    return pa.table(regions, arrow_schema(_REGION))
 
 
-def _earliest_piece(shingles: DataFrame, *keys: str) -> DataFrame:
-    source = F.expr("struct(doc_id AS source_id, start AS source_start, end AS source_end)")
-    return shingles.groupBy(*keys).agg(F.min(source).alias("source")).select(*keys, "source.*")
-
-
-def _asking_shingles(
-    shingles: DataFrame, passages: DataFrame, likeness: Likeness, within: OwnFolder
-) -> DataFrame:
-    """The shingles that may lie in a passage not yet found, each with its earliest piece."""
-    with scratch_folder(shingles.sparkSession, "asking") as work:
-        unsettled = settle(_outside(shingles.drop("pattern"), passages, work, "start", "end"), work)
-        sources = settle(_earliest_piece(probably_among(shingles, unsettled, "key"), "key"), work)
-        linked = lookup(unsettled, sources, "key", "inner", spread_by="doc_id")
-        sift = partial(_possibly_copied, likeness=likeness)
-        copied = map_buckets(linked, _bucket_of_id(unsettled), sift, linked.schema.toDDL())
-        return settle(_outside(copied, passages, work), within)
-
-
-def _in_text_order(shingles: pa.Table) -> pa.Table:
-    return shingles.sort_by([(name, "ascending") for name in ("doc_id", "start", "place")])
-
-
-def _possibly_copied(shingles: pa.Table, likeness: Likeness) -> pa.Table:
-    """The shingles that earlier documents have, in stretches that consist of enough such ones."""
-    shingles = _in_text_order(shingles)
-    seen = np.less(*columns(shingles, "source_id", "doc_id"))
-    return shingles.filter(_in_dense_stretch(shingles, seen, likeness)).drop_columns("bucket")
-
-
-def _in_dense_stretch(shingles: pa.Table, seen: np.ndarray, likeness: Likeness) -> np.ndarray:
-    """Which ``seen`` shingles lie in a stretch that they alone could make like another."""
-    doc_id, start, key, place = columns(shingles, "doc_id", "start", "key", "place")
-    opens, kept = opens_run(doc_id, start), np.zeros(len(key), bool)
-    piece_ends = np.append(np.flatnonzero(opens), len(key))[np.cumsum(opens)]
-    by_key, previous = np.argsort(key, kind="stable"), np.empty(len(key), np.intp)
-    previous[by_key] = np.where(opens_run(key[by_key]), -1, np.roll(by_key, 1))
-    # The places without a row hold shingles that occur only once.
-    unique_before = place - np.arange(len(key))
-    # A stretch loses nothing by beginning where its first run of such shingles does.
-    for first in np.flatnonzero(seen & (opens | opens_run(seen, unique_before))):
-        rest = slice(first, piece_ends[first])
-        is_new = previous[rest] < first
-        kinds = np.cumsum(is_new) + unique_before[rest] - unique_before[first]
-        enough = np.cumsum(is_new & seen[rest]) / kinds >= likeness.similarity
-        long_enough = place[rest] - place[first] + 1 >= likeness.shingles
-        lasts = np.flatnonzero(seen[rest] & enough & long_enough)
-        kept[first : first + lasts.max(initial=-1) + 1] = True
-    return kept & seen
-
-
-def _with_all_pieces(
-    asking: DataFrame, shingles: DataFrame, likeness: Likeness, within: OwnFolder
-) -> DataFrame:
-    """Link each asking piece to the earliest piece of every pattern that may be its source."""
-    with scratch_folder(shingles.sparkSession, "probes") as work:
-        piece = "xxhash64(doc_id, start)"
-        marks = asking.select("doc_id", "shingle_start", F.lit(True).alias("asks"))
-        own = probably_among(shingles, asking, piece).join(marks, marks.columns[:2], "left")
-        own = settle(own.select(*_OURS, "key", "place", "asks").fillna(False), work)
-        firsts = settle(_earliest_piece(shingles.where("shingle_start = start"), "pattern"), work)
-        offered = probably_among(shingles, firsts.select(*_THEIRS).toDF(*_OURS), piece)
-        offered = settle(probably_among(offered, own, "key").select("key", "pattern"), work)
-
-        counted = lookup(own, settle(_holders(offered), work), "key", "inner", spread_by="doc_id")
-        choose = partial(_probes, likeness=likeness)
-        probes = settle(map_buckets(counted, _bucket_of_id(own), choose, _PROBE), within)
-        probed = settle(probably_among(offered, probes, "key").distinct(), work)
-        sources = lookup(probed, firsts, "pattern", "inner", spread_by="key").drop("pattern")
-        links = pair_up(probes, settle(sources, within), "key", "doc_id", "source_id")
-        return links.where("source_id < doc_id")
-
-
-def _holders(shingles: DataFrame) -> DataFrame:
-    """Each key's ``count``, and as ``holders`` a hash of the patterns that have it."""
-    # Summed in halves, which cannot overflow.
-    halves = "sum(xxhash64(pattern) >> 32), sum(xxhash64(pattern) & 4294967295)"
-    holders = F.expr(f"xxhash64({halves}) AS holders")
-    return shingles.groupBy("key").agg(F.count("*").alias("count"), holders)
-
-
-def _probes(shingles: pa.Table, likeness: Likeness) -> pa.Table:
-    """The keys by which each piece finds all its sources among the fewest other pieces.
-
-    A source has one of the shingles that ask. It also has a *telling* one: one that is rare, or
-    lies among enough common ones for a passage. So either kind finds it, and the cheaper is taken.
-    Of keys with the same holders, one is enough.
-    """
-    shingles = _in_text_order(shingles)
-    key, asks, count, holders = columns(shingles, "key", "asks", "count", "holders")
-    opens = opens_run(*columns(shingles, "doc_id", "start"))
-    firsts, piece = np.flatnonzero(opens), np.cumsum(opens) - 1
-    common = _RARER * count > np.maximum.reduceat(count * asks, firsts)[piece]
-    telling = ~common | _in_dense_stretch(shingles, common, likeness)
-
-    by_holders, chosen = np.lexsort((key, holders, piece)), np.zeros((2, len(key)), bool)
-    for kept, kind in zip(chosen, (asks, telling)):
-        places = by_holders[kind[by_holders]]
-        kept[places[opens_run(piece[places], holders[places])]] = True
-    links, pairs = (step.reduceat(count * chosen, firsts, axis=1) for step in (np.add, np.maximum))
-    cheaper = (links + _LINKS_PER_PAIR * pairs).argmin(axis=0)
-    return shingles.filter(np.choose(cheaper[piece], chosen)).select([*_OURS, "key"])
-
-
-def _wanted_by(asking: DataFrame, keys: list[str]) -> DataFrame:
-    return asking.groupBy(*keys).agg(F.collect_set("shingle_start").alias("wanted"))
+def _still_wanted(pairs: DataFrame, passages: DataFrame, work: OwnFolder) -> DataFrame:
+    """Per piece, the shingles that these pairs were to settle but that no passage holds."""
+    shingles = pairs.select(*_OURS, F.inline(F.arrays_zip("wanted", "wanted_ends")))
+    held = F.expr("exists(spans, span -> span.start <= wanted AND wanted_ends <= span.end)")
+    joined = join_by_id(shingles, settle(merge_spans(passages), work), "left")
+    outside = joined.where(F.col("spans").isNull() | ~held)
+    return settle(outside.groupBy(*_OURS).agg(F.collect_set("wanted").alias("wanted")), work)
 
 
 def _extended(
-    passages: DataFrame,
-    links: DataFrame,
-    wanted: DataFrame,
-    docs: DataFrame,
-    likeness: Likeness,
-    work: OwnFolder,
+    passages: DataFrame, pairs: DataFrame, docs: DataFrame, likeness: Likeness, work: OwnFolder
 ) -> DataFrame:
-    """Add the passages in which the ``wanted`` shingles of linked pieces are like their sources."""
-    pairs = settle(links.select(*_CANDIDATE_COLUMNS).distinct(), work)
-    if pairs.isEmpty():
-        return passages
-    return passages.union(_passages_among(pairs, docs, likeness, work, wanted))
+    """Add the passages that hold ``wanted`` shingles of stored pairs, but none within another."""
+    wanted = pairs.select(*_CANDIDATE_COLUMNS, "wanted")
+    found = _passages_among(wanted.drop("wanted"), docs, likeness, work, wanted)
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *_THEIRS)
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("reached", F.zeroifnull(reached)).where("reached < end")
+    return passages.union(found.drop("reached"))
 
 
 def _passages_among(
@@ -550,6 +372,8 @@ def _passages_among(
     within: OwnFolder,
     wanted: DataFrame | None = None,
 ) -> DataFrame:
+    if candidates.isEmpty():
+        return small_table(docs.sparkSession, [], _PASSAGE)
     with scratch_folder(docs.sparkSession, "excerpts") as work:
         candidates = _in_tiles(candidates, work)
         excerpts = _excerpts_by_bucket(candidates, docs, work)
@@ -704,7 +528,7 @@ def _aligned_stretches(
     first, threshold = np.arange(len(here)), likeness.similarity
     surplus = (1 + threshold) * first - threshold * (here + there)
     best_after = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - threshold
-    last = np.searchsorted(-best_after, _SLACK - surplus, "right") - 1
+    last = np.searchsorted(-best_after, SLACK - surplus, "right") - 1
     common, sizes = last - first + 1, np.array([here[last] - here, there[last] - there]) + 1
     jaccard = common / (sizes.sum(axis=0) - common)
     first = first[sizes.min(axis=0) >= likeness.shingles]
@@ -826,7 +650,7 @@ def _smaller_boxes(box: np.ndarray, pair: _Comparison, likeness: Likeness) -> li
         return []
     surpluses = [_surpluses(side, pair.in_both, at, likeness) for side, at in zip(pair.sides, box)]
     for side, edge in np.ndindex(2, 2):
-        places = np.flatnonzero(surpluses[side][edge] + surpluses[1 - side].max() >= -_SLACK)
+        places = np.flatnonzero(surpluses[side][edge] + surpluses[1 - side].max() >= -SLACK)
         if len(places) == 0:
             return []
         box[side, edge] = places[[0, -1]] + edge * (likeness.shingles - 1)
@@ -898,7 +722,7 @@ class _Shingled:
 
 
 def _verified(candidates: pa.Table, excerpts: pa.Table, likeness: Likeness) -> pa.Table:
-    """The passages of a bucket's candidates. A source with no ``wanted`` shingle gives none."""
+    """The passages of a bucket's candidates; with ``wanted`` shingles, those that hold one."""
     shingled = {}
     for rows, texts in blocks(excerpts.to_batches(), "excerpt"):
         block = _Shingled(texts, *columns(rows, "start"), likeness.shingle_words)
@@ -912,16 +736,13 @@ def _verified(candidates: pa.Table, excerpts: pa.Table, likeness: Likeness) -> p
         (ours, row), (theirs, source_row) = shingled[own], shingled[source]
         shingles, source_shingles = ours.shingles(row), theirs.shingles(source_row)
         if wanted is not None:
-            wanted, offered = ours.places(row, wanted), np.sort(source_shingles)
-            nearest = offered.take(offered.searchsorted(shingles[wanted]), mode="clip")
-            wanted = wanted[nearest == shingles[wanted]]
-            if len(wanted) == 0:
-                continue
+            wanted = ours.places(row, wanted)
         found = covering_stretches(shingles, source_shingles, likeness, wanted)
         passages += [
             (own[0], *ours.span(row, here), source[0], *theirs.span(source_row, there))
             + (len(here) + likeness.shingle_words - 1, similarity)
             for here, there, similarity in found
+            if wanted is None or ((here.start <= wanted) & (wanted < here.stop)).any()
         ]
     return pa.table(list(zip(*passages)), schema) if passages else schema.empty_table()
 

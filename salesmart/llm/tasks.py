@@ -20,7 +20,10 @@ from salesmart.sources.scratch import materialize, scratch_folder
 _PACKAGE = Path(__file__).resolve().parents[1]
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ARROW_TYPES = {
+    "array<int>": pa.list_(pa.int32()),
+    "array<long>": pa.list_(pa.int64()),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "int": pa.int32(),
     "long": pa.int64(),
