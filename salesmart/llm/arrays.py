@@ -10,6 +10,16 @@ import pyarrow as pa
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_XXH64_PRIMES = np.array(
+    [
+        0x9E3779B185EBCA87,
+        0xC2B2AE3D27D4EB4F,
+        0x165667B19E3779F9,
+        0x85EBCA77C2B2AE63,
+        0x27D4EB2F165667C5,
+    ],
+    np.uint64,
+)
 
 
 def columns(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -56,6 +66,20 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def xxh64(values: np.ndarray, seed: int = 42) -> np.ndarray:
+    """The unsigned XXH64 of each 64-bit number, which has the same bits as Spark's ``xxhash64``."""
+    one, two, three, four, five = _XXH64_PRIMES
+    mixed = _rotated(values.view(np.uint64) * two, 31) * one ^ five + np.uint64(seed + 8)
+    mixed = _rotated(mixed, 27) * one + four
+    mixed = (mixed ^ mixed >> np.uint64(33)) * two
+    mixed = (mixed ^ mixed >> np.uint64(29)) * three
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << np.uint64(bits) | values >> np.uint64(64 - bits)
+
+
 def sliding(
     values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:

@@ -2,13 +2,14 @@
 
 Regions of text are dealt into *shards*, related ones together. The shards count their shingles and
 cut out the *pieces* that share enough of them to be like anything. A piece with copied text that
-no passage holds yet *asks*: it visits every shard that has one of its probes, and is held against
-all earlier pieces there at once. Only pairs that a bound on their similarity allows become rows.
+no passage holds yet *asks*: it visits the shards that have one of its *guides*, a few shingles of
+which no source can lack all, and is held against all earlier pieces there at once. Only pairs that
+a bound on their similarity allows become rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import TYPE_CHECKING
@@ -36,7 +37,7 @@ from salesmart.llm.tasks import arrow_schema, map_bucket_pairs, map_buckets, set
 from salesmart.llm.texts import Texts
 from salesmart.llm.words import Words
 from salesmart.operators.bloom import probably_among
-from salesmart.operators.joins import lookup, pair_up
+from salesmart.operators.joins import lookup
 from salesmart.sources.files import OwnFolder
 from salesmart.sources.scratch import scratch_folder
 
@@ -49,9 +50,10 @@ SLACK = 1e-3
 _SPAN = "doc_id long, start int, end int"
 _OURS = arrow_schema(_SPAN).names
 # A piece is ``offered`` unless an earlier one of its shard is an equal source. Its ``wanted``
-# shingles are named by their first bytes. It has them, and ``probes``, only if it asks.
+# shingles are named by their first bytes. It has them, ``probes`` and ``guides`` only if it asks.
 _PIECE = (
-    f"{_SPAN}, shard long, excerpt binary, offered boolean, wanted array<int>, probes array<long>"
+    f"{_SPAN}, shard long, excerpt binary, offered boolean,"
+    " wanted array<int>, probes array<long>, guides array<long>"
 )
 _PAIR = (
     f"{_SPAN}, source_id long, source_start int, source_end int,"
@@ -59,11 +61,16 @@ _PAIR = (
 )
 # A shingle's ``earliest`` document, its ``count``, and as ``holders`` a hash of its regions.
 _TALLY = np.dtype([(name, "<i8") for name in ("key", "earliest", "count", "holders")])
+# Its total also has the number of ``shards`` that it is in, and as ``route`` a hash of them.
+_TOTAL = np.dtype([*_TALLY.descr, ("shards", "<i8"), ("route", "<i8")])
 _PACK = "shard long, slice long, pack binary"
+_ROUTE = "key long, shards array<long>"
 # The text of an average shard, and that of one family or of the visitors along a side of a tile.
 _SHARD_BYTES, _TILE_BYTES = 1 << 20, 512 << 10
 # A shingle is rare within a piece if one that the piece asks for is this many times as frequent.
 _RARER = 4
+# Guides are taken together if their numbers of shards lie within this factor.
+_ABOUT_AS_MANY = 1.25
 # Bounding a pair costs about as much as following this many links.
 _LINKS_PER_PAIR = 50
 _CELLS_AT_ONCE = 60_000
@@ -172,18 +179,20 @@ class _Shingles:
         self.start = words.starts[first] + shift
         self.end = words.ends[first + shingle_words - 1] + shift
 
-    def tallies(self) -> np.ndarray:
+    def tallies(self, record: np.dtype) -> np.ndarray:
         """One tally for each kind."""
         each = np.ones(len(self.kind), _TALLY)
         each["earliest"] = self.doc_ids[self.row]
         origins = self.start[self.offsets[self.row]].view(np.uint64)
         regions = scrambled(self.doc_ids.view(np.uint64))[self.row] + origins
         each["holders"] = scrambled(~regions).view(np.int64)
-        return _summed(each, self.kind, self.keys.to_numpy())
+        return _summed(each, self.kind, self.keys.to_numpy(), record)
 
 
-def _summed(tallies: np.ndarray, kind: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(keys), _TALLY)
+def _summed(
+    tallies: np.ndarray, kind: np.ndarray, keys: np.ndarray, record: np.dtype
+) -> np.ndarray:
+    sums = np.zeros(len(keys), record)
     sums["key"], sums["earliest"] = keys, np.iinfo(np.int64).max
     for name, step in (("earliest", np.minimum), ("count", np.add), ("holders", np.add)):
         step.at(sums[name], kind, tallies[name])
@@ -199,25 +208,27 @@ def _packed(tallies: np.ndarray, shard: np.ndarray | int, part: np.ndarray | int
     return pa.table([shard[order[firsts]], part[order[firsts]], packs], arrow_schema(_PACK))
 
 
-def _unpacked(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(packs: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The tallies, and the shard of each."""
     content = Texts.of(packs["pack"])
-    shards = np.repeat(*columns(packs, "shard"), content.sizes // _TALLY.itemsize)
-    return content.data.view(_TALLY), shards
+    shards = np.repeat(*columns(packs, "shard"), content.sizes // record.itemsize)
+    return content.data.view(record), shards
 
 
 def _tally_packs(shard: pa.Table, slices: int, shingle_words: int) -> pa.Table:
-    tallies = _Shingles(shard, shingle_words).tallies()
+    tallies = _Shingles(shard, shingle_words).tallies(_TALLY)
     return _packed(tallies, shard["shard"][0].as_py(), tallies["key"] % slices)
 
 
 def _totals(packs: pa.Table) -> pa.Table:
     """Tell each shard the totals of the keys that other shards have too."""
-    tallies, shard = _unpacked(packs)
+    tallies, shard = _unpacked(packs, _TALLY)
     keys, kind, shards = np.unique(tallies["key"], return_inverse=True, return_counts=True)
     spread = shards[kind] > 1
-    totals = _summed(tallies, kind, keys).take(kind[spread])
-    return _packed(totals, shard[spread], packs["slice"][0].as_py())
+    totals = _summed(tallies, kind, keys, _TOTAL)
+    totals["shards"] = shards
+    np.add.at(totals["route"], kind, scrambled(~shard.view(np.uint64)).view(np.int64))
+    return _packed(totals.take(kind[spread]), shard[spread], packs["slice"][0].as_py())
 
 
 def _pieces(regions: pa.Table, packs: pa.Table, likeness: Likeness) -> pa.Table:
@@ -227,8 +238,9 @@ def _pieces(regions: pa.Table, packs: pa.Table, likeness: Likeness) -> pa.Table:
     ones are equal sources.
     """
     regions = _in_text_order(regions)
-    text, (totals, _) = _Shingles(regions, likeness.shingle_words), _unpacked(packs)
-    tallies = text.tallies()
+    text, (totals, _) = _Shingles(regions, likeness.shingle_words), _unpacked(packs, _TOTAL)
+    tallies = text.tallies(_TOTAL)
+    tallies["shards"] = 1
     tallies[pc.index_in(pa.array(totals["key"]), text.keys).to_numpy()] = totals
     place, opens = _shared_stretches(text.row, (tallies["count"] > 1)[text.kind], likeness)
     if len(place) == 0:
@@ -240,12 +252,14 @@ def _pieces(regions: pa.Table, packs: pa.Table, likeness: Likeness) -> pa.Table:
     offered[np.unique(np.add.reduceat(marks, firsts), return_index=True)[1]] = True
 
     unheld = ~_held(text, regions["held"])
-    in_dense_stretch = _DenseStretches(place, text.kind[place], opens, likeness)
+    in_dense_stretch = _DenseStretches(place, text.kind[place], opens, unheld, likeness)
     seen = tallies["earliest"] < text.doc_ids[text.row[place]]
     seen &= np.logical_or.reduceat(seen & unheld[place], firsts)[piece]
-    asks = in_dense_stretch(seen) & unheld[place]
+    copied = in_dense_stretch(seen)
+    asks = copied & unheld[place]
     asking = np.logical_or.reduceat(asks, firsts)
     probes = _probes(tallies, asks, opens, in_dense_stretch)
+    guides = _guides(tallies, copied & asking[piece], opens, in_dense_stretch)
     wanted = ranges(first, (last - first + 1) * asking)
     wanted = wanted[unheld[wanted]]
 
@@ -253,8 +267,8 @@ def _pieces(regions: pa.Table, packs: pa.Table, likeness: Likeness) -> pa.Table:
     origins, shards, contents = (of[row] for of in columns(regions, "start", "shard", "excerpt"))
     excerpts = [whole[a:b] for whole, a, b in zip(contents, start - origins, end - origins)]
     wanted = np.split(text.start[wanted], np.searchsorted(wanted, first[1:]))
-    probes = np.split(tallies["key"][probes], np.searchsorted(probes, firsts[1:]))
-    pieces = [text.doc_ids[row], start, end, shards, excerpts, offered, wanted, probes]
+    keys = (np.split(tallies["key"][at], at.searchsorted(firsts[1:])) for at in (probes, guides))
+    pieces = [text.doc_ids[row], start, end, shards, excerpts, offered, wanted, *keys]
     return pa.table(pieces, arrow_schema(_PIECE)).filter(offered | asking)
 
 
@@ -294,10 +308,20 @@ def _shared_stretches(
 
 
 class _DenseStretches:
-    """Tells which marked shingles lie in a stretch that they alone could make like another."""
+    """Tells which marked shingles lie in a stretch that they alone could make like another.
+
+    Only stretches count that hold a ``wanted`` place, whether its shingle is shared or not.
+    """
 
-    def __init__(self, place: np.ndarray, kind: np.ndarray, opens: np.ndarray, likeness: Likeness):
-        self._place, self._opens, self._likeness = place, opens, likeness
+    def __init__(
+        self,
+        place: np.ndarray,
+        kind: np.ndarray,
+        opens: np.ndarray,
+        wanted: np.ndarray,
+        likeness: Likeness,
+    ):
+        self._place, self._opens, self._wanted, self._likeness = place, opens, wanted, likeness
         self._piece_ends = np.append(np.flatnonzero(opens), len(kind))[np.cumsum(opens)]
         self._previous = _previous(kind)
 
@@ -306,14 +330,21 @@ class _DenseStretches:
         # The places between the shared ones hold shingles that occur only once.
         unique_before = place - np.arange(len(place))
         # A stretch loses nothing by beginning where its first run of marked shingles does.
-        for first in np.flatnonzero(marked & (self._opens | opens_run(marked, unique_before))):
-            rest = slice(first, self._piece_ends[first])
+        firsts = np.flatnonzero(marked & (self._opens | opens_run(marked, unique_before)))
+        marks = np.flatnonzero(marked)
+        limits = marks[marks.searchsorted(self._piece_ends[firsts]) - 1]
+        has_room = place[limits] - place[firsts] + 1 >= self._likeness.shingles
+        for first, limit in zip(firsts[has_room].tolist(), limits[has_room].tolist()):
+            if kept[limit]:
+                continue
+            rest = slice(first, limit + 1)
             is_new = self._previous[rest] < first
-            kinds = np.cumsum(is_new) + unique_before[rest] - unique_before[first]
-            enough = np.cumsum(is_new & marked[rest]) / kinds >= self._likeness.similarity
-            long_enough = place[rest] - place[first] + 1 >= self._likeness.shingles
-            lasts = np.flatnonzero(marked[rest] & enough & long_enough)
-            kept[first : first + lasts.max(initial=-1) + 1] = True
+            kinds = is_new.cumsum() + unique_before[rest] - unique_before[first]
+            enough = (is_new & marked[rest]).cumsum() / kinds >= self._likeness.similarity
+            last = limit - (marked[rest] & enough)[::-1].argmax()
+            long_enough = place[last] - place[first] + 1 >= self._likeness.shingles
+            if long_enough and self._wanted[place[first] : place[last] + 1].any():
+                kept[first : last + 1] = True
         return kept & marked
 
 
@@ -354,20 +385,49 @@ def _probes(
     return np.flatnonzero(np.choose(cheaper[piece], chosen))
 
 
+def _guides(
+    tallies: np.ndarray,
+    copied: np.ndarray,
+    opens: np.ndarray,
+    in_dense_stretch: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """The ``copied`` shingles that lead each piece to all its sources through the fewest shards.
+
+    Those that the fewest shards have are taken first, until the rest are too few for a passage. So
+    a stock phrase, which most shards have, is followed only if a source could consist of such. Of
+    keys in the same shards, one is enough.
+    """
+    shards, route = tallies["shards"], tallies["route"]
+    firsts, piece = np.flatnonzero(opens), np.cumsum(opens) - 1
+    chosen = np.zeros(len(copied), bool)
+    while copied.any():
+        fewest = np.minimum.reduceat(np.where(copied, shards, np.inf), firsts)
+        chosen |= copied & (shards <= _ABOUT_AS_MANY * fewest[piece])
+        copied = in_dense_stretch(copied & ~chosen)
+    places = np.flatnonzero(chosen & (shards > 1))
+    places = places[np.lexsort((tallies["key"][places], route[places], piece[places]))]
+    return np.sort(places[opens_run(piece[places], route[places])])
+
+
 def _visits(pieces: DataFrame, totals: DataFrame, slices: int, work: OwnFolder) -> DataFrame:
-    """Send each asking piece to its own shard, and to all others that have one of its probes."""
+    """Send each asking piece to its own shard, and to all others that have one of its guides."""
     asking = pieces.where("size(probes) > 0")
-    probes = settle(asking.select(*_OURS, F.explode("probes").alias("key")), work)
-    keys = probes.select("key").distinct().withColumn("bucket", F.pmod("key", F.lit(slices)))
-    places = map_bucket_pairs(keys, _by(totals, "slice"), _shards_with, "key long, shard long")
-    others = pair_up(probes, settle(places, work), "key", "doc_id", "shard")
-    return others.select(*_OURS, "shard").union(asking.select(*_OURS, "shard")).distinct()
+    guides = settle(asking.select(*_OURS, F.explode("guides").alias("key")), work)
+    keys = guides.select("key").distinct().withColumn("bucket", F.pmod("key", F.lit(slices)))
+    routes = settle(map_bucket_pairs(keys, _by(totals, "slice"), _shards_with, _ROUTE), work)
+    others = lookup(guides, routes, "key", "inner", "doc_id").drop("key")
+    reached = others.union(asking.select(*_OURS, F.array("shard"))).groupBy(*_OURS)
+    reached = reached.agg(F.array_distinct(F.flatten(F.collect_list("shards"))).alias("shards"))
+    return reached.select(*_OURS, F.explode("shards").alias("shard"))
 
 
 def _shards_with(keys: pa.Table, packs: pa.Table) -> pa.Table:
-    tallies, shard = _unpacked(packs)
-    probed = np.isin(tallies["key"], *columns(keys, "key"))
-    return pa.table({"key": tallies["key"][probed], "shard": shard[probed]})
+    totals, shard = _unpacked(packs, _TOTAL)
+    asked = np.flatnonzero(np.isin(totals["key"], *columns(keys, "key")))
+    asked = asked[np.argsort(totals["key"][asked])]
+    found, counts = np.unique(totals["key"][asked], return_counts=True)
+    shards = pa.ListArray.from_arrays(offsets_of(counts), shard[asked])
+    return pa.table([found, shards], arrow_schema(_ROUTE))
 
 
 def _possible_pairs(

@@ -35,10 +35,18 @@ from pyspark.sql import functions as F
 
 from salesmart import sizing
 from salesmart.frames import small_table
-from salesmart.llm.arrays import columns, opens_run, owners, scrambled, sliding, window_hashes
+from salesmart.llm.arrays import (
+    columns,
+    opens_run,
+    owners,
+    scrambled,
+    sliding,
+    window_hashes,
+    xxh64,
+)
 from salesmart.llm.corpus import ids_and_texts, join_by_id, one_row_per_id, read_table
 from salesmart.llm.crowds import SLACK, Crowd
-from salesmart.llm.shared_keys import record_type, records_with_shared_key
+from salesmart.llm.shared_keys import map_shared_records, record_schema, record_type
 from salesmart.llm.spans import cut_spans, merge_spans, with_excerpts
 from salesmart.llm.tasks import arrow_schema, map_bucket_pairs, map_buckets, settle
 from salesmart.llm.texts import Texts, blocks
@@ -53,11 +61,19 @@ from salesmart.sources.scratch import scratch_folder
 # The ``signature`` is that of the first of them. Signatures change only where some window begins.
 _PLACES = ("start", "size", "first_start", "last_start", "centre")
 _WINDOW = record_type(*_PLACES, hashes=["signature"])
+_SOURCE = {"id": "doc_id", "start": "start", "centre": "centre", "size": "size"}
+# A colliding window has its ``key`` if it still lacks its partners, and else the other columns.
+_COLLIDING = (
+    f"{record_schema(_WINDOW)}, has_unlinked boolean, is_crowded boolean, "
+    "first_source_id long, first_source_start int, first_source_centre int, first_source_size int, "
+    "previous_source_id long, previous_source_start int, previous_source_centre int, "
+    "previous_source_size int"
+)
 _CANDIDATE = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
 _CANDIDATE_COLUMNS = arrow_schema(_CANDIDATE).names
 _OURS, _THEIRS = _CANDIDATE_COLUMNS[:3], _CANDIDATE_COLUMNS[3:]
 _PASSAGE = f"{_CANDIDATE}, n_words int, similarity double"
-_REGION = "doc_id long, start int, end int, family long"
+_REGION = "doc_id long, start int, end int, family long, follows boolean, leads long"
 _DOCUMENT_CLASSES = 4096
 _LINKS_PER_BUCKET = 100_000
 # The text along each side of a tile, and that of all candidates in a bucket of tiles.
@@ -66,6 +82,7 @@ _TILE_BYTES, _BUCKET_BYTES = 64 << 10, 4 << 20
 _DRIFT_BYTES = 256
 # Stretches are compared in one step while their matrices stay within this size, and else halved.
 _CELLS_AT_ONCE = 1_000_000
+_GLANCE_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -130,17 +147,23 @@ def compact_windows(hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     Returns the first and last place of each subtree, and of its least hash. Those two differ where
     the hash recurs with no other such node between, as in a word said a thousand times.
     """
-    lows = np.pad(sliding(hashes, length, np.minimum), length - 1)
     nodes = np.zeros(0, np.intp)
     if len(hashes) >= length:
         # These nodes are the minima of some ``length`` neighbours, and so are all their ancestors.
-        nodes = np.flatnonzero(hashes == sliding(lows, length, np.maximum))
-    opens = opens_run(hashes[nodes])
-    first, last = nodes[opens], nodes[np.roll(opens, -1)]
-    values = hashes[first]
-    left = np.append(last, -1)[_lower_before(values)] + 1
-    right = np.append(first[::-1], len(hashes))[_lower_before(values[::-1])][::-1] - 1
-    return left, right, first, last
+        # The upper halves of the hashes find them faster, with a few too many where those tie.
+        upper = (hashes >> np.uint64(32)).astype(np.uint32)
+        lows = np.pad(sliding(upper, length, np.minimum), length - 1)
+        nodes = np.flatnonzero(upper == sliding(lows, length, np.maximum))
+    while True:
+        opens = opens_run(hashes[nodes])
+        first, last = nodes[opens], nodes[np.roll(opens, -1)]
+        values = hashes[first]
+        left = np.append(last, -1)[_lower_before(values)] + 1
+        right = np.append(first[::-1], len(hashes))[_lower_before(values[::-1])][::-1] - 1
+        wide = right - left + 1 >= length
+        if wide.all():
+            return left, right, first, last
+        nodes = nodes[wide[np.cumsum(opens) - 1]]
 
 
 def _lower_before(values: np.ndarray) -> np.ndarray:
@@ -157,24 +180,26 @@ def _candidate_stretches(
     docs: DataFrame, likeness: Likeness, within: OwnFolder
 ) -> tuple[DataFrame, DataFrame]:
     """The stretches of two documents with enough links, and the regions that may lack some."""
-    colliding = records_with_shared_key(docs, partial(_windows, likeness=likeness), _WINDOW)
+    draw = partial(_windows, likeness=likeness)
     with scratch_folder(docs.sparkSession, "windows") as work:
-        with scratch_folder(docs.sparkSession, "collisions") as draft:
-            windows = settle(_with_partners(settle(colliding, draft)), work)
-        bucket = _bucket_of_id(windows)
+        colliding = settle(map_shared_records(docs, draw, _WINDOW, _partnered, _COLLIDING), work)
+        scattered = colliding.where("key IS NOT NULL").select(*_WINDOW.names)
+        windows = _partnered_already(colliding).unionByName(settle(_with_partners(scattered), work))
+        bucket = _bucket_of_id(colliding)
         candidates = map_buckets(
             _partner_links(windows).unionByName(_signature_links(windows, work)),
             bucket,
             partial(_candidates, collisions=likeness.collisions),
             _CANDIDATE,
         )
+        placed = windows.select("doc_id", *_PLACES, "is_crowded", "in_class", "first.source_id")
         crowded = map_buckets(
-            windows.select("doc_id", *_PLACES, "is_crowded", "first.source_id").drop("centre"),
+            placed.drop("centre"),
             bucket,
             partial(_crowded_regions, collisions=likeness.collisions),
             _REGION,
         )
-        return settle(candidates, within), settle(crowded, within)
+        return settle(candidates, within), _in_whole_families(settle(crowded, within), within)
 
 
 def _bucket_of_id(stored: DataFrame) -> Column:
@@ -215,9 +240,47 @@ def _windows(doc_ids: np.ndarray, texts: Texts, likeness: Likeness) -> Iterator[
         yield windows
 
 
+def _partnered(windows: np.ndarray, complete: np.ndarray) -> pa.Table:
+    """Spare the two shuffles of `_with_partners` to the min-hashes that have no use for classes.
+
+    These are the ``complete`` ones of a bucket whose documents all fall into different classes.
+    """
+    order = np.lexsort([windows[name] for name in ("start", "doc_id", "key")])
+    found = {name: windows[name][order] for name in _WINDOW.names}
+    doc_id, signature, opens = found["doc_id"], found["signature"], opens_run(found["key"])
+    group, place = np.cumsum(opens) - 1, np.arange(len(order))
+    classes = np.sort((group * _DOCUMENT_CLASSES + _class_of(doc_id))[opens_run(group, doc_id)])
+    left = ~complete[order] | np.isin(group, classes[~opens_run(classes)] // _DOCUMENT_CLASSES)
+
+    first = np.flatnonzero(opens)[group]
+    found |= {"has_unlinked": place - first >= 3, "is_crowded": np.bincount(group)[group] > 3}
+    nulls = {"key": ~left, "signature": np.zeros(len(order), bool)}
+    for partner, at, lacks in (("first", first, left), ("previous", place - 1, place - first < 2)):
+        lacks = lacks | left
+        nulls["signature"] |= ~lacks & (signature[at] == signature) & (doc_id[at] < doc_id)
+        for name, column in _SOURCE.items():
+            found[f"{partner}_source_{name}"] = found[column][at]
+            nulls[f"{partner}_source_{name}"] = lacks
+    arrays = {name: pa.array(values, mask=nulls.get(name)) for name, values in found.items()}
+    return pa.table(arrays, arrow_schema(_COLLIDING))
+
+
+def _class_of(doc_ids: np.ndarray) -> np.ndarray:
+    return (xxh64(doc_ids) % np.uint64(_DOCUMENT_CLASSES)).astype(np.int64)
+
+
+def _partnered_already(colliding: DataFrame) -> DataFrame:
+    """The windows that `_partnered` gave their partners, in the form of `_with_partners`."""
+    partners = (
+        F.struct(*(F.col(f"{of}_source_{n}").alias(f"source_{n}") for n in _SOURCE)).alias(of)
+        for of in ("first", "previous")
+    )
+    marks = ["has_unlinked", "is_crowded", F.lit(False).alias("in_class"), "signature"]
+    return colliding.where("key IS NULL").select("doc_id", *_PLACES, *marks, *partners)
+
+
 def _as_source() -> Column:
-    places = (F.col(name).alias(f"source_{name}") for name in ("start", "centre", "size"))
-    return F.struct(F.col("doc_id").alias("source_id"), *places)
+    return F.struct(*(F.col(column).alias(f"source_{name}") for name, column in _SOURCE.items()))
 
 
 def _with_partners(colliding: DataFrame) -> DataFrame:
@@ -254,6 +317,7 @@ def _with_partners(colliding: DataFrame) -> DataFrame:
             *_PLACES,
             "has_unlinked",
             "is_crowded",
+            F.expr("tier >= 0 AS in_class"),
             F.expr(f"if({' OR '.join(alike)}, NULL, signature) AS signature"),
             first.alias("first"),
             F.when(previous != first, previous).alias("previous"),
@@ -271,7 +335,7 @@ def _signature_links(windows: DataFrame, work: OwnFolder) -> DataFrame:
     """Link the windows whose partners may hide their source to the earliest of their signature."""
     # Two such windows may stem from different hash functions, so they align where they begin.
     signed = windows.where("signature IS NOT NULL").withColumn("centre", F.col("first_start"))
-    asking = signed.where("has_unlinked").drop("first", "previous", "is_crowded")
+    asking = signed.where("has_unlinked").drop("first", "previous", "is_crowded", "in_class")
     earliest = (
         signed.groupBy("signature")
         .agg(F.min(_as_source()).alias("source"), F.max("doc_id").alias("latest"))
@@ -327,6 +391,8 @@ def _crowded_regions(windows: pa.Table, collisions: int) -> pa.Table:
     """Merge the crowded windows that meet enough colliding ones to be part of any candidate.
 
     A region's ``family`` is the median of its windows' first sources, which near copies share.
+    The region ``follows`` if that is only the first document of a class. It ``leads`` with as many
+    windows as are the first of a class with more documents.
     """
     doc_id, start, size, first, last, crowded = columns(
         windows, "doc_id", "start", "size", "first_start", "last_start", "is_crowded"
@@ -338,10 +404,26 @@ def _crowded_regions(windows: pa.Table, collisions: int) -> pa.Table:
     reached = np.maximum.accumulate((starts + size)[chosen])
     firsts = np.flatnonzero(starts[chosen] > np.append(-1, reached)[:-1])
     ends = np.maximum.reduceat((start + size)[chosen], firsts)
-    sizes, sources = np.diff(firsts, append=len(chosen)), windows["source_id"].to_numpy()[chosen]
-    families = sources[np.lexsort((sources, owners(sizes)))][firsts + sizes // 2]
-    regions = [doc_id[chosen[firsts]], start[chosen[firsts]], ends, families]
-    return pa.table(regions, arrow_schema(_REGION))
+    sources, in_class = (of[chosen] for of in columns(windows, "source_id", "in_class"))
+    # A leading window is here twice, and counts as it is linked among the firsts of all classes.
+    leading = in_class & (sources == doc_id[chosen])
+    sizes, leads = np.diff(firsts, append=len(chosen)), np.add.reduceat(leading, firsts)
+    median = np.lexsort((sources, leading, owners(sizes)))[firsts + (sizes - leads) // 2]
+    spans = [doc_id[chosen[firsts]], start[chosen[firsts]], ends]
+    return pa.table([*spans, sources[median], in_class[median], leads], arrow_schema(_REGION))
+
+
+def _in_whole_families(regions: DataFrame, within: OwnFolder) -> DataFrame:
+    """Move each stored region that follows into the family of its class's first document.
+
+    A large group of near copies would otherwise fall into a family per class, and into all shards.
+    """
+    heads = regions.where("leads > 0").groupBy(F.col("doc_id").alias("leader"))
+    heads = heads.agg(F.max(F.struct("leads", "family"))["family"].alias("head"))
+    followers = regions.where("follows").withColumn("leader", F.col("family"))
+    moved = lookup(followers, settle(heads, within), "leader", spread_by="doc_id")
+    moved = moved.select(*_OURS, F.coalesce("head", "family").alias("family"))
+    return settle(regions.where("NOT follows").select(*_OURS, "family").union(moved), within)
 
 
 def _still_wanted(pairs: DataFrame, passages: DataFrame, work: OwnFolder) -> DataFrame:
@@ -423,24 +505,34 @@ class _Comparison:
 
     def __init__(self, stretches: list[range], sides: list[np.ndarray], in_both: np.ndarray):
         self.stretches, self.sides, self.in_both = stretches, sides, in_both
-        self.similarity = in_both.sum() / _present(sides, len(in_both)).any(axis=0).sum()
+        ours, theirs = _present(sides, len(in_both))
+        self.similarity = np.count_nonzero(in_both) / np.count_nonzero(ours | theirs)
 
     @classmethod
     def of(
         cls, ours: np.ndarray, theirs: np.ndarray, here: range, there: range, length: int
     ) -> _Comparison | None:
         """None if trimming leaves fewer than ``length`` shingles on either side."""
-        both = np.append(ours[here.start : here.stop], theirs[there.start : there.stop])
-        kinds, numbers = np.unique(both, return_inverse=True)
+        if min(len(here), len(there)) < length:
+            return None
+        both = np.concatenate([ours[here.start : here.stop], theirs[there.start : there.stop]])
+        order, numbers = both.argsort(), np.zeros(len(both), np.intp)
+        both = both[order]
+        numbers[order[1:]] = (both[1:] != both[:-1]).cumsum()
         sides = numbers[: len(here)], numbers[len(here) :]
-        in_both = _present(sides, len(kinds)).all(axis=0)
-        shared = [np.flatnonzero(in_both[side]) for side in sides]
-        if not in_both.any() or min(places[-1] - places[0] for places in shared) + 1 < length:
+        in_both = np.logical_and(*_present(sides, numbers[order[-1]] + 1))
+        own, other = _hull(in_both[sides[0]]), _hull(in_both[sides[1]])
+        if min(own.stop - own.start, other.stop - other.start) < length:
             return None
-        own, other = (slice(places[0], places[-1] + 1) for places in shared)
         return cls([here[own], there[other]], [sides[0][own], sides[1][other]], in_both)
 
 
+def _hull(marked: np.ndarray) -> slice:
+    """The places from the first marked one to the last."""
+    (places,) = marked.nonzero()
+    return slice(int(places[0]), int(places[-1]) + 1) if len(places) else slice(0, 0)
+
+
 def similar_stretches(
     ours: np.ndarray, theirs: np.ndarray, likeness: Likeness
 ) -> Iterator[tuple[range, range, float]]:
@@ -552,7 +644,8 @@ def _phrase_stretches(
     lowers a similarity, so only stretches of whole phrases count. Text that loops has few of them.
     Text that repeats less than a passage's length gives None too, as its boxes narrow quickly.
     """
-    if all(len(side) - len(np.unique(side)) < likeness.shingles for side in pair.sides):
+    repeats = (len(side) - np.count_nonzero(np.bincount(side)) for side in pair.sides)
+    if max(repeats) < likeness.shingles:
         return None
     kinds = len(pair.in_both)
     both = np.concatenate([[kinds], pair.sides[0], [kinds], pair.sides[1], [kinds]])
@@ -721,6 +814,27 @@ class _Shingled:
         return shift + self._words.starts[first + shingles[0]], shift + self._words.ends[last_word]
 
 
+def _stretches_at_a_glance(
+    ours: np.ndarray, theirs: np.ndarray, length: int, slots: np.ndarray
+) -> list[tuple[range, range, float]] | None:
+    """The `covering_stretches` of pairs that share too little or one equal stretch, or else None.
+
+    The ``slots`` are all False before and after. Shingles that meet in one may be shared.
+    """
+    own, other = (side.view(np.int64) & len(slots) - 1 for side in (ours, theirs))
+    hulls = []
+    for asked, known in ((own, other), (other, own)):
+        slots[known] = True
+        hulls.append(hull := _hull(slots[asked]))
+        slots[known] = False
+        if hull.stop - hull.start < length:
+            return []
+    here, there = hulls
+    if ours[here].tobytes() != theirs[there].tobytes():
+        return None
+    return [(range(here.start, here.stop), range(there.start, there.stop), 1.0)]
+
+
 def _verified(candidates: pa.Table, excerpts: pa.Table, likeness: Likeness) -> pa.Table:
     """The passages of a bucket's candidates; with ``wanted`` shingles, those that hold one."""
     shingled = {}
@@ -730,14 +844,16 @@ def _verified(candidates: pa.Table, excerpts: pa.Table, likeness: Likeness) -> p
     starts = [None] * len(candidates)
     if "wanted" in candidates.column_names:
         (starts,) = columns(candidates, "wanted")
-    passages, schema = [], arrow_schema(_PASSAGE)
+    passages, schema, slots = [], arrow_schema(_PASSAGE), np.zeros(_GLANCE_SLOTS, bool)
     sides = (zip(*columns(candidates, *side)) for side in (_OURS, _THEIRS))
     for own, source, wanted in zip(*sides, starts):
         (ours, row), (theirs, source_row) = shingled[own], shingled[source]
         shingles, source_shingles = ours.shingles(row), theirs.shingles(source_row)
         if wanted is not None:
             wanted = ours.places(row, wanted)
-        found = covering_stretches(shingles, source_shingles, likeness, wanted)
+        found = _stretches_at_a_glance(shingles, source_shingles, likeness.shingles, slots)
+        if found is None:
+            found = covering_stretches(shingles, source_shingles, likeness, wanted)
         passages += [
             (own[0], *ours.span(row, here), source[0], *theirs.span(source_row, there))
             + (len(here) + likeness.shingle_words - 1, similarity)

@@ -11,15 +11,18 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import sizing
-from salesmart.llm.arrays import columns, opens_run, scrambled
+from salesmart.llm.arrays import columns, distinct_pairs, opens_run, owners, scrambled
 from salesmart.llm.corpus import ids_and_texts, spread
 from salesmart.llm.tasks import map_batches, map_buckets
 from salesmart.llm.texts import Texts, blocks
 
+_Draw = Callable[[np.ndarray, Texts], Iterable[np.ndarray]]
+
 _PACK = "bucket int, proven boolean, pack binary"
 _TYPE_OF_SIZE = {4: "int", 8: "long"}
 _PACKED_AT_ONCE = 500_000
@@ -32,14 +35,54 @@ def record_type(*places: str, hashes: Sequence[str] = ()) -> np.dtype:
     return np.dtype([*wide, *((name, "<i4") for name in places)])
 
 
-def records_with_shared_key(
-    docs: DataFrame, draw: Callable[[np.ndarray, Texts], Iterable[np.ndarray]], record: np.dtype
-) -> DataFrame:
+def record_schema(record: np.dtype) -> str:
+    return ", ".join(f"{name} {_TYPE_OF_SIZE[record[name].itemsize]}" for name in record.names)
+
+
+def records_with_shared_key(docs: DataFrame, draw: _Draw, record: np.dtype) -> DataFrame:
     """Of the records that ``draw(doc_ids, texts)`` yields, those whose key another one has too.
 
     Two records prove a key shared. So of each pack only two go to the key's bucket, and further
     ones are dealt out evenly, which keeps a passage that is in every text from filling a bucket.
     """
+
+    def keep_shared(bucket: pa.Table) -> pa.Table:
+        records, proven = _unpacked(bucket, record)
+        _, key, counts = np.unique(records["key"], return_inverse=True, return_counts=True)
+        shared = proven | (counts[key] > 1)
+        return pa.table({name: records[name][shared] for name in record.names})
+
+    return map_buckets(_packs(docs, draw), F.col("bucket"), keep_shared, record_schema(record))
+
+
+def map_shared_records(
+    docs: DataFrame,
+    draw: _Draw,
+    record: np.dtype,
+    work: Callable[[np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Give ``work`` each bucket's `records_with_shared_key`, and tell it which are *complete*.
+
+    All records with the key of a complete one are in the same bucket, and complete too.
+    """
+
+    def on_shared(bucket: pa.Table) -> pa.Table:
+        records, proven = _unpacked(bucket, record)
+        pack = owners(pc.binary_length(bucket["pack"]).to_numpy() // record.itemsize)
+        at = np.flatnonzero(proven | (_counts_at_most(records["key"]) > 1))
+        _, key, counts = np.unique(records["key"][at], return_inverse=True, return_counts=True)
+        # Only a pack that sent two records of a key can have dealt out further ones.
+        packs = np.bincount(distinct_pairs(key, pack[at])[0])
+        complete = packs == counts
+        complete[key[proven[at]]] = False
+        shared = proven[at] | (counts[key] > 1)
+        return work(records.take(at[shared]), complete[key[shared]])
+
+    return map_buckets(_packs(docs, draw), F.col("bucket"), on_shared, schema)
+
+
+def _packs(docs: DataFrame, draw: _Draw) -> DataFrame:
     buckets = _BUCKETS_PER_PARTITION * sizing.shuffle_partitions(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,22 +97,21 @@ def records_with_shared_key(
         if count:
             yield _packed(np.concatenate(held), buckets)
 
-    def keep_shared(bucket: pa.Table) -> pa.Table:
-        records, proven = _unpacked(bucket, record)
-        _, key, counts = np.unique(records["key"], return_inverse=True, return_counts=True)
-        shared = proven | (counts[key] > 1)
-        return pa.table({name: records[name][shared] for name in record.names})
-
     # A task that is repeated after the loss of an executor must route each record as before.
     in_fixed_order = spread(ids_and_texts(docs)).sortWithinPartitions("doc_id")
-    packs = map_batches(in_fixed_order, pack, _PACK)
-    schema = ", ".join(f"{name} {_TYPE_OF_SIZE[record[name].itemsize]}" for name in record.names)
-    return map_buckets(packs, F.col("bucket"), keep_shared, schema)
+    return map_batches(in_fixed_order, pack, _PACK)
+
+
+def _counts_at_most(keys: np.ndarray) -> np.ndarray:
+    """An upper bound on how often each key occurs, which spares most keys a sort."""
+    slots = keys.view(np.int64) & (2 << len(keys).bit_length()) - 1
+    return np.bincount(slots).take(slots)
 
 
 def _packed(records: np.ndarray, buckets: int) -> pa.RecordBatch:
     keys = records["key"].astype(np.uint64)
-    by_key = np.argsort(keys)
+    frequent = np.flatnonzero(_counts_at_most(keys) > 2)
+    by_key = frequent[np.argsort(keys[frequent])]
     sorted_keys = keys[by_key]
     proven = np.zeros(len(keys), bool)
     proven[by_key[2:]] = sorted_keys[2:] == sorted_keys[:-2]
@@ -80,7 +122,7 @@ def _packed(records: np.ndarray, buckets: int) -> pa.RecordBatch:
     routes = route[by_route[firsts]]
     content = records.view(np.uint8).reshape(len(records), -1).take(by_route, axis=0)
     # Laying like bytes of all records side by side lets the shuffle's compression drop the zeros.
-    packs = [part.T.tobytes() for part in np.split(content, firsts[1:])]
+    packs = [part.T.copy().tobytes() for part in np.split(content, firsts[1:])]
     return pa.record_batch(
         {"bucket": (routes // 2).astype(np.int32), "proven": routes % 2 == 1, "pack": packs}
     )

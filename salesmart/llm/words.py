@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,7 @@ class Words:
     text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    entry: np.ndarray
-    vocabulary: pa.Array
+    spellings: Texts
 
     @classmethod
     def of(cls, texts: Texts) -> Words:
@@ -36,10 +36,26 @@ class Words:
         for lead, size in _SYMBOL_LEADS.items():
             inside[np.flatnonzero(texts.data == lead)[:, None] + np.arange(size)] = False
         words, starts = texts.runs(inside)
-        spellings, entry = words.distinct()
-        vocabulary = pc.utf8_lower(spellings.arrow().view(pa.large_string()))
         text = owners(np.diff(np.searchsorted(starts, texts.offsets)))
-        return cls(text, starts, starts + words.sizes, entry, vocabulary)
+        return cls(text, starts, starts + words.sizes, words)
+
+    @property
+    def vocabulary(self) -> pa.Array:
+        return self._dictionary[0]
+
+    @property
+    def entry(self) -> np.ndarray:
+        return self._dictionary[1]
 
     def hashes(self) -> np.ndarray:
-        return Texts.of(self.vocabulary).hashes()[self.entry]
+        # Hashing every word takes less time than finding the different ones.
+        return Texts.of(_in_lower_case(self.spellings)).hashes()
+
+    @cached_property
+    def _dictionary(self) -> tuple[pa.Array, np.ndarray]:
+        spellings, entry = self.spellings.distinct()
+        return _in_lower_case(spellings), entry
+
+
+def _in_lower_case(words: Texts) -> pa.Array:
+    return pc.utf8_lower(words.arrow().view(pa.large_string()))
