@@ -9,7 +9,7 @@ import re
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.definitions import sql_definition
 
@@ -74,6 +74,12 @@ def shuffled_rows(result: DataFrame) -> float:
     return sum(map(float, re.findall(stages, plan_of(result))))
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How much a session that runs in one process has read from local files so far."""
+    file_system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    return sum(counters.getBytesRead() for counters in file_system.getAllStatistics())
+
+
 def fetch(data_dir: str, sql: str) -> list[tuple]:
     """Rows from DuckDB, where ``dated_sales`` and ``sales_wide`` are views too."""
     connection = duckdb_over(data_dir)

@@ -26,7 +26,7 @@ from salesmart.sources.csv_records import SPLIT, CsvInput
 from salesmart.sources.delivery import number_records
 from salesmart.sources.files import Location, file_listing
 from salesmart.sources.scratch import materialize, scratch_folder
-from tests.comparing import assert_same_rows, rows_of, shuffled_rows
+from tests.comparing import assert_same_rows, bytes_read, rows_of, shuffled_rows
 from tests.examples import as_text, six_sales
 from tests.odd_tables import AWKWARD_TEXT
 
@@ -86,6 +86,45 @@ def test_records_of_one_line_in_a_large_unsplit_file_are_not_shuffled(spark, tmp
     assert sorted(key for (key,) in ids.collect()) == sorted(key for key, _ in expected)
 
 
+def test_one_scan_checks_the_headers_and_finds_the_long_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "_MOST_SORTED_BYTES", 0)
+    expected = write_notes(tmp_path / "a.csv", 2000)
+    before = bytes_read(spark)
+    records = CsvInput(spark, str(tmp_path)).records().collect()
+    assert round((bytes_read(spark) - before) / (tmp_path / "a.csv").stat().st_size) == 3
+    assert sorted(row.fields for row in records) == sorted(expected)
+
+
+@pytest.mark.parametrize("split_size", ["2k", "128m"])
+def test_odd_lines_give_the_same_records_in_small_and_large_inputs(
+    spark, tmp_path, monkeypatch, split_size
+):
+    draw = random.Random(0)
+    lines = ["1,plain", "1,plain", ",", "", " ", '2,"x"y', '"', '""', '3,"open', 'shut",4', '","']
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join(["", "id,note", *draw.choices(lines, k=1500)]))
+    (tmp_path / "header_only.csv").write_text("id,note\n")
+    (tmp_path / "empty.csv").touch()
+
+    def records() -> list[str]:
+        found = CsvInput(spark, str(tmp_path)).records().select("record", "fields")
+        return sorted(map(repr, rows_of(found)))
+
+    expected = records()
+    monkeypatch.setattr(csv_records, "_MOST_SORTED_BYTES", 0)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        assert records() == expected
+
+
+@pytest.mark.parametrize("opening", ["note,id", '"id",note', '1,"x"\nid,note'])
+def test_the_headers_of_a_large_input_are_checked_too(spark, tmp_path, monkeypatch, opening):
+    monkeypatch.setattr(csv_records, "_MOST_SORTED_BYTES", 0)
+    write_notes(tmp_path / "a.csv", 10)
+    (tmp_path / "b.csv").write_text(f"{opening}\n2,y\n")
+    with pytest.raises(ValueError, match="header does not conform.*b.csv"):
+        CsvInput(spark, str(tmp_path)).records()
+
+
 def test_long_records_among_quoted_ones_are_joined_across_splits(spark, tmp_path):
     draw = random.Random(0)
     notes = ["plain", 'a "b", c', "x,y", "long\n" * 200 + "end", 'a ""\n' * 900, "two\nlines"]
