@@ -6,6 +6,7 @@ import contextlib
 import io
 import math
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -80,6 +81,19 @@ def bytes_read(spark: SparkSession) -> int:
     return sum(counters.getBytesRead() for counters in file_system.getAllStatistics())
 
 
+@contextlib.contextmanager
+def rows_read_by_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """Yields a list that, after the block, holds how many rows each of its stages has read."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def fetch(data_dir: str, sql: str) -> list[tuple]:
     """Rows from DuckDB, where ``dated_sales`` and ``sales_wide`` are views too."""
     connection = duckdb_over(data_dir)

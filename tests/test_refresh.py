@@ -10,7 +10,13 @@ from salesmart.plans.monthly_wide import MonthlyWide, refresh_wide
 from salesmart.schema import CUSTOMER_FEED, CUSTOMERS, SALE_FEED, SALES
 from salesmart.sources.tables import read_customer_feed, read_sale_feed, read_star
 from salesmart.sources.versioned import VersionedTable
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, shuffled_rows
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    rows_read_by_stage,
+    shuffled_rows,
+)
 from tests.examples import as_text, six_sales, table
 
 
@@ -181,6 +187,60 @@ def test_a_customer_change_shuffles_only_their_sales(
     assert wide.read().count() == 1006 and shuffled[0] < 100
 
 
+def test_frequent_ids_are_found_without_scanning_the_wide_table_again(
+    spark, warehouse, tmp_path, as_if_large
+):
+    star = with_many_sales_like(spark, 3)
+    warehouse.store(star.with_sales(star.sales.fillna({"customer_id": 4})))
+    wide = MonthlyWide(spark, str(tmp_path / "wide"))
+    wide.follow(warehouse)
+    event = "event_id,changed_at,customer_id,customer_name\n1,2025-01-01,2,Renamed"
+    refresh.upsert_customers(warehouse, table(spark, CUSTOMER_FEED, event))
+    with rows_read_by_stage(spark) as counts:
+        assert wide.follow(warehouse) == {"2023-12"}
+    assert sum(count // 1000 for count in counts) == 3
+
+
+def test_sales_are_flagged_in_one_scan_while_few_customers_change(spark, sample_dir):
+    flagged = refresh.query_wide_dimension_refresh(spark, sample_dir)
+    with rows_read_by_stage(spark) as counts:
+        sale_count = len(rows_of(flagged))
+    assert sum(counts) // sale_count == 1
+
+
+def test_null_and_repeated_ids_are_flagged_alike_at_any_size(spark, tmp_path, any_size):
+    # The customers and their events are made up for the test.
+    sales = """
+        sale_id,date_id,customer_id
+        1,20230101,2
+        1,20230101,2
+        ,20230101,2
+        2,20230101,
+        3,,9
+        4,20231231,3
+    """
+    feed = """
+        event_id,changed_at,customer_id,customer_name,customer_segment
+        1,2025-01-01,2,,
+        1,2025-01-01,2,,
+        2,2025-01-01,9,New,
+        3,2025-01-01,3,Ana Núñez,Personal
+        4,2025-01-01,,Nobody,
+    """
+    for spec, rows in six_sales(spark).with_sales(table(spark, SALES.struct, sales)).items():
+        rows.write.parquet(str(tmp_path / f"{spec.name}.parquet"))
+    table(spark, CUSTOMER_FEED, feed).write.parquet(str(tmp_path / "customer_feed.parquet"))
+    flagged = refresh.query_wide_dimension_refresh(spark, str(tmp_path))
+    assert sorted(as_text(flagged.select("sale_id", "customer_name", "changed", "rewritten"))) == [
+        ",,True,True",
+        "1,,True,True",
+        "1,,True,True",
+        "2,,False,True",
+        "3,New,True,True",
+        "4,Ana Núñez,False,False",
+    ]
+
+
 def test_a_merge_joins_only_the_rows_that_may_change(spark, warehouse, as_if_large, monkeypatch):
     warehouse.replace(SALES, with_many_sales_like(spark, 3).sales)
     shuffled = shuffled_per_write(monkeypatch)
