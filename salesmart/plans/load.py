@@ -89,9 +89,18 @@ def load_strict(delivery: Delivery, warehouse: Warehouse) -> list[TableLoad]:
 
     def write_draft(spec: TableSpec) -> DataFrame:
         table = warehouse.table(spec)
-        with scratch_folder(warehouse.spark, "lines") as lines:
-            typed = parse_records(delivery.read(spec, lines), spec)
-            drafts[spec] = table.draft(typed.select(*spec.columns, is_sound().alias("is_sound")))
+
+        def draft(raw: DataFrame) -> Draft:
+            typed = parse_records(raw, spec)
+            return table.draft(typed.select(*spec.columns, is_sound().alias("is_sound")))
+
+        if by_line := delivery.read_by_line(spec):
+            drafts[spec] = draft(by_line.rows)
+            if not by_line.confirm():
+                drafts.pop(spec).discard()
+        if spec not in drafts:
+            with scratch_folder(warehouse.spark, "lines") as lines:
+                drafts[spec] = draft(delivery.read(spec, lines))
         return table.read_draft(drafts[spec])
 
     report: list[TableLoad] = []

@@ -17,8 +17,10 @@ repeats of the header are no records, whereas a line of spaces is one.
 from __future__ import annotations
 
 import csv
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart import sizing
@@ -32,6 +34,8 @@ SPLIT, LINE = "_split", "_line"
 
 _FILE, _SPLIT_START = f"{SPLIT}.file", f"{SPLIT}.start"
 _MOST_HEADER_LINES = 100
+# The number of a task's first line is a multiple of this; see `monotonically_increasing_id`.
+_NUMBERS_PER_TASK = 1 << 33
 # Up to this size, sorting all lines of an input is quicker than picking out those to be joined.
 _MOST_SORTED_BYTES = 8 << 20
 _WAYS = {"if_outside": False, "if_inside": True}
@@ -58,6 +62,13 @@ _FIELDS = rf"""CASE
     END"""
 
 
+class Presumed(NamedTuple):
+    """Rows that count only if ``confirm``, called after they have been written, returns true."""
+
+    rows: DataFrame
+    confirm: Callable[[], bool]
+
+
 class CsvInput:
     """A UTF-8 file, or a folder of parts, each of which begins with the same ``header``."""
 
@@ -81,9 +92,30 @@ class CsvInput:
 
         The lines to be joined may be stored first, ``within`` a scratch folder if given.
         """
+        return self._with_fields(self._whole_records(within))
+
+    def records_by_line(self) -> Presumed:
+        """The `records` if none spans lines, which is found out in the scan that reads them."""
+        marks, seen = self._marks(self._lines), Observation()
+        lines = marks.observe(
+            seen,
+            F.count_if("if_outside").alias("unfinished_lines"),
+            F.count_if(F.col("heading_at") % _NUMBERS_PER_TASK == 0).alias("headed_files"),
+        )
+
+        def confirm() -> bool:
+            if seen.get["unfinished_lines"]:
+                return False
+            # Only a task's first line is known to begin a file. Other headers take a scan to check.
+            if seen.get["headed_files"] != len(self._lines.inputFiles()):
+                _inspect(marks)
+            return True
+
+        return Presumed(self._with_fields(lines), confirm)
+
+    def _with_fields(self, records: DataFrame) -> DataFrame:
         return (
-            self._whole_records(within)
-            .selectExpr(SPLIT, LINE, f"{_WITHOUT_CR} AS record")
+            records.selectExpr(SPLIT, LINE, f"{_WITHOUT_CR} AS record")
             .where(~F.col("record").isin("", self._header_text))
             .selectExpr("*", f"{_FIELDS} AS fields")
         )

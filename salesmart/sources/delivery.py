@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.ordering import Ordering
-from salesmart.schema import ROW_NO, TABLES, TableSpec
+from salesmart.schema import ROW_NO, TABLES, TEXT, TableSpec
 from salesmart.session import side_by_side
 from salesmart.sizing import use_all_cores
 from salesmart.sources.csv_files import picked_fields_sql, spanish_headers, write_csv
-from salesmart.sources.csv_records import LINE, SPLIT, CsvInput
+from salesmart.sources.csv_records import LINE, SPLIT, CsvInput, Presumed
 from salesmart.sources.files import Location, OwnFolder, file_listing
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import Star
@@ -50,14 +50,22 @@ class Delivery:
         its own is kept, and is null where it is no number. Scratch data goes ``within`` a folder.
         """
         source = CsvInput(self.spark, self.locate(spec))
-        columns = [SPLIT, LINE, *picked_fields_sql(source, spec.fields)]
-        complete = f"array_size(fields) = {len(source.header)}"
-        columns.append(f"if({complete}, NULL, record) AS {BROKEN_RECORD}")
-        if ROW_NO in source.header:
-            place = source.header.index(ROW_NO)
-            columns.append(f"try_cast(get(fields, {place}) AS bigint) AS {ROW_NO}")
+        columns = _columns_sql(source, spec)
         return source.records(within).selectExpr(*columns)
 
+    def read_by_line(self, spec: TableSpec) -> Presumed | None:
+        """What `read` gives, without the scan for long records, if only a faulty one can be long.
+
+        That holds for a file with neither text nor extra columns. For others this returns None.
+        """
+        if any(field.dtype == TEXT for field in spec.fields):
+            return None
+        source = CsvInput(self.spark, self.locate(spec))
+        if len(source.header) > len(spec.fields):
+            return None
+        records, confirm = source.records_by_line()
+        return Presumed(records.selectExpr(*_columns_sql(source, spec)), confirm)
+
     def write(self, spec: TableSpec, rows: DataFrame, spanish: bool = False) -> None:
         """Add one table's file, optionally with the Spanish file name and headers."""
         if spanish:
@@ -74,6 +82,16 @@ class Delivery:
         return files.agg(F.zeroifnull(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
 
 
+def _columns_sql(source: CsvInput, spec: TableSpec) -> list[str]:
+    columns = [SPLIT, LINE, *picked_fields_sql(source, spec.fields)]
+    complete = f"array_size(fields) = {len(source.header)}"
+    columns.append(f"if({complete}, NULL, record) AS {BROKEN_RECORD}")
+    if ROW_NO in source.header:
+        place = source.header.index(ROW_NO)
+        columns.append(f"try_cast(get(fields, {place}) AS bigint) AS {ROW_NO}")
+    return columns
+
+
 def number_records(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """Give some of the stored records their place among all, from 1, unless they have a ``row_no``.
 

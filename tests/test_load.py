@@ -11,6 +11,7 @@ from salesmart.schema import CUSTOMERS, PRODUCTS, SALES, TABLES
 from salesmart.session import overridden
 from salesmart.sources.csv_files import MissingColumnsError
 from salesmart.sources.delivery import Delivery
+from tests.comparing import rows_read_by_stage
 from tests.examples import SALES_HEADER, as_text, six_sales, write_spanish_delivery
 
 
@@ -55,6 +56,41 @@ def test_the_strict_load_stops_at_the_first_bad_table(spark, deliver, warehouse)
     assert warehouse.table(PRODUCTS).obsolete_paths() == []
 
 
+def test_a_clean_sales_file_is_read_once(spark, deliver, warehouse):
+    delivery = deliver(ventas=[f"{sale_id},,,,,,,,,," for sale_id in range(3, 1001)])
+    with rows_read_by_stage(spark) as counts:
+        assert load_strict(delivery, warehouse)[-1].rows_read == 1000
+    assert counts.count(1001) == 1
+
+
+@pytest.mark.parametrize(
+    ("lines", "rows_read", "bad_rows"),
+    [
+        (["", SALES_HEADER, '"3",,,,,,,,,,', "2,,,,,,,,,,", ",,,,,,,,,,", " "], 6, 4),
+        (['3,,,,,"1', "4,,,,,,,,,,", '",,,,,', "5,,,,,,,,,,"], 4, 1),
+    ],
+)
+def test_odd_sales_count_by_record_and_leave_no_draft(
+    deliver, warehouse, lines, rows_read, bad_rows
+):
+    with pytest.raises(DeliveryRejected, match=f"{bad_rows} of its {rows_read} rows"):
+        load_strict(deliver(ventas=lines), warehouse)
+    assert warehouse.table(SALES).obsolete_paths() == []
+
+
+@pytest.mark.parametrize("tasks", ["1", "8"])
+def test_a_sales_part_must_begin_with_the_header(spark, deliver, warehouse, tmp_path, tasks):
+    delivery, parts = deliver(ventas=None), tmp_path / "delivery" / "ventas.csv"
+    parts.mkdir()
+    (parts / "a.csv").write_text(f"{SALES_HEADER}\n1,,,,,,,,,,\n2,,,,,,,,,,\n")
+    (parts / "b.csv").write_text(f"3,,,,,,,,,,\n{SALES_HEADER}\n")
+    with overridden(spark, {"spark.sql.files.minPartitionNum": tasks}):
+        with pytest.raises(ValueError, match="header does not conform.*b.csv"):
+            load_strict(delivery, warehouse)
+    assert row_counts(warehouse) == [0] * 5
+    assert warehouse.table(SALES).obsolete_paths() == []
+
+
 def test_a_missing_column_or_file_changes_nothing(spark, deliver, warehouse, tmp_path):
     delivery = deliver()
     (tmp_path / "delivery" / "ventas.csv").write_text("VentaID\n1\n")
