@@ -11,7 +11,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.frames import Counted, small_table, union_all
@@ -288,9 +288,12 @@ def _attempt_strict_load(delivery: Delivery, warehouse: Warehouse) -> Sequence[T
         return rejection.report
 
 
-def _with_row_counts(report: Sequence[TableLoad], warehouse: Warehouse) -> DataFrame:
+def _with_row_counts(
+    report: Sequence[TableLoad], warehouse: Warehouse, *sales_totals: Column
+) -> DataFrame:
     schema = "position int, table_name string, rows_read bigint, bad_rows bigint, status string"
-    return small_table(warehouse.spark, report, schema).join(warehouse.row_counts(), "table_name")
+    counts = warehouse.row_counts(*sales_totals)
+    return small_table(warehouse.spark, report, schema).join(counts, "table_name")
 
 
 def query_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,10 +302,8 @@ def query_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_delivery(spark, read_star(spark, data_dir)) as delivery:
         for _ in range(2):
             report = _attempt_strict_load(delivery, warehouse)
-    revenue = warehouse.read(SALES).select(booked_total("revenue")).scalar()
-    total_revenue = F.when(F.col("table_name") == SALES.name, revenue).alias("total_revenue")
-    tables = _with_row_counts(report, warehouse)
-    return tables.select("position", "table_name", "status", "row_count", total_revenue)
+    tables = _with_row_counts(report, warehouse, booked_total("revenue").alias("total_revenue"))
+    return tables.select("position", "table_name", "status", "row_count", "total_revenue")
 
 
 def query_star_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.frames import Counted, small_table, union_all
-from salesmart.schema import TABLES, TableSpec
+from salesmart.schema import DIMENSIONS, SALES, TABLES, TableSpec
 from salesmart.session import side_by_side
 from salesmart.sources.files import Location
 from salesmart.sources.keyed import IS_VOID, KeyedTable
@@ -101,12 +102,19 @@ class Warehouse:
         counts = side_by_side(self.spark, lambda spec: self.replace(spec, star[spec]), specs)
         return {spec.name: count for spec, count in counts.items()}
 
-    def row_counts(self) -> DataFrame:
-        """One row per table: ``table_name`` and ``row_count``."""
-        return union_all(
-            rows.selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
-            for spec, rows in self.extract().items()
-        )
+    def row_counts(self, *sales_totals: Column) -> DataFrame:
+        """One row per table: ``table_name`` and ``row_count``.
+
+        ``sales_totals`` are taken in the scan that counts the sales, and are null for dimensions.
+        """
+        star = self.extract()
+
+        def counted(spec: TableSpec, *totals: Column) -> DataFrame:
+            name = F.lit(spec.name).alias("table_name")
+            return star[spec].select(name, F.count("*").alias("row_count"), *totals)
+
+        dimensions = union_all(map(counted, DIMENSIONS))
+        return dimensions.unionByName(counted(SALES, *sales_totals), allowMissingColumns=True)
 
     def describe(self) -> DataFrame:
         """One row per column, with its recorded type and constraints and its table's row count."""

@@ -6,7 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from salesmart.plans.load import DeliveryRejected, load_strict, load_with_quarantine
+from salesmart.plans.load import (
+    DeliveryRejected,
+    load_strict,
+    load_with_quarantine,
+    query_star_load,
+)
 from salesmart.schema import CUSTOMERS, PRODUCTS, SALES, TABLES
 from salesmart.session import overridden
 from salesmart.sources.csv_files import MissingColumnsError
@@ -91,6 +96,15 @@ def test_a_sales_part_must_begin_with_the_header(spark, deliver, warehouse, tmp_
     assert warehouse.table(SALES).obsolete_paths() == []
 
 
+def test_the_stored_sales_are_counted_and_totalled_in_one_scan(spark, tmp_path):
+    for spec, rows in six_sales(spark).items():
+        rows.write.parquet(str(tmp_path / f"{spec.name}.parquet"))
+    report = query_star_load(spark, str(tmp_path)).select("position", "row_count", "total_revenue")
+    with rows_read_by_stage(spark) as counts:
+        assert sorted(as_text(report)) == ["1,4,", "2,3,", "3,2,", "4,731,", "5,6,902.12"]
+    assert counts.count(6) == 1
+
+
 def test_a_missing_column_or_file_changes_nothing(spark, deliver, warehouse, tmp_path):
     delivery = deliver()
     (tmp_path / "delivery" / "ventas.csv").write_text("VentaID\n1\n")
