@@ -24,7 +24,7 @@ from salesmart.sources.csv_files import (
 )
 from salesmart.sources.csv_records import SPLIT, CsvInput
 from salesmart.sources.delivery import number_records
-from salesmart.sources.files import Location, file_listing
+from salesmart.sources.files import Location, OwnFolder, file_listing
 from salesmart.sources.scratch import materialize, scratch_folder
 from tests.comparing import assert_same_rows, bytes_read, rows_of, shuffled_rows
 from tests.examples import as_text, six_sales
@@ -193,6 +193,27 @@ def test_a_wide_file_from_pandas_gives_back_the_star(spark, warehouse, tmp_path)
     assert as_text(sellers) == ["1,Eva Ríos,,Norte,,", "2,Iván Soto,,Centro,,"]
 
 
+def test_a_restore_types_odd_rows_in_methods_that_the_jvm_compiles(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    setting, limits, store = "spark.sql.codegen.hugeMethodLimit", [], OwnFolder.store
+    usual = spark.conf.get(setting)
+
+    def recorded(self, rows, compression=None):
+        limits.append(spark.conf.get(setting))
+        return store(self, rows, compression)
+
+    monkeypatch.setattr(OwnFolder, "store", recorded)
+    with open(tmp_path / "wide.csv", "w", newline="") as output:
+        writer = csv.DictWriter(output, [field.name for field in WIDE_FIELDS])
+        writer.writeheader()
+        writer.writerows({"sale_id": 1, "seller_id": "7.0", "seller_name": name} for name in "ab")
+        writer.writerows([{"seller_name": "c"}, {}])
+    assert list(restore_star(str(tmp_path / "wide.csv"), warehouse).values()) == [0, 0, 1, 0, 4]
+    assert as_text(warehouse.read(SELLERS)) == ["7,b,,,,"]
+    assert (limits, spark.conf.get(setting)) == (["8000"], usual)
+
+
 @pytest.mark.parametrize("most_sorted_bytes", [0, 8 << 20])
 def test_gzipped_parts_are_smaller_and_read_back_the_same(
     spark, tmp_path, monkeypatch, most_sorted_bytes
